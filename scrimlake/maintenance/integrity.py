@@ -1,0 +1,136 @@
+"""Finding and removing what breaks the warehouse's declared keys and links."""
+
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from scrimlake.functions.names import fold_name, is_named
+from scrimlake.operators.joins import join_null_safe
+from scrimlake.operators.ranking import first_per_key
+from scrimlake.session import run_together
+from scrimlake.sources import storage
+from scrimlake.sources.inputs import DataDir, Inputs
+from scrimlake.sources.schemas import (
+    ACCOUNT_LOOKUPS,
+    CHAMP_STATS,
+    CHAMPS,
+    ENEMY_SLOTS,
+    FRIEND_SLOTS,
+    ITEMS,
+    MATCHES,
+    PLAYER_INFO,
+    WAREHOUSE_TABLES,
+    Table,
+)
+from scrimlake.sources.warehouse import Warehouse
+
+
+def enforce_keys(
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
+) -> DataFrame:
+    """Rewrite the five tables with one row per declared key, and report the keys that repeated.
+
+    Where a key's rows differ, one whole row stays and the others go to `dropped/<table>`.
+    """
+    inputs = Inputs(spark, data_dir)
+    target = Warehouse.apart_from(inputs, output_dir)
+    jobs = [partial(_enforce_key, table, inputs, target) for table in WAREHOUSE_TABLES]
+    return reduce(DataFrame.union, run_together(spark, jobs))
+
+
+def merge_usernames(
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
+) -> DataFrame:
+    """Rewrite `player_info` with one spelling per username, and report on every username.
+
+    `accounts` above 1 warns that the name's statistics mix several players.
+    """
+    inputs = Inputs(spark, data_dir)
+    stored = inputs.read(PLAYER_INFO).withColumns(
+        {"spelling": F.col("username"), "username": fold_name("username")}
+    )
+    merged = Warehouse.apart_from(inputs, output_dir).replace(
+        PLAYER_INFO, first_per_key(stored, PLAYER_INFO.key, ["spelling"])
+    )
+    before = stored.groupBy("username").agg(
+        F.count_distinct("spelling").alias("spellings"), F.count("*").alias("rows_before")
+    )
+    after = merged.groupBy("username").agg(F.count("*").alias("rows_after"))
+    accounts = (
+        inputs.read(ACCOUNT_LOOKUPS)
+        .groupBy(fold_name("game_name").alias("username"))
+        .agg(F.count_distinct("puuid").alias("accounts"))
+    )
+    return before.join(after, "username").join(accounts, "username", "left").fillna({"accounts": 0})
+
+
+def partial_load_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Matches whose load stopped halfway or whose rows are orphaned, and what each one lacks.
+
+    A champion on a match's roster or in its player rows should have a build and figures. All five
+    tables are stacked and aggregated, which takes no join.
+    """
+    inputs = Inputs(spark, data_dir)
+    champion_in = {
+        MATCHES: F.lit(None).cast("string"),
+        PLAYER_INFO: F.col("player_champ"),
+        CHAMPS: F.explode(F.array(*FRIEND_SLOTS, *ENEMY_SLOTS)),
+        ITEMS: F.col("champ_name"),
+        CHAMP_STATS: F.col("champ_name"),
+    }
+    mentions = (
+        inputs.read(table).select("match_id", champ.alias("champ"), F.lit(table.name).alias("source"))
+        for table, champ in champion_in.items()
+    )
+    found_in = (F.bool_or(F.col("source") == table.name).alias(table.name) for table in champion_in)
+    expected = is_named("champ") & (F.col(PLAYER_INFO.name) | F.col(CHAMPS.name))
+    return (
+        reduce(DataFrame.union, mentions)
+        .groupBy("match_id", "champ")
+        .agg(*found_in)
+        .groupBy("match_id")
+        .agg(
+            F.bool_or(MATCHES.name).alias("has_match"),
+            F.bool_or(PLAYER_INFO.name).alias("has_player"),
+            F.bool_or(CHAMPS.name).alias("has_roster"),
+            F.count_if(expected & ~F.col(ITEMS.name)).alias("missing_items"),
+            F.count_if(expected & ~F.col(CHAMP_STATS.name)).alias("missing_stats"),
+        )
+        .where("NOT (has_match AND has_player AND has_roster) OR missing_items + missing_stats > 0")
+    )
+
+
+def _enforce_key(table: Table, inputs: Inputs, target: Warehouse) -> DataFrame:
+    key, rows = list(table.key), inputs.read(table)
+    # A fixed order makes every rerun keep the same row, and prefers values to nulls.
+    preference = [F.asc_nulls_last(column) for column in table.columns if column not in key]
+    repeated = rows.groupBy(key).agg(F.count("*").alias("copies")).where("copies > 1")
+
+    def set_aside() -> DataFrame:
+        variants = storage.materialize(rows.join(repeated, key).distinct())
+        kept = first_per_key(variants, key, preference)
+        dropped = join_null_safe(variants, kept, table.columns, "left_anti")
+        storage.save(dropped.select(table.columns), f"{target.root}/dropped/{table.name}")
+        return variants
+
+    written, variants = run_together(
+        inputs.spark, [lambda: target.replace(table, first_per_key(rows, key, preference)), set_aside]
+    )
+    return (
+        variants.groupBy(key)
+        .agg(F.max("copies").alias("copies"), F.count("*").alias("variants"))
+        .join(written.groupBy(key).agg(F.count("*").alias("rows_after")), key)
+        .select(
+            F.lit(f"stored_{table.name}").alias("table_name"),
+            "match_id",
+            _sub_key(table).alias("sub_key"),
+            "copies",
+            "variants",
+            "rows_after",
+        )
+    )
+
+
+def _sub_key(table: Table) -> Column:
+    return F.col(table.key[1]) if len(table.key) > 1 else F.lit("")
