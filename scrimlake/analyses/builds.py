@@ -12,6 +12,16 @@ from scrimlake.sources.inputs import DataDir, Inputs
 from scrimlake.sources.schemas import BUILD_SLOTS, PLAYER_INFO
 
 
+def player_items(spark: SparkSession, data_dir: DataDir, champion: str | None = None) -> DataFrame:
+    """The games behind the build analyses: each player's matchup, result and six items."""
+    inputs = Inputs(spark, data_dir)
+    players = inputs.read(PLAYER_INFO)
+    if champion is not None:
+        players = players.where(F.col("player_champ") == champion)
+    game = ("match_id", "username", "player_champ", "opposing_champ", "win")
+    return with_builds(players, inputs).select(*game, *BUILD_SLOTS)
+
+
 def champion_list(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The menus of champions and of opponents for which the build analyses have data."""
     inputs = Inputs(spark, data_dir)

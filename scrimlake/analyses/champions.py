@@ -8,9 +8,8 @@ from scrimlake.functions.rates import games_and_wins, group_total, per_minute, w
 from scrimlake.operators.sequences import number_rows
 from scrimlake.plans import games
 from scrimlake.sources import storage
-from scrimlake.sources.documents import DAMAGE_FIELD, match_documents, sound_fetches
+from scrimlake.sources.documents import DAMAGE_FIELD, landed_fetches, match_documents, sound_fetches
 from scrimlake.sources.inputs import DataDir, Inputs
-from scrimlake.sources.schemas import MATCH_DOCS
 
 CUBE_DIMENSIONS = ("game_mode", "team_id", "lane_played", "player_champ")
 
@@ -129,7 +128,7 @@ def approx_player_reach(
     # Ids are hashed first because the sketch would skip an empty text.
     sketch = F.hll_sketch_agg(F.xxhash64("puuid"), SKETCH_PRECISION)
     sketches = (
-        sound_fetches(Inputs(spark, data_dir).read(MATCH_DOCS), ["puuid"])
+        sound_fetches(landed_fetches(Inputs(spark, data_dir)), ["puuid"])
         .select("patch_id", F.inline("participants"))
         .where(F.col("puuid").isNotNull() & is_named("championName"))
         .groupBy("patch_id", F.col("championName").alias("champ_name"))
@@ -149,7 +148,7 @@ def approx_stat_quantiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     levels = [percentile / 100 for percentile in BENCHMARK_PERCENTILES]
     quantiles = F.percentile_approx(per_minute("figure"), levels, QUANTILE_ACCURACY)
     return (
-        games.champion_figures(inputs, *BENCHMARK_FIGURES, champ="champ_name")
+        games.champion_figures(inputs, *BENCHMARK_FIGURES)
         .join(ranked, "match_id")
         .unpivot(["champ_name", "game_duration"], list(BENCHMARK_FIGURES), "metric", "figure")
         .where(F.col("figure").isNotNull())

@@ -30,7 +30,7 @@ def cs_per_min_over_time(
         players = players.where(F.col("player_champ") == champion)
     series = (
         players.join(games.matches(inputs, "datetime", "game_duration"), "match_id")
-        .join(games.champion_figures(inputs, "kills", "deaths", "cs", "vision_score"), games.PICK)
+        .join(games.player_figures(inputs, "kills", "deaths", "cs", "vision_score"), games.PICK)
         .select(
             "match_id",
             "username",
@@ -109,6 +109,7 @@ def cs_percentiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     # A single division gives equal fractions the very same value; a rate per minute takes two.
     performances = materialize(
         games.champion_figures(inputs, "cs")
+        .withColumnRenamed("champ_name", "player_champ")
         .where(F.col("cs").isNotNull())
         .join(full_length, "match_id")
     ).withColumn("rate", F.col("cs") / F.col("game_duration"))
@@ -135,6 +136,6 @@ def _farmed_games(inputs: Inputs) -> DataFrame:
     return (
         games.folded_players(inputs, "player_champ")
         .join(games.matches(inputs, "datetime", "game_duration", where=timed), "match_id")
-        .join(games.champion_figures(inputs, "cs").where(F.col("cs").isNotNull()), games.PICK)
+        .join(games.player_figures(inputs, "cs").where(F.col("cs").isNotNull()), games.PICK)
         .select(*SERIES, "match_id", "datetime", per_minute("cs").alias("cs_per_min"))
     )

@@ -1,5 +1,7 @@
 """Items as sets, whatever slots they were in."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,10 +92,7 @@ def frequent_item_sets(
         )
         found.append(frequent)
         holders = grown.join(frequent, ["player_champ", "members"], "left_semi")
-    sets = found[1]
-    for more in found[2:]:
-        sets = sets.union(more)
-    return sets.select(
+    return reduce(DataFrame.union, found[1:]).select(
         "player_champ",
         F.array_join("members", ITEM_SEPARATOR).alias("item_set"),
         F.size("members").alias("set_size"),

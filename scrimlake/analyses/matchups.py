@@ -75,8 +75,9 @@ def roster_pair_win_rates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def lane_differences(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How far each champion ends ahead of each lane opponent in gold and creep score."""
     inputs = Inputs(spark, data_dir)
-    figures = games.champion_figures(inputs, "gold_earned", "cs").dropna()
-    opposing = figures.toDF("match_id", "opposing_champ", "opposing_gold", "opposing_cs")
+    own = games.player_figures(inputs, "gold_earned", "cs")
+    opposing = games.player_figures(inputs, "gold_earned", "cs", role="opposing_champ")
+    opposing = opposing.withColumnsRenamed({"gold_earned": "opposing_gold", "cs": "opposing_cs"})
     gold_lead = F.col("gold_earned") - F.col("opposing_gold")
     cs_lead = F.col("cs") - F.col("opposing_cs")
     return (
@@ -84,8 +85,8 @@ def lane_differences(spark: SparkSession, data_dir: DataDir) -> DataFrame:
         .where(is_known("player_champ") & is_known("opposing_champ"))
         .where("player_champ != opposing_champ")
         .join(games.matches(inputs, "game_duration", where=games.is_full_length()), "match_id")
-        .join(figures, games.PICK)
-        .join(opposing, ["match_id", "opposing_champ"])
+        .join(own.dropna(), games.PICK)
+        .join(opposing.dropna(), ["match_id", "opposing_champ"])
         .groupBy("player_champ", "opposing_champ")
         .agg(
             F.count("*").alias("games"),

@@ -17,24 +17,22 @@ EMPTY_SLOT_ID = 0
 def item_catalog_changes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The items that each catalogue added, removed or renamed; such changes split statistics."""
     catalogs = Inputs(spark, data_dir).read(ITEM_CATALOGS)
-    items = catalog_items(catalogs).withColumn("versions", _version_list(catalogs))
-    successor = F.array_max(F.filter("versions", lambda one: one["list_position"] < F.col("list_position")))
+    newer = F.filter("versions", lambda one: one["list_position"] < F.col("list_position"))
     # Each entry speaks twice: as the new state of its catalogue and the old state of the next one.
-    states = F.array(
-        F.struct(F.struct("list_position", "version").alias("catalog"), F.lit(True).alias("is_new")),
-        F.struct(successor.alias("catalog"), F.lit(False).alias("is_new")),
-    )
-    change = (
-        F.when(F.bool_and("is_new"), "added").when(~F.bool_or("is_new"), "removed").otherwise("renamed")
-    )
+    states = "stack(2, struct(list_position, version), true, successor, false) AS (catalog, is_new)"
+    is_new = F.col("is_new")
+    change = F.when(F.bool_and(is_new), "added").when(F.bool_and(~is_new), "removed")
     return (
-        items.select("item_id", "item_name", F.inline(states))
-        .where(F.col("catalog").isNotNull())
+        catalog_items(catalogs)
+        .withColumn("versions", _version_list(catalogs))
+        .withColumn("successor", F.array_max(newer))
+        .selectExpr("item_id", "item_name", "array_max(versions) AS oldest", states)
+        .where("catalog != oldest")
         .groupBy("catalog.list_position", "item_id", "catalog.version")
         .agg(
-            change.alias("change"),
-            F.max(F.when(~F.col("is_new"), F.col("item_name"))).alias("old_name"),
-            F.max(F.when(F.col("is_new"), F.col("item_name"))).alias("new_name"),
+            change.otherwise("renamed").alias("change"),
+            F.max(F.when(~is_new, F.col("item_name"))).alias("old_name"),
+            F.max(F.when(is_new, F.col("item_name"))).alias("new_name"),
         )
         .where("change != 'renamed' OR NOT old_name <=> new_name")
     )

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrimlake.functions.clock import week_start
+from scrimlake.functions.clock import plus_seconds, week_start
 from scrimlake.functions.rates import games_and_wins, win_rate
 from scrimlake.operators.ranking import top_per_group
-from scrimlake.operators.sequences import running_totals
-from scrimlake.operators.sessions import game_spans, merge_spans
+from scrimlake.operators.sequences import running_totals, with_previous
+from scrimlake.operators.sessions import MAX_BREAK_SECONDS, game_spans, merge_spans
 from scrimlake.plans import games
 from scrimlake.sources.inputs import DataDir, Inputs
 
@@ -20,7 +20,7 @@ def player_summary(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     per_champion = (
         games.folded_players(inputs, "player_champ", "win")
         .join(full_length, "match_id")
-        .join(games.champion_figures(inputs, *figures), games.PICK)
+        .join(games.player_figures(inputs, *figures), games.PICK)
         .groupBy("username", "player_champ")
         .agg(
             *games_and_wins(),
@@ -75,6 +75,25 @@ def play_sessions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return merge_spans(game_spans(played, "username"), "username")
 
 
+def tilt_win_rates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Whether each player should stop after a loss: ranked win rates by what came just before.
+
+    `situation` is 'after_win' or 'after_loss' if the player's previous ranked game ended at most
+    30 minutes earlier, and 'rested' otherwise.
+    """
+    results = _ranked_results(Inputs(spark, data_dir), "game_duration")
+    rested_after = plus_seconds("datetime", F.greatest("game_duration", F.lit(0)) + MAX_BREAK_SECONDS)
+    outcome = F.struct("win", rested_after.alias("rested_after"))
+    straight_on = F.when(F.col("previous.win"), "after_win").otherwise("after_loss")
+    situation = F.when(F.expr("datetime <= previous.rested_after"), straight_on).otherwise("rested")
+    return (
+        with_previous(results, ["username"], ["datetime", "match_id"], outcome, "previous")
+        .groupBy("username", situation.alias("situation"))
+        .agg(*games_and_wins())
+        .select("*", win_rate())
+    )
+
+
 def weekly_leaderboard(
     spark: SparkSession, data_dir: DataDir, count: int = 10, min_games: int = 3
 ) -> DataFrame:
@@ -91,6 +110,6 @@ def weekly_leaderboard(
     return best.select("week_start", "place", "username", "games", "wins", "win_rate")
 
 
-def _ranked_results(inputs: Inputs) -> DataFrame:
-    ranked = games.matches(inputs, "datetime", where=games.is_ranked() & games.is_dated())
+def _ranked_results(inputs: Inputs, *columns: str) -> DataFrame:
+    ranked = games.matches(inputs, "datetime", *columns, where=games.is_ranked() & games.is_dated())
     return games.folded_players(inputs, "win").where(games.is_decided()).join(ranked, "match_id")

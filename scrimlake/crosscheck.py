@@ -12,7 +12,10 @@ from importlib.resources import files
 def crosscheck_sql(job: Callable) -> str | None:
     """The DuckDB query that returns the same rows as the job, or None if there is none."""
     own = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
-    if not own.is_file():
-        return None
+    return with_shared_relations(own.read_text("utf-8")) if own.is_file() else None
+
+
+def with_shared_relations(query: str) -> str:
+    """A query on the relations of `plans/sql/shared_relations.sql`, made self-contained."""
     shared = files("scrimlake.plans") / "sql" / "shared_relations.sql"
-    return f"{shared.read_text('utf-8')}SELECT * FROM (\n{own.read_text('utf-8')})"
+    return f"{shared.read_text('utf-8')}SELECT * FROM (\n{query})"

@@ -42,7 +42,7 @@ def shared_account_detection(
     played = materialize(
         games.folded_players(inputs, "player_champ")
         .join(games.matches(inputs, "datetime", "game_duration", "game_mode", where=timed), "match_id")
-        .join(games.champion_figures(inputs, "cs"), games.PICK, "left")
+        .join(games.player_figures(inputs, "cs"), games.PICK, "left")
     )
     shifts = _split_scores(_weekly_habits(played)).groupBy("username").agg(
         F.max_by("week", F.struct("shift", "week")).alias("shift_week"),

@@ -112,7 +112,7 @@ def _figured_games(inputs: Inputs, *figures: str) -> DataFrame:
     return (
         games.players(inputs, "player_champ", "lane_played")
         .join(games.matches(inputs, "datetime", "game_duration", "game_mode", where=timed), "match_id")
-        .join(games.champion_figures(inputs, *figures), games.PICK)
+        .join(games.player_figures(inputs, *figures), games.PICK)
     )
 
 
@@ -120,7 +120,7 @@ def _standardised_performances(inputs: Inputs) -> DataFrame:
     ranked = games.matches(inputs, "game_duration", where=games.is_ranked() & games.is_full_length())
     # Standardising removes the unit, and a single division keeps equal rates exactly equal.
     rates = materialize(
-        games.champion_figures(inputs, *FIGURES, champ="champ_name").dropna().join(ranked, "match_id")
+        games.champion_figures(inputs, *FIGURES).dropna().join(ranked, "match_id")
     ).withColumns({figure: F.col(figure) / F.col("game_duration") for figure in FIGURES})
     moments = rates.agg(*(F.array(F.avg(figure), F.stddev_pop(figure)) for figure in FIGURES)).first()
     return rates.withColumns(

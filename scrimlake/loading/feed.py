@@ -13,6 +13,7 @@ from scrimlake.sources.documents import (
     HTTP_OK,
     first_fetches,
     is_sound,
+    landed_fetches,
     match_documents,
     parse_fetches,
 )
@@ -73,7 +74,7 @@ def load_counts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     accounts = tracked_accounts(inputs)
     fetches = materialize(
-        parse_fetches(inputs.read(MATCH_DOCS), ["puuid"]).selectExpr(
+        parse_fetches(landed_fetches(inputs), ["puuid"]).selectExpr(
             "fetch_id", "match_id", "puuid", "status", "defect", "participants.puuid AS players"
         )
     )
@@ -114,7 +115,7 @@ def pending_fetches(spark: SparkSession, data_dir: DataDir) -> DataFrame:
         .agg(F.min("polled_at").alias("first_listed_at"), F.count_distinct("puuid").alias("accounts"))
     )
     tried = (
-        parse_fetches(inputs.read(MATCH_DOCS))
+        parse_fetches(landed_fetches(inputs))
         .groupBy("match_id")
         .agg(
             F.count("*").alias("attempts"),

@@ -96,10 +96,13 @@ class Loader:
                     return {}
                 documents = first_fetches(screened.where(is_sound()).drop("body"))
                 matches = rows.with_tracked(documents, accounts, "match_id").dropna(subset="tracked")
-                staged = storage.save(choose(matches) if choose else matches, f"{scratch}/matches")
+                if choose:
+                    matches = choose(matches)
+                if len(self.tables) > 1:
+                    matches = storage.save(matches, f"{scratch}/matches")
                 if reset:
                     self._for_each(self.tables, self.warehouse.truncate)
-                return self._append_matches(staged, load_id)
+                return self._append_matches(matches, load_id)
 
             def quarantine() -> int:
                 return self._append_missing(QUARANTINE, rejections(screened, accounts), load_id)

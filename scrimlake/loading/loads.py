@@ -123,36 +123,32 @@ def append_missing_rows(
     )
 
 
-def reload_warehouse(
-    spark: SparkSession, data_dir: DataDir, warehouse_dir: str | None = None, reset: bool = False
-) -> DataFrame:
-    """Load all landed matches into a warehouse in use. Its old rows go only if `reset` is set.
-
-    Returns each table's size before and after.
-    """
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    warehouse.import_stored(inputs)
-    before = storage.materialize(_table_sizes(warehouse, F.count("*").alias("rows_before")))
-    Loader(inputs, warehouse, fold_stored_usernames=True).load(inputs.read(MATCH_DOCS), reset=reset)
-    after = _table_sizes(
-        warehouse,
-        F.count("*").alias("rows_after"),
-        F.count_distinct("match_id").alias("matches_after"),
-    )
-    return before.join(after, "table_name")
-
-
 def full_refresh_load(
     spark: SparkSession, data_dir: DataDir, warehouse_dir: str | None = None, reset: bool = False
 ) -> DataFrame:
     """Start over: empty the five tables and load them anew from the landed documents.
 
-    A warehouse that the caller names is emptied only with `reset`. Without a name, the refresh is
-    carried out on a new copy of the stored tables, where nothing can be lost.
+    A warehouse that the caller names is emptied only if `reset` is set. Without a name, the
+    refresh is rehearsed on a new copy of the stored tables, where nothing can be lost. Returns
+    each table's size before and after.
     """
     if warehouse_dir and not reset:
         raise ValueError(f"A full refresh empties {warehouse_dir}; set reset to confirm.")
-    return reload_warehouse(spark, data_dir, warehouse_dir, reset=True)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
+    # Stored tables that would be copied in only to be emptied are counted where they lie.
+    old = Inputs(spark, [warehouse.root, *inputs.folders])
+    rows_before = {table: old.read(table).count() for table in WAREHOUSE_TABLES if old.find(table)}
+    Loader(inputs, warehouse).load(inputs.read(MATCH_DOCS), reset=True)
+    sizes = (
+        warehouse.read(table).agg(
+            F.lit(table.name).alias("table_name"),
+            F.lit(rows_before.get(table, 0)).cast("long").alias("rows_before"),
+            F.count("*").alias("rows_after"),
+            F.count_distinct("match_id").alias("matches_after"),
+        )
+        for table in WAREHOUSE_TABLES
+    )
+    return reduce(DataFrame.union, sizes)
 
 
 def load_after_mark(inputs: Inputs, warehouse: Warehouse) -> tuple[LoadReport, Column]:

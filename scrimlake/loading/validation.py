@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from scrimlake.functions.rosters import fits_roster
 from scrimlake.loading.rows import TRACKING_FIELDS, with_tracked
-from scrimlake.operators.joins import broadcast_if_small
+from scrimlake.operators.joins import MAX_BROADCAST_KEYS
+from scrimlake.operators.partitions import spread_over_cores
 from scrimlake.sources.documents import is_sound, parse_fetches
 from scrimlake.sources.schemas import QUARANTINE
 
@@ -19,26 +20,24 @@ def screen_fetches(fetches: DataFrame, accounts: DataFrame, fields: Iterable[str
     are too large to drag through it. A sound fetch is beyond doubt if its own account is tracked
     and took part, and the roster fits from every side. That is nearly all of them.
     """
-    strangers = (
-        fetches.select("puuid")
-        .distinct()
-        .join(accounts, "puuid", "left_anti")
-        .withColumn("stranger", F.lit(True))
-    )
-    parsed = parse_fetches(
-        fetches.join(broadcast_if_small(strangers), "puuid", "left"), (*TRACKING_FIELDS, *fields)
-    )
+    parsed = parse_fetches(spread_over_cores(fetches, "fetch_id"), (*TRACKING_FIELDS, *fields))
     beyond_doubt = (
         is_sound()
-        & F.col("stranger").isNull()
         & F.array_contains("participants.puuid", F.col("puuid"))
         & F.forall(F.array_distinct("participants.teamId"), fits_roster)
     )
-    return (
-        parsed.withColumn("suspect", ~beyond_doubt.eqNullSafe(True))
-        .withColumn("body", F.when(F.col("suspect"), F.col("body")))
-        .drop("stranger")
-    )
+    screened = parsed.withColumn("suspect", ~beyond_doubt.eqNullSafe(True))
+    strangers = fetches.select("puuid").distinct().join(accounts, "puuid", "left_anti")
+    if count := strangers.count():
+        flags = strangers.withColumn("stranger", F.lit(True))
+        if count <= MAX_BROADCAST_KEYS:
+            flags = F.broadcast(flags)
+        screened = (
+            screened.join(flags, "puuid", "left")
+            .withColumn("suspect", F.coalesce("stranger", "suspect"))
+            .drop("stranger")
+        )
+    return screened.withColumn("body", F.when(F.col("suspect"), F.col("body")))
 
 
 def rejections(screened: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -1,28 +1,17 @@
-"""Finding and removing what breaks the warehouse's declared keys and links."""
+"""Rewriting tables, to another folder, so that each key has exactly one row."""
 
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrimlake.functions.names import fold_name, is_named
+from scrimlake.functions.names import fold_name
 from scrimlake.operators.joins import join_null_safe
 from scrimlake.operators.ranking import first_per_key
 from scrimlake.session import run_together
 from scrimlake.sources import storage
 from scrimlake.sources.inputs import DataDir, Inputs
-from scrimlake.sources.schemas import (
-    ACCOUNT_LOOKUPS,
-    CHAMP_STATS,
-    CHAMPS,
-    ENEMY_SLOTS,
-    FRIEND_SLOTS,
-    ITEMS,
-    MATCHES,
-    PLAYER_INFO,
-    WAREHOUSE_TABLES,
-    Table,
-)
+from scrimlake.sources.schemas import ACCOUNT_LOOKUPS, PLAYER_INFO, WAREHOUSE_TABLES, Table
 from scrimlake.sources.warehouse import Warehouse
 
 
@@ -65,42 +54,6 @@ def merge_usernames(
     return before.join(after, "username").join(accounts, "username", "left").fillna({"accounts": 0})
 
 
-def partial_load_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Matches whose load stopped halfway or whose rows are orphaned, and what each one lacks.
-
-    A champion on a match's roster or in its player rows should have a build and figures. All five
-    tables are stacked and aggregated, which takes no join.
-    """
-    inputs = Inputs(spark, data_dir)
-    champion_in = {
-        MATCHES: F.lit(None).cast("string"),
-        PLAYER_INFO: F.col("player_champ"),
-        CHAMPS: F.explode(F.array(*FRIEND_SLOTS, *ENEMY_SLOTS)),
-        ITEMS: F.col("champ_name"),
-        CHAMP_STATS: F.col("champ_name"),
-    }
-    mentions = (
-        inputs.read(table).select("match_id", champ.alias("champ"), F.lit(table.name).alias("source"))
-        for table, champ in champion_in.items()
-    )
-    found_in = (F.bool_or(F.col("source") == table.name).alias(table.name) for table in champion_in)
-    expected = is_named("champ") & (F.col(PLAYER_INFO.name) | F.col(CHAMPS.name))
-    return (
-        reduce(DataFrame.union, mentions)
-        .groupBy("match_id", "champ")
-        .agg(*found_in)
-        .groupBy("match_id")
-        .agg(
-            F.bool_or(MATCHES.name).alias("has_match"),
-            F.bool_or(PLAYER_INFO.name).alias("has_player"),
-            F.bool_or(CHAMPS.name).alias("has_roster"),
-            F.count_if(expected & ~F.col(ITEMS.name)).alias("missing_items"),
-            F.count_if(expected & ~F.col(CHAMP_STATS.name)).alias("missing_stats"),
-        )
-        .where("NOT (has_match AND has_player AND has_roster) OR missing_items + missing_stats > 0")
-    )
-
-
 def _enforce_key(table: Table, inputs: Inputs, target: Warehouse) -> DataFrame:
     key, rows = list(table.key), inputs.read(table)
     # A fixed order makes every rerun keep the same row, and prefers values to nulls.

@@ -8,14 +8,12 @@ from scrimlake.loading import rows
 from scrimlake.operators.ranking import first_per_key
 from scrimlake.plans import games
 from scrimlake.sources.catalogs import rune_lookup
-from scrimlake.sources.documents import match_documents, sound_fetches
+from scrimlake.sources.documents import landed_fetches, match_documents, sound_fetches
 from scrimlake.sources.inputs import DataDir, Inputs
-from scrimlake.sources.schemas import CHAMP_STATS, FIGURES, ITEMS, MATCH_DOCS, MATCHES
+from scrimlake.sources.schemas import CHAMP_STATS, FIGURES, ITEMS, MATCHES, declared_length
 from scrimlake.sources.storage import materialize
 from scrimlake.sources.warehouse import Warehouse
 
-MAX_REGION_LENGTH = 5
-
 
 def champ_stats_upsert(
     spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
@@ -27,7 +25,7 @@ def champ_stats_upsert(
     inputs, key = Inputs(spark, data_dir), list(CHAMP_STATS.key)
     target = Warehouse.apart_from(inputs, output_dir)
     stored = inputs.read(CHAMP_STATS).dropDuplicates(key)
-    fetches = sound_fetches(inputs.read(MATCH_DOCS), FIGURE_FIELDS)
+    fetches = sound_fetches(landed_fetches(inputs), FIGURE_FIELDS)
     latest = first_per_key(fetches, ["match_id"], [F.desc("fetch_id")])
     action = F.when(F.col("stored").isNull(), "insert").otherwise("update")
     changes = materialize(
@@ -79,7 +77,8 @@ def region_backfill(
     A prefix too long for the column is left out rather than cut. Returns every match's region.
     """
     inputs = Inputs(spark, data_dir)
-    prefix = F.regexp_substr("match_id", F.lit(rf"\A[^_]{{1,{MAX_REGION_LENGTH}}}(?=_)"))
+    fits = (F.instr("match_id", "_") - 1).between(1, declared_length("region"))
+    prefix = F.when(fits, F.substring_index("match_id", "_", 1))
     filled = inputs.read(MATCHES).distinct().withColumn("region", F.coalesce("region", prefix))
     written = Warehouse.apart_from(inputs, output_dir).replace(MATCHES, filled)
     known = games.matches(inputs, where=F.col("region").isNotNull()).withColumn("known", F.lit(True))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrimlake.functions.names import is_named
+from scrimlake.operators.partitions import partition_for_fan_out
 from scrimlake.plans import games
 from scrimlake.sources import storage
 from scrimlake.sources.inputs import DataDir, Inputs
@@ -35,9 +36,10 @@ def wide_match_export(
         games.matches(inputs, *MATCHES.columns[1:]),
         inputs.read(CHAMPS).distinct(),
         inputs.read(ITEMS).distinct().withColumnRenamed("champ_name", "item_champ"),
-        games.champion_figures(inputs, *FIGURES, champ="stat_champ"),
+        games.champion_figures(inputs, *FIGURES).withColumnRenamed("champ_name", "stat_champ"),
     ]
-    wide = reduce(lambda left, right: left.join(right, "match_id"), parts)
+    by_match = (partition_for_fan_out(part, "match_id") for part in parts)
+    wide = reduce(lambda left, right: left.join(right, "match_id"), by_match)
     export = storage.save(wide, storage.output_path(spark, output_dir, "wide_matches"))
     return export.drop("region", *PURCHASE_TIMES)
 
@@ -47,18 +49,23 @@ def match_scoreboard_export(
 ) -> DataFrame:
     """Export `scoreboards`: a line per roster slot, with that champion's own build and figures."""
     inputs = Inputs(spark, data_dir)
-    slots = (
-        F.struct(F.lit(side).alias("side"), F.lit(seat).alias("seat"), F.col(slot).alias("champ_name"))
+    slots = [
+        f"'{side}', {seat}, {slot}"
         for side, side_slots in (("friend", FRIEND_SLOTS), ("enemy", ENEMY_SLOTS))
         for seat, slot in enumerate(side_slots, start=1)
-    )
-    lines = inputs.read(CHAMPS).select("match_id", F.inline(F.array(*slots)))
+    ]
+    per_slot = f"stack({len(slots)}, {', '.join(slots)}) AS (side, seat, champ_name)"
     matches = games.matches(inputs, "patch_id", "datetime", "game_mode")
-    builds = inputs.read(ITEMS).select(*ITEMS.key, *RUNES, *BUILD_SLOTS)
+    lines = (
+        matches.join(inputs.read(CHAMPS).distinct(), "match_id")
+        .selectExpr(*matches.columns, per_slot)
+        .where(is_named("champ_name"))
+        .distinct()
+    )
+    key = list(ITEMS.key)
     scoreboard = (
-        matches.join(lines.where(is_named("champ_name")).distinct(), "match_id")
-        .join(builds.distinct(), list(ITEMS.key), "left")
-        .join(games.champion_figures(inputs, *FIGURES, champ="champ_name"), list(ITEMS.key), "left")
-        .select(*matches.columns, "side", "seat", "champ_name", *RUNES, *BUILD_SLOTS, *FIGURES)
+        lines.join(inputs.read(ITEMS).select(*key, *RUNES, *BUILD_SLOTS).distinct(), key, "left")
+        .join(games.champion_figures(inputs, *FIGURES), key, "left")
+        .select(*lines.columns, *RUNES, *BUILD_SLOTS, *FIGURES)
     )
     return storage.save(scoreboard, storage.output_path(spark, output_dir, "scoreboards"))

@@ -14,7 +14,8 @@ from scrimlake.sources.upsert_table import UpsertTable
 STORED_PERCENTAGE = "win_rate%"
 UNDATED_BATCH = "undated"
 
-# `batches` names the batches that a row includes, which is what makes a replay harmless.
+# `batches` holds each batch's part of a row's totals. Merging a batch replaces its part, so a
+# replay changes nothing and a month that has grown is simply merged again.
 PATCH_WIN_RATES = Table(
     "patch_win_rates",
     {
@@ -24,7 +25,9 @@ PATCH_WIN_RATES = Table(
         "wins": "bigint",
         "win_rate_pct": "double",
         "last_played": "timestamp_ntz",
-        "batches": "array<string>",
+        "batches": (
+            "array<struct<batch string, games bigint, wins bigint, last_played timestamp_ntz>>"
+        ),
     },
     key=("patch_id", "player_champ"),
 )
@@ -52,8 +55,8 @@ def win_rate_merge(
 ) -> DataFrame:
     """Keep the table `patch_win_rates` current by merging in one calendar month at a time.
 
-    The warehouse is read once for all months. Months that the table already includes are skipped,
-    so a stopped run resumes where it was.
+    The warehouse is read once for all months. Months that the table already has right are
+    skipped, so a stopped run resumes where it was.
     """
     inputs = Inputs(spark, data_dir)
     summary = UpsertTable(spark, output_dir, PATCH_WIN_RATES)
@@ -66,25 +69,26 @@ def win_rate_merge(
         .groupBy(F.coalesce(month, F.lit(UNDATED_BATCH)).alias("batch"), *PATCH_WIN_RATES.key)
         .agg(*games_and_wins(), F.max("datetime").alias("last_played"))
     )
-    pending = tallies.select("batch").subtract(summary.read().select(F.explode("batches")))
+    merged = summary.read().select(*PATCH_WIN_RATES.key, F.inline("batches"))
+    pending = tallies.subtract(merged.select(tallies.columns)).select("batch").distinct()
     for (batch,) in sorted(pending.collect()):
         merge_win_rate_batch(summary, batch, tallies.where(F.col("batch") == batch))
     return summary.read().drop("batches")
 
 
 def merge_win_rate_batch(summary: UpsertTable, batch: str, tallies: DataFrame) -> None:
-    """Add a batch's `games`, `wins` and `last_played` to the summary rows that lack that batch."""
-    stored = summary.read().select(*PATCH_WIN_RATES.key, F.struct("*").alias("old"))
-    included = F.coalesce("old.batches", F.array())
+    """Upsert one named batch's `games`, `wins` and `last_played` per patch and champion."""
+    key = PATCH_WIN_RATES.key
+    others = summary.read().select(*key, F.inline("batches")).where(F.col("batch") != batch)
     changed = (
-        join_null_safe(tallies, stored, PATCH_WIN_RATES.key, "left")
-        .where(~F.array_contains(included, batch))
-        .select(
-            *PATCH_WIN_RATES.key,
-            (F.col("games") + F.zeroifnull("old.games")).alias("games"),
-            (F.col("wins") + F.zeroifnull("old.wins")).alias("wins"),
-            F.greatest("last_played", "old.last_played").alias("last_played"),
-            F.array_append(included, batch).alias("batches"),
+        join_null_safe(others, tallies.select(*key), key, "left_semi")
+        .unionByName(tallies.withColumn("batch", F.lit(batch)))
+        .groupBy(*key)
+        .agg(
+            F.sum("games").alias("games"),
+            F.sum("wins").alias("wins"),
+            F.max("last_played").alias("last_played"),
+            F.collect_list(F.struct("batch", "games", "wins", "last_played")).alias("batches"),
         )
     )
     summary.upsert(changed.select("*", win_rate_pct()), summary.last_batch() + 1)

@@ -5,16 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# About 50 MB of ids, which every executor can hold.
-MAX_BROADCAST_IDS = 1_000_000
-
-
-def broadcast_if_small(ids: DataFrame, limit: int = MAX_BROADCAST_IDS) -> DataFrame:
-    """Hint a broadcast of a narrow table if a count shows it to be small; else let it shuffle.
-
-    Adaptive execution finds the same out only after it has shuffled the other side.
-    """
-    return F.broadcast(ids) if ids.count() <= limit else ids
+# A table of this many short keys takes about 100 MB as a hash table.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def join_null_safe(

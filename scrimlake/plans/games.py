@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrimlake.functions.names import fold_name, is_named
+from scrimlake.operators.joins import MAX_BROADCAST_KEYS
 from scrimlake.sources.inputs import Inputs
 from scrimlake.sources.schemas import (
     CHAMP_STATS,
@@ -16,6 +17,7 @@ from scrimlake.sources.schemas import (
     FRIEND_SLOTS,
     MATCHES,
     PLAYER_INFO,
+    Table,
 )
 
 # Matches that end within ten minutes were abandoned, and their figures say nothing.
@@ -64,10 +66,29 @@ def folded_players(inputs: Inputs, *columns: str) -> DataFrame:
     )
 
 
-def champion_figures(inputs: Inputs, *columns: str, champ: str = "player_champ") -> DataFrame:
-    """One row of figures per match and champion, whose name is in the column `champ`."""
+def champion_figures(inputs: Inputs, *columns: str) -> DataFrame:
+    """One row of figures per match and `champ_name`, tracked or not."""
     rows = inputs.read(CHAMP_STATS).select(*CHAMP_STATS.key, *columns)
-    return rows.dropDuplicates(CHAMP_STATS.key).withColumnRenamed("champ_name", champ)
+    return rows.dropDuplicates(CHAMP_STATS.key)
+
+
+def player_figures(inputs: Inputs, *columns: str, role: str = "player_champ") -> DataFrame:
+    """One row of figures per match and champion, for joining to the players' column `role`."""
+    key = ["match_id", role]
+    return for_players(inputs, CHAMP_STATS, role).select(*key, *columns).dropDuplicates(key)
+
+
+def for_players(inputs: Inputs, table: Table, role: str = "player_champ") -> DataFrame:
+    """`items` or `champ_stats`, ready for a join to the players on `match_id` and `role`.
+
+    Only about an eighth of these rows has a tracked player. While a count shows the players to be
+    few enough to broadcast, the rest is dropped in the scan. Beyond that, the join drops it.
+    """
+    rows = inputs.read(table).withColumnRenamed("champ_name", role)
+    wanted = inputs.read(PLAYER_INFO).select("match_id", role)
+    if wanted.count() > MAX_BROADCAST_KEYS:
+        return rows
+    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
 
 
 def ranked_games(inputs: Inputs, *player_columns: str) -> DataFrame:

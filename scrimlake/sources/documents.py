@@ -1,7 +1,7 @@
 """Parsing and validating landed match documents.
 
 The JSON text is by far the largest input, so it is parsed once, where it is read, and only for
-the participant fields that a job names. Nothing but those typed fields is ever shuffled.
+the participant fields that a job names. Later steps see those typed fields and not the text.
 """
 
 from collections.abc import Iterable
@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from scrimlake.functions.clock import from_epoch_millis
 from scrimlake.functions.names import UNKNOWN, patch_of
 from scrimlake.functions.rosters import FIGURE_FIELDS
+from scrimlake.operators.partitions import spread_over_cores
 from scrimlake.operators.ranking import first_per_key
 from scrimlake.sources.inputs import Inputs
-from scrimlake.sources.schemas import MATCH_DOCS
+from scrimlake.sources.schemas import MATCH_DOCS, NAME_LENGTH
 
 HTTP_OK = 200
-MAX_NAME_LENGTH = 20
 
 # The ranked solo/duo and ranked flex queues.
 RANKED_QUEUES = (420, 440)
@@ -48,23 +48,25 @@ def read_json_body(rows: DataFrame, schema: str) -> DataFrame:
     A value of the wrong type reads as null and leaves the rest of the document intact. `doc` means
     nothing unless the body is well-formed.
 
-    `from_json` ignores text after the first value, so the body is put in an envelope whose last
-    field is reached only if nothing trails. It also reports wrong types like syntax errors, so
-    the few bodies with an error are scanned once more without any types.
+    `from_json` ignores text after the first value, so the body is put in an envelope: a list that
+    must end up with one element, followed by a field that must be reached. It also reports wrong
+    types like syntax errors, so the few bodies with an error are read once more without types.
     """
-    envelope = F.concat(F.lit('{"doc":'), F.col("body"), F.lit(',"closed":true}'))
-    outcome = "closed boolean, error string"
+    envelope = F.concat(F.lit('{"docs":['), F.col("body"), F.lit('],"closed":true}'))
 
-    def is_clean(parsed: Column) -> Column:
-        return parsed["closed"].isNotNull() & parsed["error"].isNull()
+    def read_as(kind: str) -> Column:
+        fields = f"docs array<{kind}>, closed boolean, error string"
+        return F.from_json(envelope, fields, _STRICT_JSON)
 
-    typed = F.from_json(envelope, f"doc {schema}, {outcome}", _STRICT_JSON)
-    untyped = F.from_json(envelope, outcome, _STRICT_JSON)
+    def is_clean(read: Column) -> Column:
+        return read["closed"] & read["error"].isNull() & (F.size(read["docs"]) == 1)
+
+    well_formed = is_clean(F.col("parsed")) | F.exists(F.array(read_as("string")), is_clean)
     # Exploding a list of one keeps Catalyst from copying the parse into every later filter.
-    return rows.withColumn("parsed", F.explode_outer(F.array(typed))).select(
+    return rows.withColumn("parsed", F.explode_outer(F.array(read_as(schema)))).select(
         *rows.columns,
-        "parsed.doc",
-        (is_clean(F.col("parsed")) | is_clean(untyped)).alias("well_formed"),
+        F.get("parsed.docs", 0).alias("doc"),
+        well_formed.eqNullSafe(True).alias("well_formed"),
     )
 
 
@@ -110,7 +112,12 @@ def first_fetches(sound: DataFrame) -> DataFrame:
 
 def match_documents(inputs: Inputs, fields: Iterable[str] = ()) -> DataFrame:
     """One parsed document for each match that has landed soundly."""
-    return first_fetches(sound_fetches(inputs.read(MATCH_DOCS), fields))
+    return first_fetches(sound_fetches(landed_fetches(inputs), fields))
+
+
+def landed_fetches(inputs: Inputs) -> DataFrame:
+    """All fetches, ready for parsing."""
+    return spread_over_cores(inputs.read(MATCH_DOCS), "fetch_id")
 
 
 def _mode_class(mode: Column, queue: Column) -> Column:
@@ -133,5 +140,5 @@ def _defect(info: Column) -> Column:
         F.when(~F.col("status").eqNullSafe(HTTP_OK), "fetch_failed")
         .when(~F.col("well_formed"), "bad_json")
         .when(incomplete, "missing_field")
-        .when(F.exists(names, lambda name: F.length(name) > MAX_NAME_LENGTH), "too_long")
+        .when(F.exists(names, lambda name: F.length(name) > NAME_LENGTH), "too_long")
     )

@@ -123,3 +123,11 @@ CHAMP_STATS = Table(
 WAREHOUSE_TABLES = (MATCHES, PLAYER_INFO, CHAMPS, ITEMS, CHAMP_STATS)
 
 QUARANTINE = Table("quarantine", {**MATCH_DOCS.types, "reason": "string"}, key=MATCH_DOCS.key)
+
+# The characters that the warehouse's text columns are declared to hold.
+NAME_LENGTH = 20
+_OTHER_LENGTHS = {"region": 5, "team_id": 15, **dict.fromkeys(ITEM_SLOTS, 40)}
+
+
+def declared_length(column: str) -> int:
+    return _OTHER_LENGTHS.get(column, NAME_LENGTH)

@@ -76,7 +76,8 @@ def exists(spark: SparkSession, location: str) -> bool:
 def same_place(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two spellings of a path name the same place."""
     resolved = (_resolve(spark, location) for location in (first, second))
-    return len({system.makeQualified(path).toString() for system, path in resolved}) == 1
+    one, other = (system.makeQualified(path).toString().rstrip("/") for system, path in resolved)
+    return one == other
 
 
 def set_marker(spark: SparkSession, folder: str, marker: str) -> None:

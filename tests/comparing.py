@@ -5,9 +5,11 @@ from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from scrimlake.crosscheck import crosscheck_sql
+from scrimlake.sources.schemas import QUARANTINE, WAREHOUSE_TABLES
+from scrimlake.sources.warehouse import Warehouse
 
 DUCKDB_TYPES = {
     "string": "VARCHAR",
@@ -34,6 +36,12 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return _in_order(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def contents(spark: SparkSession, warehouse_dir: str) -> dict[str, list[tuple]]:
+    """The rows of a warehouse's five tables and its quarantine."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    return {table.name: rows_of(warehouse.read(table)) for table in (*WAREHOUSE_TABLES, QUARANTINE)}
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], tolerance=1e-9):
     """Both sides hold the same rows equally often, up to float noise."""
     actual, expected = _in_order(actual), _in_order(expected)
@@ -41,16 +49,18 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], t
         if got != wanted:
             cells = zip(got, wanted, strict=True)
             assert all(_close(a, b, tolerance) for a, b in cells), f"{got} != {wanted}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_agrees_with_sql(result: DataFrame, job: Callable, data_dir: str):
-    """The result has the columns, types and rows of the job's cross-check query."""
+def assert_agrees_with_sql(result: DataFrame, job: Callable, data_dir: str) -> int:
+    """The result has the columns, types and rows of the job's SQL. Returns the number of rows."""
+    rows = rows_of(result)
     with connect(data_dir) as connection:
         expected = connection.sql(crosscheck_sql(job))
         expected_types = list(zip(expected.columns, map(str, expected.types)))
         assert [(name, DUCKDB_TYPES[kind]) for name, kind in result.dtypes] == expected_types
-        assert_same_rows(rows_of(result), expected.fetchall())
+        assert_same_rows(rows, expected.fetchall())
+    return len(rows)
 
 
 def _close(got, wanted, tolerance: float) -> bool:
