@@ -26,12 +26,13 @@ def champion_list(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The menus of champions and of opponents for which the build analyses have data."""
     inputs = Inputs(spark, data_dir)
     picks = inputs.read(PLAYER_INFO).select(*games.PICK, "opposing_champ").distinct()
+    menu = Window.partitionBy("role").orderBy("champ")
     return (
         with_builds(picks, inputs)
         .selectExpr("stack(2, 'player', player_champ, 'opponent', opposing_champ) AS (role, champ)")
         .where(F.col("champ").isNotNull())
         .distinct()
-        .withColumn("menu_number", F.row_number().over(Window.partitionBy("role").orderBy("champ")) - 1)
+        .withColumn("menu_number", F.row_number().over(menu) - 1)
     )
 
 
@@ -81,7 +82,8 @@ def reliable_build(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     full_length = games.matches(inputs, where=games.is_full_length())
-    picks = weighted_picks(games.players(inputs, "player_champ", "win").join(full_length, "match_id"))
+    played = games.players(inputs, "player_champ", "win").join(full_length, "match_id")
+    picks = weighted_picks(played)
     candidates = (
         by_slot(with_builds(picks, inputs), *picks.columns)
         .where(F.col("item") != UNKNOWN)

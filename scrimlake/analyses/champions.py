@@ -42,7 +42,8 @@ def win_rate_cube(spark: SparkSession, data_dir: DataDir) -> DataFrame:
         .join(games.matches(inputs, "game_mode"), "match_id")
         .groupBy("match_id", *CUBE_DIMENSIONS)
         .agg(*games_and_wins())
-        .withColumn("spread_match", F.when(group_total(F.lit(1), "match_id") > 1, F.col("match_id")))
+        .withColumn("match_cells", group_total(F.lit(1), "match_id"))
+        .withColumn("spread_match", F.when(F.col("match_cells") > 1, F.col("match_id")))
     )
     match_count = F.count_if(F.isnull("spread_match")) + F.count_distinct("spread_match")
     return (
@@ -60,14 +61,13 @@ def win_rate_cube(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def win_rate_by_duration(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Whether each champion wins early or late: ranked win rates per five minutes of length."""
     inputs = Inputs(spark, data_dir)
-    ranked = games.matches(inputs, "game_duration", where=games.is_ranked() & games.is_full_length())
     seconds = F.least("game_duration", F.lit(60 * LAST_BAND_MINUTE))
     band = (F.floor(seconds / (60 * BAND_MINUTES)) * BAND_MINUTES).cast("int")
     game_share = F.col("games") / group_total("games", "player_champ")
     return (
         games.players(inputs, "player_champ", "win")
         .where(games.is_decided() & is_named("player_champ"))
-        .join(ranked, "match_id")
+        .join(games.full_ranked_matches(inputs), "match_id")
         .groupBy("player_champ", band.alias("from_minute"))
         .agg(*games_and_wins())
         .select("player_champ", "from_minute", "games", win_rate(), game_share.alias("game_share"))
@@ -100,7 +100,7 @@ def team_shares(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 
 def champ_experience_curve(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Each champion's win rate in its players' 1st, 2nd to 3rd, 4th to 7th game on it, and so on."""
+    """Each champion's win rate in its players' game 1 on it, games 2 to 3, 4 to 7, and so on."""
     inputs = Inputs(spark, data_dir)
     played = (
         games.folded_players(inputs, "player_champ", "win")
@@ -144,12 +144,11 @@ def approx_player_reach(
 def approx_stat_quantiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimate each champion's ranked benchmarks: quantiles of farm, gold and vision per minute."""
     inputs = Inputs(spark, data_dir)
-    ranked = games.matches(inputs, "game_duration", where=games.is_ranked() & games.is_full_length())
     levels = [percentile / 100 for percentile in BENCHMARK_PERCENTILES]
     quantiles = F.percentile_approx(per_minute("figure"), levels, QUANTILE_ACCURACY)
     return (
         games.champion_figures(inputs, *BENCHMARK_FIGURES)
-        .join(ranked, "match_id")
+        .join(games.full_ranked_matches(inputs), "match_id")
         .unpivot(["champ_name", "game_duration"], list(BENCHMARK_FIGURES), "metric", "figure")
         .where(F.col("figure").isNotNull())
         .groupBy("champ_name", "metric")

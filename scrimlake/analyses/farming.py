@@ -55,11 +55,9 @@ def cs_rolling_average(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """
     sign = F.when(F.col("leaves"), -1).otherwise(1)
     stay = F.when(F.col("leaves"), RECENT_DAYS * SECONDS_PER_DAY).otherwise(0)
-    events = (
-        _farmed_games(Inputs(spark, data_dir))
-        .withColumn("leaves", F.explode(F.lit([False, True])))
-        .withColumn("moment", plus_seconds("datetime", stay))
-    )
+    farmed = _farmed_games(Inputs(spark, data_dir))
+    events = farmed.withColumn("leaves", F.explode(F.lit([False, True])))
+    events = events.withColumn("moment", plus_seconds("datetime", stay))
     amounts = {"count": sign, "total": (sign * F.col("cs_per_min")).cast("decimal(38,16)")}
     by_days = (
         running_totals(events, SERIES, ["moment", "leaves"], amounts)
@@ -73,9 +71,7 @@ def cs_rolling_average(spark: SparkSession, data_dir: DataDir) -> DataFrame:
         "position",
         RECENT_GAMES,
         lambda frame: {"avg_10_games": F.avg("cs_per_min").over(frame)},
-    ).select(
-        "username", "match_id", "player_champ", "datetime", "cs_per_min", "avg_10_games", "avg_30_days"
-    )
+    ).select(*farmed.columns, "avg_10_games", "avg_30_days")
 
 
 def cs_trend(spark: SparkSession, data_dir: DataDir, min_games: int = 5) -> DataFrame:
@@ -132,10 +128,10 @@ def cs_percentiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def _farmed_games(inputs: Inputs) -> DataFrame:
     """The players' dated, full-length games with a creep score."""
-    timed = games.is_full_length() & games.is_dated()
     return (
         games.folded_players(inputs, "player_champ")
-        .join(games.matches(inputs, "datetime", "game_duration", where=timed), "match_id")
+        .join(games.timed_matches(inputs), "match_id")
         .join(games.player_figures(inputs, "cs").where(F.col("cs").isNotNull()), games.PICK)
-        .select(*SERIES, "match_id", "datetime", per_minute("cs").alias("cs_per_min"))
+        .withColumn("cs_per_min", per_minute("cs"))
+        .select("username", "match_id", "player_champ", "datetime", "cs_per_min")
     )

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrimlake.functions.names import UNKNOWN, is_known
@@ -34,17 +34,17 @@ def matchup_item_lift(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     matchup = ["player_champ", "opposing_champ"]
     # Every game also holds the null item, whose row is the matchup's total.
     held = F.explode(F.array_append("items", F.lit(None).cast("string"))).alias("item")
-    without = {
-        f"{count}_without": group_total(F.when(F.isnull("item"), F.col(count)), *matchup) - F.col(count)
-        for count in ("games", "wins")
-    }
+
+    def without(count: str) -> Column:
+        return group_total(F.when(F.isnull("item"), F.col(count)), *matchup) - F.col(count)
+
     return (
         _hands(Inputs(spark, data_dir), "opposing_champ")
         .where(is_known("player_champ") & is_known("opposing_champ"))
         .select(*matchup, "win", "weight", held)
         .groupBy(*matchup, "item")
         .agg(*weighted_games_and_wins())
-        .withColumns(without)
+        .withColumns({"games_without": without("games"), "wins_without": without("wins")})
         .where("games_without > 0")
         .select(
             *matchup,
@@ -72,7 +72,7 @@ def frequent_item_sets(
         .groupBy("player_champ", "items")
         .agg(*weighted_games_and_wins())
     )
-    totals = hands.groupBy("player_champ").agg(F.sum("games").alias("total"))
+    totals = materialize(hands.groupBy("player_champ").agg(F.sum("games").alias("total")))
     # Each row is a hand, a frequent set within it, and the hand's items that sort after that set.
     holders = hands.join(totals, "player_champ").withColumn("members", F.slice("items", 1, 0))
     found = []
@@ -115,8 +115,8 @@ def similar_champs(spark: SparkSession, data_dir: DataDir, count: int = 5) -> Da
         .groupBy("champ_name", "item")
         .agg(F.count_distinct("match_id").cast("double").alias("uses"))
     )
-    length = F.sqrt(group_total(F.col("uses") ** 2, "champ_name"))
-    unit = materialize(profiles.select("champ_name", "item", (F.col("uses") / length).alias("part")))
+    part = F.col("uses") / F.sqrt(group_total(F.col("uses") ** 2, "champ_name"))
+    unit = materialize(profiles.select("champ_name", "item", part.alias("part")))
     cosines = (
         unit.join(unit.toDF("other_champ", "item", "other_part"), "item")
         .where("champ_name != other_champ")

@@ -4,10 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrimlake.functions.names import is_known, is_named
-from scrimlake.functions.rates import games_and_wins, group_total, wilson_lower_bound, win_rate
+from scrimlake.functions.rates import (
+    games_and_wins,
+    group_total,
+    weighted_games_and_wins,
+    wilson_lower_bound,
+    win_rate,
+)
 from scrimlake.functions.rosters import LANES, first_participant
 from scrimlake.operators.ranking import top_per_group
 from scrimlake.plans import games
+from scrimlake.plans.builds import weighted_picks
 from scrimlake.sources.documents import match_documents
 from scrimlake.sources.inputs import DataDir, Inputs
 
@@ -52,22 +59,23 @@ def counter_picks(spark: SparkSession, data_dir: DataDir, count: int = 3) -> Dat
         .where("wins > 0")
         .withColumn("score", wilson_lower_bound())
     )
-    best = top_per_group(records, ["lane", "opposing_champ"], [F.desc("score"), "champ_name"], count)
-    return best.select("lane", "opposing_champ", "place", "champ_name", "games", "wins", "score")
+    against = ["lane", "opposing_champ"]
+    best = top_per_group(records, against, [F.desc("score"), "champ_name"], count)
+    return best.select(*against, "place", "champ_name", "games", "wins", "score")
 
 
 def roster_pair_win_rates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each champion's ranked win rate with every ally and against every enemy."""
     inputs = Inputs(spark, data_dir)
-    ranked = games.ranked_games(inputs, "player_champ")
+    picks = weighted_picks(games.ranked_games(inputs, "player_champ"))
     others = "stack(2, 'ally', array_remove(own_team, player_champ), 'enemy', enemy_team)"
     return (
-        games.with_teams(ranked, inputs)
-        .selectExpr(*ranked.columns, f"{others} AS (relation, team)")
-        .select(*ranked.columns, "relation", F.explode("team").alias("other_champ"))
+        games.with_teams(picks, inputs)
+        .selectExpr(*picks.columns, f"{others} AS (relation, team)")
+        .select(*picks.columns, "relation", F.explode("team").alias("other_champ"))
         .distinct()
         .groupBy("player_champ", "relation", "other_champ")
-        .agg(*games_and_wins())
+        .agg(*weighted_games_and_wins())
         .select("*", win_rate())
     )
 

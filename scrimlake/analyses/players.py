@@ -82,8 +82,8 @@ def tilt_win_rates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     30 minutes earlier, and 'rested' otherwise.
     """
     results = _ranked_results(Inputs(spark, data_dir), "game_duration")
-    rested_after = plus_seconds("datetime", F.greatest("game_duration", F.lit(0)) + MAX_BREAK_SECONDS)
-    outcome = F.struct("win", rested_after.alias("rested_after"))
+    until_rested = F.greatest("game_duration", F.lit(0)) + MAX_BREAK_SECONDS
+    outcome = F.struct("win", plus_seconds("datetime", until_rested).alias("rested_after"))
     straight_on = F.when(F.col("previous.win"), "after_win").otherwise("after_loss")
     situation = F.when(F.expr("datetime <= previous.rested_after"), straight_on).otherwise("rested")
     return (

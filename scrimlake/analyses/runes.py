@@ -49,7 +49,8 @@ def top_rune_pages(spark: SparkSession, data_dir: DataDir, count: int = 3) -> Da
         .select(
             player["championName"].alias("champ_name"),
             player["win"].alias("win"),
-            *(F.array_compact(style_perks(player, n)).alias(name) for n, name in enumerate(_STYLES)),
+            F.array_compact(style_perks(player, 0)).alias("primary"),
+            F.array_compact(style_perks(player, 1)).alias("secondary"),
         )
         .where(games.is_decided() & is_named("champ_name"))
         .where("size(primary) > 0 AND size(secondary) > 0")

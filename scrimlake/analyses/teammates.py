@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from scrimlake.functions.rates import games_and_wins, win_rate
 from scrimlake.operators.components import connected_components
+from scrimlake.operators.joins import join_skewed
 from scrimlake.operators.pairs import repeat_meetings
 from scrimlake.plans import games
 from scrimlake.sources.accounts import tracked_accounts
@@ -26,7 +27,8 @@ def duo_win_rates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     for side in "ab":
         career = careers.toDF(f"username_{side}", f"games_{side}", f"wins_{side}")
         apart = F.expr(f"try_divide(wins_{side} - wins, games_{side} - games)")
-        duos = duos.join(career, f"username_{side}").withColumn(f"win_rate_{side}_apart", apart)
+        duos = join_skewed(duos, career, [f"username_{side}"])
+        duos = duos.withColumn(f"win_rate_{side}_apart", apart)
     return duos.select(
         "username_a",
         "username_b",
@@ -63,9 +65,11 @@ def premade_groups(spark: SparkSession, data_dir: DataDir) -> DataFrame:
         .agg(F.count("*").alias("partners"))
     )
     circles = connected_components(links, "first", "second").toDF("puuid", "group_id")
+    sizes = circles.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return (
-        circles.join(circles.groupBy("group_id").agg(F.count("*").alias("group_size")), "group_id")
+        join_skewed(circles, sizes, ["group_id"])
         .join(partners, "puuid")
         .join(tracked_accounts(inputs), "puuid", "left")
-        .select("puuid", "group_id", "group_size", "partners", F.isnotnull("username").alias("tracked"))
+        .withColumn("tracked", F.col("username").isNotNull())
+        .select("puuid", "group_id", "group_size", "partners", "tracked")
     )

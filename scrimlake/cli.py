@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from scrimlake.jobs import all_jobs
 from scrimlake.session import build_session
+from scrimlake.sources.storage import remove_stages
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -18,11 +19,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     )
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("scrimlake").setLevel(logging.INFO)
-    result = job(build_session(master), **options)
-    if target:
-        result.write.save(target, format=file_format, mode="errorifexists", header=True)
-    else:
-        result.show(shown, truncate=False)
+    spark = build_session(master)
+    try:
+        result = job(spark, **options)
+        if target:
+            result.write.save(target, format=file_format, mode="errorifexists", header=True)
+        else:
+            result.show(shown, truncate=False)
+    finally:
+        remove_stages(spark)
 
 
 def build_parser() -> argparse.ArgumentParser:

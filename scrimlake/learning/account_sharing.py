@@ -22,8 +22,9 @@ MIN_OBSERVATIONS = 10
 # In standard deviations. It is high because every week of every account is tested.
 SHIFT_THRESHOLD = 4.5
 
+# Overlapping games are a sign from this number and share on; fewer may be faulty clocks.
 MIN_OVERLAPS = 10
-OVERLAP_THRESHOLD = 0.15
+OVERLAP_SHARE = 0.15
 
 
 def shared_account_detection(
@@ -38,17 +39,21 @@ def shared_account_detection(
     person cannot do. `reasons` lists the signs that passed their threshold.
     """
     inputs = Inputs(spark, data_dir)
-    timed = games.is_full_length() & games.is_dated()
     played = materialize(
         games.folded_players(inputs, "player_champ")
-        .join(games.matches(inputs, "datetime", "game_duration", "game_mode", where=timed), "match_id")
+        .join(games.timed_matches(inputs, "game_mode"), "match_id")
         .join(games.player_figures(inputs, "cs"), games.PICK, "left")
     )
-    shifts = _split_scores(_weekly_habits(played)).groupBy("username").agg(
-        F.max_by("week", F.struct("shift", "week")).alias("shift_week"),
-        *(F.max(F.when(F.col("habit") == one, F.col("shift"))).alias(f"{one}_shift") for one in HABITS),
+    largest = (
+        F.max(F.when(F.col("habit") == habit, F.col("shift"))).alias(f"{habit}_shift")
+        for habit in HABITS
     )
-    overlapping = (F.col("overlaps") >= MIN_OVERLAPS) & (F.col("overlap_share") >= OVERLAP_THRESHOLD)
+    shifts = (
+        _split_scores(_weekly_habits(played))
+        .groupBy("username")
+        .agg(F.max_by("week", F.struct("shift", "week")).alias("shift_week"), *largest)
+    )
+    overlapping = (F.col("overlaps") >= MIN_OVERLAPS) & (F.col("overlap_share") >= OVERLAP_SHARE)
     signs = (F.when(F.col(f"{habit}_shift") >= threshold, habit) for habit in HABITS)
     return (
         _overlaps(played)
@@ -129,7 +134,7 @@ def _split_scores(habits: DataFrame) -> DataFrame:
             }
         )
         .where(F.least(before, total - before) >= MIN_OBSERVATIONS)
-        .select("username", "habit", "week", _as_normal(chi_square, F.col("freedom")).alias("shift"))
+        .withColumn("shift", _as_normal(chi_square, F.col("freedom")))
     )
 
 

@@ -60,7 +60,9 @@ def expected_cs_model(
     )
 
 
-def lane_inference(spark: SparkSession, data_dir: DataDir, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+def lane_inference(
+    spark: SparkSession, data_dir: DataDir, cutoff: str = DEFAULT_CUTOFF
+) -> DataFrame:
     """Infer a game's lane from its champion and figures, by multinomial logistic regression.
 
     Returns the games without a proper lane, and the games from `cutoff` on as a test of the model.
@@ -73,7 +75,8 @@ def lane_inference(spark: SparkSession, data_dir: DataDir, cutoff: str = DEFAULT
         .withColumn("label", F.array_position(F.lit(list(LANES)), F.col("lane_played")) - 1)
         .withColumn("teaches", (is_before(cutoff) & (F.col("label") >= 0)).eqNullSafe(True))
     )
-    lanes_taught, *means = rows.where("teaches").agg(F.collect_set("label"), *map(F.avg, FIGURES)).first()
+    summary = rows.where("teaches").agg(F.collect_set("label"), *map(F.avg, FIGURES))
+    lanes_taught, *means = summary.first()
     rows = rows.fillna({figure: mean or 0.0 for figure, mean in zip(FIGURES, means)})
     unknown = rows.where("NOT teaches")
     if len(lanes_taught) < 2:
@@ -108,21 +111,19 @@ def playstyle_clusters(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 
 def _figured_games(inputs: Inputs, *figures: str) -> DataFrame:
-    timed = games.is_full_length() & games.is_dated()
     return (
         games.players(inputs, "player_champ", "lane_played")
-        .join(games.matches(inputs, "datetime", "game_duration", "game_mode", where=timed), "match_id")
+        .join(games.timed_matches(inputs, "game_mode"), "match_id")
         .join(games.player_figures(inputs, *figures), games.PICK)
     )
 
 
 def _standardised_performances(inputs: Inputs) -> DataFrame:
-    ranked = games.matches(inputs, "game_duration", where=games.is_ranked() & games.is_full_length())
+    complete = games.champion_figures(inputs, *FIGURES).dropna()
+    performances = materialize(complete.join(games.full_ranked_matches(inputs), "match_id"))
     # Standardising removes the unit, and a single division keeps equal rates exactly equal.
-    rates = materialize(
-        games.champion_figures(inputs, *FIGURES).dropna().join(ranked, "match_id")
-    ).withColumns({figure: F.col(figure) / F.col("game_duration") for figure in FIGURES})
-    moments = rates.agg(*(F.array(F.avg(figure), F.stddev_pop(figure)) for figure in FIGURES)).first()
+    rates = performances.withColumns({one: F.col(one) / F.col("game_duration") for one in FIGURES})
+    moments = rates.agg(*(F.array(F.avg(one), F.stddev_pop(one)) for one in FIGURES)).first()
     return rates.withColumns(
         {
             figure: (F.col(figure) - mean) / spread if spread else F.lit(0.0)

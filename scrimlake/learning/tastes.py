@@ -15,6 +15,8 @@ from scrimlake.sources.storage import materialize
 
 TASTE_DIMENSIONS = 6
 
+_COLUMNS = "username string, place int, champ_name string, score double"
+
 
 def champ_recommendations(
     spark: SparkSession, data_dir: DataDir, count: int = 5, cutoff: str = DEFAULT_CUTOFF
@@ -39,11 +41,10 @@ def champ_recommendations(
     )
     players = materialize(number_rows(pools, [], ["username"], "id"))
     plays = players.select("id", F.inline("pool"))
-    (champions,) = plays.agg(F.sort_array(F.collect_set("player_champ"))).first()
-    if not champions:
-        return spark.createDataFrame([], "username string, place int, champ_name string, score double")
+    if players.isEmpty():
+        return spark.createDataFrame([], _COLUMNS)
 
-    names = F.lit(champions)
+    names = plays.agg(F.sort_array(F.collect_set("player_champ"))).scalar()
     model = ALS(
         userCol="id",
         implicitPrefs=True,
@@ -52,7 +53,7 @@ def champ_recommendations(
         regParam=0.1,
         maxIter=8,
         numUserBlocks=spark.sparkContext.defaultParallelism,
-        numItemBlocks=min(len(champions), spark.sparkContext.defaultParallelism),
+        numItemBlocks=spark.sparkContext.defaultParallelism,
         checkpointInterval=4,
         seed=0,
     ).fit(
@@ -63,7 +64,8 @@ def champ_recommendations(
         )
     )
     offer = F.struct(F.element_at(names, F.col("id")).alias("champ_name"), "features")
-    unplayed = F.filter("offers", lambda one: ~F.array_contains("pool.player_champ", one["champ_name"]))
+    played = F.col("pool.player_champ")
+    unplayed = F.filter("offers", lambda one: ~F.array_contains(played, one["champ_name"]))
     best = F.slice(F.sort_array(F.transform(unplayed, _scored), asc=False), 1, count)
     return (
         players.join(model.userFactors, "id")

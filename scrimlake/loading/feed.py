@@ -8,7 +8,7 @@ from scrimlake.functions.names import fold_name
 from scrimlake.loading.loader import Loader
 from scrimlake.operators.ranking import top_per_group
 from scrimlake.operators.sequences import with_previous
-from scrimlake.sources.accounts import tracked_accounts
+from scrimlake.sources.accounts import only_tracked, tracked_accounts
 from scrimlake.sources.documents import (
     HTTP_OK,
     first_fetches,
@@ -48,11 +48,8 @@ def latest_matches(spark: SparkSession, data_dir: DataDir, count: int = 10) -> D
     """Each tracked account's newest landed matches, whoever they were fetched for."""
     inputs = Inputs(spark, data_dir)
     players = F.explode(F.array_distinct("participants.puuid")).alias("puuid")
-    played = (
-        match_documents(inputs, ["puuid"])
-        .select("match_id", "datetime", players)
-        .join(tracked_accounts(inputs), "puuid", "left_semi")
-    )
+    seats = match_documents(inputs, ["puuid"]).select("match_id", "datetime", players)
+    played = only_tracked(seats, inputs)
     latest = top_per_group(played, ["puuid"], [F.desc("datetime"), "match_id"], count, "recency")
     return latest.select("puuid", "recency", "match_id", "datetime")
 
@@ -72,7 +69,6 @@ def load_counts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     A match counts as inserted for the account whose fetch of it is used.
     """
     inputs = Inputs(spark, data_dir)
-    accounts = tracked_accounts(inputs)
     fetches = materialize(
         parse_fetches(landed_fetches(inputs), ["puuid"]).selectExpr(
             "fetch_id", "match_id", "puuid", "status", "defect", "participants.puuid AS players"
@@ -83,16 +79,17 @@ def load_counts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
         F.count("defect").alias("bad_fetches"),
         F.count_distinct(F.when(F.col("status") == HTTP_OK, F.col("match_id"))).alias("seen"),
     )
+    seats = first_fetches(fetches.where(is_sound())).selectExpr(
+        "match_id", "puuid AS fetcher", "explode(players) AS puuid"
+    )
     inserted = (
-        first_fetches(fetches.where(is_sound()))
-        .withColumn("player", F.explode("players"))
-        .join(accounts.withColumnRenamed("puuid", "player"), "player", "left_semi")
-        .groupBy("puuid")
+        only_tracked(seats, inputs)
+        .groupBy(F.col("fetcher").alias("puuid"))
         .agg(F.count_distinct("match_id").alias("inserted"))
     )
     return (
         activity.join(inserted, "puuid", "left")
-        .join(accounts, "puuid", "left")
+        .join(tracked_accounts(inputs), "puuid", "left")
         .select(
             "puuid",
             "username",
@@ -112,7 +109,10 @@ def pending_fetches(spark: SparkSession, data_dir: DataDir) -> DataFrame:
         .select("puuid", "polled_at", F.explode("match_ids").alias("match_id"))
         .where(F.col("match_id").isNotNull())
         .groupBy("match_id")
-        .agg(F.min("polled_at").alias("first_listed_at"), F.count_distinct("puuid").alias("accounts"))
+        .agg(
+            F.min("polled_at").alias("first_listed_at"),
+            F.count_distinct("puuid").alias("accounts"),
+        )
     )
     tried = (
         parse_fetches(landed_fetches(inputs))

@@ -95,7 +95,7 @@ class Loader:
                 if not self.tables:
                     return {}
                 documents = first_fetches(screened.where(is_sound()).drop("body"))
-                matches = rows.with_tracked(documents, accounts, "match_id").dropna(subset="tracked")
+                matches = rows.with_tracked(documents, accounts, "match_id")
                 if choose:
                     matches = choose(matches)
                 if len(self.tables) > 1:
@@ -108,7 +108,8 @@ class Loader:
                 return self._append_missing(QUARANTINE, rejections(screened, accounts), load_id)
 
             seen = screened.where(F.col("status") == HTTP_OK).select("match_id").distinct()
-            report = LoadReport(load_id, *run_together(spark, [seen.count, quarantine, fill_tables]))
+            outcomes = run_together(spark, [seen.count, quarantine, fill_tables])
+        report = LoadReport(load_id, *outcomes)
         log.info("%s", report)
         return report
 

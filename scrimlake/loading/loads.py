@@ -73,20 +73,22 @@ def incremental_load_per_account(
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     warehouse.import_stored(inputs)
     stored = warehouse.read(PLAYER_INFO).select("match_id", fold_name("username").alias("username"))
-    per_account = stored.join(warehouse.read(MATCHES).dropDuplicates(MATCHES.key), "match_id")
     # The row without a username holds the mark of the whole warehouse.
     current_marks = (
-        per_account.groupBy("username")
+        stored.distinct()
+        .join(warehouse.read(MATCHES).dropDuplicates(MATCHES.key), "match_id")
+        .groupBy("username")
         .agg(F.max("datetime").alias("mark"))
         .unionByName(_newest_match(warehouse), allowMissingColumns=True)
     )
-    due_path = storage.new_folder(spark, "due")
+    due_path = storage.new_stage(spark)
 
     with warehouse.pinned("account_marks", current_marks) as marks:
 
         def with_due_accounts(matches: DataFrame) -> DataFrame:
+            players = F.inline(first_of_each("tracked", "username"))
             newer = (
-                matches.select("match_id", "datetime", F.inline(first_of_each("tracked", "username")))
+                matches.select("match_id", "datetime", players)
                 .join(marks, "username", "left")
                 .where(_is_after(F.col("mark")))
             )
@@ -135,14 +137,13 @@ def full_refresh_load(
     if warehouse_dir and not reset:
         raise ValueError(f"A full refresh empties {warehouse_dir}; set reset to confirm.")
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    # Stored tables that would be copied in only to be emptied are counted where they lie.
-    old = Inputs(spark, [warehouse.root, *inputs.folders])
-    rows_before = {table: old.read(table).count() for table in WAREHOUSE_TABLES if old.find(table)}
+    warehouse.import_stored(inputs)
+    rows_before = {table: warehouse.read(table).count() for table in WAREHOUSE_TABLES}
     Loader(inputs, warehouse).load(inputs.read(MATCH_DOCS), reset=True)
     sizes = (
         warehouse.read(table).agg(
             F.lit(table.name).alias("table_name"),
-            F.lit(rows_before.get(table, 0)).cast("long").alias("rows_before"),
+            F.lit(rows_before[table]).cast("long").alias("rows_before"),
             F.count("*").alias("rows_after"),
             F.count_distinct("match_id").alias("matches_after"),
         )
@@ -158,7 +159,8 @@ def load_after_mark(inputs: Inputs, warehouse: Warehouse) -> tuple[LoadReport, C
         mark = pinned.scalar()
 
         def new_matches(matches: DataFrame) -> DataFrame:
-            return missing_from(matches.where(_is_after(mark)), warehouse.read(MATCHES), MATCHES.key)
+            newer = matches.where(_is_after(mark))
+            return missing_from(newer, warehouse.read(MATCHES), MATCHES.key)
 
         report = Loader(inputs, warehouse).load(inputs.read(MATCH_DOCS), new_matches)
     return report, mark
@@ -201,11 +203,3 @@ def _match_ids_by_table(warehouse: Warehouse, load_id: str | None = None) -> Dat
         for table in WAREHOUSE_TABLES
     )
     return reduce(DataFrame.union, parts)
-
-
-def _table_sizes(warehouse: Warehouse, *sizes: Column) -> DataFrame:
-    parts = (
-        warehouse.read(table).agg(F.lit(table.name).alias("table_name"), *sizes)
-        for table in WAREHOUSE_TABLES
-    )
-    return reduce(DataFrame.union, parts)

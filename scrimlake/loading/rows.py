@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from scrimlake.functions import rosters
 from scrimlake.functions.names import is_named
+from scrimlake.operators.joins import join_skewed
 from scrimlake.sources import catalogs
 from scrimlake.sources.documents import ITEM_FIELDS
 from scrimlake.sources.inputs import Inputs
@@ -35,20 +36,22 @@ TABLE_FIELDS = {
 }
 
 
-def with_tracked(documents: DataFrame, accounts: DataFrame, key: str) -> DataFrame:
+def with_tracked(
+    documents: DataFrame, accounts: DataFrame, key: str, how: str = "inner"
+) -> DataFrame:
     """Add each document's `tracked` participants and the `friend_team`, that of the first of them.
 
     `key` identifies a document. `tracked` lists `seat` (from 0), `puuid` and `username` in seat
-    order, and is null if nobody is tracked.
+    order. Documents in which nobody is tracked drop out, unless `how` is 'left'.
     """
-    seats = (
-        documents.select(key, F.posexplode("participants.puuid").alias("seat", "puuid"))
-        .join(accounts, "puuid")
+    seats = documents.select(key, F.posexplode("participants.puuid").alias("seat", "puuid"))
+    tracked = (
+        join_skewed(seats, accounts, ["puuid"])
         .groupBy(key)
         .agg(F.sort_array(F.collect_list(F.struct("seat", "puuid", "username"))).alias("tracked"))
     )
     first_tracked = F.get("participants", F.get("tracked", 0)["seat"])
-    return documents.join(seats, key, "left").withColumn("friend_team", first_tracked["teamId"])
+    return documents.join(tracked, key, how).withColumn("friend_team", first_tracked["teamId"])
 
 
 def match_rows(matches: DataFrame) -> DataFrame:
@@ -95,11 +98,11 @@ def item_rows(matches: DataFrame, inputs: Inputs, first_runes_for_all: bool = Fa
     """
     player = F.col("player")
     rune_owner = F.get("participants", 0) if first_runes_for_all else player
-    lookups = {"item_names": catalogs.item_lookup(inputs), "rune_names": catalogs.rune_lookup(inputs)}
     return (
         champions(_fitting(matches))
         .where(is_named("champ_name"))
-        .withColumns(lookups)
+        .withColumn("item_names", catalogs.item_lookup(inputs))
+        .withColumn("rune_names", catalogs.rune_lookup(inputs))
         .select(
             "match_id",
             "champ_name",

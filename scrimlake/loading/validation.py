@@ -52,7 +52,7 @@ def rejections(screened: DataFrame, accounts: DataFrame) -> DataFrame:
         F.when(~fits_roster(F.col("friend_team")), "roster_overflow"),
     )
     return (
-        with_tracked(screened.where("suspect"), accounts, "fetch_id")
+        with_tracked(screened.where("suspect"), accounts, "fetch_id", "left")
         .withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
         .select(*QUARANTINE.columns)

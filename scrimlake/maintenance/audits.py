@@ -41,7 +41,9 @@ def partial_load_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
         CHAMP_STATS: F.col("champ_name"),
     }
     mentions = (
-        inputs.read(table).select("match_id", champ.alias("champ"), F.lit(table.name).alias("source"))
+        inputs.read(table).select(
+            "match_id", champ.alias("champ"), F.lit(table.name).alias("source")
+        )
         for table, champ in champion_in.items()
     )
     found_in = (F.bool_or(F.col("source") == table.name).alias(table.name) for table in champion_in)

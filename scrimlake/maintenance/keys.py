@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrimlake.functions.names import fold_name
-from scrimlake.operators.joins import join_null_safe
+from scrimlake.operators.joins import join_null_safe, join_skewed
 from scrimlake.operators.ranking import first_per_key
 from scrimlake.session import run_together
 from scrimlake.sources import storage
@@ -60,16 +60,17 @@ def _enforce_key(table: Table, inputs: Inputs, target: Warehouse) -> DataFrame:
     preference = [F.asc_nulls_last(column) for column in table.columns if column not in key]
     repeated = rows.groupBy(key).agg(F.count("*").alias("copies")).where("copies > 1")
 
+    def rewrite() -> DataFrame:
+        return target.replace(table, first_per_key(rows, key, preference))
+
     def set_aside() -> DataFrame:
-        variants = storage.materialize(rows.join(repeated, key).distinct())
+        variants = storage.materialize(join_skewed(rows, repeated, key).distinct())
         kept = first_per_key(variants, key, preference)
         dropped = join_null_safe(variants, kept, table.columns, "left_anti")
         storage.save(dropped.select(table.columns), f"{target.root}/dropped/{table.name}")
         return variants
 
-    written, variants = run_together(
-        inputs.spark, [lambda: target.replace(table, first_per_key(rows, key, preference)), set_aside]
-    )
+    written, variants = run_together(inputs.spark, [rewrite, set_aside])
     return (
         variants.groupBy(key)
         .agg(F.max("copies").alias("copies"), F.count("*").alias("variants"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from scrimlake.functions.rosters import FIGURE_FIELDS
 from scrimlake.loading import rows
+from scrimlake.operators.joins import join_skewed
 from scrimlake.operators.ranking import first_per_key
 from scrimlake.plans import games
 from scrimlake.sources.catalogs import rune_lookup
@@ -34,7 +35,8 @@ def champ_stats_upsert(
         .where(~F.struct(*FIGURES).eqNullSafe(F.col("stored")))
         .select(*key, action.alias("action"), *FIGURES)
     )
-    target.replace(CHAMP_STATS, stored.join(changes, key, "left_anti").union(changes.drop("action")))
+    unchanged = stored.join(changes, key, "left_anti")
+    target.replace(CHAMP_STATS, unchanged.unionByName(changes.drop("action")))
     return changes
 
 
@@ -53,16 +55,18 @@ def rune_repair_merge(
         .withColumn("rune_names", rune_lookup(inputs))
         .select(*key, F.struct(*rows.lead_runes(F.col("player"), "rune_names")).alias("own"))
     )
+    stored = inputs.read(ITEMS).withColumnsRenamed(
+        {"primary_rune": "old_primary", "secondary_rune": "old_secondary"}
+    )
     repaired = (
-        inputs.read(ITEMS)
-        .withColumnsRenamed({"primary_rune": "old_primary", "secondary_rune": "old_secondary"})
-        .join(documented, key, "left")
+        join_skewed(stored, documented, key, "left")
         .withColumn("primary_rune", F.coalesce("own.primary_rune", "old_primary"))
         .withColumn("secondary_rune", F.coalesce("own.secondary_rune", "old_secondary"))
     )
     target.replace(ITEMS, repaired)
     return (
-        repaired.withColumnsRenamed({"primary_rune": "new_primary", "secondary_rune": "new_secondary"})
+        repaired.withColumnRenamed("primary_rune", "new_primary")
+        .withColumnRenamed("secondary_rune", "new_secondary")
         .where("NOT (new_primary <=> old_primary AND new_secondary <=> old_secondary)")
         .groupBy(*key, "old_primary", "old_secondary", "new_primary", "new_secondary")
         .agg(F.count("*").alias("rows_updated"))
@@ -81,7 +85,7 @@ def region_backfill(
     prefix = F.when(fits, F.substring_index("match_id", "_", 1))
     filled = inputs.read(MATCHES).distinct().withColumn("region", F.coalesce("region", prefix))
     written = Warehouse.apart_from(inputs, output_dir).replace(MATCHES, filled)
-    known = games.matches(inputs, where=F.col("region").isNotNull()).withColumn("known", F.lit(True))
+    known = games.matches(inputs, where=F.isnotnull("region")).withColumn("known", F.lit(True))
     backfilled = F.col("region").isNotNull() & F.col("known").isNull()
     return written.join(known, "match_id", "left").select(
         "match_id", "region", backfilled.alias("backfilled")

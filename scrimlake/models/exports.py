@@ -3,7 +3,6 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scrimlake.functions.names import is_named
 from scrimlake.operators.partitions import partition_for_fan_out

@@ -8,6 +8,7 @@ aggregated and joined, never gathered, so hubs do no harm.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scrimlake.operators.joins import join_skewed
 from scrimlake.sources.storage import materialize
 
 
@@ -29,16 +30,16 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of each link on to that end's own least neighbour."""
     lower_ends = _least_neighbours(links).withColumnRenamed("node", "component")
-    return links.join(lower_ends, "component", "left").select(
+    return join_skewed(links, lower_ends, ["component"], "left").select(
         "node", F.coalesce("least", "component").alias("component")
     )
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and all its lower neighbours, to the least of them."""
-    moved = F.when(F.col("component") == F.col("least"), F.col("node")).otherwise(F.col("component"))
+    moved = F.expr("if(component = least, node, component)")
     return (
-        links.join(_least_neighbours(links), "node")
+        join_skewed(links, _least_neighbours(links), ["node"])
         .select(moved.alias("node"), F.col("least").alias("component"))
         .distinct()
     )

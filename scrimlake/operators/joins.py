@@ -18,11 +18,28 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def join_skewed(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An equi-join in which a hot key of `rows` is split over many tasks.
+
+    Adaptive execution splits a join only if both sides come straight from a shuffle and the next
+    step does not reuse the join's partitioning. A lookup that was just aggregated by the key, or a
+    following aggregation by it, silently prevents that. Passing the key through a list of one
+    hides both partitionings from the planner. A small lookup is still broadcast.
+    """
+
+    def unpartitioned(frame: DataFrame) -> DataFrame:
+        return frame.withColumn(keys[0], F.explode_outer(F.array(keys[0])))
+
+    return unpartitioned(rows.join(unpartitioned(lookup), list(keys), how))
+
+
 def missing_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not stored yet.
 
     An anti join cannot broadcast the side it keeps, so on its own it would shuffle all stored keys
     for every small batch. They are first cut down to those that the batch touches.
     """
-    touched = stored.select(*key).join(rows.select(key[0]), key[0], "left_semi")
+    touched = join_skewed(stored.select(*key), rows.select(key[0]), key[:1], "left_semi")
     return rows.join(touched.distinct(), list(key), "left_anti")

@@ -28,7 +28,7 @@ def merge_spans(spans: DataFrame, player: str, max_break: int = MAX_BREAK_SECOND
     plain aggregation joins them first. The window then sees a number of rows per player that the
     calendar bounds, however many games the player has.
     """
-    counts = [name for name in spans.columns if name not in (player, "session_start", "session_end")]
+    counts = spans.drop(player, "session_start", "session_end").columns
 
     def join_by(rows: DataFrame, group: Column) -> DataFrame:
         return (

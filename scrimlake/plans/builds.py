@@ -2,13 +2,14 @@
 
 `items` is the largest table, so it is shuffled once at most. It is joined as it lies to games that
 are already counted up into a `weight`: copies on one side never multiply with copies on the other,
-and adaptive execution can split a hot match.
+and a hot match is split over many tasks.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrimlake.functions.names import UNKNOWN
+from scrimlake.operators.joins import join_skewed
 from scrimlake.plans.games import PICK, for_players, is_decided
 from scrimlake.sources.inputs import Inputs
 from scrimlake.sources.schemas import BUILD_SLOTS, ITEMS
@@ -24,7 +25,7 @@ def weighted_picks(games: DataFrame, *columns: str) -> DataFrame:
 
 def with_builds(picks: DataFrame, inputs: Inputs) -> DataFrame:
     """Each pick once for every stored build row of its champion in its match."""
-    return picks.join(for_players(inputs, ITEMS), PICK)
+    return join_skewed(for_players(inputs, ITEMS), picks, PICK)
 
 
 def by_slot(builds: DataFrame, *columns: str) -> DataFrame:

@@ -51,6 +51,17 @@ def matches(inputs: Inputs, *columns: str, where: Column | None = None) -> DataF
     return rows.select("match_id", *columns).dropDuplicates(MATCHES.key)
 
 
+def full_ranked_matches(inputs: Inputs) -> DataFrame:
+    """The full-length ranked matches with their `game_duration`."""
+    return matches(inputs, "game_duration", where=is_ranked() & is_full_length())
+
+
+def timed_matches(inputs: Inputs, *columns: str) -> DataFrame:
+    """The dated, full-length matches of all modes with their `datetime` and `game_duration`."""
+    timed = is_dated() & is_full_length()
+    return matches(inputs, "datetime", "game_duration", *columns, where=timed)
+
+
 def players(inputs: Inputs, *columns: str) -> DataFrame:
     """One row per match and username as it is stored."""
     return inputs.read(PLAYER_INFO).select(*PLAYER_INFO.key, *columns).distinct()
@@ -97,11 +108,12 @@ def ranked_games(inputs: Inputs, *player_columns: str) -> DataFrame:
     return decided.join(matches(inputs, where=is_ranked()), "match_id")
 
 
-def with_teams(games: DataFrame, inputs: Inputs) -> DataFrame:
+def with_teams(picks: DataFrame, inputs: Inputs) -> DataFrame:
     """Add the sorted champion lists `own_team` and `enemy_team`, once per fitting roster row.
 
     A roster is stored from the side of whoever loaded it, so the player's champion tells which
-    side is theirs. A row does not fit if that champion is on both sides or on neither.
+    side is theirs. A row does not fit if that champion is on both sides or on neither. Give
+    picks rather than games, so that a match's roster copies meet a bounded number of rows.
     """
 
     def team(slots: tuple[str, ...]) -> Column:
@@ -111,13 +123,14 @@ def with_teams(games: DataFrame, inputs: Inputs) -> DataFrame:
         "match_id", team(FRIEND_SLOTS).alias("friends"), team(ENEMY_SLOTS).alias("enemies")
     )
     friends, enemies = F.col("friends"), F.col("enemies")
-    is_friend, is_enemy = (F.array_contains(side, F.col("player_champ")) for side in (friends, enemies))
+    is_friend = F.array_contains(friends, F.col("player_champ"))
+    is_enemy = F.array_contains(enemies, F.col("player_champ"))
     return (
-        games.where(is_named("player_champ"))
+        picks.where(is_named("player_champ"))
         .join(rosters.distinct(), "match_id")
         .where(is_friend != is_enemy)
         .select(
-            *games.columns,
+            *picks.columns,
             F.when(is_friend, friends).otherwise(enemies).alias("own_team"),
             F.when(is_friend, enemies).otherwise(friends).alias("enemy_team"),
         )

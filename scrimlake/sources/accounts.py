@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scrimlake.functions.names import fold_name
+from scrimlake.operators.joins import join_skewed
 from scrimlake.sources.inputs import Inputs
 from scrimlake.sources.schemas import ACCOUNT_LOOKUPS
 
@@ -20,3 +21,8 @@ def tracked_accounts(inputs: Inputs) -> DataFrame:
         .groupBy("puuid")
         .agg(fold_name(F.max_by("game_name", "lookup_id")).alias("username"))
     )
+
+
+def only_tracked(rows: DataFrame, inputs: Inputs) -> DataFrame:
+    """The rows whose `puuid` is tracked."""
+    return join_skewed(rows, tracked_accounts(inputs), ["puuid"], "left_semi")

@@ -1,6 +1,6 @@
 """Finding and reading a job's input tables."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,18 +24,18 @@ class Inputs:
         folders = [data_dir] if isinstance(data_dir, str) else data_dir
         self.folders = [folder.rstrip("/") for folder in folders]
 
-    def find(self, table: Table) -> str | None:
-        """The path of the table, or None if no folder holds it."""
+    def candidates(self, table: Table) -> Iterator[str]:
+        """The existing paths of the table, in order of preference."""
         if table in WAREHOUSE_TABLES:
-            names = (f"stored_{table.name}.parquet", table.name)
+            names = (table.name, f"stored_{table.name}.parquet")
         else:
             names = (f"{table.name}.parquet", f"{table.name}.json")
         paths = (f"{folder}/{name}" for folder in self.folders for name in names)
-        return next((path for path in paths if storage.exists(self.spark, path)), None)
+        return (path for path in paths if storage.exists(self.spark, path))
 
     def path(self, table: Table) -> str:
-        """The path of a table that the job cannot do without."""
-        path = self.find(table)
+        """The path that the table is read from."""
+        path = next(self.candidates(table), None)
         if path is None:
             raise FileNotFoundError(f"No table {table.name} in {', '.join(self.folders)}")
         return path

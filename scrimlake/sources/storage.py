@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 # The marker that Spark leaves in a folder when a write is committed.
 WRITE_FINISHED = "_SUCCESS"
 
+# The folder for this process's intermediate tables.
+_STAGES = f"stages-{uuid.uuid4().hex}"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared working folder. Only a local session may do without the setting."""
@@ -44,8 +47,17 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
     try:
         yield folder
     finally:
-        system, path = _resolve(spark, folder)
-        system.delete(path, True)
+        _remove_own(spark, folder)
+
+
+def new_stage(spark: SparkSession) -> str:
+    """A new path for an intermediate table that a job's result may still be reading."""
+    return new_folder(spark, f"{_STAGES}/stage")
+
+
+def remove_stages(spark: SparkSession) -> None:
+    """Remove the intermediate tables of this process, once its results have been consumed."""
+    _remove_own(spark, f"{shared_root(spark)}/{_STAGES}")
 
 
 def save(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -57,7 +69,7 @@ def save(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFra
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once into a shared table, whose columns and size later plans can use."""
-    return save(rows, new_folder(rows.sparkSession, "stage"), partition_by)
+    return save(rows, new_stage(rows.sparkSession), partition_by)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -96,6 +108,12 @@ def finished_parts(spark: SparkSession, parent: str) -> list[str]:
     return [found.getPath().getParent().getName() for found in system.globStatus(pattern) or []]
 
 
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    """Only for folders whose unique name this process made up."""
+    system, path = _resolve(spark, folder)
+    system.delete(path, True)
+
+
 def _resolve(spark: SparkSession, location: str):
     """The Hadoop file system and path of a location, whatever its scheme."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

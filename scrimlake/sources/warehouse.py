@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
+from itertools import filterfalse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,8 +53,7 @@ class Warehouse:
         """The rows of a table, or only those that one load added. An absent table has none."""
         if not self.has(table):
             return self._empty(table)
-        rows = self.spark.read.schema(table.ddl).parquet(self.path(table, load_id))
-        return rows.selectExpr(*table.columns)
+        return self._read(table, self.path(table, load_id))
 
     def append(self, table: Table, rows: DataFrame, load_id: str) -> int:
         """Add rows to a table, creating it if it is absent, and return their number."""
@@ -73,14 +73,10 @@ class Warehouse:
         """Start every table that was never written as a copy of the input's, or else empty."""
 
         def start(table: Table) -> None:
-            source = inputs.find(table)
-            if source is None:
-                rows = self._empty(table)
-            elif storage.same_place(self.spark, source, self.path(table)):
-                return
-            else:
-                rows = inputs.read(table)
-            rows.write.mode("overwrite").parquet(self.path(table, _IMPORT))
+            is_own = partial(storage.same_place, self.spark, self.path(table))
+            source = next(filterfalse(is_own, inputs.candidates(table)), None)
+            rows = self._read(table, source) if source else self._empty(table)
+            storage.save(rows, self.path(table, _IMPORT))
 
         unwritten = [table for table in WAREHOUSE_TABLES if not self._was_written(table)]
         run_together(self.spark, [partial(start, table) for table in unwritten])
@@ -105,5 +101,8 @@ class Warehouse:
         path = self.path(table)
         return storage.has_marker(self.spark, path) or any(storage.finished_parts(self.spark, path))
 
+    def _read(self, table: Table, path: str) -> DataFrame:
+        return self.spark.read.schema(table.ddl).parquet(path).drop("load_id")
+
     def _empty(self, table: Table) -> DataFrame:
         return self.spark.createDataFrame([], table.ddl).limit(0)

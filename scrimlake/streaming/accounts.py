@@ -16,7 +16,7 @@ from scrimlake.functions.rosters import FIGURE_SOURCES, figure, first_of_each
 from scrimlake.operators.ranking import top_per_group
 from scrimlake.operators.sessions import game_spans, merge_spans
 from scrimlake.plans.games import is_decided, is_full_length
-from scrimlake.sources.accounts import tracked_accounts
+from scrimlake.sources.accounts import only_tracked
 from scrimlake.sources.inputs import DataDir, Inputs
 from scrimlake.sources.schemas import Table
 from scrimlake.sources.upsert_table import UpsertTable
@@ -70,7 +70,7 @@ def stream_daily_cs(
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep `daily_cs`: each account's farm rate per champion and day. Late games amend their day."""
+    """Keep `daily_cs`: each account's farm rate per champion and day of play."""
     table = UpsertTable(spark, output_dir, DAILY_CS)
 
     def add_games(games: DataFrame) -> DataFrame:
@@ -151,10 +151,8 @@ def _follow(
     """Feed `add_games` one row per new match and tracked `puuid`, its participant as `player`."""
 
     def changes(matches: DataFrame) -> DataFrame:
-        return add_games(
-            matches.withColumn("player", F.explode(first_of_each("participants", "puuid")))
-            .withColumn("puuid", F.col("player.puuid"))
-            .join(tracked_accounts(inputs), "puuid", "left_semi")
-        )
+        seats = matches.withColumn("player", F.explode(first_of_each("participants", "puuid")))
+        return add_games(only_tracked(seats.withColumn("puuid", F.col("player.puuid")), inputs))
 
-    return keep_current(table, arriving_matches(inputs, ["puuid", *fields], files_per_batch), changes)
+    arriving = arriving_matches(inputs, ["puuid", *fields], files_per_batch)
+    return keep_current(table, arriving, changes)

@@ -34,7 +34,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         account_lookups=_lookups(rng),
         item_catalogs=[
             b.item_catalog(2, "14.10.1", {1: "Axe", 2: "Bow", 3: None, 4: "", 5: "Bow", "x": "No"}),
-            b.item_catalog(3, "14.9.2", {1: "Old Axe", 3: None, "02": "Shadowed", 2: "Bow", 6: "Go"}),
+            b.item_catalog(3, "14.9.2", {1: "Old Axe", 3: None, "02": "Hidden", 2: "Bow", 6: "Go"}),
             {"list_position": 5, "version": "14.9.1", "body": '{"data": {"1": {"name": "Cut'},
             b.item_catalog(8, "13.24.1", {1: "Oldest Axe", 0: "Nothing"}),
             b.item_catalog(9, "legacy_3.7", {1: None}),
@@ -48,7 +48,8 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
 
 def _start(rng: random.Random) -> datetime:
     days, half_hours = rng.choice([0, 0, 1, 30, 30, 31, 52, 60]), rng.randrange(14)
-    return FIRST_START + timedelta(days, minutes=30 * half_hours, milliseconds=rng.choice([0, 0, 1]))
+    off_by = rng.choice([0, 0, 1])
+    return FIRST_START + timedelta(days, minutes=30 * half_hours, milliseconds=off_by)
 
 
 def _stored(rng: random.Random, ids: list[str]) -> dict[str, list[dict]]:
@@ -82,7 +83,8 @@ def _stored(rng: random.Random, ids: list[str]) -> dict[str, list[dict]]:
             store("champ_stats", b.figures(match_id, champ, **values))
             for _ in range(rng.choice([1, 1, 1, 1, 2])):
                 runes = {name: rng.choice(["Tide"] * 9 + ["Unknown (9)", None]) for name in RUNES}
-                items = rng.choice([rng.sample(ITEM_NAMES[:7], 6), rng.choices(ITEM_NAMES, k=6), []])
+                full, mixed = rng.sample(ITEM_NAMES[:7], 6), rng.choices(ITEM_NAMES, k=6)
+                items = rng.choice([full, mixed, []])
                 store("items", b.build(match_id, champ, items, item7="T" * 41, **runes))
     return tables
 
@@ -93,7 +95,8 @@ def _participant(rng: random.Random, team: int | None) -> dict:
         *("goldEarned", "kills", "deaths", "assists", "visionScore"),
         *("totalMinionsKilled", "neutralMinionsKilled", "totalDamageDealtToChampions"),
     )
-    styles = (rng.choices([1, 2, 3, 4, None], k=rng.randrange(3)) for _ in range(rng.choice([1, 2, 2])))
+    style_count = rng.choice([1, 2, 2])
+    styles = (rng.choices([1, 2, 3, 4, None], k=rng.randrange(3)) for _ in range(style_count))
     full = {
         **b.participant(rng.choice(PUUIDS), rng.choice(CHAMPIONS), team, rng.choice(LANES)),
         **{name: rng.choice([None, *range(8)]) for name in numbers},

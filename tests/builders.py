@@ -120,7 +120,7 @@ def player(match_id: str, username: str, champ="C0", win=True, **columns) -> dic
 
 
 def roster(match_id: str, friends: list, enemies: list) -> dict:
-    return {"match_id": match_id, **dict(zip(FRIEND_SLOTS, friends)), **dict(zip(ENEMY_SLOTS, enemies))}
+    return dict([*zip(FRIEND_SLOTS, friends), *zip(ENEMY_SLOTS, enemies)], match_id=match_id)
 
 
 def build(match_id: str, champ: str, items: list, **columns) -> dict:
@@ -128,4 +128,5 @@ def build(match_id: str, champ: str, items: list, **columns) -> dict:
 
 
 def figures(match_id: str, champ: str, **columns) -> dict:
-    return {"match_id": match_id, "champ_name": champ, **dict.fromkeys(schemas.FIGURES, 1), **columns}
+    ones = dict.fromkeys(schemas.FIGURES, 1)
+    return {"match_id": match_id, "champ_name": champ, **ones, **columns}

@@ -93,7 +93,7 @@ def test_thirty_days_include_both_ends_and_all_ties(spark, tmp_path):
 
 
 def test_equal_fractions_share_a_percentile(spark, tmp_path):
-    equal = [{"cs": 100 * times, "seconds": 700.0 * times} for times in range(1, 10)]
+    equal = [{"cs": 100 * times, "seconds": 701.0 * times} for times in range(1, 10)]
     assert len({game["cs"] / (game["seconds"] / 60) for game in equal}) > 1
     graded = cs_percentiles(spark, career(tmp_path, *equal, {"cs": 1000}))
     assert rows_of(graded.select("percentile")) == [(90.0,)] * 9 + [(100.0,)]

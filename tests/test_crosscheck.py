@@ -13,9 +13,9 @@ FREE_CHOICE = ("stream_win_rates", "stream_daily_cs", "stream_recent_form", "str
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_sample_data(spark, small_dir, name):
+def test_sample_data(spark, medium_dir, name):
     job = EXACT_JOBS[name]
-    assert_agrees_with_sql(job(spark, small_dir), job, small_dir)
+    assert_agrees_with_sql(job(spark, medium_dir), job, medium_dir)
 
 
 @pytest.mark.parametrize("name", [name for name in EXACT_JOBS if name not in FREE_CHOICE])
@@ -26,4 +26,5 @@ def test_awkward_data(spark, as_on_a_cluster, awkward_dir, name):
 
 @pytest.mark.parametrize("name", all_jobs())
 def test_empty_tables(spark, empty_dir, name):
-    assert len(all_jobs()[name](spark, empty_dir).collect()) == (5 if name == "full_refresh_load" else 0)
+    rows = all_jobs()[name](spark, empty_dir).collect()
+    assert len(rows) == (5 if name == "full_refresh_load" else 0)

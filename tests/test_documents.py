@@ -55,7 +55,7 @@ def test_each_failing_fetch_is_quarantined_with_its_first_reason_and_body(spark,
 
     stored = warehouse.read(QUARANTINE).select("fetch_id", "reason", "body")
     assert sorted(rows_of(stored)) == [
-        (number, reason, columns["body"]) for number, (reason, columns) in enumerate(cases) if reason
+        (number, reason, row["body"]) for number, (reason, row) in enumerate(cases) if reason
     ]
 
 

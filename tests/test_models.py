@@ -42,7 +42,9 @@ def one_match(tmp_path) -> str:
         (match_scoreboard_export, "scoreboards", 2, {"side", "seat"}),
     ],
 )
-def test_each_run_replaces_the_files(spark, small_dir, one_match, tmp_path, job, name, rows, columns):
+def test_each_run_replaces_the_files(
+    spark, small_dir, one_match, tmp_path, job, name, rows, columns
+):
     for data in (small_dir, one_match):
         job(spark, data, str(tmp_path))
     written = spark.read.parquet(str(tmp_path / name))
@@ -91,4 +93,5 @@ def test_a_replayed_batch_is_not_counted_twice(spark):
     )
     for batch in ("february", "january", "february"):
         merge_win_rate_batch(summary, batch, tallies)
-    assert rows_of(summary.read().drop("batches")) == [(None, None, 8, 2, 25.0, datetime(2024, 1, 5))]
+    totals = rows_of(summary.read().drop("batches"))
+    assert totals == [(None, None, 8, 2, 25.0, datetime(2024, 1, 5))]

@@ -40,7 +40,8 @@ def test_running_totals_cross_slice_borders_and_include_ties(series, order):
 def test_the_previous_value_crosses_slice_borders_even_if_null(series):
     value = F.when(F.col("amount") > 5, F.col("time"))
     sliced = sequences.with_previous(series, ["key"], ["time"], value, "previous")
-    assert rows_of(sliced) == rows_of(series.withColumn("previous", F.lag(value).over(whole_series())))
+    plain = series.withColumn("previous", F.lag(value).over(whole_series()))
+    assert rows_of(sliced) == rows_of(plain)
 
 
 @pytest.mark.parametrize(("length", "block_rows"), [(10, 16), (10, 3), (1, 7)])
@@ -73,7 +74,7 @@ def test_long_top_lists_are_salted_without_changing(series, settings):
 def test_no_repeat_meeting_is_lost_or_invented(spark, max_team_size):
     rng = random.Random(3)
     groups = {group: rng.sample(range(40), rng.choice([2, 3, 4, 9, 25])) for group in range(14)}
-    everyone = {(*pair, g) for g, members in groups.items() for pair in combinations(sorted(members), 2)}
+    everyone = {(*pair, n) for n in groups for pair in combinations(sorted(groups[n]), 2)}
     times_met = Counter(meeting[:2] for meeting in everyone)
     seats = [(member, group) for group, members in groups.items() for member in members]
     members = materialize(spark.createDataFrame(seats, "member int, team int"))
@@ -107,7 +108,8 @@ def test_components_of_chains_hubs_and_tangles(spark):
         joined = circles[one] | circles[other] | {one, other}
         circles.update(dict.fromkeys(joined, joined))
 
-    found = connected_components(materialize(spark.createDataFrame(edges, "a int, b int")), "a", "b")
+    graph = materialize(spark.createDataFrame(edges, "a int, b int"))
+    found = connected_components(graph, "a", "b")
 
     expected = [(node, min(circle)) for node, circle in circles.items() if len(circle) > 1]
     assert_same_rows(rows_of(found), expected)

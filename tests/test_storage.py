@@ -61,7 +61,8 @@ def test_upserts_replace_whole_keys_across_snapshots(spark, tmp_path):
         table.upsert(spark.createDataFrame(rows, SCORES.ddl), number)
         expected = [row for row in expected if row[0] not in dict(rows)] + rows
         assert_same_rows(rows_of(table.read()), expected)
-    assert {path.name for path in Path(table.path).glob("snapshot*")} == {"snapshot-0", "snapshot-9"}
+    snapshots = {path.name for path in Path(table.path).glob("snapshot*")}
+    assert snapshots == {"snapshot-0", "snapshot-9"}
 
 
 def test_a_batch_counts_once_and_only_when_committed(spark, tmp_path):

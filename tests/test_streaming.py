@@ -41,7 +41,13 @@ def stop_before_writing(write, *arguments):
 
 @pytest.mark.parametrize(
     "job",
-    [stream_win_rates, stream_daily_cs, stream_recent_form, stream_play_sessions, stream_fetch_health],
+    [
+        stream_win_rates,
+        stream_daily_cs,
+        stream_recent_form,
+        stream_play_sessions,
+        stream_fetch_health,
+    ],
 )
 def test_a_stream_of_fetches_survives_stops(spark, awkward_dir, tmp_path, job):
     # Every fetch becomes a match of its own that lands twice, so the choice of copy is immaterial.
@@ -84,10 +90,10 @@ def test_builds_pair_up_whichever_side_comes_first(spark, awkward_dir, tmp_path)
 def test_a_streamed_load_equals_a_bulk_load(spark, awkward_dir, tmp_path):
     # A match whose copies disagree on whether anyone is tracked may rightly load or not.
     reasons = dict(rows_of(rejected_fetches(spark, awkward_dir).select("fetch_id", "reason")))
-    fetches = [
-        row | {"match_id": f"m{row['fetch_id']}"} if reasons.get(row["fetch_id"]) == "untracked" else row
-        for row in b.read_rows(awkward_dir, MATCH_DOCS)
-    ]
+    fetches = b.read_rows(awkward_dir, MATCH_DOCS)
+    for row in fetches:
+        if reasons.get(row["fetch_id"]) == "untracked":
+            row["match_id"] = f"m{row['fetch_id']}"
     data = empty_landing(awkward_dir, tmp_path / "data")
     streamed, bulk = str(tmp_path / "streamed"), str(tmp_path / "bulk")
 
@@ -110,8 +116,8 @@ def test_a_late_game_joins_two_sittings(spark, tmp_path):
         body = b.document(b.full_roster("ana"), b.START + timedelta(hours=hour))
         return b.fetch(hour, f"m{hour}", body)
 
-    accounts = b.lookups(ana="Ana")
-    data = b.write_tables(tmp_path / "data", account_lookups=accounts, match_docs=[game(0), game(2)])
+    data = b.write_tables(tmp_path / "data", account_lookups=b.lookups(ana="Ana"))
+    b.land(data, MATCH_DOCS, [game(0), game(2)])
     assert stream_play_sessions(spark, data, str(tmp_path)).count() == 2
 
     b.land(data, MATCH_DOCS, [game(1)])
