@@ -1,6 +1,6 @@
 """Creep score per minute: the measure of how well a player farms."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scrimlake.functions.clock import SECONDS_PER_DAY, epoch_seconds, plus_seconds
@@ -58,19 +58,24 @@ def cs_rolling_average(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     farmed = _farmed_games(Inputs(spark, data_dir))
     events = farmed.withColumn("leaves", F.explode(F.lit([False, True])))
     events = events.withColumn("moment", plus_seconds("datetime", stay))
-    amounts = {"count": sign, "total": (sign * F.col("cs_per_min")).cast("decimal(38,16)")}
-    by_days = (
+    amounts = {
+        "entered": (~F.col("leaves")).cast("int"),
+        "present": sign,
+        "total": (sign * F.col("cs_per_min")).cast("decimal(38,16)"),
+    }
+    # Games that start together enter together, and are told apart by counting back.
+    tied = Window.partitionBy(*SERIES, "datetime").orderBy(F.desc("match_id"))
+    numbered = (
         running_totals(events, SERIES, ["moment", "leaves"], amounts)
         .where("NOT leaves")
-        .withColumn("avg_30_days", F.col("total").cast("double") / F.col("count"))
-        .drop("leaves", "moment", *amounts)
+        .select(
+            *farmed.columns,
+            (F.col("total").cast("double") / F.col("present")).alias("avg_30_days"),
+            (F.col("entered") - F.row_number().over(tied) + 1).alias("position"),
+        )
     )
     return over_last_rows(
-        number_rows(by_days, SERIES, ["datetime", "match_id"], "position"),
-        SERIES,
-        "position",
-        RECENT_GAMES,
-        lambda frame: {"avg_10_games": F.avg("cs_per_min").over(frame)},
+        numbered, SERIES, "position", RECENT_GAMES, {"avg_10_games": F.avg("cs_per_min")}
     ).select(*farmed.columns, "avg_10_games", "avg_30_days")
 
 

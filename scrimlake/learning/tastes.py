@@ -1,81 +1,84 @@
-"""Recommending champions from what similar players pick."""
+"""Recommending champions from what players with similar tastes pick."""
 
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrimlake.functions.names import fold_name, is_named
 from scrimlake.learning.common import DEFAULT_CUTOFF, is_before
 from scrimlake.operators.ranking import require_positive
-from scrimlake.operators.sequences import number_rows
 from scrimlake.plans import games
 from scrimlake.sources.inputs import DataDir, Inputs
 from scrimlake.sources.schemas import PLAYER_INFO
 from scrimlake.sources.storage import materialize
 
-TASTE_DIMENSIONS = 6
-
-_COLUMNS = "username string, place int, champ_name string, score double"
-
 
 def champ_recommendations(
     spark: SparkSession, data_dir: DataDir, count: int = 5, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Champions that each player has not played before `cutoff` but is likely to enjoy.
 
-    Play counts are factorised by alternating least squares for implicit feedback (Hu, Koren and
-    Volinsky, 2008), so players are never compared in pairs. Every unplayed champion is scored.
+    A player's liking for a champion is the logarithm of one plus their plays. Two champions are as
+    similar as the cosine of all players' likings for them. An unplayed champion scores its
+    similarities to the player's own champions, weighted by liking.
+
+    The similarities are sums over players and the scores are worked out within each player's row,
+    so neither a busy player nor a champion whom everyone plays burdens any one task.
     """
     require_positive(count)
-    inputs = Inputs(spark, data_dir)
-    pools = (
+    pools = materialize(_pools(Inputs(spark, data_dir), cutoff))
+    names = pools.select(F.explode("pool")).agg(F.sort_array(F.collect_set("key"))).scalar()
+    pools = pools.withColumn("names", names)
+
+    def add_similarities(scores: Column, played: Column) -> Column:
+        similarities = F.col("cosines")[played["key"]]
+        return F.zip_with(scores, similarities, lambda score, one: score + played["value"] * one)
+
+    no_scores = F.array_repeat(F.lit(0.0), F.size("names"))
+    offers = F.arrays_zip("scores", "names")
+    unplayed = F.filter(offers, lambda offer: ~F.map_contains_key("pool", offer["names"]))
+    best = F.slice(F.sort_array(unplayed, asc=False), 1, count)
+    return (
+        pools.withColumn("cosines", _cosines(pools).scalar())
+        .withColumn("scores", F.aggregate(F.map_entries("pool"), no_scores, add_similarities))
+        .select("username", F.posexplode(best).alias("index", "offer"))
+        .selectExpr(
+            "username", "index + 1 AS place", "offer.names AS champ_name", "offer.scores AS score"
+        )
+    )
+
+
+def _pools(inputs: Inputs, cutoff: str) -> DataFrame:
+    """Each username's `pool`: a map from the champions they played to their liking."""
+    return (
         inputs.read(PLAYER_INFO)
         .where(is_named("player_champ"))
         .select("match_id", fold_name("username").alias("username"), "player_champ")
         .distinct()
         .join(games.matches(inputs, where=is_before(cutoff)), "match_id")
         .groupBy("username", "player_champ")
-        .count()
+        .agg(F.log1p(F.count("*")).alias("liking"))
         .groupBy("username")
-        .agg(F.collect_list(F.struct("player_champ", "count")).alias("pool"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("player_champ", "liking"))).alias("pool"))
     )
-    players = materialize(number_rows(pools, [], ["username"], "id"))
-    plays = players.select("id", F.inline("pool"))
-    if players.isEmpty():
-        return spark.createDataFrame([], _COLUMNS)
 
-    names = plays.agg(F.sort_array(F.collect_set("player_champ"))).scalar()
-    model = ALS(
-        userCol="id",
-        implicitPrefs=True,
-        rank=TASTE_DIMENSIONS,
-        alpha=3.0,
-        regParam=0.1,
-        maxIter=8,
-        numUserBlocks=spark.sparkContext.defaultParallelism,
-        numItemBlocks=spark.sparkContext.defaultParallelism,
-        checkpointInterval=4,
-        seed=0,
-    ).fit(
-        plays.select(
-            "id",
-            F.array_position(names, F.col("player_champ")).alias("item"),
-            F.log1p("count").alias("rating"),
-        )
-    )
-    offer = F.struct(F.element_at(names, F.col("id")).alias("champ_name"), "features")
-    played = F.col("pool.player_champ")
-    unplayed = F.filter("offers", lambda one: ~F.array_contains(played, one["champ_name"]))
-    best = F.slice(F.sort_array(F.transform(unplayed, _scored), asc=False), 1, count)
-    return (
-        players.join(model.userFactors, "id")
-        .withColumn("offers", model.itemFactors.agg(F.collect_list(offer)).scalar())
-        .select("username", F.posexplode(best).alias("index", "pick"))
-        .select("username", (F.col("index") + 1).alias("place"), "pick.champ_name", "pick.score")
+
+def _cosines(pools: DataFrame) -> DataFrame:
+    """One row with a map from each champion to its similarities, in the order of `names`."""
+    likings = F.transform("names", lambda name: F.zeroifnull(F.col("pool")[name]))
+    products = vector_to_array(Summarizer.sum(F.col("likings"), F.col("liking")))
+    champions = (
+        pools.withColumn("likings", array_to_vector(likings))
+        .select("likings", F.explode("pool").alias("name", "liking"))
+        .groupBy("name")
+        .agg(products.alias("products"), F.sqrt(F.sum(F.col("liking") ** 2)).alias("norm"))
+        .agg(F.sort_array(F.collect_list(F.struct("name", "products", "norm"))).alias("champions"))
     )
 
+    def cosines_of(champion: Column) -> Column:
+        norms = F.transform("champions.norm", lambda other: other * champion["norm"])
+        return F.zip_with(champion["products"], norms, lambda product, norm: product / norm)
 
-def _scored(offer: Column) -> Column:
-    products = F.zip_with("features", offer["features"], lambda taste, trait: taste * trait)
-    score = F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
-    return F.struct(score.alias("score"), offer["champ_name"].alias("champ_name"))
+    cosines = F.transform("champions", cosines_of)
+    return champions.select(F.map_from_arrays("champions.name", cosines))

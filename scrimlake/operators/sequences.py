@@ -6,9 +6,9 @@ keys. Windows run inside a slice, and a series that crosses a border passes one
 slice. The results equal those of the plain window.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scrimlake.operators.joins import join_null_safe
@@ -75,10 +75,10 @@ def over_last_rows(
     keys: Sequence[str],
     position: str,
     length: int,
-    columns: Callable[[WindowSpec], dict[str, Column]],
+    aggregates: Mapping[str, Column],
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """Add `columns` over a frame of `length` rows that ends at each row.
+    """Add the named `aggregates` over a frame of `length` rows that ends at each row.
 
     `position` numbers each series from 1. The series is cut into blocks, and each block gets a
     copy of the rows that its first frames reach back to.
@@ -89,7 +89,7 @@ def over_last_rows(
     frame = Window.partitionBy(*keys, "_block").orderBy(position).rowsBetween(1 - length, 0)
     return (
         rows.withColumn("_block", F.explode(F.sequence(own_block, last_block)))
-        .withColumns(columns(frame))
+        .withColumns({name: aggregate.over(frame) for name, aggregate in aggregates.items()})
         .where(F.col("_block") == own_block)
         .drop("_block")
     )

@@ -13,7 +13,7 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A load alone generates more classes than the default 100, and would compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Names repeat so much that a file's size says little about the memory a broadcast would take.
     "spark.sql.sources.fileCompressionFactor": "8",

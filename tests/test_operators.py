@@ -47,12 +47,10 @@ def test_the_previous_value_crosses_slice_borders_even_if_null(series):
 @pytest.mark.parametrize(("length", "block_rows"), [(10, 16), (10, 3), (1, 7)])
 def test_frames_reach_back_across_blocks(series, length, block_rows):
     numbered = series.withColumn("position", F.row_number().over(whole_series()))
-
-    def total(frame):
-        return {"total": F.sum("amount").over(frame)}
-
+    total = {"total": F.sum("amount")}
+    frame = whole_series().rowsBetween(1 - length, 0)
     blocked = sequences.over_last_rows(numbered, ["key"], "position", length, total, block_rows)
-    plain = numbered.withColumns(total(whole_series().rowsBetween(1 - length, 0)))
+    plain = numbered.withColumn("total", F.sum("amount").over(frame))
     assert rows_of(blocked) == rows_of(plain)
 
 
