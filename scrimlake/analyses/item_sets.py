@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scrimlake.functions.names import UNKNOWN, is_known
 from scrimlake.functions.rates import group_total, weighted_games_and_wins, win_rate
+from scrimlake.operators.partitions import partition_for_fan_out
 from scrimlake.operators.ranking import top_per_group
 from scrimlake.plans import games
 from scrimlake.plans.builds import ITEM_SEPARATOR, real_items, weighted_picks, with_held_items
@@ -67,39 +68,30 @@ def frequent_item_sets(
     the champion's. Sets grow one item per pass, and only frequent sets grow (Apriori), so a hand
     swollen by conflicting copies never yields all of its subsets.
     """
-    hands = materialize(
-        _hands(Inputs(spark, data_dir))
-        .groupBy("player_champ", "items")
-        .agg(*weighted_games_and_wins())
-    )
+    hand, champion_set = ["player_champ", "items"], ["player_champ", "item_set"]
+    counted = _hands(Inputs(spark, data_dir)).groupBy(hand).agg(*weighted_games_and_wins())
+    hands = materialize(partition_for_fan_out(counted, *hand))
     totals = materialize(hands.groupBy("player_champ").agg(F.sum("games").alias("total")))
     # Each row is a hand, a frequent set within it, and the hand's items that sort after that set.
-    holders = hands.join(totals, "player_champ").withColumn("members", F.slice("items", 1, 0))
+    holders = hands.withColumn("item_set", F.lit(None).cast("string"))
     found = []
-    for _ in BUILD_SLOTS:
-        grown = holders.select("*", F.posexplode("items").alias("index", "item")).select(
-            "player_champ",
-            "games",
-            "wins",
-            "total",
-            F.array_append("members", F.col("item")).alias("members"),
-            F.slice("items", F.col("index") + 2, F.size("items")).alias("items"),
+    for size in range(1, len(BUILD_SLOTS) + 1):
+        grown = (
+            holders.select("*", F.posexplode("items").alias("index", "item"))
+            .withColumn("item_set", F.concat_ws(ITEM_SEPARATOR, "item_set", "item"))
+            .withColumn("items", F.slice("items", F.col("index") + 2, F.size("items")))
         )
         frequent = materialize(
-            grown.groupBy("player_champ", "members", "total")
+            grown.groupBy(champion_set)
             .agg(F.sum("games").alias("games"), F.sum("wins").alias("wins"))
+            .join(totals, "player_champ")
             .where((F.col("games") >= min_games) & (F.col("games") * one_in >= F.col("total")))
         )
-        found.append(frequent)
-        holders = grown.join(frequent, ["player_champ", "members"], "left_semi")
-    return reduce(DataFrame.union, found[1:]).select(
-        "player_champ",
-        F.array_join("members", ITEM_SEPARATOR).alias("item_set"),
-        F.size("members").alias("set_size"),
-        "games",
-        (F.col("games") / F.col("total")).alias("support"),
-        win_rate(),
-    )
+        found.append(frequent.withColumn("set_size", F.lit(size)))
+        holders = grown.join(frequent, champion_set, "left_semi")
+    support = (F.col("games") / F.col("total")).alias("support")
+    sets = reduce(DataFrame.union, found[1:])
+    return sets.select(*champion_set, "set_size", "games", support, win_rate())
 
 
 def similar_champs(spark: SparkSession, data_dir: DataDir, count: int = 5) -> DataFrame:

@@ -105,7 +105,9 @@ class Loader:
                 return self._append_matches(matches, load_id)
 
             def quarantine() -> int:
-                return self._append_missing(QUARANTINE, rejections(screened, accounts), load_id)
+                rejected = rejections(screened, accounts)
+                new = self._unstored(QUARANTINE, rejected, screened.where("suspect"))
+                return self.warehouse.append(QUARANTINE, new, load_id)
 
             seen = screened.where(F.col("status") == HTTP_OK).select("match_id").distinct()
             outcomes = run_together(spark, [seen.count, quarantine, fill_tables])
@@ -115,19 +117,20 @@ class Loader:
 
     def _append_matches(self, matches: DataFrame, load_id: str) -> dict[str, int]:
         def append(table: Table) -> int:
-            return self._append_missing(table, self._rows(table, matches), load_id)
+            new = self._unstored(table, self._rows(table, matches), matches)
+            return self.warehouse.append(table, new, load_id)
 
         first = [table for table in self.tables if table is not self.written_last]
         last = [table for table in self.tables if table is self.written_last]
         return self._for_each(first, append) | self._for_each(last, append)
 
-    def _append_missing(self, table: Table, offered: DataFrame, load_id: str) -> int:
-        if self.warehouse.has(table):
-            stored = self.warehouse.read(table)
-            if table is PLAYER_INFO and self.fold_stored_usernames:
-                stored = stored.withColumn("username", fold_name("username"))
-            offered = missing_from(offered, stored, table.key)
-        return self.warehouse.append(table, offered, load_id)
+    def _unstored(self, table: Table, offered: DataFrame, batch: DataFrame) -> DataFrame:
+        if not self.warehouse.has(table):
+            return offered
+        stored = self.warehouse.read(table)
+        if table is PLAYER_INFO and self.fold_stored_usernames:
+            stored = stored.withColumn("username", fold_name("username"))
+        return missing_from(offered, stored, table.key, batch)
 
     def _rows(self, table: Table, matches: DataFrame) -> DataFrame:
         builders = {

@@ -35,11 +35,15 @@ def join_skewed(
     return unpartitioned(rows.join(unpartitioned(lookup), list(keys), how))
 
 
-def missing_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+def missing_from(
+    rows: DataFrame, stored: DataFrame, key: Sequence[str], batch: DataFrame | None = None
+) -> DataFrame:
     """The rows whose key is not stored yet.
 
     An anti join cannot broadcast the side it keeps, so on its own it would shuffle all stored keys
-    for every small batch. They are first cut down to those that the batch touches.
+    for every small batch. They are first cut down to those whose first column occurs in the rows,
+    or in `batch` if that is a cheaper source of the same values.
     """
-    touched = join_skewed(stored.select(*key), rows.select(key[0]), key[:1], "left_semi")
+    wanted = (rows if batch is None else batch).select(key[0])
+    touched = join_skewed(stored.select(*key), wanted, key[:1], "left_semi")
     return rows.join(touched.distinct(), list(key), "left_anti")

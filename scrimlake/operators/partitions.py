@@ -14,8 +14,9 @@ def spread_over_cores(scan: DataFrame, *key: str) -> DataFrame:
 
 
 def partition_for_fan_out(rows: DataFrame, *key: str) -> DataFrame:
-    """Do a join's shuffle in advance, in a way that adaptive execution will not coalesce.
+    """Shuffle by a key in a way that adaptive execution will not coalesce.
 
-    It sizes partitions by what goes into a join, which is wrong where much more comes out.
+    It sizes partitions by what goes into a step, which is wrong where much more comes out. A join
+    on the same key needs no further shuffle.
     """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
