@@ -80,6 +80,7 @@ def frequent_item_sets(
             holders.select("*", F.posexplode("items").alias("index", "item"))
             .withColumn("item_set", F.concat_ws(ITEM_SEPARATOR, "item_set", "item"))
             .withColumn("items", F.slice("items", F.col("index") + 2, F.size("items")))
+            .drop("index", "item")
         )
         frequent = materialize(
             grown.groupBy(champion_set)
