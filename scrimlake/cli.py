@@ -24,7 +24,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         result = job(spark, **options)
         if target:
             result.write.save(target, format=file_format, mode="errorifexists", header=True)
-        else:
+        elif shown:
             result.show(shown, truncate=False)
     finally:
         remove_stages(spark)
@@ -57,7 +57,7 @@ def _add_common_options(command: argparse.ArgumentParser) -> None:
         help="folder with input tables; repeat it to search several in order",
     )
     command.add_argument("--master", help="Spark master, unless spark-submit sets it")
-    command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+    command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print, or 0")
     command.add_argument("--save", metavar="PATH", help="write all rows to this new folder instead")
     command.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
 

@@ -89,7 +89,7 @@ class Loader:
         accounts = tracked_accounts(self.inputs)
         fields = [field for table in self.tables for field in rows.TABLE_FIELDS[table]]
         with storage.scratch_folder(spark) as scratch:
-            screened = storage.save(screen_fetches(fetches, accounts, fields), f"{scratch}/fetches")
+            screened = storage.save(screen_fetches(fetches, fields), f"{scratch}/fetches")
 
             def fill_tables() -> dict[str, int]:
                 if not self.tables:
@@ -105,8 +105,7 @@ class Loader:
                 return self._append_matches(matches, load_id)
 
             def quarantine() -> int:
-                rejected = rejections(screened, accounts)
-                new = self._unstored(QUARANTINE, rejected, screened.where("suspect"))
+                new = self._unstored(QUARANTINE, rejections(fetches, screened, accounts), screened)
                 return self.warehouse.append(QUARANTINE, new, load_id)
 
             seen = screened.where(F.col("status") == HTTP_OK).select("match_id").distinct()

@@ -13,34 +13,26 @@ from scrimlake.sources.documents import is_sound, parse_fetches
 from scrimlake.sources.schemas import QUARANTINE
 
 
-def screen_fetches(fetches: DataFrame, accounts: DataFrame, fields: Iterable[str]) -> DataFrame:
-    """Parse the fetches, flag as `suspect` all that might be rejected, and keep only their bodies.
+def screen_fetches(fetches: DataFrame, fields: Iterable[str]) -> DataFrame:
+    """Parse the fetches, flag as `suspect` those that look wrong, and keep only their bodies.
 
     The quarantine needs raw bodies, but the verdict needs a join on every participant, and bodies
-    are too large to drag through it. A sound fetch is beyond doubt if its own account is tracked
-    and took part, and the roster fits from every side. That is nearly all of them.
+    are too large to drag through it. A sound fetch for a tracked account is beyond doubt if that
+    account took part and the roster fits from every side. That is nearly all of them.
     """
-    parsed = parse_fetches(spread_over_cores(fetches, "fetch_id"), (*TRACKING_FIELDS, *fields))
-    beyond_doubt = (
+    looks_right = (
         is_sound()
         & F.array_contains("participants.puuid", F.col("puuid"))
         & F.forall(F.array_distinct("participants.teamId"), fits_roster)
     )
-    screened = parsed.withColumn("suspect", ~beyond_doubt.eqNullSafe(True))
-    strangers = fetches.select("puuid").distinct().join(accounts, "puuid", "left_anti")
-    if count := strangers.count():
-        flags = strangers.withColumn("stranger", F.lit(True))
-        if count <= MAX_BROADCAST_KEYS:
-            flags = F.broadcast(flags)
-        screened = (
-            screened.join(flags, "puuid", "left")
-            .withColumn("suspect", F.coalesce("stranger", "suspect"))
-            .drop("stranger")
-        )
-    return screened.withColumn("body", F.when(F.col("suspect"), F.col("body")))
-
-
-def rejections(screened: DataFrame, accounts: DataFrame) -> DataFrame:
+    return (
+        parse_fetches(spread_over_cores(fetches, "fetch_id"), (*TRACKING_FIELDS, *fields))
+        .withColumn("suspect", ~looks_right.eqNullSafe(True))
+        .withColumn("body", F.when(F.col("suspect"), F.col("body")))
+    )
+
+
+def rejections(fetches: DataFrame, screened: DataFrame, accounts: DataFrame) -> DataFrame:
     """Rows for the quarantine: each failing fetch as it landed, with the first reason that applies.
 
     Besides its defects, a fetch fails as 'untracked' if no participant is tracked, and with
@@ -52,8 +44,22 @@ def rejections(screened: DataFrame, accounts: DataFrame) -> DataFrame:
         F.when(~fits_roster(F.col("friend_team")), "roster_overflow"),
     )
     return (
-        with_tracked(screened.where("suspect"), accounts, "fetch_id", "left")
+        with_tracked(_in_doubt(fetches, screened, accounts), accounts, "fetch_id", "left")
         .withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
         .select(*QUARANTINE.columns)
     )
+
+
+def _in_doubt(fetches: DataFrame, screened: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The suspects, and any fetches made for untracked accounts, whose bodies are read again."""
+    suspects, others = screened.where("suspect"), screened.where("NOT suspect").drop("body")
+    strangers = others.select("puuid").distinct().join(accounts, "puuid", "left_anti")
+    count = strangers.count()
+    if count == 0:
+        return suspects
+    if count <= MAX_BROADCAST_KEYS:
+        strangers = F.broadcast(strangers)
+    bodies = fetches.join(strangers, "puuid", "left_semi").select("fetch_id", "body")
+    theirs = others.join(strangers, "puuid", "left_semi").join(bodies, "fetch_id")
+    return suspects.unionByName(theirs)

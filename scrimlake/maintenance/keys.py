@@ -67,7 +67,8 @@ def _enforce_key(table: Table, inputs: Inputs, target: Warehouse) -> DataFrame:
         variants = storage.materialize(join_skewed(rows, repeated, key).distinct())
         kept = first_per_key(variants, key, preference)
         dropped = join_null_safe(variants, kept, table.columns, "left_anti")
-        storage.save(dropped.select(table.columns), f"{target.root}/dropped/{table.name}")
+        path = storage.output_path(inputs.spark, target.root, f"dropped/{table.name}")
+        storage.save(dropped.select(table.columns), path)
         return variants
 
     written, variants = run_together(inputs.spark, [rewrite, set_aside])

@@ -51,16 +51,19 @@ def champ_win_rates(
 
 
 def win_rate_merge(
-    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, since: str | None = None
 ) -> DataFrame:
     """Keep the table `patch_win_rates` current by merging in one calendar month at a time.
 
-    The warehouse is read once for all months. Months that the table already has right are
-    skipped, so a stopped run resumes where it was.
+    The warehouse is read once for all months, or for those `since` one like '2024-05'. Months that
+    the table already has right are skipped, so a stopped run resumes where it was.
     """
     inputs = Inputs(spark, data_dir)
     summary = UpsertTable(spark, output_dir, PATCH_WIN_RATES)
-    ranked = games.matches(inputs, "patch_id", "datetime", where=games.is_ranked())
+    wanted = games.is_ranked()
+    if since:
+        wanted &= F.col("datetime") >= F.lit(f"{since}-01").cast("timestamp_ntz")
+    ranked = games.matches(inputs, "patch_id", "datetime", where=wanted)
     month = F.trunc(F.col("datetime").cast("date"), "month").cast("string")
     tallies = storage.materialize(
         games.players(inputs, "player_champ", "win")

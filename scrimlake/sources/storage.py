@@ -4,6 +4,7 @@ Intermediate results go to the folder that the cluster names in `spark.checkpoin
 losing an executor never loses them.
 """
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scrimlake.session import is_local
 
+log = logging.getLogger(__name__)
+
 # The marker that Spark leaves in a folder when a write is committed.
 WRITE_FINISHED = "_SUCCESS"
 
@@ -37,9 +40,27 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_root(spark: SparkSession, output_dir: str | None) -> str:
+    """The folder that the caller named for a job's output, or else a new shared one."""
+    if output_dir:
+        return output_dir.rstrip("/")
+    folder = new_folder(spark, "output")
+    log.info("No output folder was named; writing to %s", folder)
+    return folder
+
+
 def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
-    """Where the result `name` goes: below `output_dir`, or else below a new shared folder."""
-    return f"{(output_dir or new_folder(spark, 'output')).rstrip('/')}/{name}"
+    """Claim the folder for the table `name`.
+
+    Tables get replaced, so a folder of that name is refused unless an earlier job created it.
+    """
+    root = output_root(spark, output_dir)
+    path, claims = f"{root}/{name}", f"{root}/_created"
+    if not has_marker(spark, claims, name):
+        if exists(spark, path):
+            raise FileExistsError(f"{path} was not written by scrimlake, and is left alone.")
+        set_marker(spark, claims, name)
+    return path
 
 
 @contextmanager

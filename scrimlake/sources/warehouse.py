@@ -32,7 +32,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = (root or storage.new_folder(spark, "warehouse")).rstrip("/")
+        self.root = storage.output_root(spark, root)
 
     @classmethod
     def apart_from(cls, inputs: Inputs, root: str | None) -> "Warehouse":
@@ -57,13 +57,14 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame, load_id: str) -> int:
         """Add rows to a table, creating it if it is absent, and return their number."""
+        self._claim(table)
         rows.selectExpr(*table.columns).write.mode("append").parquet(self.path(table, load_id))
         return self.read(table, load_id).count()
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make the rows the whole content of a table, and return that table."""
         stamped = rows.selectExpr(*table.columns).withColumn("load_id", F.lit(new_load_id()))
-        storage.save(stamped, self.path(table), partition_by="load_id")
+        storage.save(stamped, self._claim(table), partition_by="load_id")
         return self.read(table)
 
     def truncate(self, table: Table) -> None:
@@ -76,6 +77,7 @@ class Warehouse:
             is_own = partial(storage.same_place, self.spark, self.path(table))
             source = next(filterfalse(is_own, inputs.candidates(table)), None)
             rows = self._read(table, source) if source else self._empty(table)
+            self._claim(table)
             storage.save(rows, self.path(table, _IMPORT))
 
         unwritten = [table for table in WAREHOUSE_TABLES if not self._was_written(table)]
@@ -88,14 +90,19 @@ class Warehouse:
         A load changes the very tables that its marks come from. After a stop halfway, the next run
         gets the marks that the stopped run began with, and so finishes the same work.
         """
-        path = f"{self.root}/pinned/{name}"
-        saved = storage.has_marker(self.spark, path)
-        if saved and not storage.has_marker(self.spark, path, _RELEASED):
+        pins = f"{self.root}/pinned/{name}"
+        last = max(map(int, storage.finished_parts(self.spark, pins)), default=0)
+        if last and not storage.has_marker(self.spark, f"{pins}/{last}", _RELEASED):
+            path = f"{pins}/{last}"
             yield self.spark.read.schema(rows.schema).parquet(path)
         else:
+            path = f"{pins}/{last + 1}"
             yield storage.save(rows, path)
         storage.set_marker(self.spark, path, _RELEASED)
 
+    def _claim(self, table: Table) -> str:
+        return storage.output_path(self.spark, self.root, table.name)
+
     def _was_written(self, table: Table) -> bool:
         """Whether a replacement of the table, or any append to it, has ever finished."""
         path = self.path(table)

@@ -13,7 +13,7 @@ from scrimlake.models.win_rates import (
     merge_win_rate_batch,
     win_rate_merge,
 )
-from scrimlake.sources.schemas import PLAYER_INFO, PURCHASE_TIMES
+from scrimlake.sources.schemas import MATCHES, PLAYER_INFO, PURCHASE_TIMES
 from scrimlake.sources.upsert_table import UpsertTable
 from tests import builders as b
 from tests.comparing import assert_agrees_with_sql, rows_of
@@ -85,6 +85,15 @@ def test_merging_takes_in_games_that_were_added_to_a_month(spark, one_match, tmp
     assert rows_of(merged) == [("14.11", "C0", 2, 1, 50.0, b.START)]
 
 
+def test_merging_recent_months_leaves_the_earlier_ones_as_they_are(spark, one_match, tmp_path):
+    win_rate_merge(spark, one_match, str(tmp_path))
+    july = datetime(2024, 7, 1)
+    b.land(one_match, MATCHES, [b.match("july", july)])
+    b.land(one_match, PLAYER_INFO, [b.player("july", "bo", win=False), b.player("m", "bo")])
+    merged = win_rate_merge(spark, one_match, str(tmp_path), since="2024-07")
+    assert rows_of(merged) == [("14.11", "C0", 2, 1, 50.0, july)]
+
+
 def test_a_replayed_batch_is_not_counted_twice(spark):
     summary = UpsertTable(spark, None, PATCH_WIN_RATES)
     tallies = spark.sql(

@@ -9,6 +9,7 @@ from scrimlake.sources import storage
 from scrimlake.sources.inputs import Inputs
 from scrimlake.sources.schemas import MATCHES, Table
 from scrimlake.sources.upsert_table import UpsertTable
+from scrimlake.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows, rows_of
 
 SCORES = Table("scores", {"name": "string", "score": "int"}, key=("name",))
@@ -41,6 +42,23 @@ def test_a_scratch_folder_goes_even_after_an_error(spark):
     assert not storage.exists(spark, folder)
 
 
+def test_stages_are_removed_but_outputs_stay(spark):
+    stage, output = storage.new_stage(spark), storage.output_path(spark, None, "result")
+    for folder in (stage, output):
+        storage.set_marker(spark, folder, "file")
+    storage.remove_stages(spark)
+    assert not storage.exists(spark, stage) and storage.exists(spark, output)
+
+
+def test_a_folder_that_no_job_created_is_never_replaced(spark, tmp_path):
+    keepsake = tmp_path / "matches" / "notes.txt"
+    keepsake.parent.mkdir()
+    keepsake.touch()
+    with pytest.raises(FileExistsError, match="left alone"):
+        Warehouse(spark, str(tmp_path)).truncate(MATCHES)
+    assert keepsake.exists()
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="No table matches"):
         Inputs(spark, str(tmp_path)).read(MATCHES)
