@@ -19,4 +19,9 @@ def partition_for_fan_out(rows: DataFrame, *key: str) -> DataFrame:
     It sizes partitions by what goes into a step, which is wrong where much more comes out. A join
     on the same key needs no further shuffle.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+    return rows.repartition(shuffle_partitions(rows), *key)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many partitions a shuffle of these rows has before any are coalesced."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scrimlake.operators.joins import join_null_safe
+from scrimlake.operators.partitions import shuffle_partitions
 from scrimlake.operators.ranking import Order
 from scrimlake.sources.storage import checkpoint
 
@@ -41,9 +42,7 @@ def running_totals(
     totals = {
         name: F.sum(name).over(within) + F.zeroifnull(F.col("_carry")[name]) for name in amounts
     }
-    # Only one series can run into a slice from the one before: at most one row per slice.
-    joined = join_null_safe(sliced, F.broadcast(carried), [*keys, "_slice"], "left")
-    return joined.withColumns(totals).drop("_slice", "_carry")
+    return _with_carry(sliced, carried, keys).withColumns(totals).drop("_slice", "_carry")
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
@@ -65,9 +64,7 @@ def with_previous(
     within = Window.partitionBy(*keys, "_slice").orderBy(*order)
     opens_slice = F.row_number().over(within) == 1
     previous = F.when(opens_slice, F.col("_carry")).otherwise(F.lag(value).over(within))
-    # Only one series can run into a slice from the one before: at most one row per slice.
-    joined = join_null_safe(sliced, F.broadcast(carried), [*keys, "_slice"], "left")
-    return joined.withColumn(name, previous).drop("_slice", "_carry")
+    return _with_carry(sliced, carried, keys).withColumn(name, previous).drop("_slice", "_carry")
 
 
 def over_last_rows(
@@ -99,3 +96,10 @@ def _slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Add `_slice`, rising with the order. The borders are sampled, so they are fixed on disk."""
     ranged = rows.repartitionByRange(*keys, *order)
     return checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
+
+
+def _with_carry(sliced: DataFrame, carried: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each slice its `_carry` and a task of its own, where hashing would let some collide."""
+    apart = sliced.repartitionById(shuffle_partitions(sliced), "_slice")
+    # Only one series can run into a slice from the one before: at most one row per slice.
+    return join_null_safe(apart, F.broadcast(carried), [*keys, "_slice"], "left")

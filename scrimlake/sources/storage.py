@@ -90,9 +90,9 @@ def save(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFra
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a shared table, whose columns and size later plans can use."""
-    return save(rows, new_stage(rows.sparkSession), partition_by)
+    return save(rows, new_stage(rows.sparkSession))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -54,12 +54,12 @@ def test_frames_reach_back_across_blocks(series, length, block_rows):
     assert rows_of(blocked) == rows_of(plain)
 
 
-def test_a_hot_series_is_numbered_by_several_tasks(spark, as_on_a_cluster):
+def test_a_hot_series_is_shared_evenly_among_tasks(spark, as_on_a_cluster):
     one_series = spark.range(5000).selectExpr("'hot' AS key", "id")
     numbered = sequences.number_rows(one_series, ["key"], ["id"], "number")
     rows = rows_of(numbered.select(F.col("number") - F.col("id"), F.spark_partition_id()))
     assert {offset for offset, _ in rows} == {1}
-    assert len({task for _, task in rows}) > 1
+    assert max(Counter(task for _, task in rows).values()) < 1500
 
 
 def test_long_top_lists_are_salted_without_changing(series, settings):
