@@ -8,8 +8,10 @@ from scrimlake.sources.schemas import CHAMP_STATS, ITEMS, MATCHES, PLAYER_INFO
 
 VIEW_NAME = "player_match_stats"
 
+# The two largest tables compress so well that Spark would broadcast millions of their rows.
 _DEFINITION = """
-    SELECT player.match_id, game.datetime, player.username, player.player_champ,
+    SELECT /*+ MERGE(figures, build) */
+           player.match_id, game.datetime, player.username, player.player_champ,
            player.opposing_champ, player.lane_played, player.win, game.game_mode,
            game.game_duration, figures.gold_earned, figures.kills, figures.deaths, figures.assists,
            figures.cs / (game.game_duration / 60) AS `CS/Min`, figures.vision_score

@@ -1,6 +1,7 @@
 """Finding and reading a job's input tables."""
 
 from collections.abc import Iterator, Sequence
+from os import PathLike, fspath
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +9,7 @@ from scrimlake.sources import storage
 from scrimlake.sources.schemas import WAREHOUSE_TABLES, Table
 
 # One folder, or several that are searched in order, such as a warehouse and a landing folder.
-DataDir = str | Sequence[str]
+DataDir = str | PathLike | Sequence[str | PathLike]
 
 
 class Inputs:
@@ -21,8 +22,8 @@ class Inputs:
 
     def __init__(self, spark: SparkSession, data_dir: DataDir):
         self.spark = spark
-        folders = [data_dir] if isinstance(data_dir, str) else data_dir
-        self.folders = [folder.rstrip("/") for folder in folders]
+        folders = [data_dir] if isinstance(data_dir, str | PathLike) else data_dir
+        self.folders = [fspath(folder).rstrip("/") for folder in folders]
 
     def candidates(self, table: Table) -> Iterator[str]:
         """The existing paths of the table, in order of preference."""

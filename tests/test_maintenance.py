@@ -21,7 +21,7 @@ from tests.comparing import rows_of
 
 
 def read(spark, folder, table):
-    return Inputs(spark, str(folder)).read(table)
+    return Inputs(spark, folder).read(table)
 
 
 def test_enforcing_keys_keeps_one_whole_row_and_sets_the_others_aside(spark, awkward_dir, tmp_path):
