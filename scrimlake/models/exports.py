@@ -1,11 +1,9 @@
 """Flat files for tools that cannot join. Each export replaces the one before it."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from scrimlake.functions.names import is_named
-from scrimlake.operators.partitions import partition_for_fan_out
+from scrimlake.operators.joins import join_skewed
 from scrimlake.plans import games
 from scrimlake.sources import storage
 from scrimlake.sources.inputs import DataDir, Inputs
@@ -31,14 +29,15 @@ def wide_match_export(
     that no load fills are in the files but not in the returned rows.
     """
     inputs = Inputs(spark, data_dir)
-    parts = [
-        games.matches(inputs, *MATCHES.columns[1:]),
-        inputs.read(CHAMPS).distinct(),
-        inputs.read(ITEMS).distinct().withColumnRenamed("champ_name", "item_champ"),
-        games.champion_figures(inputs, *FIGURES).withColumnRenamed("champ_name", "stat_champ"),
-    ]
-    by_match = (partition_for_fan_out(part, "match_id") for part in parts)
-    wide = reduce(lambda left, right: left.join(right, "match_id"), by_match)
+    figures = games.champion_figures(inputs, *FIGURES).withColumnRenamed("champ_name", "stat_champ")
+    builds = inputs.read(ITEMS).distinct().withColumnRenamed("champ_name", "item_champ")
+    rosters = games.matches(inputs, *MATCHES.columns[1:]).join(
+        inputs.read(CHAMPS).distinct(), "match_id"
+    )
+    # Were the two large tables broadcast, the few tasks that read rosters would write everything.
+    wide = join_skewed(
+        rosters.join(figures.hint("merge"), "match_id"), builds.hint("merge"), ["match_id"]
+    ).select(*rosters.columns, *builds.columns[1:], *figures.columns[1:])
     export = storage.save(wide, storage.output_path(spark, output_dir, "wide_matches"))
     return export.drop("region", *PURCHASE_TIMES)
 

@@ -8,20 +8,23 @@ from scrimlake.sources.schemas import CHAMP_STATS, ITEMS, MATCHES, PLAYER_INFO
 
 VIEW_NAME = "player_match_stats"
 
-# The two largest tables compress so well that Spark would broadcast millions of their rows.
+# The two largest tables compress so well that Spark would broadcast millions of their rows. The
+# list of one lets it split a hot match in both of their joins, as in `operators.joins.join_skewed`.
 _DEFINITION = """
-    SELECT /*+ MERGE(figures, build) */
-           player.match_id, game.datetime, player.username, player.player_champ,
-           player.opposing_champ, player.lane_played, player.win, game.game_mode,
-           game.game_duration, figures.gold_earned, figures.kills, figures.deaths, figures.assists,
-           figures.cs / (game.game_duration / 60) AS `CS/Min`, figures.vision_score
-    FROM {player_info} AS player
-    JOIN {matches} AS game
-      ON game.match_id = player.match_id AND game.game_duration > {short_match}
-    JOIN {champ_stats} AS figures
-      ON figures.match_id = player.match_id AND figures.champ_name = player.player_champ
-    JOIN {items} AS build
-      ON build.match_id = player.match_id AND build.champ_name = player.player_champ
+    WITH game AS (
+        SELECT /*+ MERGE(figures) */
+               explode(array(player.match_id)) AS match_id, datetime, username, player_champ,
+               opposing_champ, lane_played, win, game_mode, game_duration, gold_earned, kills,
+               deaths, assists, cs / (game_duration / 60) AS `CS/Min`, vision_score
+        FROM {player_info} AS player
+        JOIN {matches} AS played
+          ON played.match_id = player.match_id AND game_duration > {short_match}
+        JOIN {champ_stats} AS figures
+          ON figures.match_id = player.match_id AND figures.champ_name = player_champ
+    )
+    SELECT /*+ MERGE(build) */ game.*
+    FROM game
+    JOIN {items} AS build ON build.match_id = game.match_id AND build.champ_name = player_champ
 """
 
 

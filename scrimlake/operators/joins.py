@@ -19,20 +19,22 @@ def join_null_safe(
 
 
 def join_skewed(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An equi-join in which a hot key of `rows` is split over many tasks.
+    """An equi-join in which a hot key is split over many tasks.
 
     Adaptive execution splits a join only if both sides come straight from a shuffle and the next
-    step does not reuse the join's partitioning. A lookup that was just aggregated by the key, or a
+    step does not reuse the join's partitioning. A side that was just aggregated by the key, or a
     following aggregation by it, silently prevents that. Passing the key through a list of one
-    hides both partitionings from the planner. A small lookup is still broadcast.
+    hides these partitionings from the planner. A small side is still broadcast.
+
+    An inner join is split on either side, the others only on the side whose rows they keep.
     """
 
     def unpartitioned(frame: DataFrame) -> DataFrame:
         return frame.withColumn(keys[0], F.explode_outer(F.array(keys[0])))
 
-    return unpartitioned(rows.join(unpartitioned(lookup), list(keys), how))
+    return unpartitioned(unpartitioned(left).join(unpartitioned(right), list(keys), how))
 
 
 def missing_from(

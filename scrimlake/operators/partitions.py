@@ -16,8 +16,7 @@ def spread_over_cores(scan: DataFrame, *key: str) -> DataFrame:
 def partition_for_fan_out(rows: DataFrame, *key: str) -> DataFrame:
     """Shuffle by a key in a way that adaptive execution will not coalesce.
 
-    It sizes partitions by what goes into a step, which is wrong where much more comes out. A join
-    on the same key needs no further shuffle.
+    It sizes partitions by what goes into a step, which is wrong where much more comes out.
     """
     return rows.repartition(shuffle_partitions(rows), *key)
 
