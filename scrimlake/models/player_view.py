@@ -9,13 +9,14 @@ from scrimlake.sources.schemas import CHAMP_STATS, ITEMS, MATCHES, PLAYER_INFO
 VIEW_NAME = "player_match_stats"
 
 # The two largest tables compress so well that Spark would broadcast millions of their rows. The
-# list of one lets it split a hot match in both of their joins, as in `operators.joins.join_skewed`.
+# restated key lets it split a hot match in both of their joins, as in `join_skewed`.
 _DEFINITION = """
     WITH game AS (
         SELECT /*+ MERGE(figures) */
-               explode(array(player.match_id)) AS match_id, datetime, username, player_champ,
-               opposing_champ, lane_played, win, game_mode, game_duration, gold_earned, kills,
-               deaths, assists, cs / (game_duration / 60) AS `CS/Min`, vision_score
+               greatest(player.match_id, played.match_id) AS match_id, datetime, username,
+               player_champ, opposing_champ, lane_played, win, game_mode, game_duration,
+               gold_earned, kills, deaths, assists, cs / (game_duration / 60) AS `CS/Min`,
+               vision_score
         FROM {player_info} AS player
         JOIN {matches} AS played
           ON played.match_id = player.match_id AND game_duration > {short_match}

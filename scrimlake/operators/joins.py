@@ -25,14 +25,14 @@ def join_skewed(
 
     Adaptive execution splits a join only if both sides come straight from a shuffle and the next
     step does not reuse the join's partitioning. A side that was just aggregated by the key, or a
-    following aggregation by it, silently prevents that. Passing the key through a list of one
+    following aggregation by it, silently prevents that. Restating the key as `greatest(key, key)`
     hides these partitionings from the planner. A small side is still broadcast.
 
     An inner join is split on either side, the others only on the side whose rows they keep.
     """
 
     def unpartitioned(frame: DataFrame) -> DataFrame:
-        return frame.withColumn(keys[0], F.explode_outer(F.array(keys[0])))
+        return frame.withColumn(keys[0], F.greatest(keys[0], keys[0]))
 
     return unpartitioned(unpartitioned(left).join(unpartitioned(right), list(keys), how))
 
