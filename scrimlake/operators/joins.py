@@ -37,6 +37,11 @@ def join_skewed(
     return unpartitioned(unpartitioned(left).join(unpartitioned(right), list(keys), how))
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Count a stored table of short keys, and mark it for broadcast if that is safe."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+
 def missing_from(
     rows: DataFrame, stored: DataFrame, key: Sequence[str], batch: DataFrame | None = None
 ) -> DataFrame:

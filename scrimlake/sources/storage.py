@@ -8,7 +8,7 @@ import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -115,10 +115,22 @@ def same_place(spark: SparkSession, first: str, second: str) -> bool:
     return one == other
 
 
+def stored_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    system, path = _resolve(spark, location)
+    return system.getContentSummary(path).getLength()
+
+
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small file."""
+    system, path = _resolve(spark, location)
+    with closing(system.create(path, True)) as stream:
+        stream.write(content)
+
+
 def set_marker(spark: SparkSession, folder: str, marker: str) -> None:
     """Leave an empty file in a folder, to record that a step is complete."""
-    system, path = _resolve(spark, f"{folder}/{marker}")
-    system.create(path, True).close()
+    write_file(spark, f"{folder}/{marker}", b"")
 
 
 def has_marker(spark: SparkSession, folder: str, marker: str = WRITE_FINISHED) -> bool:
