@@ -26,7 +26,13 @@ from tokenizers import Tokenizer
 from scrimlake.llm.corpus import unused_name
 from scrimlake.llm.tasks import annotate
 from scrimlake.llm.texts import Texts, offsets_of, sum_runs
-from scrimlake.llm.tokenizing import ChunkMemo, read_definition, split_chunks
+from scrimlake.llm.tokenizing import (
+    ChunkMemo,
+    PreTokenizer,
+    read_definition,
+    special_tokens,
+    split_chunks,
+)
 from scrimlake.operators.partitions import shuffle_partitions
 from scrimlake.sources.storage import materialize
 
@@ -190,7 +196,8 @@ def _rank_within_lengths(pieces: DataFrame, serial: str) -> DataFrame:
     salted = pieces.select("length", salt.alias("salt"), F.struct("*").alias("row"))
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
     starts = salted.groupBy("length", "salt").count().withColumn("before", so_far - F.col("count"))
-    within = Window.partitionBy("length", "salt").orderBy("row.doc_id", "row.piece", f"row.{serial}")
+    order = [F.col("row")[name] for name in ("doc_id", "piece", serial)]
+    within = Window.partitionBy("length", "salt").orderBy(*order)
     return salted.join(starts, ["length", "salt"]).select(
         "row", "length", (F.col("before") + F.row_number().over(within) - 1).alias("rank")
     )
@@ -219,6 +226,12 @@ class _Cutter:
         return [ids[at : at + self._piece_bytes] for at in range(0, len(ids), self._piece_bytes)]
 
     def _encode(self, chunks: list[str]) -> list[bytes]:
-        # One by one, since a batch would start a thread for every core of the machine.
-        encodings = (self._tokenizer.encode(chunk, add_special_tokens=False) for chunk in chunks)
-        return [np.array(encoding.ids, TOKEN_ID).tobytes() for encoding in encodings]
+        specials = special_tokens(self._tokenizer)
+        pre_tokenize, merge = PreTokenizer(self._tokenizer), self._tokenizer.model.tokenize
+        encoded = []
+        for chunk in chunks:
+            ids = []
+            for string in pre_tokenize(chunk):
+                ids += [specials[string]] if string in specials else [t.id for t in merge(string)]
+            encoded.append(np.array(ids, TOKEN_ID).tobytes())
+        return encoded

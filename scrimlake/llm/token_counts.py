@@ -4,7 +4,6 @@ Being in the vocabulary is not enough for that, because the merges may never arr
 So every entry is encoded once beforehand, and only those that come out as themselves are trusted.
 """
 
-import re
 from functools import cached_property
 from os import PathLike
 
@@ -15,7 +14,13 @@ from tokenizers import Tokenizer
 
 from scrimlake.llm.tasks import annotate
 from scrimlake.llm.texts import Texts, sum_runs
-from scrimlake.llm.tokenizing import ChunkMemo, read_definition, split_chunks
+from scrimlake.llm.tokenizing import (
+    ChunkMemo,
+    PreTokenizer,
+    read_definition,
+    special_tokens,
+    split_chunks,
+)
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str | PathLike) -> DataFrame:
@@ -33,9 +38,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | PathLike) -> DataFrame:
 
 
 def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
-    """The vocabulary strings that, as a pre-token on their own, merge into exactly themselves."""
+    """The special tokens, and the vocabulary strings that merge into exactly themselves."""
     merge = tokenizer.model.tokenize
-    return frozenset(
+    return frozenset(special_tokens(tokenizer)).union(
         string
         for string, token_id in tokenizer.get_vocab(with_added_tokens=False).items()
         if [token.id for token in merge(string)] == [token_id]
@@ -51,12 +56,6 @@ class _TokenCounter:
     def _tokenizer(self) -> Tokenizer:
         return Tokenizer.from_str(self._shared.value[0])
 
-    @cached_property
-    def _special_strings(self) -> re.Pattern:
-        strings = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        longest_first = sorted(strings, key=len, reverse=True)
-        return re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
-
     def __call__(self, texts: Texts) -> tuple:
         chunks = split_chunks(texts)
         counts = np.array(self._memo.results(chunks.distinct(), self._count), np.int64)
@@ -64,16 +63,8 @@ class _TokenCounter:
 
     def _count(self, chunks: list[str]) -> list[int]:
         proven = self._shared.value[1]
-        normalizer = self._tokenizer.normalizer
-        normalize = normalizer.normalize_str if normalizer else str
-        pre_tokenize = self._tokenizer.pre_tokenizer.pre_tokenize_str
-        merge = self._tokenizer.model.tokenize
-        counts = []
-        for chunk in chunks:
-            ordinary = self._special_strings.split(chunk)
-            count = len(ordinary) - 1
-            for part in ordinary:
-                for pre_token, _ in pre_tokenize(normalize(part)):
-                    count += 1 if pre_token in proven else len(merge(pre_token))
-            counts.append(count)
-        return counts
+        pre_tokenize, merge = PreTokenizer(self._tokenizer), self._tokenizer.model.tokenize
+        return [
+            sum([1 if string in proven else len(merge(string)) for string in pre_tokenize(chunk)])
+            for chunk in chunks
+        ]

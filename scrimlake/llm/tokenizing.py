@@ -1,23 +1,30 @@
 """What counting and encoding tokens share: tokenizer files, and texts cut into reusable chunks.
 
-A chunk is a run of white space and the word after it. No token of a supported tokenizer reaches
-from one chunk into the next, so a text's tokens are those of its chunks, and a chunk that recurs
-is tokenized only once.
+A chunk is a word with the white space before it, or the punctuation after a word. No token of a
+supported tokenizer reaches from one chunk into the next, so a text's tokens are those of its
+chunks, and a chunk that recurs is tokenized only once.
 """
 
 import json
 import os
+import re
+import string
 from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
+from tokenizers import Tokenizer
 
 from scrimlake.llm.texts import ASCII_SPACES, Terms, Texts, binary_array
 
 # What a task remembers before it starts afresh, counting a fixed overhead for each chunk.
-MEMO_BYTES = 64 << 20
+MEMO_BYTES = 96 << 20
 _ENTRY_BYTES = 128
 
+_STOPS = ".,;:!?"
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
+
 # The white space of Unicode beyond ASCII.
 _WIDE_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _WIDE_SPACE_ENDINGS = [int.from_bytes(chr(code).encode()[-2:]) for code in _WIDE_SPACES]
@@ -42,10 +49,11 @@ def read_definition(path: str | os.PathLike) -> str:
 
 
 def split_chunks(texts: Texts) -> Terms:
-    """Cut the texts wherever ASCII white space follows anything but white space."""
+    """Cut before ASCII white space that follows none, and before a stop that follows a letter."""
     spaces, codes = texts.among(ASCII_SPACES), texts.codes
+    letters, stops = texts.among(string.ascii_letters.encode()), texts.among(_STOPS.encode())
     borders = np.zeros(len(codes) + 1, bool)
-    borders[1:-1] = spaces[1:] & ~spaces[:-1]
+    borders[1:-1] = (spaces[1:] & ~spaces[:-1]) | (stops[1:] & letters[:-1])
     after_wide = 2 + np.flatnonzero(borders[2:] & (codes[1:] >= 0x80))
     endings = codes[after_wide - 2].astype(np.int32) << 8 | codes[after_wide - 1]
     borders[after_wide[np.isin(endings, _WIDE_SPACE_ENDINGS)]] = False
@@ -54,6 +62,33 @@ def split_chunks(texts: Texts) -> Terms:
     return Terms.of(binary_array(texts.data, cuts), np.searchsorted(cuts, texts.offsets))
 
 
+class PreTokenizer:
+    """Splits a chunk into the strings that are merged separately, exactly as the tokenizer does."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        self._split = tokenizer.pre_tokenizer.pre_tokenize_str
+        longest_first = sorted(special_tokens(tokenizer), key=len, reverse=True)
+        self._specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        # A plain word is a single pre-token, spelled as the tokenizer spells each character.
+        self._spelling = {ord(sign): "".join(self._ordinary(sign)) for sign in f" {_LATIN_LETTERS}"}
+
+    def __call__(self, chunk: str) -> list[str]:
+        """The chunk's pre-tokens. The string of a special token stands for itself."""
+        if _PLAIN_WORD.fullmatch(chunk):
+            return [chunk.translate(self._spelling)]
+        parts = enumerate(self._specials.split(chunk))
+        return [one for at, part in parts for one in ([part] if at % 2 else self._ordinary(part))]
+
+    def _ordinary(self, text: str) -> list[str]:
+        return [pre_token for pre_token, _ in self._split(self._normalize(text))]
+
+
+def special_tokens(tokenizer: Tokenizer) -> dict[str, int]:
+    """The id of each string that is taken out of a text before anything else happens to it."""
+    return {token.content: number for number, token in tokenizer.get_added_tokens_decoder().items()}
+
+
 class ChunkMemo:
     """Remembers a result for each chunk, in bounded memory."""
 
@@ -82,7 +117,8 @@ def _works_by_chunks(definition: dict) -> bool:
         and any(_splits_at_spaces(step) for step in splitters[:1])
         and not any(step.get("add_prefix_space") for step in splitters)
         and not any(
-            token["rstrip"] or any(map(str.isspace, token["content"]))
+            any(token[option] for option in ("lstrip", "rstrip", "single_word", "normalized"))
+            or re.search(rf"[\s{_STOPS}]", token["content"])
             for token in definition["added_tokens"]
         )
     )
