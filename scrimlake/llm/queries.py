@@ -1,18 +1,25 @@
 """Each operator applied with production settings to a corpus folder, as a report per document.
 
 The folder holds `documents` (doc_id, text, lang, source, n_chars), `benchmark` (item_id, text) and
-`labels` (doc_id, quality). Large outputs are reported by their checksums.
+`labels` (doc_id, quality). Large outputs are reported by their checksums. `tokenizers` is the
+folder of the tokenizer files, by default the one that TOKENIZER_DIR names.
 """
 
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrimlake.llm.corpus import read_documents, read_table, whole_text
+from scrimlake.llm.corpus import bounded_sample, in_fold, read_documents, read_table, whole_text
 from scrimlake.llm.decontamination import decontaminate
+from scrimlake.llm.lm_scoring import score_documents
+from scrimlake.llm.minhash import MinHash
+from scrimlake.llm.near_duplicates import find_near_duplicates
 from scrimlake.llm.packing import cut_pieces, pack_pieces
+from scrimlake.llm.pii import find_pii, fit_pii_tagger
+from scrimlake.llm.pii_patterns import KINDS
+from scrimlake.llm.quality_classifier import MAX_TRAINING_ROWS, QualityModel, fit_quality_model
 from scrimlake.llm.quality_rules import apply_rules, base_rules, standard_rules, text_measures
 from scrimlake.llm.sharding import shard_documents
 from scrimlake.llm.token_counts import count_tokens
@@ -25,6 +32,7 @@ END_OF_DOCUMENT_ID = 1
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
 
+QUALITY_THRESHOLD = 0.3
 SHARDS = 24
 
 
@@ -39,12 +47,17 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the training sequences of 4,096 tokens."""
-    tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
-    docs = read_documents(spark, data_dir)
+def training_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """The documents as pieces of at most 4,096 tokens, each with the checksum of its ids."""
+    tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizers)
     pieces = cut_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    pieces = training_pieces(read_documents(spark, data_dir), tokenizers)
+    return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +73,47 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The classifier learned outside the held-out fifth. It trusts the documents labelled 1.
+
+    All others, whether labelled 0 or not at all, are only part of the unlabelled mixture.
+    """
+    docs = read_table(spark, data_dir, "documents").where(~_held_out_for_quality())
+    good = read_table(spark, data_dir, "labels").where(~_held_out_for_quality()).where("quality = 1")
+    trusted_ids = bounded_sample(good.select("doc_id"), MAX_TRAINING_ROWS, key=("doc_id",))
+    return fit_quality_model(docs.join(F.broadcast(trusted_ids), "doc_id", "semi"), docs)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, and whether that is enough to keep it."""
+    scored = quality_model(spark, data_dir).score(read_documents(spark, data_dir))
+    return scored.select(
+        "doc_id",
+        _held_out_for_quality().alias("held_out"),
+        "score",
+        (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's pattern matches by kind, and all its spans as 'kind:start:end,...'."""
+    docs = read_documents(spark, data_dir)
+
+    def matches(kind: str) -> Column:
+        return F.size(F.filter("base_spans", lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: str) -> Column:
+        entries = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        return F.array_join(entries, ",")
+
+    return find_pii(docs, fit_pii_tagger(docs)).select(
+        "doc_id",
+        *(matches(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed("base_spans"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 24 shards of near equal bytes, with equal texts side by side.
 
@@ -77,12 +131,26 @@ def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def token_totals(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likelihood under models learned from all but a held-out seventh."""
+    return score_documents(read_documents(spark, data_dir), held_out=in_fold(2, 7))
+
+
+def token_totals(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds a context of 1,024 tokens."""
-    tokenizer = tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir)
+    tokenizer = tokenizer_file(COUNTING_TOKENIZER, tokenizers)
     return count_tokens(read_documents(spark, data_dir), tokenizer).select(
         "doc_id",
         F.octet_length(whole_text()).cast("long").alias("n_bytes"),
         "n_tokens",
         (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, at 80% similarity of two-word shingles."""
+    return find_near_duplicates(read_documents(spark, data_dir), MinHash(shingle_words=2))
+
+
+def _held_out_for_quality() -> Column:
+    return in_fold(0, 5)
