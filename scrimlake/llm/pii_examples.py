@@ -59,6 +59,8 @@ _FORMATS = {
 _MAILBOXES = ("W", "W.W", "W.NN", "W_W", "WNN")
 _TOP_LEVEL_DOMAINS = ("com", "org", "net", "de", "fr", "es", "io")
 _VALUES_PER_PASSAGE = 3
+# In this share of the passages, two values follow each other directly.
+_SIDE_BY_SIDE_SHARE = 0.3
 
 
 def planted_examples(passages: Sequence[str], count: int, seed: int = 0) -> list[Example]:
@@ -72,7 +74,10 @@ def _plant(text: str, random: Random) -> Example:
     text = f" {text} "
     spans = pattern_spans(text)
     gaps = [gap.end() for gap in re.finditer(r"(?<![0-9)])\s(?![0-9(])", text)]
-    for at in sorted(random.sample(gaps, min(len(gaps), _VALUES_PER_PASSAGE)), reverse=True):
+    places = random.sample(gaps, min(len(gaps), _VALUES_PER_PASSAGE))
+    if random.random() < _SIDE_BY_SIDE_SHARE:
+        places += places[:1]
+    for at in sorted(places, reverse=True):
         kind = random.choice([*KINDS, None, None])
         value = _value(kind, random)
         inserted = value + random.choice([" ", " ", " ", ". ", ", ", "\n"])
