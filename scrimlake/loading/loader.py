@@ -5,13 +5,14 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrimlake.functions.names import fold_name
 from scrimlake.loading import rows
 from scrimlake.loading.validation import rejections, screen_fetches
 from scrimlake.operators.joins import missing_from
+from scrimlake.operators.ranges import in_key_order, within_ranges_of
 from scrimlake.session import run_together
 from scrimlake.sources import storage
 from scrimlake.sources.accounts import tracked_accounts
@@ -31,7 +32,9 @@ from scrimlake.sources.warehouse import Warehouse, new_load_id
 
 log = logging.getLogger(__name__)
 
-MatchFilter = Callable[[DataFrame], DataFrame]
+# Reads a warehouse table, or at least its rows for the matches of the batch.
+Stored = Callable[[Table], DataFrame]
+MatchFilter = Callable[[DataFrame, Stored], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -68,6 +71,9 @@ class Loader:
     Each table only ever gains keys that it lacks, so a load can be repeated. `written_last` is
     written once the other tables are complete: a filter that looks for its keys there to skip work
     will pick up whatever a stopped load left unfinished.
+
+    Stored keys are read only within the ranges of match ids that the batch has, so the cost of a
+    load follows the batch and not the warehouse.
     """
 
     inputs: Inputs
@@ -78,34 +84,44 @@ class Loader:
     first_runes_for_all: bool = False
 
     def load(
-        self, fetches: DataFrame, choose: MatchFilter | None = None, reset: bool = False
+        self,
+        fetches: DataFrame,
+        choose: MatchFilter | None = None,
+        where: Column | None = None,
+        reset: bool = False,
     ) -> LoadReport:
         """Load each match with a tracked participant from its first sound fetch.
 
-        `choose` narrows these matches down. `reset` empties the tables, but only once all
-        documents have been read.
+        `where` narrows these matches down before their participants are looked up, and `choose`
+        after that. `reset` empties the tables, but only once all documents have been read.
         """
         spark, load_id = self.inputs.spark, new_load_id()
         accounts = tracked_accounts(self.inputs)
         fields = [field for table in self.tables for field in rows.TABLE_FIELDS[table]]
         with storage.scratch_folder(spark) as scratch:
             screened = storage.save(screen_fetches(fetches, fields), f"{scratch}/fetches")
+            stored = self._stored_near(screened)
 
             def fill_tables() -> dict[str, int]:
                 if not self.tables:
                     return {}
                 documents = first_fetches(screened.where(is_sound()).drop("body"))
+                if where is not None:
+                    documents = documents.where(where)
                 matches = rows.with_tracked(documents, accounts, "match_id")
                 if choose:
-                    matches = choose(matches)
+                    matches = choose(matches, stored)
                 if len(self.tables) > 1:
-                    matches = storage.save(matches, f"{scratch}/matches")
+                    size = storage.stored_bytes(spark, f"{scratch}/fetches")
+                    ordered = in_key_order(matches, "match_id", size)
+                    matches = storage.save(ordered, f"{scratch}/matches")
                 if reset:
                     self._for_each(self.tables, self.warehouse.truncate)
-                return self._append_matches(matches, load_id)
+                return self._append_matches(matches, stored, load_id)
 
             def quarantine() -> int:
-                new = self._unstored(QUARANTINE, rejections(fetches, screened, accounts), screened)
+                rejected = rejections(fetches, screened, accounts)
+                new = self._unstored(QUARANTINE, rejected, screened, stored)
                 return self.warehouse.append(QUARANTINE, new, load_id)
 
             seen = screened.where(F.col("status") == HTTP_OK).select("match_id").distinct()
@@ -114,22 +130,30 @@ class Loader:
         log.info("%s", report)
         return report
 
-    def _append_matches(self, matches: DataFrame, load_id: str) -> dict[str, int]:
+    def _stored_near(self, batch: DataFrame) -> Stored:
+        if not any(map(self.warehouse.has, (*WAREHOUSE_TABLES, QUARANTINE))):
+            return self.warehouse.read
+        near = within_ranges_of(batch, "match_id")
+        return lambda table: self.warehouse.read(table).where(near)
+
+    def _append_matches(self, matches: DataFrame, stored: Stored, load_id: str) -> dict[str, int]:
         def append(table: Table) -> int:
-            new = self._unstored(table, self._rows(table, matches), matches)
+            new = self._unstored(table, self._rows(table, matches), matches, stored)
             return self.warehouse.append(table, new, load_id)
 
         first = [table for table in self.tables if table is not self.written_last]
         last = [table for table in self.tables if table is self.written_last]
         return self._for_each(first, append) | self._for_each(last, append)
 
-    def _unstored(self, table: Table, offered: DataFrame, batch: DataFrame) -> DataFrame:
+    def _unstored(
+        self, table: Table, offered: DataFrame, batch: DataFrame, stored: Stored
+    ) -> DataFrame:
         if not self.warehouse.has(table):
             return offered
-        stored = self.warehouse.read(table)
+        present = stored(table)
         if table is PLAYER_INFO and self.fold_stored_usernames:
-            stored = stored.withColumn("username", fold_name("username"))
-        return missing_from(offered, stored, table.key, batch)
+            present = present.withColumn("username", fold_name("username"))
+        return missing_from(offered, present, table.key, batch)
 
     def _rows(self, table: Table, matches: DataFrame) -> DataFrame:
         builders = {

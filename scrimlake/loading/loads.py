@@ -4,16 +4,17 @@ Each job writes to `warehouse_dir`, or to a new shared folder without one. Jobs
 stored rows first copy in the input's stored tables, if the warehouse does not have its own yet.
 """
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrimlake.functions.names import fold_name
 from scrimlake.functions.rosters import first_of_each
-from scrimlake.loading.loader import Loader, LoadReport
-from scrimlake.operators.joins import missing_from
+from scrimlake.loading.loader import Loader, LoadReport, Stored
+from scrimlake.operators.joins import join_skewed, missing_from
 from scrimlake.operators.ranking import require_positive, top_per_group
+from scrimlake.plans import games
 from scrimlake.sources import storage
 from scrimlake.sources.inputs import DataDir, Inputs
 from scrimlake.sources.schemas import (
@@ -39,10 +40,12 @@ def bulk_load(
     With `latest_games`, only matches among that many newest of some tracked account are loaded.
     Returns each stored match with its number of rows in the other four tables.
     """
-    choose = None
     if latest_games is not None:
         require_positive(latest_games)
-        choose = partial(_among_latest, count=latest_games)
+
+    def choose(matches: DataFrame, _: Stored) -> DataFrame:
+        return _among_latest(matches, latest_games) if latest_games else matches
+
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     Loader(inputs, warehouse).load(inputs.read(MATCH_DOCS), choose)
     return rows_per_match(warehouse)
@@ -72,11 +75,11 @@ def incremental_load_per_account(
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     warehouse.import_stored(inputs)
-    stored = warehouse.read(PLAYER_INFO).select("match_id", fold_name("username").alias("username"))
+    starts = warehouse.read(MATCHES).select("match_id", "datetime").distinct()
     # The row without a username holds the mark of the whole warehouse.
     current_marks = (
-        stored.distinct()
-        .join(warehouse.read(MATCHES).dropDuplicates(MATCHES.key), "match_id")
+        _player_keys(warehouse.read(PLAYER_INFO))
+        .transform(games.join_on_match, starts)
         .groupBy("username")
         .agg(F.max("datetime").alias("mark"))
         .unionByName(_newest_match(warehouse), allowMissingColumns=True)
@@ -85,14 +88,15 @@ def incremental_load_per_account(
 
     with warehouse.pinned("account_marks", current_marks) as marks:
 
-        def with_due_accounts(matches: DataFrame) -> DataFrame:
+        def with_due_accounts(matches: DataFrame, stored: Stored) -> DataFrame:
             players = F.inline(first_of_each("tracked", "username"))
             newer = (
                 matches.select("match_id", "datetime", players)
-                .join(marks, "username", "left")
+                .transform(join_skewed, marks, ["username"], "left")
                 .where(_is_after(F.col("mark")))
             )
-            due = storage.save(missing_from(newer, stored, PLAYER_INFO.key), due_path)
+            unstored = missing_from(newer, _player_keys(stored(PLAYER_INFO)), PLAYER_INFO.key)
+            due = storage.save(unstored, due_path)
             accounts = F.collect_list(F.struct("seat", "puuid", "username")).alias("tracked")
             return matches.drop("tracked").join(due.groupBy("match_id").agg(accounts), "match_id")
 
@@ -130,12 +134,10 @@ def full_refresh_load(
 ) -> DataFrame:
     """Start over: empty the five tables and load them anew from the landed documents.
 
-    A warehouse that the caller names is emptied only if `reset` is set. Without a name, the
-    refresh is rehearsed on a new copy of the stored tables, where nothing can be lost. Returns
-    each table's size before and after.
+    Nothing happens unless `reset` is set. Returns each table's size before and after.
     """
-    if warehouse_dir and not reset:
-        raise ValueError(f"A full refresh empties {warehouse_dir}; set reset to confirm.")
+    if not reset:
+        raise ValueError("A full refresh empties the warehouse; set reset to confirm.")
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     warehouse.import_stored(inputs)
     rows_before = {table: warehouse.read(table).count() for table in WAREHOUSE_TABLES}
@@ -152,17 +154,23 @@ def full_refresh_load(
     return reduce(DataFrame.union, sizes)
 
 
+def full_refresh_rehearsal(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """See what starting over would leave: reset and reload a new copy of the stored tables."""
+    return full_refresh_load(spark, data_dir, warehouse_dir=None, reset=True)
+
+
+def unstored_matches(matches: DataFrame, stored: Stored) -> DataFrame:
+    """The matches that the warehouse does not have yet."""
+    return missing_from(matches, stored(MATCHES), MATCHES.key)
+
+
 def load_after_mark(inputs: Inputs, warehouse: Warehouse) -> tuple[LoadReport, Column]:
     """Append the unstored matches that are newer than all stored ones. Also returns the mark."""
     warehouse.import_stored(inputs)
     with warehouse.pinned("newest_match", _newest_match(warehouse)) as pinned:
         mark = pinned.scalar()
-
-        def new_matches(matches: DataFrame) -> DataFrame:
-            newer = matches.where(_is_after(mark))
-            return missing_from(newer, warehouse.read(MATCHES), MATCHES.key)
-
-        report = Loader(inputs, warehouse).load(inputs.read(MATCH_DOCS), new_matches)
+        loader = Loader(inputs, warehouse)
+        report = loader.load(inputs.read(MATCH_DOCS), unstored_matches, where=_is_after(mark))
     return report, mark
 
 
@@ -176,10 +184,14 @@ def rows_per_match(warehouse: Warehouse) -> DataFrame:
     }
     counts = (F.count_if(F.col("table_name") == t.name).alias(name) for name, t in counted.items())
     per_match = _match_ids_by_table(warehouse).groupBy("match_id").agg(*counts)
-    starts = warehouse.read(MATCHES).select("match_id", "datetime").dropDuplicates(MATCHES.key)
+    starts = warehouse.read(MATCHES).select("match_id", "datetime").distinct()
     return starts.join(per_match, "match_id")
 
 
+def _player_keys(player_info: DataFrame) -> DataFrame:
+    return player_info.select("match_id", fold_name("username").alias("username"))
+
+
 def _newest_match(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(MATCHES).agg(F.max("datetime").alias("mark"))
 

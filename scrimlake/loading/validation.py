@@ -12,6 +12,8 @@ from scrimlake.operators.partitions import spread_over_cores
 from scrimlake.sources.documents import is_sound, parse_fetches
 from scrimlake.sources.schemas import QUARANTINE
 
+UNTRACKED = "untracked"
+
 
 def screen_fetches(fetches: DataFrame, fields: Iterable[str]) -> DataFrame:
     """Parse the fetches, flag as `suspect` those that look wrong, and keep only their bodies.
@@ -40,7 +42,7 @@ def rejections(fetches: DataFrame, screened: DataFrame, accounts: DataFrame) ->
     """
     reason = F.coalesce(
         "defect",
-        F.when(F.col("tracked").isNull(), "untracked"),
+        F.when(F.col("tracked").isNull(), UNTRACKED),
         F.when(~fits_roster(F.col("friend_team")), "roster_overflow"),
     )
     return (

@@ -1,14 +1,15 @@
 """Games of tracked players, from a warehouse whose keys may repeat.
 
 Copies of a row are collapsed before any join, by aggregations that combine on the map side. A
-match that was loaded a million times then costs a scan and nothing more.
+match that was loaded a million times then costs a scan and nothing more. Many different players
+under one match id do not collapse, so jobs join through `join_on_match` and `join_on_pick`.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrimlake.functions.names import fold_name, is_named
-from scrimlake.operators.joins import MAX_BROADCAST_KEYS
+from scrimlake.operators.joins import MAX_BROADCAST_KEYS, join_skewed
 from scrimlake.sources.inputs import Inputs
 from scrimlake.sources.schemas import (
     CHAMP_STATS,
@@ -43,12 +44,22 @@ def is_decided() -> Column:
     return F.col("win").isNotNull()
 
 
+def join_on_match(rows: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join facts about each row's match, splitting a match with very many rows over many tasks."""
+    return join_skewed(rows, facts, ["match_id"], how)
+
+
+def join_on_pick(rows: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+    """Likewise for facts about the champion that each row's player took in the match."""
+    return join_skewed(rows, facts, PICK, how)
+
+
 def matches(inputs: Inputs, *columns: str, where: Column | None = None) -> DataFrame:
     """One row per match that meets the condition."""
     rows = inputs.read(MATCHES)
     if where is not None:
         rows = rows.where(where)
-    return rows.select("match_id", *columns).dropDuplicates(MATCHES.key)
+    return rows.select("match_id", *columns).distinct()
 
 
 def full_ranked_matches(inputs: Inputs) -> DataFrame:
@@ -79,14 +90,12 @@ def folded_players(inputs: Inputs, *columns: str) -> DataFrame:
 
 def champion_figures(inputs: Inputs, *columns: str) -> DataFrame:
     """One row of figures per match and `champ_name`, tracked or not."""
-    rows = inputs.read(CHAMP_STATS).select(*CHAMP_STATS.key, *columns)
-    return rows.dropDuplicates(CHAMP_STATS.key)
+    return inputs.read(CHAMP_STATS).select(*CHAMP_STATS.key, *columns).distinct()
 
 
 def player_figures(inputs: Inputs, *columns: str, role: str = "player_champ") -> DataFrame:
     """One row of figures per match and champion, for joining to the players' column `role`."""
-    key = ["match_id", role]
-    return for_players(inputs, CHAMP_STATS, role).select(*key, *columns).dropDuplicates(key)
+    return for_players(inputs, CHAMP_STATS, role).select("match_id", role, *columns).distinct()
 
 
 def for_players(inputs: Inputs, table: Table, role: str = "player_champ") -> DataFrame:
@@ -96,16 +105,16 @@ def for_players(inputs: Inputs, table: Table, role: str = "player_champ") -> Dat
     few enough to broadcast, the rest is dropped in the scan. Beyond that, the join drops it.
     """
     rows = inputs.read(table).withColumnRenamed("champ_name", role)
-    wanted = inputs.read(PLAYER_INFO).select("match_id", role)
-    if wanted.count() > MAX_BROADCAST_KEYS:
+    if inputs.row_count(PLAYER_INFO) > MAX_BROADCAST_KEYS:
         return rows
+    wanted = inputs.read(PLAYER_INFO).select("match_id", role)
     return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
 
 
 def ranked_games(inputs: Inputs, *player_columns: str) -> DataFrame:
     """The players' decided games in ranked matches."""
     decided = players(inputs, "win", *player_columns).where(is_decided())
-    return decided.join(matches(inputs, where=is_ranked()), "match_id")
+    return join_on_match(decided, matches(inputs, where=is_ranked()))
 
 
 def with_teams(picks: DataFrame, inputs: Inputs) -> DataFrame:
@@ -127,7 +136,7 @@ def with_teams(picks: DataFrame, inputs: Inputs) -> DataFrame:
     is_enemy = F.array_contains(enemies, F.col("player_champ"))
     return (
         picks.where(is_named("player_champ"))
-        .join(rosters.distinct(), "match_id")
+        .transform(join_on_match, rosters.distinct())
         .where(is_friend != is_enemy)
         .select(
             *picks.columns,

@@ -4,6 +4,7 @@ The JSON text is by far the largest input, so it is parsed once, where it is rea
 the participant fields that a job names. Later steps see those typed fields and not the text.
 """
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -35,6 +36,7 @@ PARTICIPANT_TYPES = {
 }
 
 _VALIDATED_FIELDS = ("championName", "lane")
+_BODY_KEY, _SEAL_KEY = uuid.uuid4().hex, uuid.uuid4().hex
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -49,23 +51,25 @@ def read_json_body(rows: DataFrame, schema: str) -> DataFrame:
     nothing unless the body is well-formed.
 
     `from_json` ignores text after the first value, so the body is put in an envelope: a list that
-    must end up with one element, followed by a field that must be reached. It also reports wrong
-    types like syntax errors, so the few bodies with an error are read once more without types.
+    must end up with one element, in a map that must end up with its two keys. A body cannot forge
+    these, because they are made anew for every run. `from_json` also reports wrong types like
+    syntax errors, so the few bodies with an error are read once more without types.
     """
-    envelope = F.concat(F.lit('{"docs":['), F.col("body"), F.lit('],"closed":true}'))
+    opening, closing = f'{{"docs":{{"{_BODY_KEY}":[', f'],"{_SEAL_KEY}":[]}}}}'
+    envelope = F.concat(F.lit(opening), F.col("body"), F.lit(closing))
 
     def read_as(kind: str) -> Column:
-        fields = f"docs array<{kind}>, closed boolean, error string"
-        return F.from_json(envelope, fields, _STRICT_JSON)
+        return F.from_json(envelope, f"docs map<string, array<{kind}>>, error string", _STRICT_JSON)
 
     def is_clean(read: Column) -> Column:
-        return read["closed"] & read["error"].isNull() & (F.size(read["docs"]) == 1)
+        sealed = F.map_keys(read["docs"]) == F.lit([_BODY_KEY, _SEAL_KEY])
+        return sealed & read["error"].isNull() & (F.size(read["docs"][_BODY_KEY]) == 1)
 
     well_formed = is_clean(F.col("parsed")) | F.exists(F.array(read_as("string")), is_clean)
     # Exploding a list of one keeps Catalyst from copying the parse into every later filter.
     return rows.withColumn("parsed", F.explode_outer(F.array(read_as(schema)))).select(
         *rows.columns,
-        F.get("parsed.docs", 0).alias("doc"),
+        F.get(F.col("parsed.docs")[_BODY_KEY], 0).alias("doc"),
         well_formed.eqNullSafe(True).alias("well_formed"),
     )
 

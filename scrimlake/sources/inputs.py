@@ -5,7 +5,7 @@ from os import PathLike, fspath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scrimlake.sources import storage
+from scrimlake.sources import parts, storage
 from scrimlake.sources.schemas import WAREHOUSE_TABLES, Table
 
 # One folder, or several that are searched in order, such as a warehouse and a landing folder.
@@ -24,6 +24,7 @@ class Inputs:
         self.spark = spark
         folders = [data_dir] if isinstance(data_dir, str | PathLike) else data_dir
         self.folders = [fspath(folder).rstrip("/") for folder in folders]
+        self._row_counts: dict[Table, int] = {}
 
     def candidates(self, table: Table) -> Iterator[str]:
         """The existing paths of the table, in order of preference."""
@@ -41,9 +42,20 @@ class Inputs:
             raise FileNotFoundError(f"No table {table.name} in {', '.join(self.folders)}")
         return path
 
+    def location(self, table: Table) -> str:
+        """The table's path or, once it has been compacted, a pattern for the folders in use."""
+        path = self.path(table)
+        return parts.live_location(self.spark, path) if path.endswith(table.name) else path
+
+    def row_count(self, table: Table) -> int:
+        """The table's rows, repeats included, when this job first asked."""
+        if table not in self._row_counts:
+            self._row_counts[table] = self.read(table).count()
+        return self._row_counts[table]
+
     def read(self, table: Table) -> DataFrame:
         """All rows of the table, repeats included."""
-        path = self.path(table)
+        path = self.location(table)
         rows = self.spark.read.load(path, format=_format(path), schema=table.ddl)
         return rows.selectExpr(*table.columns)
 

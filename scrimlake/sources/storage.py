@@ -121,6 +121,25 @@ def stored_bytes(spark: SparkSession, location: str) -> int:
     return system.getContentSummary(path).getLength()
 
 
+def file_sizes(spark: SparkSession, folder: str) -> list[int]:
+    """The size of each data file directly in a folder."""
+    system, pattern = _resolve(spark, f"{folder}/[!_.]*")
+    return [found.getLen() for found in system.globStatus(pattern) or []]
+
+
+def names_in(spark: SparkSession, folder: str, like: str = "*") -> list[str]:
+    """The names of a folder's entries that match a pattern."""
+    system, pattern = _resolve(spark, f"{folder}/{like}")
+    return [found.getPath().getName() for found in system.globStatus(pattern) or []]
+
+
+def read_file(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file."""
+    system, path = _resolve(spark, location)
+    with closing(system.open(path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def write_file(spark: SparkSession, location: str, content: bytes) -> None:
     """Write a small file."""
     system, path = _resolve(spark, location)

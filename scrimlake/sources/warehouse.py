@@ -1,4 +1,7 @@
-"""The warehouse: a folder of Parquet tables, each partitioned by the load that wrote the rows."""
+"""The warehouse: a folder of Parquet tables, each partitioned by the load that wrote the rows.
+
+Files are written in the order of `match_id`, so that a load reads only the keys near its own.
+"""
 
 import uuid
 from collections.abc import Iterator
@@ -10,13 +13,15 @@ from itertools import filterfalse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scrimlake.operators.ranges import in_key_order
 from scrimlake.session import run_together
-from scrimlake.sources import storage
+from scrimlake.sources import parts, storage
 from scrimlake.sources.inputs import Inputs
 from scrimlake.sources.schemas import WAREHOUSE_TABLES, Table
 
 _IMPORT = "import"
 _RELEASED = "_RELEASED"
+_VIEWS = "views"
 
 
 def new_load_id() -> str:
@@ -58,13 +63,15 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame, load_id: str) -> int:
         """Add rows to a table, creating it if it is absent, and return their number."""
         self._claim(table)
-        rows.selectExpr(*table.columns).write.mode("append").parquet(self.path(table, load_id))
+        ordered = in_key_order(rows.selectExpr(*table.columns), "match_id")
+        ordered.write.mode("append").parquet(self.path(table, load_id))
         return self.read(table, load_id).count()
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make the rows the whole content of a table, and return that table."""
         stamped = rows.selectExpr(*table.columns).withColumn("load_id", F.lit(new_load_id()))
-        storage.save(stamped, self._claim(table), partition_by="load_id")
+        ordered = stamped.sortWithinPartitions("load_id", "match_id")
+        storage.save(ordered, self._claim(table), partition_by="load_id")
         return self.read(table)
 
     def truncate(self, table: Table) -> None:
@@ -77,12 +84,30 @@ class Warehouse:
             is_own = partial(storage.same_place, self.spark, self.path(table))
             source = next(filterfalse(is_own, inputs.candidates(table)), None)
             rows = self._read(table, source) if source else self._empty(table)
+            size = storage.stored_bytes(self.spark, source) if source else 0
             self._claim(table)
-            storage.save(rows, self.path(table, _IMPORT))
+            storage.save(in_key_order(rows, "match_id", size), self.path(table, _IMPORT))
 
         unwritten = [table for table in WAREHOUSE_TABLES if not self._was_written(table)]
         run_together(self.spark, [partial(start, table) for table in unwritten])
 
+    def publish_view(self, name: str, definition: str) -> None:
+        """Keep a query with the warehouse, in place of any earlier one of that name.
+
+        The query names tables in braces, as in `SELECT * FROM {matches}`.
+        """
+        views = storage.output_path(self.spark, self.root, _VIEWS)
+        storage.write_file(self.spark, f"{views}/{name}.sql", definition.encode())
+
+    def view(self, name: str) -> DataFrame:
+        """A published view on the tables as they are now. It needs no catalog or server."""
+        location = f"{self.root}/{_VIEWS}/{name}.sql"
+        if not storage.exists(self.spark, location):
+            raise FileNotFoundError(f"No view {name} has been published in {self.root}")
+        definition = storage.read_file(self.spark, location).decode()
+        used = (table for table in WAREHOUSE_TABLES if f"{{{table.name}}}" in definition)
+        return self.spark.sql(definition, **{table.name: self.read(table) for table in used})
+
     @contextmanager
     def pinned(self, name: str, rows: DataFrame) -> Iterator[DataFrame]:
         """Hold facts about the warehouse fixed until the block has once run to its end.
@@ -109,7 +134,8 @@ class Warehouse:
         return storage.has_marker(self.spark, path) or any(storage.finished_parts(self.spark, path))
 
     def _read(self, table: Table, path: str) -> DataFrame:
-        return self.spark.read.schema(table.ddl).parquet(path).drop("load_id")
+        location = parts.live_location(self.spark, path)
+        return self.spark.read.schema(table.ddl).parquet(location).drop("load_id")
 
     def _empty(self, table: Table) -> DataFrame:
         return self.spark.createDataFrame([], table.ddl).limit(0)

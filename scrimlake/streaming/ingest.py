@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrimlake.functions.clock import SECONDS_PER_DAY, hour_start, plus_seconds
-from scrimlake.loading.loader import Loader
+from scrimlake.loading.loader import Loader, Stored
 from scrimlake.loading.loads import rows_per_match
+from scrimlake.loading.validation import UNTRACKED
 from scrimlake.operators.joins import missing_from
 from scrimlake.sources.documents import HTTP_OK, is_sound, parse_fetches
 from scrimlake.sources.inputs import DataDir, Inputs
-from scrimlake.sources.schemas import MATCH_DOCS, MATCHES, Table
+from scrimlake.sources.schemas import MATCH_DOCS, MATCHES, QUARANTINE, Table
 from scrimlake.sources.upsert_table import UpsertTable
 from scrimlake.sources.warehouse import Warehouse
 from scrimlake.streaming.runner import FILES_PER_BATCH, drain, keep_current
@@ -34,16 +35,22 @@ def stream_load(
 ) -> DataFrame:
     """Load documents into the five tables as they land, each match from its first sound fetch.
 
-    The warehouse itself is the record of what was loaded, so the stream keeps no state. Returns
-    each stored match with its number of rows in the other four tables.
+    The warehouse itself is the record of what was loaded, so the stream keeps no state. A match
+    whose first sound fetch had nobody tracked stays out, as the quarantine remembers; after
+    tracking new accounts, `append_missing_rows` brings such matches in. Returns each stored match
+    with its number of rows in the other four tables.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
 
-    def unstored(matches: DataFrame) -> DataFrame:
-        return missing_from(matches, warehouse.read(MATCHES), MATCHES.key)
-
     def load_batch(fetches: DataFrame, _: int) -> None:
-        Loader(inputs, warehouse, fold_stored_usernames=True).load(fetches, unstored)
+        def undecided(matches: DataFrame, stored: Stored) -> DataFrame:
+            untracked = stored(QUARANTINE).where(F.col("reason") == UNTRACKED)
+            # A batch that is replayed finds its own later fetches there, which decide nothing.
+            earlier = untracked.join(fetches.select("fetch_id"), "fetch_id", "left_anti")
+            decided = stored(MATCHES).select("match_id").union(earlier.select("match_id"))
+            return missing_from(matches, decided, MATCHES.key)
+
+        Loader(inputs, warehouse, fold_stored_usernames=True).load(fetches, undecided)
 
     drain(inputs.stream(MATCH_DOCS, files_per_batch), f"{warehouse.root}/_checkpoint", load_batch)
     return rows_per_match(warehouse)

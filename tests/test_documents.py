@@ -32,6 +32,11 @@ def test_each_failing_fetch_is_quarantined_with_its_first_reason_and_body(spark,
         ("bad_json", {"body": GOOD + " trailing"}),
         ("bad_json", {"body": GOOD + ',"more":1'}),
         ("bad_json", {"body": f"{GOOD},{GOOD}"}),
+        ("bad_json", {"body": GOOD + '],"x":[1'}),
+        ("bad_json", {"body": GOOD + '],"closed":true} junk'}),
+        ("bad_json", {"body": GOOD + "]}} junk"}),
+        ("bad_json", {"body": GOOD + ']},"x":{"y":[1'}),
+        ("bad_json", {"body": '1]},"docs":{"y":[' + GOOD}),
         ("bad_json", {"body": GOOD.replace('"', "'")}),
         ("bad_json", {"body": GOOD[:-2] + ",}}"}),
         ("missing_field", {"body": "null"}),

@@ -22,6 +22,7 @@ from scrimlake.sources.schemas import (
 from scrimlake.sources.warehouse import Warehouse
 from tests import builders as b
 from tests.comparing import assert_agrees_with_sql, contents, rows_of
+from tests.plans import executed_plans, scans_of
 from tests.stopping import Stop, stop_at
 
 
@@ -140,11 +141,30 @@ def test_a_second_run_adds_nothing_and_the_input_is_untouched(spark, data, tmp_p
     assert {path: path.read_bytes() for path in Path(data).glob("*/*")} == input_files
 
 
+def test_a_load_reads_only_the_stored_keys_near_its_new_and_late_matches(spark, tmp_path):
+    body = b.document(b.full_roster("ana"))
+    data = b.write_tables(
+        tmp_path / "data",
+        account_lookups=b.lookups(ana="Ana"),
+        matches=[b.match(f"NW1_{number}") for number in range(1000, 2000, 2)],
+        match_docs=[b.fetch(number, f"NW1_{number}", body) for number in (1001, 1998, 2001)],
+    )
+    with executed_plans(spark) as plans:
+        added = loads.append_missing_rows(spark, data, str(tmp_path / "lake"))
+
+    new_matches = added.where("table_name = 'matches'").select("match_id")
+    assert rows_of(new_matches) == [("NW1_1001",), ("NW1_2001",)]
+    late = "And(GreaterThanOrEqual(match_id,NW1_1001),LessThanOrEqual(match_id,NW1_1001))"
+    for table in WAREHOUSE_TABLES:
+        assert all(late in scan for scan in scans_of(plans, f"lake/{table.name}]"))
+
+
 def test_a_full_refresh_needs_consent_and_leaves_no_old_row(spark, data, tmp_path):
     used, fresh = str(tmp_path / "used"), str(tmp_path / "fresh")
     Warehouse(spark, used).import_stored(Inputs(spark, data))
-    with pytest.raises(ValueError, match="reset"):
-        loads.full_refresh_load(spark, data, used)
+    for folder in (used, None):
+        with pytest.raises(ValueError, match="reset"):
+            loads.full_refresh_load(spark, data, folder)
 
     sizes = loads.full_refresh_load(spark, data, used, reset=True)
     assert ("matches", 3, 6, 6) in rows_of(sizes)
