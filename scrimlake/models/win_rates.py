@@ -68,23 +68,31 @@ def win_rate_merge(
     tallies = storage.materialize(
         games.players(inputs, "player_champ", "win")
         .where(games.is_decided())
-        .join(ranked, "match_id")
+        .transform(games.join_on_match, ranked)
         .groupBy(F.coalesce(month, F.lit(UNDATED_BATCH)).alias("batch"), *PATCH_WIN_RATES.key)
         .agg(*games_and_wins(), F.max("datetime").alias("last_played"))
     )
     merged = summary.read().select(*PATCH_WIN_RATES.key, F.inline("batches"))
-    pending = tallies.subtract(merged.select(tallies.columns)).select("batch").distinct()
+    merged = merged.select(tallies.columns)
+    if since:
+        merged = merged.where((F.col("batch") >= since) & (F.col("batch") != UNDATED_BATCH))
+    pending = tallies.subtract(merged).union(merged.subtract(tallies)).select("batch").distinct()
     for (batch,) in sorted(pending.collect()):
         merge_win_rate_batch(summary, batch, tallies.where(F.col("batch") == batch))
     return summary.read().drop("batches")
 
 
 def merge_win_rate_batch(summary: UpsertTable, batch: str, tallies: DataFrame) -> None:
-    """Upsert one named batch's `games`, `wins` and `last_played` per patch and champion."""
+    """Upsert one named batch's `games`, `wins` and `last_played` per patch and champion.
+
+    Rows that an earlier version of the batch had a part in lose that part, or go if it was all.
+    """
     key = PATCH_WIN_RATES.key
-    others = summary.read().select(*key, F.inline("batches")).where(F.col("batch") != batch)
+    parts = summary.read().select(*key, F.inline("batches"))
+    former = parts.where(F.col("batch") == batch).select(*key)
+    touched = former.union(tallies.select(*key))
     changed = (
-        join_null_safe(others, tallies.select(*key), key, "left_semi")
+        join_null_safe(parts.where(F.col("batch") != batch), touched, key, "left_semi")
         .unionByName(tallies.withColumn("batch", F.lit(batch)))
         .groupBy(*key)
         .agg(
@@ -93,8 +101,9 @@ def merge_win_rate_batch(summary: UpsertTable, batch: str, tallies: DataFrame) -
             F.max("last_played").alias("last_played"),
             F.collect_list(F.struct("batch", "games", "wins", "last_played")).alias("batches"),
         )
+        .select("*", win_rate_pct())
     )
-    summary.upsert(changed.select("*", win_rate_pct()), summary.last_batch() + 1)
+    summary.upsert(summary.replacing(former, changed), summary.last_batch() + 1)
 
 
 def ranked_results(player_info: DataFrame, matches: DataFrame) -> DataFrame:
@@ -106,7 +115,7 @@ def ranked_results(player_info: DataFrame, matches: DataFrame) -> DataFrame:
     return (
         player_info.groupBy(*games.PICK)
         .agg(F.count("win").alias("games"), F.count_if("win").alias("wins"))
-        .join(ranked, "match_id")
+        .transform(games.join_on_match, ranked)
         .groupBy("player_champ")
         .agg(*(F.sum(F.col(count) * F.col("copies")).alias(count) for count in ("games", "wins")))
     )

@@ -1,6 +1,6 @@
 """Live tables about each tracked account.
 
-Each batch's games are merged with the stored rows of the keys that they touch. The merges are
+Each batch reads only the stored rows of the days and accounts that it touches. The merges are
 ordinary aggregations and rankings, so an account with a third of a batch is spread over the
 cluster like any other, which a per-key state function could not offer.
 """
@@ -10,11 +10,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scrimlake.functions.clock import plus_seconds
 from scrimlake.functions.names import is_named
 from scrimlake.functions.rates import per_minute
 from scrimlake.functions.rosters import FIGURE_SOURCES, figure, first_of_each
+from scrimlake.operators.ranges import within_ranges_of
 from scrimlake.operators.ranking import top_per_group
-from scrimlake.operators.sessions import game_spans, merge_spans
+from scrimlake.operators.sessions import MAX_BREAK_SECONDS, game_spans, merge_spans
 from scrimlake.plans.games import is_decided, is_full_length
 from scrimlake.sources.accounts import only_tracked
 from scrimlake.sources.inputs import DataDir, Inputs
@@ -35,7 +37,7 @@ DAILY_CS = Table(
         "seconds": "double",
         "cs_per_min": "double",
     },
-    key=("puuid", "champ_name", "play_date"),
+    key=("play_date", "puuid", "champ_name"),
 )
 RECENT_FORM = Table(
     "recent_form",
@@ -50,7 +52,7 @@ RECENT_FORM = Table(
     },
     key=("puuid",),
 )
-# Keyed by account alone: its sessions are replaced as a set, which drops those that were joined.
+# Both ends are part of the key, so that a batch can ask for the sittings near its own games.
 LIVE_SESSIONS = Table(
     "live_sessions",
     {
@@ -60,7 +62,7 @@ LIVE_SESSIONS = Table(
         "games": "bigint",
         "wins": "bigint",
     },
-    key=("puuid",),
+    key=("session_start", "session_end", "puuid"),
 )
 
 
@@ -82,8 +84,9 @@ def stream_daily_cs(
             figure(F.col("player"), "cs"),
             F.col("game_duration").alias("seconds"),
         )
+        known = table.read(within_ranges_of(played, "play_date"), played.select(*DAILY_CS.key))
         return (
-            played.unionByName(table.read(keys_of=played).drop("cs_per_min"))
+            played.unionByName(known.drop("cs_per_min"))
             .groupBy(*DAILY_CS.key)
             .agg(*(F.sum(total).alias(total) for total in ("games", "cs", "seconds")))
             .withColumn("cs_per_min", per_minute("cs", "seconds"))
@@ -105,7 +108,8 @@ def stream_recent_form(
 
     def add_games(games: DataFrame) -> DataFrame:
         results = games.withColumn("win", F.col("player.win")).where(is_decided())
-        known = table.read(keys_of=results).select("puuid", F.inline("recent"))
+        forms = table.read(within_ranges_of(results, "puuid"), results.select("puuid"))
+        known = forms.select("puuid", F.inline("recent"))
         contenders = results.select("puuid", *game).union(known.select("puuid", *game))
         letters = F.transform("recent.win", lambda win: F.when(win, "W").otherwise("L"))
         return (
@@ -136,7 +140,12 @@ def stream_play_sessions(
 
     def add_games(games: DataFrame) -> DataFrame:
         spans = game_spans(games.withColumn("win", F.col("player.win")), "puuid").drop("losses")
-        return merge_spans(spans.unionByName(table.read(keys_of=spans)), "puuid")
+        reach = spans.select(
+            plus_seconds("session_start", -MAX_BREAK_SECONDS).alias("session_start"),
+            plus_seconds("session_end", MAX_BREAK_SECONDS).alias("session_end"),
+        )
+        near = table.read(within_ranges_of(reach, *reach.columns), spans.select("puuid"))
+        return table.replacing(near, merge_spans(spans.unionByName(near), "puuid"))
 
     return _follow(Inputs(spark, data_dir), table, ["win"], add_games, files_per_batch)
 

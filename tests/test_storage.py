@@ -92,3 +92,15 @@ def test_a_batch_counts_once_and_only_when_committed(spark, tmp_path):
     Path(table.path, "changes-1", storage.WRITE_FINISHED).unlink()
     assert rows_of(table.read()) == [("a", 1)]
     assert table.last_batch() == 0
+
+
+def test_small_batches_are_merged_without_rewriting_a_large_table(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), SCORES, changes_per_snapshot=2)
+    table.upsert(spark.range(50_000).selectExpr("string(id) AS name", "int(id) AS score"), 0)
+    for number in range(1, 7):
+        new = spark.sql(f"SELECT 'new' AS name, {number} AS score")
+        table.upsert(table.replacing(spark.sql(f"SELECT '{number}' AS name"), new), number)
+
+    assert {path.name for path in Path(table.path).glob("snapshot*")} == {"snapshot-0"}
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+    assert rows_of(table.read().where("score < 8")) == [("0", 0), ("7", 7), ("new", 6)]

@@ -5,7 +5,6 @@ from datetime import timedelta
 
 import pytest
 
-from scrimlake.loading.feed import rejected_fetches
 from scrimlake.loading.loads import bulk_load
 from scrimlake.sources import schemas
 from scrimlake.sources.schemas import ITEMS, MATCH_DOCS, MATCHES, PLAYER_INFO
@@ -16,6 +15,7 @@ from scrimlake.streaming.champions import stream_best_build, stream_win_rates
 from scrimlake.streaming.ingest import stream_fetch_health, stream_load
 from tests import builders as b
 from tests.comparing import assert_agrees_with_sql, contents, rows_of
+from tests.plans import executed_plans, scans_of
 from tests.stopping import Stop, stop_at
 
 
@@ -39,6 +39,16 @@ def stop_before_writing(write, *arguments):
     raise Stop
 
 
+def stop_before_matches(append, warehouse, table, rows, load_id):
+    if table is MATCHES:
+        raise Stop
+
+
+def game(hour: int) -> dict:
+    body = b.document(b.full_roster("ana"), b.START + timedelta(hours=hour))
+    return b.fetch(hour, f"m{hour}", body)
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -88,19 +98,10 @@ def test_builds_pair_up_whichever_side_comes_first(spark, awkward_dir, tmp_path)
 
 
 def test_a_streamed_load_equals_a_bulk_load(spark, awkward_dir, tmp_path):
-    # A match whose copies disagree on whether anyone is tracked may rightly load or not.
-    reasons = dict(rows_of(rejected_fetches(spark, awkward_dir).select("fetch_id", "reason")))
     fetches = b.read_rows(awkward_dir, MATCH_DOCS)
-    for row in fetches:
-        if reasons.get(row["fetch_id"]) == "untracked":
-            row["match_id"] = f"m{row['fetch_id']}"
     data = empty_landing(awkward_dir, tmp_path / "data")
     streamed, bulk = str(tmp_path / "streamed"), str(tmp_path / "bulk")
 
-    def stop_before_matches(append, warehouse, table, rows, load_id):
-        if table is MATCHES:
-            raise Stop
-
     b.land(data, MATCH_DOCS, fetches[:100])
     with stop_at(Warehouse, "append", stop_before_matches):
         stream_load(spark, data, streamed)
@@ -112,10 +113,6 @@ def test_a_streamed_load_equals_a_bulk_load(spark, awkward_dir, tmp_path):
 
 
 def test_a_late_game_joins_two_sittings(spark, tmp_path):
-    def game(hour: int) -> dict:
-        body = b.document(b.full_roster("ana"), b.START + timedelta(hours=hour))
-        return b.fetch(hour, f"m{hour}", body)
-
     data = b.write_tables(tmp_path / "data", account_lookups=b.lookups(ana="Ana"))
     b.land(data, MATCH_DOCS, [game(0), game(2)])
     assert stream_play_sessions(spark, data, str(tmp_path)).count() == 2
@@ -124,3 +121,49 @@ def test_a_late_game_joins_two_sittings(spark, tmp_path):
     assert rows_of(stream_play_sessions(spark, data, str(tmp_path))) == [
         ("ana", b.START, b.START + timedelta(hours=2.5), 3, 3)
     ]
+
+
+@pytest.mark.parametrize("border", [2, 4])
+def test_the_first_sound_fetch_decides_across_borders_and_replays(spark, tmp_path, border):
+    tracked, untracked = b.document(b.full_roster("ana")), b.document(b.full_roster())
+    landed = [("out", untracked), ("in", tracked), ("out", tracked), ("in", untracked)]
+    fetches = [b.fetch(number, *fetch) for number, fetch in enumerate(landed)]
+    data = b.write_tables(tmp_path / "data", account_lookups=b.lookups(ana="Ana"))
+
+    b.land(data, MATCH_DOCS, fetches[:border])
+    with stop_at(Warehouse, "append", stop_before_matches):
+        stream_load(spark, data, str(tmp_path))
+    b.land(data, MATCH_DOCS, fetches[border:])
+    assert rows_of(stream_load(spark, data, str(tmp_path))) == [("in", b.START, 1, 1, 10, 10)]
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "column"),
+    [
+        (stream_daily_cs, "daily_cs", "play_date"),
+        (stream_play_sessions, "live_sessions", "session_end"),
+    ],
+)
+def test_a_small_batch_touches_only_its_part_of_a_history(spark, tmp_path, job, table, column):
+    history = [game(24 * day) for day in range(100)]
+    data = b.write_tables(tmp_path / "data", match_docs=history, account_lookups=b.lookups(ana="A"))
+    job(spark, data, str(tmp_path))
+
+    b.land(data, MATCH_DOCS, [game(24 * 99 + 1)])
+    with executed_plans(spark) as plans:
+        assert job(spark, data, str(tmp_path)).count() == 100
+    from_last_day = f"GreaterThanOrEqual({column},2024-09-10"
+    assert all(from_last_day in scan for scan in scans_of(plans, "snapshot-0"))
+    written = spark.read.parquet(str(tmp_path / table / "changes-1"))
+    assert written.dropna(subset="games").count() == 1
+
+
+def test_a_late_player_row_reads_only_the_builds_of_its_match(spark, tmp_path):
+    builds = [b.build(f"m{number:03}", "C0", [f"I{number}"]) for number in range(300)]
+    data = b.write_tables(tmp_path / "data", items=builds)
+    stream_best_build(spark, data, str(tmp_path))
+
+    b.land(data, PLAYER_INFO, [b.player("m123", "ana")])
+    with executed_plans(spark) as plans:
+        assert rows_of(stream_best_build(spark, data, str(tmp_path))) == [("C0", 1, "I123", 1, 1.0)]
+    assert all("GreaterThanOrEqual(match_id,m123)" in s for s in scans_of(plans, "_state/builds"))
