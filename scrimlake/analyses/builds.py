@@ -10,6 +10,7 @@ from scrimlake.plans import games
 from scrimlake.plans.builds import by_slot, weighted_picks, with_builds
 from scrimlake.sources.inputs import DataDir, Inputs
 from scrimlake.sources.schemas import BUILD_SLOTS, PLAYER_INFO
+from scrimlake.sources.storage import materialize
 
 
 def player_items(spark: SparkSession, data_dir: DataDir, champion: str | None = None) -> DataFrame:
@@ -74,6 +75,48 @@ def best_build_vs(
     return best.select(*slot, "place", "item", "games", "win_rate")
 
 
+def best_build_backtest(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Whether the best items go on winning: each month's games against the advice of its start.
+
+    For every champion and slot, the item with the highest win rate over all earlier months is
+    compared with the other items in that month. Games are tallied first, so all that follows works
+    on a number of rows that the calendar and the catalogues bound.
+    """
+    inputs, slot = Inputs(spark, data_dir), ["player_champ", "slot"]
+    months = games.matches(inputs, "datetime", where=games.is_dated()).selectExpr(
+        "match_id", "trunc(date(datetime), 'month') AS month"
+    )
+    picks = games.join_on_match(weighted_picks(inputs.read(PLAYER_INFO)), months)
+    tallies = materialize(
+        by_slot(with_builds(picks, inputs), "month", "player_champ", "win", "weight")
+        .groupBy("month", *slot, "item")
+        .agg(*weighted_games_and_wins())
+    )
+    sums = F.sum("games").alias("games"), F.sum("wins").alias("wins")
+    totals = tallies.groupBy("month", *slot).agg(F.struct(*sums).alias("overall"))
+    past = (
+        totals.join(tallies.withColumnRenamed("month", "earlier"), slot)
+        .where("earlier < month")
+        .groupBy("month", *slot, "item", "overall")
+        .agg(*sums)
+        .select("*", win_rate())
+    )
+    advice = first_per_key(past, ["month", *slot], _best_first()).selectExpr(
+        "month", *slot, "item", "games AS past_games", "win_rate AS past_win_rate", "overall"
+    )
+    return (
+        advice.join(tallies, ["month", *slot, "item"], "left")
+        .fillna(0, ["games", "wins"])
+        .selectExpr(
+            *advice.drop("overall").columns,
+            "games AS games_with",
+            "overall.games - games AS games_without",
+            "try_divide(wins, games) AS win_rate_with",
+            "try_divide(overall.wins - wins, overall.games - games) AS win_rate_without",
+        )
+    )
+
+
 def reliable_build(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Six different items per champion that win dependably.
 
@@ -82,7 +125,7 @@ def reliable_build(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     full_length = games.matches(inputs, where=games.is_full_length())
-    played = games.players(inputs, "player_champ", "win").join(full_length, "match_id")
+    played = games.join_on_match(games.players(inputs, "player_champ", "win"), full_length)
     picks = weighted_picks(played)
     candidates = (
         by_slot(with_builds(picks, inputs), *picks.columns)

@@ -39,7 +39,7 @@ def win_rate_cube(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     cells = (
         games.players(inputs, *CUBE_DIMENSIONS[1:], "win")
         .where(games.is_decided())
-        .join(games.matches(inputs, "game_mode"), "match_id")
+        .transform(games.join_on_match, games.matches(inputs, "game_mode"))
         .groupBy("match_id", *CUBE_DIMENSIONS)
         .agg(*games_and_wins())
         .withColumn("match_cells", group_total(F.lit(1), "match_id"))
@@ -67,7 +67,7 @@ def win_rate_by_duration(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return (
         games.players(inputs, "player_champ", "win")
         .where(games.is_decided() & is_named("player_champ"))
-        .join(games.full_ranked_matches(inputs), "match_id")
+        .transform(games.join_on_match, games.full_ranked_matches(inputs))
         .groupBy("player_champ", band.alias("from_minute"))
         .agg(*games_and_wins())
         .select("player_champ", "from_minute", "games", win_rate(), game_share.alias("game_share"))
@@ -105,7 +105,7 @@ def champ_experience_curve(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     played = (
         games.folded_players(inputs, "player_champ", "win")
         .where(games.is_decided() & is_named("player_champ"))
-        .join(games.matches(inputs, "datetime", where=games.is_dated()), "match_id")
+        .transform(games.join_on_match, games.matches(inputs, "datetime", where=games.is_dated()))
     )
     highest_bit = F.expr("shiftleft(1L, length(bin(game_number)) - 1)")
     return (
@@ -148,7 +148,7 @@ def approx_stat_quantiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     quantiles = F.percentile_approx(per_minute("figure"), levels, QUANTILE_ACCURACY)
     return (
         games.champion_figures(inputs, *BENCHMARK_FIGURES)
-        .join(games.full_ranked_matches(inputs), "match_id")
+        .transform(games.join_on_match, games.full_ranked_matches(inputs))
         .unpivot(["champ_name", "game_duration"], list(BENCHMARK_FIGURES), "metric", "figure")
         .where(F.col("figure").isNotNull())
         .groupBy("champ_name", "metric")

@@ -28,9 +28,10 @@ def cs_per_min_over_time(
     players = games.players(inputs, *described)
     if champion is not None:
         players = players.where(F.col("player_champ") == champion)
+    figures = games.player_figures(inputs, "kills", "deaths", "cs", "vision_score")
     series = (
-        players.join(games.matches(inputs, "datetime", "game_duration"), "match_id")
-        .join(games.player_figures(inputs, "kills", "deaths", "cs", "vision_score"), games.PICK)
+        players.transform(games.join_on_match, games.matches(inputs, "datetime", "game_duration"))
+        .transform(games.join_on_pick, figures)
         .select(
             "match_id",
             "username",
@@ -112,7 +113,7 @@ def cs_percentiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
         games.champion_figures(inputs, "cs")
         .withColumnRenamed("champ_name", "player_champ")
         .where(F.col("cs").isNotNull())
-        .join(full_length, "match_id")
+        .transform(games.join_on_match, full_length)
     ).withColumn("rate", F.col("cs") / F.col("game_duration"))
     histogram = performances.groupBy(*peers, "rate").count()
     standings = join_null_safe(
@@ -120,7 +121,7 @@ def cs_percentiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
         performances.groupBy(peers).agg(F.count("*").alias("peers")),
         peers,
     )
-    tracked = games.players(inputs, "player_champ").join(performances, games.PICK)
+    tracked = games.join_on_pick(games.players(inputs, "player_champ"), performances)
     return join_null_safe(tracked, standings, [*peers, "rate"]).select(
         "match_id",
         "username",
@@ -135,8 +136,8 @@ def _farmed_games(inputs: Inputs) -> DataFrame:
     """The players' dated, full-length games with a creep score."""
     return (
         games.folded_players(inputs, "player_champ")
-        .join(games.timed_matches(inputs), "match_id")
-        .join(games.player_figures(inputs, "cs").where(F.col("cs").isNotNull()), games.PICK)
+        .transform(games.join_on_match, games.timed_matches(inputs))
+        .transform(games.join_on_pick, games.player_figures(inputs, "cs").dropna())
         .withColumn("cs_per_min", per_minute("cs"))
         .select("username", "match_id", "player_champ", "datetime", "cs_per_min")
     )

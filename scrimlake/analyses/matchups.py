@@ -12,6 +12,7 @@ from scrimlake.functions.rates import (
     win_rate,
 )
 from scrimlake.functions.rosters import LANES, first_participant
+from scrimlake.operators.joins import join_skewed
 from scrimlake.operators.ranking import top_per_group
 from scrimlake.plans import games
 from scrimlake.plans.builds import weighted_picks
@@ -83,6 +84,7 @@ def roster_pair_win_rates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def lane_differences(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How far each champion ends ahead of each lane opponent in gold and creep score."""
     inputs = Inputs(spark, data_dir)
+    full_length = games.matches(inputs, "game_duration", where=games.is_full_length())
     own = games.player_figures(inputs, "gold_earned", "cs")
     opposing = games.player_figures(inputs, "gold_earned", "cs", role="opposing_champ")
     opposing = opposing.withColumnsRenamed({"gold_earned": "opposing_gold", "cs": "opposing_cs"})
@@ -92,9 +94,9 @@ def lane_differences(spark: SparkSession, data_dir: DataDir) -> DataFrame:
         games.players(inputs, "player_champ", "opposing_champ")
         .where(is_known("player_champ") & is_known("opposing_champ"))
         .where("player_champ != opposing_champ")
-        .join(games.matches(inputs, "game_duration", where=games.is_full_length()), "match_id")
-        .join(own.dropna(), games.PICK)
-        .join(opposing.dropna(), ["match_id", "opposing_champ"])
+        .transform(games.join_on_match, full_length)
+        .transform(games.join_on_pick, own.dropna())
+        .transform(join_skewed, opposing.dropna(), ["match_id", "opposing_champ"])
         .groupBy("player_champ", "opposing_champ")
         .agg(
             F.count("*").alias("games"),

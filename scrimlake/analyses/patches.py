@@ -78,7 +78,7 @@ def champ_patch_trends(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return (
         games.players(inputs, "player_champ", "win")
         .where(games.is_decided() & is_named("player_champ"))
-        .join(games.matches(inputs, "patch_id", where=games.is_ranked()), "match_id")
+        .transform(games.join_on_match, games.matches(inputs, "patch_id", where=games.is_ranked()))
         .groupBy("player_champ", "patch_id")
         .agg(*games_and_wins())
         .withColumn("pick_rate", F.col("games") / group_total("games", "patch_id"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scrimlake.functions.clock import plus_seconds, week_start
 from scrimlake.functions.rates import games_and_wins, win_rate
 from scrimlake.operators.ranking import top_per_group
-from scrimlake.operators.sequences import running_totals, with_previous
+from scrimlake.operators.sequences import running_totals, with_greatest_before
 from scrimlake.operators.sessions import MAX_BREAK_SECONDS, game_spans, merge_spans
 from scrimlake.plans import games
 from scrimlake.sources.inputs import DataDir, Inputs
@@ -19,8 +19,8 @@ def player_summary(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     full_length = games.matches(inputs, "datetime", "game_duration", where=games.is_full_length())
     per_champion = (
         games.folded_players(inputs, "player_champ", "win")
-        .join(full_length, "match_id")
-        .join(games.player_figures(inputs, *figures), games.PICK)
+        .transform(games.join_on_match, full_length)
+        .transform(games.join_on_pick, games.player_figures(inputs, *figures))
         .groupBy("username", "player_champ")
         .agg(
             *games_and_wins(),
@@ -71,23 +71,33 @@ def play_sessions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each player's sittings, with their span and results. A break of over 30 minutes ends one."""
     inputs = Inputs(spark, data_dir)
     dated = games.matches(inputs, "datetime", "game_duration", where=games.is_dated())
-    played = games.folded_players(inputs, "win").join(dated, "match_id")
+    played = games.join_on_match(games.folded_players(inputs, "win"), dated)
     return merge_spans(game_spans(played, "username"), "username")
 
 
 def tilt_win_rates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Whether each player should stop after a loss: ranked win rates by what came just before.
 
-    `situation` is 'after_win' or 'after_loss' if the player's previous ranked game ended at most
-    30 minutes earlier, and 'rested' otherwise.
+    What counts is the earlier game, in any mode, that ends last. `situation` is 'rested' if there
+    is none or it ended over 30 minutes before, and else 'after_win' or 'after_loss' by its result.
+    It is 'unclear' if that game has no result or was still running, as on a shared account.
     """
-    results = _ranked_results(Inputs(spark, data_dir), "game_duration")
-    until_rested = F.greatest("game_duration", F.lit(0)) + MAX_BREAK_SECONDS
-    outcome = F.struct("win", plus_seconds("datetime", until_rested).alias("rested_after"))
-    straight_on = F.when(F.col("previous.win"), "after_win").otherwise("after_loss")
-    situation = F.when(F.expr("datetime <= previous.rested_after"), straight_on).otherwise("rested")
+    inputs = Inputs(spark, data_dir)
+    dated = games.matches(inputs, "datetime", "game_duration", "game_mode", where=games.is_dated())
+    played = games.join_on_match(games.folded_players(inputs, "win"), dated)
+    end = plus_seconds("datetime", F.greatest("game_duration", F.lit(0)))
+    outcome = F.struct(end.alias("end"), "datetime", "match_id", "win")
+    start, won = F.col("datetime"), F.col("last.win")
+    rested = F.isnull("last.end") | (start > plus_seconds("last.end", MAX_BREAK_SECONDS))
+    situation = (
+        F.when(rested, "rested")
+        .when((start < F.col("last.end")) | won.isNull(), "unclear")
+        .when(won, "after_win")
+        .otherwise("after_loss")
+    )
     return (
-        with_previous(results, ["username"], ["datetime", "match_id"], outcome, "previous")
+        with_greatest_before(played, ["username"], ["datetime", "match_id"], outcome, "last")
+        .where(games.is_ranked() & games.is_decided())
         .groupBy("username", situation.alias("situation"))
         .agg(*games_and_wins())
         .select("*", win_rate())
@@ -110,6 +120,7 @@ def weekly_leaderboard(
     return best.select("week_start", "place", "username", "games", "wins", "win_rate")
 
 
-def _ranked_results(inputs: Inputs, *columns: str) -> DataFrame:
-    ranked = games.matches(inputs, "datetime", *columns, where=games.is_ranked() & games.is_dated())
-    return games.folded_players(inputs, "win").where(games.is_decided()).join(ranked, "match_id")
+def _ranked_results(inputs: Inputs) -> DataFrame:
+    ranked = games.matches(inputs, "datetime", where=games.is_ranked() & games.is_dated())
+    decided = games.folded_players(inputs, "win").where(games.is_decided())
+    return games.join_on_match(decided, ranked)

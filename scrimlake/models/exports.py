@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scrimlake.functions.names import is_named
+from scrimlake.functions.rosters import TEAM_SIZE
 from scrimlake.operators.joins import join_skewed
+from scrimlake.operators.partitions import sized_for_fan_out
 from scrimlake.plans import games
 from scrimlake.sources import storage
 from scrimlake.sources.inputs import DataDir, Inputs
@@ -31,14 +33,16 @@ def wide_match_export(
     inputs = Inputs(spark, data_dir)
     figures = games.champion_figures(inputs, *FIGURES).withColumnRenamed("champ_name", "stat_champ")
     builds = inputs.read(ITEMS).distinct().withColumnRenamed("champ_name", "item_champ")
-    rosters = games.matches(inputs, *MATCHES.columns[1:]).join(
-        inputs.read(CHAMPS).distinct(), "match_id"
-    )
+    matches = games.matches(inputs, *MATCHES.columns[1:])
+    rosters = games.join_on_match(matches, inputs.read(CHAMPS).distinct())
     # Were the two large tables broadcast, the few tasks that read rosters would write everything.
-    wide = join_skewed(
-        rosters.join(figures.hint("merge"), "match_id"), builds.hint("merge"), ["match_id"]
-    ).select(*rosters.columns, *builds.columns[1:], *figures.columns[1:])
-    export = storage.save(wide, storage.output_path(spark, output_dir, "wide_matches"))
+    wide = (
+        rosters.transform(games.join_on_match, figures.hint("merge"))
+        .transform(games.join_on_match, builds.hint("merge"))
+        .select(*rosters.columns, *builds.columns[1:], *figures.columns[1:])
+    )
+    with sized_for_fan_out(spark, 2 * TEAM_SIZE):
+        export = storage.save(wide, storage.output_path(spark, output_dir, "wide_matches"))
     return export.drop("region", *PURCHASE_TIMES)
 
 
@@ -55,15 +59,20 @@ def match_scoreboard_export(
     per_slot = f"stack({len(slots)}, {', '.join(slots)}) AS (side, seat, champ_name)"
     matches = games.matches(inputs, "patch_id", "datetime", "game_mode")
     lines = (
-        matches.join(inputs.read(CHAMPS).distinct(), "match_id")
+        games.join_on_match(matches, inputs.read(CHAMPS).distinct())
         .selectExpr(*matches.columns, per_slot)
         .where(is_named("champ_name"))
         .distinct()
     )
     key = list(ITEMS.key)
+    # An outer join is split on its left side only, but one champion's builds may be the many.
+    # So a line without a build is given an empty one, and the join is an inner one.
+    builds = inputs.read(ITEMS).select(*key, *RUNES, *BUILD_SLOTS)
+    unbuilt = lines.select(key).distinct().join(builds.select(key).distinct(), key, "left_anti")
+    builds = builds.distinct().unionByName(unbuilt, allowMissingColumns=True)
     scoreboard = (
-        lines.join(inputs.read(ITEMS).select(*key, *RUNES, *BUILD_SLOTS).distinct(), key, "left")
-        .join(games.champion_figures(inputs, *FIGURES), key, "left")
+        lines.transform(join_skewed, games.champion_figures(inputs, *FIGURES), key, "left")
+        .transform(join_skewed, builds, key)
         .select(*lines.columns, *RUNES, *BUILD_SLOTS, *FIGURES)
     )
     return storage.save(scoreboard, storage.output_path(spark, output_dir, "scoreboards"))

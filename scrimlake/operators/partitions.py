@@ -1,6 +1,12 @@
 """Partitioning for steps that cost far more than the size of their input suggests."""
 
-from pyspark.sql import DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from scrimlake.session import temporary_setting
+
+_PARTITION_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 def spread_over_cores(scan: DataFrame, *key: str) -> DataFrame:
@@ -21,6 +27,16 @@ def partition_for_fan_out(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *key)
 
 
+def sized_for_fan_out(spark: SparkSession, factor: int) -> AbstractContextManager:
+    """Inside the block, joins whose output is `factor` times their input get smaller partitions.
+
+    Unlike a fixed number of partitions, this leaves adaptive execution free to split hot keys.
+    """
+    parse = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    usual = parse(spark.conf.get(_PARTITION_BYTES))
+    return temporary_setting(spark, _PARTITION_BYTES, max(usual // factor, 1))
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many partitions a shuffle of these rows has before any are coalesced."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -67,6 +67,23 @@ def with_previous(
     return _with_carry(sliced, carried, keys).withColumn(name, previous).drop("_slice", "_carry")
 
 
+def with_greatest_before(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
+) -> DataFrame:
+    """Add, as `name`, the greatest `value` of all earlier rows. `order` must leave no ties."""
+    sliced = _slices(rows, keys, order)
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        sliced.groupBy(*keys, "_slice")
+        .agg(F.max(value).alias("_carry"))
+        .withColumn("_carry", F.max("_carry").over(before.partitionBy(*keys).orderBy("_slice")))
+        .where(F.col("_carry").isNotNull())
+    )
+    within = F.max(value).over(before.partitionBy(*keys, "_slice").orderBy(*order))
+    greatest = F.greatest(within, "_carry")
+    return _with_carry(sliced, carried, keys).withColumn(name, greatest).drop("_slice", "_carry")
+
+
 def over_last_rows(
     rows: DataFrame,
     keys: Sequence[str],

@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "4g",
+            # Sizes then follow row counts, so that a few thousand rows can show skew.
+            "spark.shuffle.compress": "false",
             "spark.ui.showConsoleProgress": "false",
         },
     )

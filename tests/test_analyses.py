@@ -1,11 +1,17 @@
 """Analyses on rows whose answers are worked out by hand, and estimates against exact values."""
 
 import math
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 
-from scrimlake.analyses.builds import best_build, best_build_vs, player_items, reliable_build
+from scrimlake.analyses.builds import (
+    best_build,
+    best_build_backtest,
+    best_build_vs,
+    player_items,
+    reliable_build,
+)
 from scrimlake.analyses.champions import approx_player_reach, approx_stat_quantiles
 from scrimlake.analyses.farming import cs_per_min_over_time, cs_percentiles, cs_rolling_average
 from scrimlake.analyses.item_sets import frequent_item_sets
@@ -114,7 +120,7 @@ def test_a_sitting_lasts_until_thirty_minutes_after_its_latest_end(spark, tmp_pa
     ]
 
 
-def test_streaks_and_tilt_pass_over_undecided_games(spark, tmp_path):
+def test_streaks_pass_over_undecided_games_but_tilt_knows_they_were_played(spark, tmp_path):
     results = [True, True, None, True, False, True, False, False]
     played = ({"win": win, "after": timedelta(minutes=50 * n)} for n, win in enumerate(results))
     data = career(tmp_path, *played)
@@ -122,7 +128,47 @@ def test_streaks_and_tilt_pass_over_undecided_games(spark, tmp_path):
     assert rows_of(tilt_win_rates(spark, data).select("situation", "games", "wins")) == [
         ("after_loss", 2, 1),
         ("after_win", 3, 1),
-        ("rested", 2, 2),
+        ("rested", 1, 1),
+        ("unclear", 1, 1),
+    ]
+
+
+def test_tilt_goes_by_the_game_of_any_mode_that_ended_last(spark, tmp_path, as_on_a_cluster):
+    played = {
+        "long casual loss": (0, 120, "Norms", False),
+        "begun during it": (10, 20, "Ranked", True),
+        "also during it": (70, 20, "Ranked", True),
+        "half an hour after it": (150, 20, "Ranked", True),
+        "after a break": (201, 20, "Ranked", False),
+    }
+    data = b.write_tables(
+        tmp_path,
+        matches=[
+            b.match(name, b.START + timedelta(minutes=start), 60.0 * minutes, mode)
+            for name, (start, minutes, mode, _) in played.items()
+        ],
+        player_info=[b.player(name, "ana", win=game[-1]) for name, game in played.items()],
+    )
+    assert rows_of(tilt_win_rates(spark, data).select("situation", "games", "wins")) == [
+        ("after_loss", 1, 1),
+        ("rested", 1, 0),
+        ("unclear", 2, 2),
+    ]
+
+
+def test_each_months_advice_comes_from_earlier_months_alone(spark, tmp_path):
+    july, september = timedelta(30), timedelta(92)
+    data = career(
+        tmp_path,
+        {"items": ["Bow"]},
+        {"items": ["Axe"]},
+        {"items": ["Axe", "Cape"], "after": july, "win": False},
+        {"items": ["Cape"], "after": july},
+        {"items": ["Axe"], "after": september},
+    )
+    assert rows_of(best_build_backtest(spark, data).drop("player_champ")) == [
+        (date(2024, 7, 1), 1, "Axe", 1, 1.0, 1, 1, 0.0, 1.0),
+        (date(2024, 9, 1), 1, "Bow", 1, 1.0, 0, 1, None, 1.0),
     ]
 
 
