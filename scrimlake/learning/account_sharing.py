@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from scrimlake.functions.clock import plus_seconds, week_start
 from scrimlake.functions.names import is_named
 from scrimlake.functions.rates import group_total, per_minute
+from scrimlake.operators.joins import join_skewed
 from scrimlake.operators.sequences import with_previous
 from scrimlake.plans import games
 from scrimlake.sources.inputs import DataDir, Inputs
@@ -28,32 +29,38 @@ OVERLAP_SHARE = 0.15
 
 
 def shared_account_detection(
-    spark: SparkSession, data_dir: DataDir, threshold: float = SHIFT_THRESHOLD
+    spark: SparkSession,
+    data_dir: DataDir,
+    threshold: float = SHIFT_THRESHOLD,
+    min_observations: int = MIN_OBSERVATIONS,
+    min_overlaps: int = MIN_OVERLAPS,
+    overlap_share: float = OVERLAP_SHARE,
 ) -> DataFrame:
     """Score every account for signs of a second player, and flag the clear cases.
 
     `pool_shift`, `hours_shift` and `form_shift` tell, in standard deviations, how much the
     champions picked, the time of day and the farm rate differ before and after the week that
-    splits them best; they are null for too short a history. `shift_week` belongs to the largest.
-    `overlap_share` is the share of games begun while the one before was still running, which one
-    person cannot do. `reasons` lists the signs that passed their threshold.
+    splits them best; they are null unless some week has `min_observations` on either side.
+    `shift_week` belongs to the largest. `overlap_share` is the share of games begun while the one
+    before was still running, which one person cannot do; it is a sign from the given share and
+    `min_overlaps` games on. `reasons` lists the signs that passed their threshold.
     """
     inputs = Inputs(spark, data_dir)
     played = materialize(
         games.folded_players(inputs, "player_champ")
-        .join(games.timed_matches(inputs, "game_mode"), "match_id")
-        .join(games.player_figures(inputs, "cs"), games.PICK, "left")
+        .transform(games.join_on_match, games.timed_matches(inputs, "game_mode"))
+        .transform(games.join_on_pick, games.player_figures(inputs, "cs"), "left")
     )
     largest = (
         F.max(F.when(F.col("habit") == habit, F.col("shift"))).alias(f"{habit}_shift")
         for habit in HABITS
     )
     shifts = (
-        _split_scores(_weekly_habits(played))
+        _split_scores(_weekly_habits(played), min_observations)
         .groupBy("username")
         .agg(F.max_by("week", F.struct("shift", "week")).alias("shift_week"), *largest)
     )
-    overlapping = (F.col("overlaps") >= MIN_OVERLAPS) & (F.col("overlap_share") >= OVERLAP_SHARE)
+    overlapping = (F.col("overlaps") >= min_overlaps) & (F.col("overlap_share") >= overlap_share)
     signs = (F.when(F.col(f"{habit}_shift") >= threshold, habit) for habit in HABITS)
     return (
         _overlaps(played)
@@ -86,7 +93,7 @@ def _weekly_habits(played: DataFrame) -> DataFrame:
     )
     standing = F.try_divide(per_minute("cs") - F.col("usual"), "spread")
     return (
-        played.join(norms, ["player_champ", "game_mode"], "left")
+        join_skewed(played, norms, ["player_champ", "game_mode"], "left")
         .select(
             "username",
             F.col("datetime").cast("date").alias("day"),
@@ -102,7 +109,7 @@ def _weekly_habits(played: DataFrame) -> DataFrame:
     )
 
 
-def _split_scores(habits: DataFrame) -> DataFrame:
+def _split_scores(habits: DataFrame, min_observations: int) -> DataFrame:
     """For each week, the `shift` between a habit's values before it and from it on.
 
     Pearson's chi-square of such a split depends on the values only through the sum of
@@ -133,7 +140,7 @@ def _split_scores(habits: DataFrame) -> DataFrame:
                 "freedom": group_total("new_values", "username", "habit") - 1,
             }
         )
-        .where(F.least(before, total - before) >= MIN_OBSERVATIONS)
+        .where(F.least(before, total - before) >= max(min_observations, 1))
         .withColumn("shift", _as_normal(chi_square, F.col("freedom")))
     )
 

@@ -32,6 +32,8 @@ SHRINKAGE_GAMES = 3
 LANED_MODES = ("Ranked", "Norms")
 STYLES = 5
 
+_NO_LIMIT = 2**31 - 1
+
 
 def expected_cs_model(
     spark: SparkSession, data_dir: DataDir, cutoff: str = DEFAULT_CUTOFF
@@ -83,7 +85,7 @@ def lane_inference(
         inferred = unknown.withColumn("prediction", F.lit(max(lanes_taught, default=0)))
     else:
         stages = [
-            CountVectorizer(inputCol="champs", outputCol="champ_vector"),
+            CountVectorizer(inputCol="champs", outputCol="champ_vector", vocabSize=_NO_LIMIT),
             VectorAssembler(inputCols=["champ_vector", *FIGURES], outputCol="features"),
             LogisticRegression(family="multinomial", regParam=0.005, tol=1e-4),
         ]
@@ -113,14 +115,14 @@ def playstyle_clusters(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def _figured_games(inputs: Inputs, *figures: str) -> DataFrame:
     return (
         games.players(inputs, "player_champ", "lane_played")
-        .join(games.timed_matches(inputs, "game_mode"), "match_id")
-        .join(games.player_figures(inputs, *figures), games.PICK)
+        .transform(games.join_on_match, games.timed_matches(inputs, "game_mode"))
+        .transform(games.join_on_pick, games.player_figures(inputs, *figures))
     )
 
 
 def _standardised_performances(inputs: Inputs) -> DataFrame:
     complete = games.champion_figures(inputs, *FIGURES).dropna()
-    performances = materialize(complete.join(games.full_ranked_matches(inputs), "match_id"))
+    performances = materialize(games.join_on_match(complete, games.full_ranked_matches(inputs)))
     # Standardising removes the unit, and a single division keeps equal rates exactly equal.
     rates = performances.withColumns({one: F.col(one) / F.col("game_duration") for one in FIGURES})
     moments = rates.agg(*(F.array(F.avg(one), F.stddev_pop(one)) for one in FIGURES)).first()

@@ -1,13 +1,13 @@
 """Recommending champions from what players with similar tastes pick."""
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrimlake.functions.names import fold_name, is_named
 from scrimlake.learning.common import DEFAULT_CUTOFF, is_before
-from scrimlake.operators.ranking import require_positive
+from scrimlake.operators.joins import join_skewed
+from scrimlake.operators.ranking import require_positive, top_per_group
+from scrimlake.operators.sequences import number_rows
 from scrimlake.plans import games
 from scrimlake.sources.inputs import DataDir, Inputs
 from scrimlake.sources.schemas import PLAYER_INFO
@@ -23,30 +23,24 @@ def champ_recommendations(
     similar as the cosine of all players' likings for them. An unplayed champion scores its
     similarities to the player's own champions, weighted by liking.
 
-    The similarities are sums over players and the scores are worked out within each player's row,
-    so neither a busy player nor a champion whom everyone plays burdens any one task.
+    The similarities are a table of sums over players, with a row only for champions that somebody
+    plays both of. Neither a busy player nor a champion whom everyone plays burdens any one task.
     """
     require_positive(count)
     pools = materialize(_pools(Inputs(spark, data_dir), cutoff))
-    names = pools.select(F.explode("pool")).agg(F.sort_array(F.collect_set("key"))).scalar()
-    pools = pools.withColumn("names", names)
-
-    def add_similarities(scores: Column, played: Column) -> Column:
-        similarities = F.col("cosines")[played["key"]]
-        return F.zip_with(scores, similarities, lambda score, one: score + played["value"] * one)
-
-    no_scores = F.array_repeat(F.lit(0.0), F.size("names"))
-    offers = F.arrays_zip("scores", "names")
-    unplayed = F.filter(offers, lambda offer: ~F.map_contains_key("pool", offer["names"]))
-    best = F.slice(F.sort_array(unplayed, asc=False), 1, count)
-    return (
-        pools.withColumn("cosines", _cosines(pools).scalar())
-        .withColumn("scores", F.aggregate(F.map_entries("pool"), no_scores, add_similarities))
-        .select("username", F.posexplode(best).alias("index", "offer"))
-        .selectExpr(
-            "username", "index + 1 AS place", "offer.names AS champ_name", "offer.scores AS score"
-        )
+    likings = pools.select("username", F.explode("pool").alias("played", "liking"))
+    norms = likings.groupBy("played").agg(F.sqrt(F.sum(F.col("liking") ** 2)).alias("norm"))
+    scored = join_skewed(likings, materialize(_cosines(pools, norms)), ["played"]).selectExpr(
+        "username", "champ_name", "liking * cosine AS score", "champ_name = played AS is_played"
     )
+    offers = (
+        scored.unionByName(_fallbacks(pools, norms, count))
+        .groupBy("username", "champ_name")
+        .agg(F.round(F.sum("score"), 12).alias("score"), F.bool_or("is_played").alias("is_played"))
+        .where("NOT is_played")
+    )
+    best = top_per_group(offers, ["username"], [F.desc("score"), "champ_name"], count)
+    return best.select("username", "place", "champ_name", "score")
 
 
 def _pools(inputs: Inputs, cutoff: str) -> DataFrame:
@@ -56,7 +50,7 @@ def _pools(inputs: Inputs, cutoff: str) -> DataFrame:
         .where(is_named("player_champ"))
         .select("match_id", fold_name("username").alias("username"), "player_champ")
         .distinct()
-        .join(games.matches(inputs, where=is_before(cutoff)), "match_id")
+        .transform(games.join_on_match, games.matches(inputs, where=is_before(cutoff)))
         .groupBy("username", "player_champ")
         .agg(F.log1p(F.count("*")).alias("liking"))
         .groupBy("username")
@@ -64,21 +58,23 @@ def _pools(inputs: Inputs, cutoff: str) -> DataFrame:
     )
 
 
-def _cosines(pools: DataFrame) -> DataFrame:
-    """One row with a map from each champion to its similarities, in the order of `names`."""
-    likings = F.transform("names", lambda name: F.zeroifnull(F.col("pool")[name]))
-    products = vector_to_array(Summarizer.sum(F.col("likings"), F.col("liking")))
-    champions = (
-        pools.withColumn("likings", array_to_vector(likings))
-        .select("likings", F.explode("pool").alias("name", "liking"))
-        .groupBy("name")
-        .agg(products.alias("products"), F.sqrt(F.sum(F.col("liking") ** 2)).alias("norm"))
-        .agg(F.sort_array(F.collect_list(F.struct("name", "products", "norm"))).alias("champions"))
+def _cosines(pools: DataFrame, norms: DataFrame) -> DataFrame:
+    """The `cosine` of each champion that is `played` with each `champ_name`, itself included."""
+    return (
+        pools.select("pool", F.explode("pool").alias("played", "liking"))
+        .select("played", "liking", F.explode("pool").alias("champ_name", "other_liking"))
+        .groupBy("played", "champ_name")
+        .agg(F.expr("sum(liking * other_liking) AS product"))
+        .join(norms, "played")
+        .join(norms.toDF("champ_name", "other_norm"), "champ_name")
+        .selectExpr("played", "champ_name", "product / (norm * other_norm) AS cosine")
     )
 
-    def cosines_of(champion: Column) -> Column:
-        norms = F.transform("champions.norm", lambda other: other * champion["norm"])
-        return F.zip_with(champion["products"], norms, lambda product, norm: product / norm)
 
-    cosines = F.transform("champions", cosines_of)
-    return champions.select(F.map_from_arrays("champions.name", cosines))
+def _fallbacks(pools: DataFrame, norms: DataFrame, count: int) -> DataFrame:
+    """For each player, so many of the best-liked champions that `count` of them must be new."""
+    ranking = number_rows(norms, [], [F.desc("norm"), "played"], "place")
+    places = F.explode(F.sequence(F.lit(1).cast("long"), F.size("pool") + count)).alias("place")
+    return join_skewed(pools.select("username", places), ranking, ["place"]).selectExpr(
+        "username", "played AS champ_name", "0D AS score", "false AS is_played"
+    )
