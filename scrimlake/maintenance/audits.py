@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from scrimlake.functions.names import fold_name, is_named
 from scrimlake.functions.rates import group_total
-from scrimlake.functions.rosters import TEAM_SIZE
 from scrimlake.plans import games
 from scrimlake.sources.documents import landed_fetches, sound_fetches
 from scrimlake.sources.inputs import DataDir, Inputs
@@ -65,28 +64,32 @@ def partial_load_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 
 def copied_runes_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Matches in which more champions than one team holds all have the very same runes.
+    """Matches in which all champions, of at least two with known runes, have the very same ones.
 
     That is the mark of the early loads that gave everyone the first participant's runes. Such a
     match is `repairable` if its document has landed; the others have to be fetched again.
     """
     inputs = Inputs(spark, data_dir)
     landed = sound_fetches(landed_fetches(inputs)).select("match_id").distinct()
+    choices = inputs.read(ITEMS).select(*ITEMS.key, *RUNES).dropna().distinct()
+    sizes = choices.groupBy("match_id").agg(F.count_distinct("champ_name").alias("champions"))
     return (
-        inputs.read(ITEMS)
-        .dropna(subset=list(RUNES))
-        .groupBy("match_id", *RUNES)
-        .agg(F.count_distinct("champ_name").alias("champions"))
-        .where(F.col("champions") > TEAM_SIZE)
-        .join(landed.withColumn("repairable", F.lit(True)), "match_id", "left")
+        choices.groupBy("match_id", *RUNES)
+        .agg(F.count("*").alias("agreeing"))
+        .where("agreeing > 1")
+        .transform(games.join_on_match, sizes)
+        .where("agreeing = champions")
+        .transform(games.join_on_match, landed.withColumn("repairable", F.lit(True)), "left")
         .fillna({"repairable": False})
+        .drop("agreeing")
     )
 
 
 def text_length_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Each filled text column's longest value, and how many rows exceed its declared length.
+    """Each text column's longest value, and how many rows exceed its declared length.
 
     Parquet takes text of any length, but a copy into a SQL warehouse would fail on these rows.
+    `longest` is null for a column without any value.
     """
     inputs = Inputs(spark, data_dir)
 
@@ -104,7 +107,7 @@ def text_length_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
         )
         return inputs.read(table).agg(F.array(*columns).alias("found")).select(F.inline("found"))
 
-    return reduce(DataFrame.union, map(measure, WAREHOUSE_TABLES)).dropna(subset="longest")
+    return reduce(DataFrame.union, map(measure, WAREHOUSE_TABLES))
 
 
 def champ_spelling_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -116,7 +119,7 @@ def champ_spelling_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     newest = F.max_by("champ_name", F.struct("last_played", "champ_name"))
     return (
         games.champion_figures(inputs)
-        .join(games.matches(inputs, "datetime"), "match_id", "left")
+        .transform(games.join_on_match, games.matches(inputs, "datetime"), "left")
         .groupBy("champ_name")
         .agg(
             F.count("*").alias("match_count"),

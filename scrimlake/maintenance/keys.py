@@ -55,35 +55,31 @@ def merge_usernames(
 
 
 def _enforce_key(table: Table, inputs: Inputs, target: Warehouse) -> DataFrame:
-    key, rows = list(table.key), inputs.read(table)
+    """The table is read once, into its distinct rows with their counts. All else follows those."""
+    key = list(table.key)
     # A fixed order makes every rerun keep the same row, and prefers values to nulls.
     preference = [F.asc_nulls_last(column) for column in table.columns if column not in key]
-    repeated = rows.groupBy(key).agg(F.count("*").alias("copies")).where("copies > 1")
+    variants = storage.materialize(inputs.read(table).groupBy(table.columns).count())
+    keys = variants.groupBy(key).agg(F.sum("count").alias("copies"), F.count("*").alias("variants"))
 
-    def rewrite() -> DataFrame:
-        return target.replace(table, first_per_key(rows, key, preference))
+    def rewrite() -> None:
+        target.replace(table, first_per_key(variants, key, preference))
 
-    def set_aside() -> DataFrame:
-        variants = storage.materialize(join_skewed(rows, repeated, key).distinct())
-        kept = first_per_key(variants, key, preference)
-        dropped = join_null_safe(variants, kept, table.columns, "left_anti")
+    def set_aside() -> None:
+        rivals = join_skewed(variants, keys.where("variants > 1"), key, "left_semi")
+        kept = first_per_key(rivals, key, preference)
+        dropped = join_null_safe(rivals, kept, table.columns, "left_anti")
         path = storage.output_path(inputs.spark, target.root, f"dropped/{table.name}")
         storage.save(dropped.select(table.columns), path)
-        return variants
-
-    written, variants = run_together(inputs.spark, [rewrite, set_aside])
-    return (
-        variants.groupBy(key)
-        .agg(F.max("copies").alias("copies"), F.count("*").alias("variants"))
-        .join(written.groupBy(key).agg(F.count("*").alias("rows_after")), key)
-        .select(
-            F.lit(f"stored_{table.name}").alias("table_name"),
-            "match_id",
-            _sub_key(table).alias("sub_key"),
-            "copies",
-            "variants",
-            "rows_after",
-        )
+
+    run_together(inputs.spark, [rewrite, set_aside])
+    return keys.where("copies > 1").select(
+        F.lit(f"stored_{table.name}").alias("table_name"),
+        "match_id",
+        _sub_key(table).alias("sub_key"),
+        "copies",
+        "variants",
+        F.lit(1).cast("long").alias("rows_after"),
     )
 
 

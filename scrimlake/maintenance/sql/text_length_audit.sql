@@ -22,4 +22,3 @@ FROM (
     FROM (SELECT *, unnest(json_keys(content)) AS column_name FROM all_rows)
 )
 GROUP BY ALL
-HAVING longest IS NOT NULL

@@ -5,8 +5,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from scrimlake.loading.loads import append_missing_rows
+from scrimlake.maintenance.compaction import compact_table, compact_warehouse
 from scrimlake.maintenance.keys import enforce_keys, merge_usernames
 from scrimlake.maintenance.repairs import champ_stats_upsert, region_backfill, rune_repair_merge
+from scrimlake.sources import storage
 from scrimlake.sources.inputs import Inputs
 from scrimlake.sources.schemas import (
     CHAMP_STATS,
@@ -16,8 +19,9 @@ from scrimlake.sources.schemas import (
     RUNES,
     WAREHOUSE_TABLES,
 )
+from scrimlake.sources.warehouse import Warehouse
 from tests import builders as b
-from tests.comparing import rows_of
+from tests.comparing import contents, rows_of
 
 
 def read(spark, folder, table):
@@ -76,3 +80,40 @@ def test_a_rewrite_refuses_to_replace_its_own_input(spark, tmp_path, job):
     data = b.write_tables(tmp_path)
     with pytest.raises(ValueError, match="must differ"):
         job(spark, data, f"file:{data}/./")
+
+
+def test_compaction_changes_no_row_and_later_loads_go_on(spark, awkward_dir, tmp_path):
+    compacted, plain = str(tmp_path / "compacted"), str(tmp_path / "plain")
+
+    def files() -> list[tuple]:
+        report = compact_warehouse(spark, awkward_dir, compacted)
+        return rows_of(report.select("files_before", "files_after").distinct())
+
+    for folder in (compacted, plain):
+        for table in WAREHOUSE_TABLES:
+            scattered = read(spark, awkward_dir, table).repartition(6)
+            Warehouse(spark, folder).append(table, scattered, "1")
+    assert (files(), files()) == ([(6, 1)], [(1, 1)])
+
+    for folder in (compacted, plain):
+        assert not append_missing_rows(spark, awkward_dir, folder).isEmpty()
+    assert {after for _, after in files()} == {1}
+    assert contents(spark, compacted) == contents(spark, plain)
+    assert len(read(spark, compacted, ITEMS).inputFiles()) == 1
+    unaware = spark.read.parquet(f"{compacted}/items").drop("load_id")
+    assert rows_of(unaware) == rows_of(read(spark, compacted, ITEMS))
+
+
+def test_compacted_files_hold_ranges_and_count_only_once_committed(spark, tmp_path):
+    data = b.write_tables(tmp_path / "data", matches=[b.match(f"m{n:03}") for n in range(300)])
+    warehouse, rows = Warehouse(spark, str(tmp_path)), read(spark, data, MATCHES)
+    warehouse.append(MATCHES, rows.repartition(30), "1")
+    third = sum(storage.file_sizes(spark, warehouse.path(MATCHES, "1"))) // 3 + 1
+
+    assert compact_table(warehouse, MATCHES, third) == (30, 3)
+    next(tmp_path.glob(f"matches/_compacted/*/{storage.WRITE_FINISHED}")).unlink()
+    assert rows_of(warehouse.read(MATCHES)) == rows_of(rows)
+
+    assert compact_table(warehouse, MATCHES, third) == (30, 3)
+    parts = [spark.read.parquet(part) for part in sorted(warehouse.read(MATCHES).inputFiles())]
+    assert [row for part in parts for row in rows_of(part)] == rows_of(rows)
