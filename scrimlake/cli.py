@@ -7,6 +7,7 @@ import typing
 from collections.abc import Sequence
 
 from scrimlake.jobs import all_jobs
+from scrimlake.models.reports import CSV_OPTIONS, READING_ORDER
 from scrimlake.session import build_session
 from scrimlake.sources.storage import remove_stages
 
@@ -14,16 +15,19 @@ from scrimlake.sources.storage import remove_stages
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job without prompts, and show or save the rows that it returns."""
     options = vars(build_parser().parse_args(argv))
-    job, master, shown, target, file_format = (
-        options.pop(name) for name in ("job", "master", "show", "save", "format")
+    job, master, order, shown, target, file_format = (
+        options.pop(name) for name in ("job", "master", "order_by", "show", "save", "format")
     )
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("scrimlake").setLevel(logging.INFO)
     spark = build_session(master)
     try:
         result = job(spark, **options)
+        if order:
+            result = result.orderBy(*order)
         if target:
-            result.write.save(target, format=file_format, mode="errorifexists", header=True)
+            writer = result.write.options(**CSV_OPTIONS) if file_format == "csv" else result.write
+            writer.save(target, format=file_format, mode="errorifexists")
         elif shown:
             result.show(shown, truncate=False)
     finally:
@@ -41,8 +45,8 @@ def build_parser() -> argparse.ArgumentParser:
             description=description,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        command.set_defaults(job=job)
         _add_common_options(command)
+        command.set_defaults(job=job, order_by=READING_ORDER.get(name))
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
     return parser
@@ -57,6 +61,7 @@ def _add_common_options(command: argparse.ArgumentParser) -> None:
         help="folder with input tables; repeat it to search several in order",
     )
     command.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    command.add_argument("--order-by", nargs="+", metavar="COLUMN", help="columns to sort rows by")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print, or 0")
     command.add_argument("--save", metavar="PATH", help="write all rows to this new folder instead")
     command.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")

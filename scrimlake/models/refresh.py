@@ -29,7 +29,7 @@ def daily_refresh(
         spark,
         [
             lambda: champ_win_rates(spark, warehouse.root, output_dir=warehouse.root),
-            lambda: player_match_stats(spark, warehouse.root, database),
+            lambda: player_match_stats(spark, warehouse.root, database, warehouse.root),
         ],
     )
     added = ranked_results(warehouse.read(PLAYER_INFO), warehouse.read(MATCHES, report.load_id))

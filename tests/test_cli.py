@@ -1,5 +1,6 @@
 """The command line."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -42,3 +43,12 @@ def test_rows_are_saved_to_a_new_folder_only(spark, awkward_dir, tmp_path):
     assert spark.read.csv(target, header=True).columns == ["rune_id", "rune_name"]
     with pytest.raises(AnalysisException, match="already exists"):
         cli.main(command)
+
+
+def test_a_series_is_saved_in_reading_order(awkward_dir, tmp_path, as_on_a_cluster):
+    target = tmp_path / "series"
+    cli.main(["cs_per_min_over_time", "--data", awkward_dir, "--save", str(target)])
+    saved = pq.read_table(sorted(target.glob("*.parquet"))).to_pydict()
+    points = list(zip(saved["player_champ"], saved["point"]))
+    assert points and points == sorted(points)
+    assert parse("dim_items --data a --order-by item_name").order_by == ["item_name"]

@@ -1,20 +1,24 @@
 """Published tables, views and exports."""
 
+import csv
 from datetime import datetime
 
 import pytest
 
+from scrimlake.loading.loads import incremental_load
 from scrimlake.models.exports import match_scoreboard_export, wide_match_export
 from scrimlake.models.player_view import player_match_stats
 from scrimlake.models.refresh import daily_refresh
+from scrimlake.models.reports import report_export
 from scrimlake.models.win_rates import (
     PATCH_WIN_RATES,
     champ_win_rates,
     merge_win_rate_batch,
     win_rate_merge,
 )
-from scrimlake.sources.schemas import MATCHES, PLAYER_INFO, PURCHASE_TIMES
+from scrimlake.sources.schemas import MATCH_DOCS, MATCHES, PLAYER_INFO, PURCHASE_TIMES
 from scrimlake.sources.upsert_table import UpsertTable
+from scrimlake.sources.warehouse import Warehouse
 from tests import builders as b
 from tests.comparing import assert_agrees_with_sql, rows_of
 from tests.stopping import Stop, stop_at
@@ -104,3 +108,46 @@ def test_a_replayed_batch_is_not_counted_twice(spark):
         merge_win_rate_batch(summary, batch, tallies)
     totals = rows_of(summary.read().drop("batches"))
     assert totals == [(None, None, 8, 2, 25.0, datetime(2024, 1, 5))]
+
+
+def test_a_corrected_name_or_month_leaves_no_old_row(spark, one_match, tmp_path):
+    july = datetime(2024, 7, 1)
+    win_rate_merge(spark, one_match, str(tmp_path))
+    for start in (b.START, july):
+        rows = {"matches": [b.match("m", start)], "player_info": [b.player("m", "ana", "Right")]}
+        corrected = b.write_tables(tmp_path / f"{start:%b}", **rows)
+        merged = win_rate_merge(spark, corrected, str(tmp_path))
+        assert rows_of(merged) == [("14.11", "Right", 1, 1, 100.0, start)]
+
+
+def test_the_view_of_the_daily_run_outlives_its_session(spark, one_match, tmp_path):
+    lake = str(tmp_path / "lake")
+    daily_refresh(spark, one_match, lake)
+    later = b.document(b.full_roster("ana"), datetime(2024, 8, 1))
+    b.land(one_match, MATCH_DOCS, [b.fetch(2, "newer", later)])
+    incremental_load(spark, one_match, lake)
+
+    warehouse = Warehouse(spark.newSession(), lake)
+    seen = warehouse.view("player_match_stats").select("match_id", "CS/Min")
+    assert rows_of(seen) == [("m", 7.0), ("new", 0.0), ("newer", 0.0)]
+    with pytest.raises(FileNotFoundError, match="No view"):
+        warehouse.view("unpublished")
+
+
+def test_reports_keep_odd_text_and_are_replaced_whole(spark, small_dir, tmp_path, as_on_a_cluster):
+    names = sorted(["", " a ", "#b", 'c,"d"', "e\nf", "g\r\nh", "i\rj", "k\\", "É𐌰", "null"])
+    data = b.write_tables(
+        tmp_path / "data",
+        matches=[b.match("m", b.START.replace(microsecond=7))],
+        player_info=[b.player("m", name, name, opposing_champ=name or None) for name in names],
+        items=[b.build("m", name, [name, "Axe"]) for name in names],
+        champ_stats=[b.figures("m", name) for name in names],
+    )
+    report_export(spark, small_dir, str(tmp_path))
+    assert_agrees_with_sql(report_export(spark, data, str(tmp_path)), report_export, data)
+
+    records = []
+    for part in sorted((tmp_path / "best_build").glob("*.csv")):
+        with part.open(encoding="utf-8", newline="") as lines:
+            records += [(row["player_champ"], row["item"]) for row in csv.DictReader(lines)]
+    assert records == [(name, item) for name in names for item in (name, "Axe")]
