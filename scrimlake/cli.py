@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from scrimlake.jobs import all_jobs
 from scrimlake.models.reports import CSV_OPTIONS, READING_ORDER
@@ -12,9 +12,9 @@ from scrimlake.session import build_session
 from scrimlake.sources.storage import remove_stages
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job without prompts, and show or save the rows that it returns."""
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+    """Run one of the jobs, by default the warehouse's, and show or save the rows it returns."""
+    options = vars(build_parser(jobs).parse_args(argv))
     job, master, order, shown, target, file_format = (
         options.pop(name) for name in ("job", "master", "order_by", "show", "save", "format")
     )
@@ -22,7 +22,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("scrimlake").setLevel(logging.INFO)
     spark = build_session(master)
     try:
-        result = job(spark, **options)
+        result = job(spark, options.pop("data_dir"), **options)
         if order:
             result = result.orderBy(*order)
         if target:
@@ -34,10 +34,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         remove_stages(spark)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="scrimlake", description="Match telemetry on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,

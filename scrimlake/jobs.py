@@ -8,6 +8,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -23,9 +24,13 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         for package in JOB_PACKAGES
         for found in pkgutil.iter_modules(package.__path__)
     )
+    return {name: job for module in modules for name, job in jobs_in(module).items()}
+
+
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that one module defines."""
     return {
         name: member
-        for module in modules
         for name, member in vars(module).items()
         if _is_job(member) and member.__module__ == module.__name__
     }
@@ -36,4 +41,5 @@ def _is_job(member: object) -> bool:
         inspect.isfunction(member)
         and not member.__name__.startswith("_")
         and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+        and inspect.signature(member).return_annotation is DataFrame
     )
