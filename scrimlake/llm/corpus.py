@@ -1,12 +1,12 @@
 """Reading a corpus, and the DataFrame steps that several operators share."""
 
 from collections.abc import Callable
-from os import PathLike, fspath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrimlake.sources import storage
+from scrimlake.sources.inputs import DataDir, Inputs
 
 # Spark makes no smaller splits than this, although so much text is seconds of work.
 SMALLEST_SPLIT_BYTES = 4 << 20
@@ -14,16 +14,16 @@ SMALLEST_SPLIT_BYTES = 4 << 20
 _LOTS = 1 << 52
 
 
-def read_table(spark: SparkSession, data_dir: str | PathLike, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
     """The table `<name>.parquet` of a corpus folder, which may be a file or a folder of files."""
-    return spark.read.parquet(_table_path(data_dir, name))
+    return spark.read.parquet(_table_path(spark, data_dir, name))
 
 
-def read_documents(spark: SparkSession, data_dir: str | PathLike) -> DataFrame:
+def read_documents(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """All documents. A table too small to give every core a split is dealt out over the cores."""
     docs = read_table(spark, data_dir, "documents")
     cores = spark.sparkContext.defaultParallelism
-    size = storage.stored_bytes(spark, _table_path(data_dir, "documents"))
+    size = storage.stored_bytes(spark, _table_path(spark, data_dir, "documents"))
     return docs.repartition(cores, "doc_id") if size < cores * SMALLEST_SPLIT_BYTES else docs
 
 
@@ -66,5 +66,9 @@ def bounded_sample(
     return prepare(drawn.where(F.col(lot) < share * _LOTS)).orderBy(lot).limit(max_rows).drop(lot)
 
 
-def _table_path(data_dir: str | PathLike, name: str) -> str:
-    return f"{fspath(data_dir).rstrip('/')}/{name}.parquet"
+def _table_path(spark: SparkSession, data_dir: DataDir, name: str) -> str:
+    folders = Inputs(spark, data_dir).folders
+    for path in (f"{folder}/{name}.parquet" for folder in folders):
+        if storage.exists(spark, path):
+            return path
+    raise FileNotFoundError(f"No table {name} in {', '.join(folders)}")

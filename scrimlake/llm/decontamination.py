@@ -177,7 +177,7 @@ _Pairs = tuple[np.ndarray, np.ndarray]
 
 
 def _compose(first: _Pairs, second: _Pairs) -> _Pairs:
-    """The sorted distinct pairs (a, c) for which (a, b) is in the first and (b, c) in the second."""
+    """The sorted distinct pairs (a, c) with some (a, b) in the first and (b, c) in the second."""
     (sources, vias), (keys, targets) = _distinct_pairs(*first), _distinct_pairs(*second)
     starts = np.searchsorted(keys, vias)
     counts = np.searchsorted(keys, vias, side="right") - starts

@@ -91,7 +91,8 @@ class FMIndex:
         steps = 0
         while len(walking):
             arrived = self._is_sampled[rows]
-            positions[walking[arrived]] = self._samples[self._is_sampled.rank(rows[arrived])] + steps
+            samples = self._samples[self._is_sampled.rank(rows[arrived])]
+            positions[walking[arrived]] = samples + steps
             walking, rows = walking[~arrived], self._preceding.sorted_rank(rows[~arrived])
             steps += 1
         return positions

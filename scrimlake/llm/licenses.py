@@ -2,8 +2,8 @@
 
 Notices are cut out of whole texts and compared with templates by the cosine of their TF-IDF
 vectors, which are rows of terms, so only shared terms ever meet. A file without a notice of its own
-inherits from the licence files of the nearest directory above it. Texts are read once and never
-shuffled, and a notice that many files share is scored once.
+inherits from the licence files of the nearest directory above it. Texts are read once, and only
+their notices are shuffled. A notice that many files share is scored once.
 """
 
 from collections.abc import Sequence

@@ -16,7 +16,15 @@ from scrimlake.llm.span_tagger import Example, Span
 # In a format, N is a digit, O a number up to 255, X a hexadecimal digit, U a capital or a digit,
 # W a word, M a mailbox and T a top-level domain. None stands for what is not personal data.
 _FORMATS = {
-    "email": ("M@W.T", "M@W.W.T", "M@WN.W.T", "M [at] W [dot] T", "M(at)W.T", "M[at]W.T", "M @ W.T"),
+    "email": (
+        "M@W.T",
+        "M@W.W.T",
+        "M@WN.W.T",
+        "M [at] W [dot] T",
+        "M(at)W.T",
+        "M[at]W.T",
+        "M @ W.T",
+    ),
     "ip": ("O.O.O.O", "O.O.O.O", "O[.]O[.]O[.]O", "XXXX:XXX:XXXX::XXXX:XXX", "XXXX:XXXX:XX:X::XX"),
     "card": (
         "NNNNNNNNNNNNNNNN",

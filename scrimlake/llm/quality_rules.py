@@ -83,7 +83,7 @@ def standard_rules(measures: Mapping[str, Column] | None = None) -> Rules:
         "duplicate_lines": 2 * measures["n_dup_lines"] > _count_of(text, "\n") + 1,
         "capitals": 2 * capitals > measures["word_chars"],
         "exclamations": 4 * _count_of(text, "!") > words,
-        "broken_encoding": 100 * _count_of(text, "�") > F.length(text),
+        "broken_encoding": 100 * _count_of(text, "\ufffd") > F.length(text),
     }
 
 

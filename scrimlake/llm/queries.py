@@ -1,8 +1,8 @@
 """Each operator applied with production settings to a corpus folder, as a report per document.
 
 The folder holds `documents` (doc_id, text, lang, source, n_chars), `benchmark` (item_id, text) and
-`labels` (doc_id, quality). Large outputs are reported by their checksums. `tokenizers` is the
-folder of the tokenizer files, by default the one that TOKENIZER_DIR names.
+`labels` (doc_id, quality). Large outputs are reported by their checksums. `tokenizer_dir` is
+the folder of the tokenizer files, by default the one that TOKENIZER_DIR names.
 """
 
 from functools import reduce
@@ -24,6 +24,7 @@ from scrimlake.llm.quality_rules import apply_rules, base_rules, standard_rules,
 from scrimlake.llm.sharding import shard_documents
 from scrimlake.llm.token_counts import count_tokens
 from scrimlake.llm.tokenizing import tokenizer_file
+from scrimlake.sources.inputs import DataDir
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
@@ -36,7 +37,7 @@ QUALITY_THRESHOLD = 0.3
 SHARDS = 24
 
 
-def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_verdicts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each document's text measures, whether it fails a base rule, and whether it is kept."""
     measures = text_measures()
     measured = read_documents(spark, data_dir).select("doc_id", "text").withColumns(measures)
@@ -47,20 +48,22 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def training_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents as pieces of at most 4,096 tokens, each with the checksum of its ids."""
-    tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizers)
+    tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
     pieces = cut_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: DataDir, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    pieces = training_pieces(read_documents(spark, data_dir), tokenizers)
+    pieces = training_pieces(read_documents(spark, data_dir), tokenizer_dir)
     return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
-def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def benchmark_overlap(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How many words of each document lie in ten-word passages of the benchmark, and of which."""
     benchmark = read_table(spark, data_dir, "benchmark")
     return decontaminate(read_documents(spark, data_dir), benchmark).select(
@@ -73,18 +76,19 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+def quality_model(spark: SparkSession, data_dir: DataDir) -> QualityModel:
     """The classifier learned outside the held-out fifth. It trusts the documents labelled 1.
 
     All others, whether labelled 0 or not at all, are only part of the unlabelled mixture.
     """
-    docs = read_table(spark, data_dir, "documents").where(~_held_out_for_quality())
-    good = read_table(spark, data_dir, "labels").where(~_held_out_for_quality()).where("quality = 1")
+    teaches = ~_held_out_for_quality()
+    docs = read_table(spark, data_dir, "documents").where(teaches)
+    good = read_table(spark, data_dir, "labels").where(teaches).where("quality = 1")
     trusted_ids = bounded_sample(good.select("doc_id"), MAX_TRAINING_ROWS, key=("doc_id",))
     return fit_quality_model(docs.join(F.broadcast(trusted_ids), "doc_id", "semi"), docs)
 
 
-def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_scores(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each document's probability of being good, and whether that is enough to keep it."""
     scored = quality_model(spark, data_dir).score(read_documents(spark, data_dir))
     return scored.select(
@@ -95,16 +99,18 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+def personal_data(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each document's pattern matches by kind, and all its spans as 'kind:start:end,...'."""
     docs = read_documents(spark, data_dir)
 
     def matches(kind: str) -> Column:
         return F.size(F.filter("base_spans", lambda span: span["kind"] == kind)).cast("long")
 
+    def spelled(span: Column) -> Column:
+        return F.concat_ws(":", span["kind"], span["start"], span["end"])
+
     def listed(spans: str) -> Column:
-        entries = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
-        return F.array_join(entries, ",")
+        return F.array_join(F.transform(spans, spelled), ",")
 
     return find_pii(docs, fit_pii_tagger(docs)).select(
         "doc_id",
@@ -114,7 +120,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+def shard_layout(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each document's place in 24 shards of near equal bytes, with equal texts side by side.
 
     `law` names what is balanced. Borders by bytes all move when a shard is added, so there is no
@@ -131,14 +137,16 @@ def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_model_scores(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each document's likelihood under models learned from all but a held-out seventh."""
     return score_documents(read_documents(spark, data_dir), held_out=in_fold(2, 7))
 
 
-def token_totals(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+def token_totals(
+    spark: SparkSession, data_dir: DataDir, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds a context of 1,024 tokens."""
-    tokenizer = tokenizer_file(COUNTING_TOKENIZER, tokenizers)
+    tokenizer = tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir)
     return count_tokens(read_documents(spark, data_dir), tokenizer).select(
         "doc_id",
         F.octet_length(whole_text()).cast("long").alias("n_bytes"),
@@ -147,7 +155,7 @@ def token_totals(spark: SparkSession, data_dir: str, tokenizers: str | None = No
     )
 
 
-def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def near_duplicate_groups(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each document's group of near duplicates, at 80% similarity of two-word shingles."""
     return find_near_duplicates(read_documents(spark, data_dir), MinHash(shingle_words=2))
 

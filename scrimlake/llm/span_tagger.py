@@ -25,6 +25,7 @@ _LARGEST_GRADIENT = 5.0 * _CROPS_PER_STEP
 _SYMBOLS = bytes(min(code, 0x80) for code in range(256))
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 _PADDING = b"\n"
+_ALIKE_SYMBOLS = (string.digits, string.ascii_lowercase + "\x80", string.ascii_uppercase, " \t\r\n")
 
 
 class Span(NamedTuple):
@@ -47,7 +48,7 @@ class SpanTagger:
     network: LstmCrf
 
     def find(self, texts: Texts) -> list[list[Span]]:
-        """The spans of each text. Every character is read, in memory that is bounded per byte."""
+        """The spans of each text. The network reads every character, a batch of windows at once."""
         symbols = [_symbols(text) for text in texts]
         lengths = np.array([len(text) for text in symbols])
         counts = -(-lengths // CORE_CHARS)
@@ -129,7 +130,7 @@ def _lay_out(examples: Sequence[Example], kinds: tuple[str, ...]) -> tuple[np.nd
 def _embedding(random: np.random.Generator) -> np.ndarray:
     """Digits start out alike, and so do small and capital letters, which shortens the training."""
     embedding = random.normal(0, 1, (_FEATURES, max(_SYMBOLS) + 1))
-    for alike in (string.digits, string.ascii_lowercase + "\x80", string.ascii_uppercase, " \t\r\n"):
+    for alike in _ALIKE_SYMBOLS:
         codes = [ord(sign) for sign in alike]
         embedding[:, codes] = embedding[:, codes[:1]] + 0.1 * embedding[:, codes]
     return embedding.astype(np.float32)

@@ -37,8 +37,8 @@ ODD_TEXTS = [
     "one",
     "Two Words",
     "two  words\n",
-    "ÉCOLE école İstanbul ǅ ΟΔΟΣ 𐌰𐌱 😀😀 é J̌",
-    "no break  wide　 \n\n  spaces\x85 \x1c\x00 end  ",
+    "ÉCOLE école İstanbul ǅ ΟΔΟΣ 𐌰𐌱 😀😀 e\u0301 J\u030c",
+    "no\u00a0break\u2003 wide\u3000 \n\n  spaces\x85 \x1c\x00 end  ",
     "it's 'S we'll 1234 3.14 a.b.'s <|endoftext|> x<|startoftext|>y <|endoftext| ",
     "line\nline\n \n \nline\r\nLine\nline",
     "la " * 400,

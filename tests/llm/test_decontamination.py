@@ -87,7 +87,8 @@ def test_odd_rows_are_searched_to_their_very_end(spark):
     expected = [(doc_id, *by_sliding(text, items, 10)) for doc_id, text in c.ODD_ROWS]
     assert_same_rows(rows_of(marked.select("doc_id", "n_words", "n_hit", "item_ids")), expected)
     assert marked.where("n_hit = 0 AND NOT clean_text <=> text").isEmpty()
-    c.assert_others_pass_through(marked, "n_words", "n_hit", "item_ids", "removal_spans", "clean_text")
+    added = "n_words", "n_hit", "item_ids", "removal_spans", "clean_text"
+    c.assert_others_pass_through(marked, *added)
 
 
 def test_either_table_may_be_empty(spark):

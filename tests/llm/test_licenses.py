@@ -24,23 +24,25 @@ def files(spark, contents: list[tuple]):
 
 def as_header(wording: str) -> str:
     comment = textwrap.fill(wording, 90, initial_indent="# ", subsequent_indent="# ")
-    return f"#!/bin/sh\n# Copyright 2031 Ima Ginary. All rights reserved.\n#\n{comment}\n\necho hello"
+    return f"#!/bin/sh\n# Copyright 2031 Ima Ginary. All rights reserved.\n#\n{comment}\n\ndate"
 
 
 def test_every_standard_wording_is_told_from_the_others_in_a_comment(spark):
-    scanned = scan_licenses(files(spark, [("a.sh", as_header(one)) for _, one in STANDARD_TEMPLATES[:-1]]))
+    grants = [template for template in STANDARD_TEMPLATES if template[0] != ALL_RIGHTS_RESERVED]
+    scanned = scan_licenses(files(spark, [("a.sh", as_header(wording)) for _, wording in grants]))
     found = [name for _, name in sorted(rows_of(scanned.select("doc_id", "license")))]
-    assert found == [name for name, _ in STANDARD_TEMPLATES[:-1]]
+    assert found == [name for name, _ in grants]
 
 
 def test_cosines_equal_those_of_dense_vectors(spark):
-    templates = [("A", "license to sing sing and dance"), ("B", "license to drive"), ("C", "no rights")]
+    templates = [("A", "license to sing and sing"), ("B", "license to drive"), ("C", "no rights")]
     notices = ["License to SING loudly", "license to drive, drive, drive", "rights and license"]
 
     def vector(text: str) -> dict:
         counts = Counter(re.findall(r"\w+", text.lower()))
         holders = {term: sum(term in one.split() for _, one in templates) for term in counts}
-        raw = {t: (1 + math.log(n)) * (1 + math.log(4 / (1 + holders[t]))) for t, n in counts.items()}
+        idf = {term: 1 + math.log(4 / (1 + count)) for term, count in holders.items()}
+        raw = {term: (1 + math.log(count)) * idf[term] for term, count in counts.items()}
         return {term: weight / math.hypot(*raw.values()) for term, weight in raw.items()}
 
     def nearest(notice: str) -> tuple:
@@ -79,7 +81,7 @@ def test_files_inherit_from_the_nearest_directory_with_a_licence_file(spark, as_
 
 def test_odd_rows_are_each_answered_and_long_ones_read_to_the_end(spark):
     rows = [*c.ODD_ROWS, (99, f"{c.prose(30_000, 5)}\nAll rights reserved.\n{c.prose(9, 6)}")]
-    docs = c.with_clashes(c.documents(spark, rows)).withColumn("path", F.col("doc_id").cast("string"))
+    docs = c.with_clashes(c.documents(spark, rows)).withColumn("path", F.hex("doc_id"))
     expected = [(doc_id, ALL_RIGHTS_RESERVED if doc_id == 99 else None) for doc_id, _ in rows]
     assert_same_rows(rows_of(scan_licenses(docs).select("doc_id", "license")), expected)
 

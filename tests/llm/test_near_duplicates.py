@@ -38,7 +38,8 @@ def hard_corpus() -> list[tuple]:
     """A chain, boilerplate with more or less own text, and edits on both sides of the threshold."""
     rng = random.Random(0)
     texts = [numbered("c", start, start + 46) for start in range(0, 100, 5)]
-    texts += [f"{numbered('b', 0, 60)} {numbered(f'o{n}-', 0, rng.randrange(4, 30))}" for n in range(90)]
+    endings = [numbered(f"own{number}-", 0, rng.randrange(4, 30)) for number in range(90)]
+    texts += [f"{numbered('b', 0, 60)} {ending}" for ending in endings]
     for _ in range(110):
         words = numbered("e", 0, 70).split()
         for at in rng.sample(range(0, 70, 5), rng.randrange(2, 6)):
@@ -70,7 +71,7 @@ def test_no_link_is_lost_in_crowded_or_divided_buckets(spark, bucket_members):
 
 
 def test_the_threshold_itself_links_and_a_shingle_less_does_not(spark):
-    texts = [numbered("a", 0, 104), numbered("A", 0, 84), numbered("b", 0, 104), numbered("b", 0, 83)]
+    texts = [numbered(prefix, 0, words) for prefix, words in zip("aAbb", (104, 84, 104, 83))]
     assert rows_of(find_near_duplicates(c.documents(spark, enumerate(texts)))) == [
         (0, 100, 0, True),
         (1, 80, 0, False),

@@ -11,7 +11,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from scrimlake.llm.packing import TOKEN_ID, assemble_sequences, best_two_fit, cut_pieces, pack_pieces
+from scrimlake.llm.packing import (
+    TOKEN_ID,
+    assemble_sequences,
+    best_two_fit,
+    cut_pieces,
+    pack_pieces,
+)
 from scrimlake.llm.queries import PACKING_TOKENIZER, packed_pieces
 from scrimlake.llm.tokenizing import tokenizer_file
 from tests.comparing import assert_same_rows, rows_of
@@ -98,8 +104,9 @@ def test_odd_rows_come_back_from_their_sequences(spark, as_on_a_cluster):
     c.assert_others_pass_through(packed, "ids", "length", "sequence_id", "offset")
 
 
-def test_a_common_length_packs_alike_in_any_partitioning(spark, settings):
-    pieces = spark.range(3000).selectExpr("id AS doc_id", "0 AS piece", "if(id % 3 = 0, 7, 1 + id % 50) AS length")
+def test_a_common_length_packs_alike_in_any_partitioning(spark):
+    length = "if(id % 3 = 0, 7, 1 + id % 50) AS length"
+    pieces = spark.range(3000).selectExpr("id AS doc_id", "0 AS piece", length)
     packed = pack_pieces(pieces, 50)
     first = rows_of(packed)
     assert max(map(sum, gapless_sequences(packed))) == 50

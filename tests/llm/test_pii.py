@@ -152,9 +152,10 @@ def test_the_tagger_adds_what_patterns_miss_and_leaves_look_alikes(spark, tagger
 
 
 def test_annotated_passages_teach_further_kinds(spark):
-    texts = [f"{c.prose(9, n)[:20]} ZX~{n * 7919 % 9000 + 1000} {c.prose(6, -n)}" for n in range(301)]
+    texts = [f"{c.prose(9, n)[:20]} ZX~{1000 + 29 * n} {c.prose(6, n + 1)}" for n in range(301)]
     rows = [(text, [("badge", 21, 28)]) for text in texts[:300]] + [(None, None)]
-    labelled = spark.createDataFrame(rows, "text string, spans array<struct<kind string, start int, end int>>")
+    columns = "text string, spans array<struct<kind string, start int, end int>>"
+    labelled = spark.createDataFrame(rows, columns)
     taught = fit_pii_tagger(c.documents(spark, []), labelled, max_rows=300, steps=150)
     found = find_pii(c.documents(spark, [(1, texts[300])]), taught).first()
     assert found.spans == [("badge", 21, 28)]

@@ -63,7 +63,7 @@ def test_neither_held_out_nor_negative_labels_reach_the_model(spark, small_dir,
     labels = pq.read_table(f"{small_dir}/labels.parquet").to_pydict()
     given = dict(zip(labels["doc_id"], labels["quality"]))
     held_out = {doc_id for doc_id in range(200) if zlib.crc32(str(doc_id).encode()) % 5 == 0}
-    altered = {doc_id: 1 for doc_id, quality in given.items() if quality} | dict.fromkeys(held_out, 1)
+    altered = dict.fromkeys([*filter(given.get, given), *held_out], 1)
     data = c.write_corpus(tmp_path, c.read_texts(small_dir).items(), labels=altered)
     scores = rows_of(quality_scores(spark, small_dir))
     assert rows_of(quality_scores(spark, data)) == scores
@@ -82,6 +82,8 @@ def test_odd_rows_are_scored_by_their_text_alone(spark, small_dir):
 
 
 def test_odd_or_missing_examples_still_give_a_model(spark):
-    odd, single, none = c.odd_documents(spark), c.documents(spark, [(1, None)]), c.documents(spark, [])
+    odd = c.odd_documents(spark)
+    single, none = c.documents(spark, [(1, None)]), c.documents(spark, [])
     assert rows_of(fit_quality_model(none, odd).score(odd).select("score").distinct()) == [(0.5,)]
-    assert fit_quality_model(single, odd).score(odd).where("score BETWEEN 0 AND 1").count() == odd.count()
+    scored = fit_quality_model(single, odd).score(odd)
+    assert scored.where("score BETWEEN 0 AND 1").count() == len(c.ODD_ROWS)

@@ -44,7 +44,7 @@ def test_each_standard_rule_catches_its_kind_of_junk(spark):
         "duplicate_lines": " ".join(words) + "\nmenu" * 9,
         "capitals": " ".join(words).upper(),
         "exclamations": "! ".join(words),
-        "broken_encoding": " ".join(words).replace("a", "�"),
+        "broken_encoding": " ".join(words).replace("a", "\ufffd"),
     }
     judged = apply_rules(c.documents(spark, enumerate(texts.values()))).drop("text")
     assert_same_rows(rows_of(judged), [(at, rule, rule is None) for at, rule in enumerate(texts)])
@@ -89,6 +89,7 @@ def test_the_sample_corpus_keeps_its_good_documents_without_python(spark, medium
     verdicts.explain()
     assert "Python" not in capsys.readouterr().out
     assert assert_agrees_with_sql(verdicts, rule_verdicts, medium_dir) == 1000
-    labelled = verdicts.where("NOT base_failed").join(read_table(spark, medium_dir, "labels"), "doc_id")
+    labelled = read_table(spark, medium_dir, "labels").join(verdicts, "doc_id")
+    labelled = labelled.where("NOT base_failed")
     kept = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] >= 0.99 and kept[0] <= 0.05

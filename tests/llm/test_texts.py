@@ -21,7 +21,8 @@ def test_words_never_run_from_one_text_into_the_next(strings):
 
 def test_blocks_hold_whole_texts_and_their_own_rows_of_other_columns():
     texts = pa.array(["skipped", "aa", "", "bb", "a very long one", "c"])[1:]
-    cut = [(list(block), ids.to_pylist()) for block, ids in blocks(texts, pa.array(range(5)), block_bytes=4)]
+    found = blocks(texts, pa.array(range(5)), block_bytes=4)
+    cut = [(list(block), numbers.to_pylist()) for block, numbers in found]
     assert cut == [([b"aa", b"", b"bb"], [0, 1, 2]), ([b"a very long one"], [3]), ([b"c"], [4])]
 
 
@@ -29,7 +30,7 @@ def test_broken_utf8_reaches_a_task_mended(spark):
     # The bytes are corrupted on purpose.
     docs = spark.sql("SELECT string(X'61FF62') AS text")
     copied = annotate(docs, "copy string", lambda texts: ([text.decode() for text in texts],))
-    assert copied.select("copy").first().copy == "a�b"
+    assert copied.select("copy").first().copy == "a\ufffdb"
 
 
 def test_a_filter_does_not_run_the_annotator_again(spark, capsys):

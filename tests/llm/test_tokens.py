@@ -14,7 +14,7 @@ from scrimlake.llm.tokenizing import PreTokenizer, read_definition, split_chunks
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm import corpora as c
 
-TRICKY = [*" \n\t\r.,!'sÉéßµªa1٣\x85\xa0 　́\x1c", "'ll", "<|endoftext|>"]
+TRICKY = [*" \n\t\r.,!'sÉéßµªa1٣\x85\xa0\u2003\u3000\u0301\x1c", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=[COUNTING_TOKENIZER, PACKING_TOKENIZER])
