@@ -11,6 +11,7 @@ are read whole, and an empty table stays empty.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scrimlake import cli
 from scrimlake.llm import queries
 from scrimlake.llm.corpus import read_documents, read_table
 from scrimlake.llm.decontamination import decontaminate
@@ -90,3 +91,7 @@ def _with_text(enclosed: DataFrame, text: Column) -> DataFrame:
         n_chars = F.when(text != F.col("text"), length).otherwise(F.col("row.n_chars"))
         row = row.withField("n_chars", n_chars)
     return enclosed.select(row.alias("row")).select("row.*")
+
+
+if __name__ == "__main__":
+    cli.main(jobs={"run": run})
