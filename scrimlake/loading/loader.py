@@ -98,17 +98,16 @@ class Loader:
         spark, load_id = self.inputs.spark, new_load_id()
         accounts = tracked_accounts(self.inputs)
         fields = [field for table in self.tables for field in rows.TABLE_FIELDS[table]]
+        wanted = F.lit(True) if where is None else where
         with storage.scratch_folder(spark) as scratch:
             screened = storage.save(screen_fetches(fetches, fields), f"{scratch}/fetches")
-            stored = self._stored_near(screened)
 
             def fill_tables() -> dict[str, int]:
                 if not self.tables:
                     return {}
                 documents = first_fetches(screened.where(is_sound()).drop("body"))
-                if where is not None:
-                    documents = documents.where(where)
-                matches = rows.with_tracked(documents, accounts, "match_id")
+                stored = self._stored_near(screened.where(wanted), "match_id", self.tables)
+                matches = rows.with_tracked(documents.where(wanted), accounts, "match_id")
                 if choose:
                     matches = choose(matches, stored)
                 if len(self.tables) > 1:
@@ -120,6 +119,7 @@ class Loader:
                 return self._append_matches(matches, stored, load_id)
 
             def quarantine() -> int:
+                stored = self._stored_near(screened, "fetch_id", [QUARANTINE])
                 rejected = rejections(fetches, screened, accounts)
                 new = self._unstored(QUARANTINE, rejected, screened, stored)
                 return self.warehouse.append(QUARANTINE, new, load_id)
@@ -130,10 +130,10 @@ class Loader:
         log.info("%s", report)
         return report
 
-    def _stored_near(self, batch: DataFrame) -> Stored:
-        if not any(map(self.warehouse.has, (*WAREHOUSE_TABLES, QUARANTINE))):
+    def _stored_near(self, batch: DataFrame, key: str, tables: Sequence[Table]) -> Stored:
+        if not any(map(self.warehouse.has, tables)):
             return self.warehouse.read
-        near = within_ranges_of(batch, "match_id")
+        near = within_ranges_of(batch, key)
         return lambda table: self.warehouse.read(table).where(near)
 
     def _append_matches(self, matches: DataFrame, stored: Stored, load_id: str) -> dict[str, int]:

@@ -28,6 +28,8 @@ from scrimlake.sources.schemas import (
 )
 from scrimlake.sources.warehouse import Warehouse
 
+_MARK = "newest_match"
+
 
 def bulk_load(
     spark: SparkSession,
@@ -167,7 +169,7 @@ def unstored_matches(matches: DataFrame, stored: Stored) -> DataFrame:
 def load_after_mark(inputs: Inputs, warehouse: Warehouse) -> tuple[LoadReport, Column]:
     """Append the unstored matches that are newer than all stored ones. Also returns the mark."""
     warehouse.import_stored(inputs)
-    with warehouse.pinned("newest_match", _newest_match(warehouse)) as pinned:
+    with warehouse.pinned(_MARK, _newest_match(warehouse)) as pinned:
         mark = pinned.scalar()
         loader = Loader(inputs, warehouse)
         report = loader.load(inputs.read(MATCH_DOCS), unstored_matches, where=_is_after(mark))
@@ -193,7 +195,13 @@ def _player_keys(player_info: DataFrame) -> DataFrame:
 
 
 def _newest_match(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read(MATCHES).agg(F.max("datetime").alias("mark"))
+    """The latest start. Files that end before the previous run's mark are not read."""
+    starts, previous = warehouse.read(MATCHES).select("datetime"), warehouse.last_pinned(_MARK)
+    if previous is not None:
+        (mark,) = previous.selectExpr("string(mark)").first()
+        since = starts.where(F.col("datetime") >= F.lit(mark).cast("timestamp_ntz"))
+        starts = starts if since.isEmpty() else since
+    return starts.agg(F.max("datetime").alias("mark"))
 
 
 def _is_after(mark: Column) -> Column:

@@ -18,7 +18,7 @@ _PREFIX_LENGTHS = range(21)
 
 
 def within_ranges_of(batch: DataFrame, first: str, last: str | None = None) -> Column:
-    """A filter that keeps at least the rows whose text, date or time in `first` the batch has too.
+    """A filter that keeps at least the rows whose value in the column `first` the batch has too.
 
     With `last`, rows are spans, and it keeps at least those that overlap one of the batch's. Values
     are grouped by the longest prefix that leaves few groups, so one late match among the newest

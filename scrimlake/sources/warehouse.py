@@ -115,8 +115,7 @@ class Warehouse:
         A load changes the very tables that its marks come from. After a stop halfway, the next run
         gets the marks that the stopped run began with, and so finishes the same work.
         """
-        pins = f"{self.root}/pinned/{name}"
-        last = max(map(int, storage.finished_parts(self.spark, pins)), default=0)
+        pins, last = self._pins(name)
         if last and not storage.has_marker(self.spark, f"{pins}/{last}", _RELEASED):
             path = f"{pins}/{last}"
             yield self.spark.read.schema(rows.schema).parquet(path)
@@ -125,6 +124,15 @@ class Warehouse:
             yield storage.save(rows, path)
         storage.set_marker(self.spark, path, _RELEASED)
 
+    def last_pinned(self, name: str) -> DataFrame | None:
+        """The facts that were last held fixed under this name, if any."""
+        pins, last = self._pins(name)
+        return self.spark.read.parquet(f"{pins}/{last}") if last else None
+
+    def _pins(self, name: str) -> tuple[str, int]:
+        pins = f"{self.root}/pinned/{name}"
+        return pins, max(map(int, storage.finished_parts(self.spark, pins)), default=0)
+
     def _claim(self, table: Table) -> str:
         return storage.output_path(self.spark, self.root, table.name)
 

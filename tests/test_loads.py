@@ -159,6 +159,18 @@ def test_a_load_reads_only_the_stored_keys_near_its_new_and_late_matches(spark,
         assert all(late in scan for scan in scans_of(plans, f"lake/{table.name}]"))
 
 
+def test_the_mark_is_sought_from_the_last_one_on_unless_matches_have_gone(spark, data, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    loads.incremental_load(spark, data, warehouse.root)
+    with executed_plans(spark) as plans:
+        loads.incremental_load(spark, data, warehouse.root)
+    assert "GreaterThanOrEqual(datetime,2024-06-08" in scans_of(plans, "/matches]")[0]
+
+    warehouse.replace(MATCHES, Inputs(spark, data).read(MATCHES).where("match_id = 'day1'"))
+    marks = loads.incremental_load(spark, data, warehouse.root).select("mark").distinct()
+    assert rows_of(marks) == [(on_day(1),)]
+
+
 def test_a_full_refresh_needs_consent_and_leaves_no_old_row(spark, data, tmp_path):
     used, fresh = str(tmp_path / "used"), str(tmp_path / "fresh")
     Warehouse(spark, used).import_stored(Inputs(spark, data))
