@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scrimlake.functions.clock import plus_seconds, week_start
-from scrimlake.functions.names import is_named
+from scrimlake.functions.names import fold_name, is_named
 from scrimlake.functions.rates import group_total, per_minute
 from scrimlake.operators.joins import join_skewed
 from scrimlake.operators.sequences import with_previous
 from scrimlake.plans import games
 from scrimlake.sources.inputs import DataDir, Inputs
+from scrimlake.sources.schemas import CLUB_GAMES, HOLDER_CHECKS
 from scrimlake.sources.storage import materialize
 
 HABITS = ("pool", "hours", "form")
@@ -22,6 +23,8 @@ AVERAGE_FORM = 0.43
 MIN_OBSERVATIONS = 10
 # In standard deviations. It is high because every week of every account is tested.
 SHIFT_THRESHOLD = 4.5
+# In a club, a false flag costs only a check of who signs in.
+CLUB_THRESHOLD = 3.0
 
 # Overlapping games are a sign from this number and share on; fewer may be faulty clocks.
 MIN_OVERLAPS = 10
@@ -46,11 +49,46 @@ def shared_account_detection(
     `min_overlaps` games on. `reasons` lists the signs that passed their threshold.
     """
     inputs = Inputs(spark, data_dir)
-    played = materialize(
+    played = (
         games.folded_players(inputs, "player_champ")
         .transform(games.join_on_match, games.timed_matches(inputs, "game_mode"))
         .transform(games.join_on_pick, games.player_figures(inputs, "cs"), "left")
     )
+    return signs_of_sharing(played, threshold, min_observations, min_overlaps, overlap_share)
+
+
+def club_handovers(
+    spark: SparkSession, data_dir: DataDir, threshold: float = CLUB_THRESHOLD
+) -> DataFrame:
+    """The signs of a second player on a club's accounts, beside what its checks of holders found.
+
+    The signs are those of `shared_account_detection`, from the games alone. `holders` counts the
+    members seen on the account, and is 0 if it was never checked. A flagged account with fewer than
+    two is the one to check next.
+    """
+    inputs, account = Inputs(spark, data_dir), fold_name("username").alias("username")
+    described = ("datetime", "game_duration", "game_mode", "player_champ", "cs")
+    played = (
+        inputs.read(CLUB_GAMES)
+        .where(games.is_dated() & games.is_full_length())
+        .select(account, F.col("entry_id").alias("match_id"), *described)
+        .distinct()
+    )
+    holders = F.count_distinct("holder_id").alias("holders")
+    checked = inputs.read(HOLDER_CHECKS).groupBy(account).agg(holders)
+    signs = signs_of_sharing(played, threshold)
+    return signs.join(checked, "username", "left").fillna({"holders": 0})
+
+
+def signs_of_sharing(
+    played: DataFrame,
+    threshold: float = SHIFT_THRESHOLD,
+    min_observations: int = MIN_OBSERVATIONS,
+    min_overlaps: int = MIN_OVERLAPS,
+    overlap_share: float = OVERLAP_SHARE,
+) -> DataFrame:
+    """One row of scores per `username`, from its distinct, dated games."""
+    played = materialize(played)
     largest = (
         F.max(F.when(F.col("habit") == habit, F.col("shift"))).alias(f"{habit}_shift")
         for habit in HABITS

@@ -73,6 +73,34 @@ ITEM_CATALOGS = Table(
 )
 RUNE_CATALOGS = Table("rune_catalogs", {"version": "string", "body": "string"}, key=("version",))
 
+# Club tables: a club's own records of its members' accounts. They are read like landed tables.
+
+CLUB_GAMES = Table(
+    "club_games",
+    {
+        "entry_id": "bigint",
+        "username": "string",
+        "datetime": "timestamp_ntz",
+        "game_duration": "double",
+        "game_mode": "string",
+        "player_champ": "string",
+        "lane_played": "string",
+        "win": "boolean",
+        **dict.fromkeys(FIGURES, "bigint"),
+    },
+    key=("entry_id",),
+)
+HOLDER_CHECKS = Table(
+    "holder_checks",
+    {
+        "check_id": "bigint",
+        "username": "string",
+        "checked_at": "timestamp_ntz",
+        "holder_id": "bigint",
+    },
+    key=("check_id",),
+)
+
 # Warehouse tables.
 
 MATCHES = Table(

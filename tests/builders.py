@@ -19,6 +19,8 @@ _LANDED = (
     schemas.ACCOUNT_LOOKUPS,
     schemas.ITEM_CATALOGS,
     schemas.RUNE_CATALOGS,
+    schemas.CLUB_GAMES,
+    schemas.HOLDER_CHECKS,
 )
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -32,7 +34,7 @@ _ARROW_TYPES = {
 
 
 def write_tables(folder: Path, **rows: list[dict]) -> str:
-    """Write all ten input tables; those not named are empty, and columns not given are null."""
+    """Write all input tables; those not named are empty, and columns not given are null."""
     for table in (*_LANDED, *schemas.WAREHOUSE_TABLES):
         land(folder, table, rows.pop(table.name, []))
     assert not rows, f"no such tables: {list(rows)}"
