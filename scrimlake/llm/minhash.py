@@ -1,7 +1,7 @@
 """Shingle sets, their MinHash signatures, and the comparison of a bounded number of sets."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -72,26 +72,27 @@ class MinHash:
         return 100 * shared >= self.threshold_percent * (len(first) + len(second) - shared)
 
     def spanning_links(
-        self, labels: np.ndarray, signatures: np.ndarray, sets: Sequence[np.ndarray], probes: int
-    ) -> Iterator[tuple[int, int]]:
-        """Join the labels of similar sets, and yield each label with the least that it joined.
+        self, labels: np.ndarray, signatures: np.ndarray, sets: Sequence[np.ndarray], guests: int
+    ) -> dict[int, int]:
+        """Join the labels of similar sets, and map each label to the least that it joined.
 
-        The first `probes` sets are held against all after them. A pair reaches the exact test only
-        if its signatures agree enough and its labels are not joined yet.
+        The first `guests` sets are held against the others; without guests, all against all. A pair
+        reaches the exact test only if its signatures agree enough and its labels are still apart.
         """
         threshold, hashes = self.threshold_percent / 100, self.bands * self.rows
         spread = math.sqrt(hashes * threshold * (1 - threshold))
         least_agreement = hashes * threshold - _SIGNATURE_SLACK * spread
         roots = labels.copy()
-        for probe in range(probes):
-            others = probe + 1 + np.flatnonzero(roots[probe + 1 :] != roots[probe])
-            agreement = (signatures[others] == signatures[probe]).sum(axis=1)
+        for one in range(guests or len(sets)):
+            first = guests or one + 1
+            others = first + np.flatnonzero(roots[first:] != roots[one])
+            agreement = (signatures[others] == signatures[one]).sum(axis=1)
             for other in others[agreement >= least_agreement]:
-                if roots[other] != roots[probe] and self.are_similar(sets[probe], sets[other]):
-                    lower, higher = sorted(roots[[probe, other]])
+                if roots[other] != roots[one] and self.are_similar(sets[one], sets[other]):
+                    lower, higher = sorted(roots[[one, other]])
                     roots[roots == higher] = lower
         moved = roots != labels
-        return iter(dict(zip(labels[moved].tolist(), roots[moved].tolist())).items())
+        return dict(zip(labels[moved].tolist(), roots[moved].tolist()))
 
     @cached_property
     def _multipliers(self) -> np.ndarray:

@@ -11,7 +11,6 @@
 5. Components follow from the links by alternating large-star and small-star steps.
 """
 
-from collections.abc import Callable
 from functools import partial
 from itertools import count
 
@@ -22,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scrimlake.llm.minhash import MinHash
+from scrimlake.llm.rare_shingles import Store, rare_shingle_buckets
 from scrimlake.llm.tasks import annotate
 from scrimlake.llm.texts import Texts
 from scrimlake.operators.components import connected_components
@@ -33,9 +33,6 @@ BUCKET_MEMBERS = 128
 # A long document takes the room of one more member for every so many shingles.
 _SHINGLES_PER_MEMBER = 8192
 
-# Computes rows once into a shared table.
-_Store = Callable[[DataFrame], DataFrame]
-
 
 def find_near_duplicates(
     docs: DataFrame, minhash: MinHash = MinHash(), bucket_members: int = BUCKET_MEMBERS
@@ -89,12 +86,12 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
 
 def _similarity_links(
-    texts: DataFrame, originals: DataFrame, minhash: MinHash, limit: int, store: _Store
+    texts: DataFrame, originals: DataFrame, minhash: MinHash, limit: int, store: Store
 ) -> DataFrame:
     """Links (`label`, `root`) that connect all similar originals that share a band."""
     bands = originals.select("doc_id", F.explode("bands").alias("key"))
     buckets = bands.groupBy("key").agg(F.count("*").alias("size"), F.min("doc_id").alias("centre"))
-    shared = buckets.where("size > 1").select("key", "centre", (F.col("size") > limit).alias("full"))
+    shared = buckets.where("size > 1").selectExpr("key", "centre", f"size > {limit} AS crowded")
     # Buckets with the same centre are merged, so that a pair is not met again in every band.
     candidates = store(join_skewed(bands, shared, ["key"]).drop("key").distinct())
 
@@ -102,37 +99,20 @@ def _similarity_links(
     columns = "variant int, size bigint, signature binary, shingles array<bigint>"
     sets = store(annotate(wanted.distinct(), columns, partial(_describe, minhash)).drop("text"))
 
-    members = candidates.where("NOT full").select("doc_id", "centre")
-    crowd = candidates.where("full").select("doc_id")
+    members = candidates.where("NOT crowded").select("doc_id", "centre")
+    crowd = candidates.where("crowded").select("doc_id")
     if not crowd.isEmpty():
-        crowd_sets = sets.join(broadcast_if_few(crowd), "doc_id", "semi")
-        members = store(members.union(_by_rare_shingles(crowd_sets, minhash, store)).distinct())
+        crowd = broadcast_if_few(crowd)
+        crowd_sets = sets.join(crowd, "doc_id", "semi")
+        dealt_anew = rare_shingle_buckets(crowd_sets, minhash.threshold_percent, store)
+        # That covers every pair within the crowd, so only buckets with an outsider remain.
+        mixed = members.join(crowd, "doc_id", "anti").select("centre").distinct()
+        members = store(members.join(mixed, "centre", "semi").unionByName(dealt_anew).distinct())
     return _links_in_buckets(members, sets, minhash, limit, store)
 
 
-def _by_rare_shingles(sets: DataFrame, minhash: MinHash, store: _Store) -> DataFrame:
-    """Buckets that hold every similar pair of the sets, by the prefix filter of set joins.
-
-    The centre of a shingle's bucket is the member that has the fewest shingles rarer than it.
-    """
-    shingles = sets.select("doc_id", "variant", "size", F.explode("shingles").alias("key"))
-    # A shingle that only one set holds joins no two, but it uses up a place in that set's prefix.
-    holders = shingles.groupBy("key").count().where("count > 1")
-    own = Window.partitionBy("doc_id", "variant")
-    unshared = F.col("size") - F.count("*").over(own)
-    prefixes = store(
-        join_skewed(shingles, holders, ["key"])
-        .withColumn("rarer", unshared + F.row_number().over(own.orderBy("count", "key")) - 1)
-        .where(f"100 * rarer <= {100 - minhash.threshold_percent} * size")
-        .select("key", "doc_id", "rarer")
-    )
-    centre = F.min(F.struct("rarer", "doc_id"))["doc_id"].alias("centre")
-    centres = prefixes.groupBy("key").agg(centre, F.count("*").alias("size")).where("size > 1")
-    return join_skewed(prefixes, centres, ["key"]).select("doc_id", "centre")
-
-
 def _links_in_buckets(
-    members: DataFrame, sets: DataFrame, minhash: MinHash, limit: int, store: _Store
+    members: DataFrame, sets: DataFrame, minhash: MinHash, limit: int, store: Store
 ) -> DataFrame:
     """Links that connect all similar members (`doc_id`, `centre`) of each bucket."""
     weights = sets.selectExpr("doc_id", f"1 + size div {_SHINGLES_PER_MEMBER} AS weight")
@@ -144,7 +124,7 @@ def _links_in_buckets(
         "centre",
         F.explode(F.when(is_centre, _all("tiles")).otherwise(F.array(_own("tiles")))).alias("tile"),
         F.col("doc_id").alias("label"),
-        F.lit(True).alias("probes"),
+        F.lit(False).alias("guest"),
     )
     links = store(_compare_in_tiles(seats, sets, minhash))
     divided = tiled.where("tiles > 1")
@@ -156,7 +136,7 @@ def _links_in_buckets(
     homes = labelled.where(is_centre).selectExpr("centre", "label AS home").distinct()
     placed = join_skewed(labelled, homes, ["centre"]).withColumn("stray", F.expr("label != home"))
     counted = _with_tile_count(store(placed), "parties", F.expr("if(stray, weight, 0)"), limit)
-    return components.union(_compare_in_tiles(_visits(counted), sets, minhash)).toDF("label", "root")
+    return store(_compare_in_tiles(_visits(counted), sets, minhash)).union(components)
 
 
 def _visits(members: DataFrame) -> DataFrame:
@@ -164,10 +144,10 @@ def _visits(members: DataFrame) -> DataFrame:
     members = members.where("parties > 0")
     hosts = members.withColumns({"at": _own("tiles"), "party": F.explode(_all("parties"))})
     guests = members.withColumns({"at": F.explode(_all("tiles")), "party": _own("parties")})
-    seats = hosts.withColumn("probes", F.lit(False)).unionByName(
-        guests.where("stray").withColumn("probes", F.lit(True))
+    seats = hosts.withColumn("guest", F.lit(False)).unionByName(
+        guests.where("stray").withColumn("guest", F.lit(True))
     )
-    return seats.selectExpr("doc_id", "centre", "party * tiles + at AS tile", "label", "probes")
+    return seats.selectExpr("doc_id", "centre", "party * tiles + at AS tile", "label", "guest")
 
 
 def _with_tile_count(members: DataFrame, name: str, weight: Column, limit: int) -> DataFrame:
@@ -191,15 +171,15 @@ def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 def _compare_in_tiles(seats: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
     def compare(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([("probes", "descending"), ("doc_id", "ascending")])
+        tile = tile.sort_by([("guest", "descending"), ("doc_id", "ascending")])
         signatures = np.frombuffer(b"".join(tile["signature"].to_pylist()), np.uint32)
         links = minhash.spanning_links(
             tile["label"].to_numpy(),
             signatures.reshape(len(tile), -1),
             tile["shingles"].to_numpy(),
-            np.count_nonzero(tile["probes"].to_numpy()),
+            np.count_nonzero(tile["guest"].to_numpy()),
         )
-        labels, roots = np.array(list(links), np.int64).reshape(-1, 2).T
+        labels, roots = np.array(list(links.items()), np.int64).reshape(-1, 2).T
         return pa.table({"label": labels, "root": roots})
 
     tiles = join_skewed(seats, sets.drop("variant", "size"), ["doc_id"]).groupBy("centre", "tile")

@@ -1,15 +1,20 @@
 """Near-duplicate groups against the components of all pairs."""
 
 import random
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from scrimlake.llm.minhash import MinHash
 from scrimlake.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from scrimlake.llm.queries import near_duplicate_groups
+from scrimlake.llm.rare_shingles import rare_shingle_buckets
+from scrimlake.llm.tasks import supply_executors
 from scrimlake.llm.texts import Texts
+from scrimlake.sources.storage import materialize
 from tests.comparing import assert_agrees_with_sql, assert_same_rows, rows_of
 from tests.llm import corpora as c
 
@@ -70,6 +75,22 @@ def test_no_link_is_lost_in_crowded_or_divided_buckets(spark, bucket_members):
     assert_same_rows(rows_of(found), expected)
 
 
+def test_rare_shingles_part_boilerplate_but_no_similar_pair(spark):
+    unrelated = [f"{numbered('b', 0, 60)} {numbered(f'x{n}-', 0, 20)}" for n in range(200)]
+    texts = [*unrelated, *(text for _, text in hard_corpus())]
+    sets = MinHash(2).shingle_sets(Texts.of(texts))
+    table = pa.table({"doc_id": range(len(sets)), "shingles": sets})
+    supply_executors(spark)
+    crowd = spark.createDataFrame(table).selectExpr("*", "0 AS variant").repartition(3)
+
+    centres = defaultdict(set)
+    for doc_id, centre in rows_of(rare_shingle_buckets(crowd, 80, materialize)):
+        centres[doc_id].add(centre)
+    assert min(centres) >= len(unrelated)
+    for one, other in combinations(range(len(sets)), 2):
+        assert centres[one] & centres[other] or not MinHash(2).are_similar(sets[one], sets[other])
+
+
 def test_the_threshold_itself_links_and_a_shingle_less_does_not(spark):
     texts = [numbered(prefix, 0, words) for prefix, words in zip("aAbb", (104, 84, 104, 83))]
     assert rows_of(find_near_duplicates(c.documents(spark, enumerate(texts)))) == [
