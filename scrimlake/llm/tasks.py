@@ -24,6 +24,7 @@ BLOCK_BYTES = 2 << 20
 # Takes a block of texts and its rows' further inputs, and returns the new columns in their order.
 Annotator = Callable[..., tuple]
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -81,7 +82,13 @@ def blocks(texts: pa.Array, *others: pa.Array, block_bytes: int = BLOCK_BYTES) -
 
 
 def supply_executors(spark: SparkSession) -> None:
-    """Make this library importable on all present and future executors, once per application."""
+    """Make this library importable on all present and future executors, once per application.
+
+    Unless the session says otherwise, rows will reach Python in batches of a few blocks. Spark's
+    own 64 MB are held several times over, and outside the heap that executors are sized by.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * BLOCK_BYTES)
     context = spark.sparkContext
     if context in _supplied:
         return
