@@ -214,6 +214,11 @@ class _Cutter:
     def _tokenizer(self) -> Tokenizer:
         return Tokenizer.from_str(self._definition.value)
 
+    @cached_property
+    def _id_bytes(self) -> list[bytes]:
+        ids = range(max(self._tokenizer.get_vocab().values()) + 1)
+        return [number.to_bytes(TOKEN_ID.itemsize, "little") for number in ids]
+
     def __call__(self, texts: Texts) -> tuple:
         chunks = split_chunks(texts)
         encoded = self._memo.results(chunks.distinct(), self._encode)
@@ -226,12 +231,15 @@ class _Cutter:
         return [ids[at : at + self._piece_bytes] for at in range(0, len(ids), self._piece_bytes)]
 
     def _encode(self, chunks: list[str]) -> list[bytes]:
-        specials = special_tokens(self._tokenizer)
+        specials, spelled = special_tokens(self._tokenizer), self._id_bytes
         pre_tokenize, merge = PreTokenizer(self._tokenizer), self._tokenizer.model.tokenize
         encoded = []
         for chunk in chunks:
             ids = []
             for string in pre_tokenize(chunk):
-                ids += [specials[string]] if string in specials else [t.id for t in merge(string)]
-            encoded.append(np.array(ids, TOKEN_ID).tobytes())
+                if string in specials:
+                    ids.append(spelled[specials[string]])
+                else:
+                    ids += [spelled[token.id] for token in merge(string)]
+            encoded.append(b"".join(ids))
         return encoded

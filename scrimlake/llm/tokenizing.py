@@ -49,7 +49,7 @@ def read_definition(path: str | os.PathLike) -> str:
 
 
 def split_chunks(texts: Texts) -> Terms:
-    """Cut before ASCII white space that follows none, and before a stop that follows a letter."""
+    """Cut before each run of white space, and between a letter and a stop or a lone line end."""
     spaces, codes = texts.among(ASCII_SPACES), texts.codes
     letters, stops = texts.among(string.ascii_letters.encode()), texts.among(_STOPS.encode())
     borders = np.zeros(len(codes) + 1, bool)
@@ -57,6 +57,7 @@ def split_chunks(texts: Texts) -> Terms:
     after_wide = 2 + np.flatnonzero(borders[2:] & (codes[1:] >= 0x80))
     endings = codes[after_wide - 2].astype(np.int32) << 8 | codes[after_wide - 1]
     borders[after_wide[np.isin(endings, _WIDE_SPACE_ENDINGS)]] = False
+    borders[1:-1] |= borders[:-2] & (codes[:-1] == ord("\n")) & letters[1:]
     borders[texts.offsets] = True
     cuts = np.flatnonzero(borders)
     return Terms.of(binary_array(texts.data, cuts), np.searchsorted(cuts, texts.offsets))
@@ -100,11 +101,13 @@ class ChunkMemo:
         """The result for each of the distinct chunks. `compute` is asked for the new ones."""
         if self._bytes > MEMO_BYTES:
             self._known, self._bytes = {}, 0
-        known = self._known
-        new = [chunk for chunk in chunks if chunk not in known]
-        known.update(zip(new, compute([chunk.decode() for chunk in new]), strict=True))
+        results = list(map(self._known.get, chunks))
+        new = [chunk for chunk, result in zip(chunks, results) if result is None]
+        computed = compute(list(map(bytes.decode, new)))
+        self._known.update(zip(new, computed, strict=True))
         self._bytes += sum(map(len, new)) + _ENTRY_BYTES * len(new)
-        return [known[chunk] for chunk in chunks]
+        fill = iter(computed)
+        return [next(fill) if result is None else result for result in results]
 
 
 def _works_by_chunks(definition: dict) -> bool:
