@@ -63,8 +63,9 @@ def decontaminate(
     items count once; either table may be empty. Other columns pass through, null or not, and the
     new ones replace any of their names.
 
-    The benchmark is broadcast in blocks of `benchmark_block_bytes` plus at most one item. A larger
-    one takes a pass over the corpus per block, with the same result.
+    A shard has up to `shard_bytes` of text. The benchmark is broadcast in blocks of
+    `benchmark_block_bytes` plus at most one item. A larger one takes a pass over the corpus per
+    block, with the same result.
     """
     if window < 1:
         raise ValueError("A window must have at least one word.")

@@ -101,7 +101,7 @@ class FMIndex:
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The starts of all suffixes in sorted order. The last symbol must be the only 0.
 
-    Each round doubles the compared length, and sorts only the suffixes that still tie.
+    Each pass doubles the compared length, and sorts only the suffixes that still tie.
     """
     size = len(symbols)
     ranks = symbols.astype(np.int64)

@@ -24,7 +24,8 @@ _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)(-[\w.]+|\.(txt|md|rst|lesse
 # The words, in lower case, that make a line part of a notice.
 _CUES = ("licens", "licenc", "copyright", "rights", "permission", "distribut", "warrant", "domain")
 _LINES_BETWEEN_CUES = 3
-_TERM = r"\p{L}+|\p{N}+(?:\.\p{N}+)*"
+# Possessive, because Java would otherwise recurse once for every dot of a long number.
+_TERM = r"\p{L}+|\p{N}+(?:\.\p{N}+)*+"
 
 
 def scan_licenses(

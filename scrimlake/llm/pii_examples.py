@@ -72,7 +72,7 @@ _SIDE_BY_SIDE_SHARE = 0.3
 
 
 def planted_examples(passages: Sequence[str], count: int, seed: int = 0) -> list[Example]:
-    """`count` examples, going round the passages, or of made-up words if there are none."""
+    """`count` examples, from the passages in turn, or of made-up words if there are none."""
     random = Random(seed)
     passages = passages or [_fill("W " * 30, random) for _ in range(count)]
     return [_plant(passage, random) for passage in islice(cycle(passages), count)]

@@ -1,8 +1,8 @@
 """Shards of near equal bytes, by histogram sort.
 
 The method is that of Kale and Krishnan, "A Comparison Based Parallel Sorting Algorithm" (1993).
-Each round counts the exact bytes below a set of probe keys, over all partitions, and the next round
-probes only between the two keys that enclose a wanted border. The rounds read keys and sizes alone.
+Each pass counts the exact bytes below a set of probe keys, over all partitions, and the next pass
+probes only between the two keys that enclose a wanted border. The passes read keys and sizes alone.
 The documents themselves move once, when every splitter is known.
 """
 
@@ -25,8 +25,8 @@ ROW_OVERHEAD_BYTES = 8
 # A sort key is the hash of the row's group and then that of its id, both in hexadecimal digits.
 _HASH_DIGITS = 16
 _ABOVE_ALL_DIGITS = "G"
-# A round takes as many further digits as keep its probes within this number, and at least one.
-_PROBES_PER_ROUND = 1 << 14
+# A pass takes as many further digits as keep its probes within this number, and at least one.
+_PROBES_PER_PASS = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -132,9 +132,9 @@ def find_splitters(sizes: DataFrame, parts: int, tolerance: float) -> list[Split
 
 
 def _refine(sizes: DataFrame, brackets: set[_Bracket]) -> list[_Bracket]:
-    """One round: split each bracket at the next digits in which its keys differ."""
+    """One pass: split each bracket at the next digits in which its keys differ."""
     cursors = {bracket.prefix: bracket.start for bracket in brackets}
-    more_digits = max(1, int(math.log(_PROBES_PER_ROUND / len(brackets), 16)))
+    more_digits = max(1, int(math.log(_PROBES_PER_PASS / len(brackets), 16)))
     heads = [F.substring("key", 1, digits) for digits in set(map(len, cursors))]
     prefix = F.coalesce(*(F.when(head.isin(*cursors), head) for head in heads))
     counted = (

@@ -81,6 +81,7 @@ def test_files_inherit_from_the_nearest_directory_with_a_licence_file(spark, as_
 
 def test_odd_rows_are_each_answered_and_long_ones_read_to_the_end(spark):
     rows = [*c.ODD_ROWS, (99, f"{c.prose(30_000, 5)}\nAll rights reserved.\n{c.prose(9, 6)}")]
+    rows.append((100, "license " + "1." * 50_000))
     docs = c.with_clashes(c.documents(spark, rows)).withColumn("path", F.hex("doc_id"))
     expected = [(doc_id, ALL_RIGHTS_RESERVED if doc_id == 99 else None) for doc_id, _ in rows]
     assert_same_rows(rows_of(scan_licenses(docs).select("doc_id", "license")), expected)

@@ -25,8 +25,8 @@ def shard_sizes(sharded) -> Counter:
     return sizes
 
 
-def test_splitters_meet_the_tolerance_with_exact_counts_after_several_rounds(spark, monkeypatch):
-    monkeypatch.setattr(sharding, "_PROBES_PER_ROUND", 1)
+def test_splitters_meet_the_tolerance_with_exact_counts_after_several_passes(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "_PROBES_PER_PASS", 1)
     rng = random.Random(0)
     rows = [(hashlib.md5(bytes(n)).hexdigest().upper(), rng.randint(1, 9)) for n in range(5000)]
     total = sum(size for _, size in rows)
