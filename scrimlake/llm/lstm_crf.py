@@ -16,7 +16,7 @@ _SETTLED = 1e-2
 
 @dataclass(frozen=True)
 class LstmCrf:
-    """The network's weights. `transitions[a, b]` scores tag b after a, and may be minus infinity."""
+    """The weights. `transitions[a, b]` scores tag b after a, and may be minus infinity."""
 
     embedding: np.ndarray  # features x symbols
     gates: np.ndarray  # 2 directions x (4 * hidden) x (hidden + features + 1)
@@ -61,7 +61,8 @@ class LstmCrf:
 
         size = hidden.shape[2]
         embedded = _both_ways(self.embedding[:, symbols].swapaxes(0, 1))
-        inputs = np.concatenate((_delayed(hidden), embedded, np.ones_like(hidden[:, :, :1])), axis=2)
+        ones = np.ones_like(hidden[:, :, :1])
+        inputs = np.concatenate((_delayed(hidden), embedded, ones), axis=2)
         d_embedded = np.moveaxis(self.gates[:, :, size:-1].mT @ d_gates, 2, 0)
         read, known = _both_ways(symbols).ravel(), self.embedding.shape[1]
         return loss, [
@@ -147,17 +148,25 @@ def _best_scores(emissions: np.ndarray, transitions: np.ndarray, entry: np.ndarr
     """The score of the best path to each tag and time, from the scores just before the start."""
     scores = np.empty_like(emissions)
     previous = np.ascontiguousarray(entry - entry.max(axis=0))
+    # Written out for every window, since adding whole arrays is much faster than broadcasting.
+    moves = np.repeat(transitions.T[:, :, None], entry.shape[1], axis=2)
+    options = np.empty_like(moves)
     for time, emitted in enumerate(emissions):
-        reached = (previous[:, None] + transitions[:, :, None]).max(axis=0)
+        reached = np.add(moves, previous, out=options).max(axis=1)
         previous = np.add(reached, emitted, out=scores[time])
     return scores
 
 
 def _trace_back(scores: np.ndarray, transitions: np.ndarray, last: np.ndarray) -> np.ndarray:
-    tags = np.empty((len(scores), len(last)), np.uint8)
+    """Follow the best paths back. Those that never leave tag 0 are recognized all at once."""
+    tags = np.zeros((len(scores), len(last)), np.uint8)
     tags[-1] = last
+    leads = np.array([(own - scores[:, 0]).max(axis=0) for own in scores.swapaxes(0, 1)])
+    leaving = np.flatnonzero((last > 0) | ((leads + transitions[:, :1]).argmax(axis=0) > 0))
+    scores, last = scores.take(leaving, axis=2), last[leaving]
     for time in reversed(range(len(scores) - 1)):
-        tags[time] = last = (scores[time] + transitions.take(last, axis=1)).argmax(axis=0)
+        last = (scores[time] + transitions.take(last, axis=1)).argmax(axis=0)
+        tags[time, leaving] = last
     return tags
 
 
