@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 
 from scrimlake.llm.corpus import unused_name
 from scrimlake.llm.tasks import annotate
-from scrimlake.llm.texts import Texts, offsets_of, sum_runs
+from scrimlake.llm.texts import Texts, binary_array
 from scrimlake.llm.tokenizing import (
     ChunkMemo,
     PreTokenizer,
@@ -208,38 +208,28 @@ class _Cutter:
         self._definition = definition
         self._piece_bytes = capacity * TOKEN_ID.itemsize
         self._end = np.array([end_id], TOKEN_ID).tobytes()
-        self._memo = ChunkMemo()
+        self._memo = ChunkMemo(pa.large_binary())
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         return Tokenizer.from_str(self._definition.value)
 
-    @cached_property
-    def _id_bytes(self) -> list[bytes]:
-        ids = range(max(self._tokenizer.get_vocab().values()) + 1)
-        return [number.to_bytes(TOKEN_ID.itemsize, "little") for number in ids]
-
     def __call__(self, texts: Texts) -> tuple:
         chunks = split_chunks(texts)
-        encoded = self._memo.results(chunks.distinct(), self._encode)
-        sizes = np.array([len(ids) for ids in encoded], np.int64)
-        offsets = offsets_of(sum_runs(sizes[chunks.ids], chunks.offsets))
-        all_ids = pa.array(encoded, pa.large_binary()).take(chunks.ids).buffers()[2].to_pybytes()
-        return ([self._cut(all_ids[start:end] + self._end) for start, end in pairwise(offsets)],)
+        encoded = self._memo.results(chunks.vocabulary, self._encode).take(chunks.ids)
+        _, chunk_offsets, all_ids = encoded.buffers()
+        offsets = np.frombuffer(chunk_offsets, np.int64)[chunks.offsets].tolist()
+        return ([self._cut(bytes(all_ids[a:b]) + self._end) for a, b in pairwise(offsets)],)
 
     def _cut(self, ids: bytes) -> list[bytes]:
         return [ids[at : at + self._piece_bytes] for at in range(0, len(ids), self._piece_bytes)]
 
-    def _encode(self, chunks: list[str]) -> list[bytes]:
-        specials, spelled = special_tokens(self._tokenizer), self._id_bytes
-        pre_tokenize, merge = PreTokenizer(self._tokenizer), self._tokenizer.model.tokenize
-        encoded = []
-        for chunk in chunks:
-            ids = []
-            for string in pre_tokenize(chunk):
-                if string in specials:
-                    ids.append(spelled[specials[string]])
-                else:
-                    ids += [spelled[token.id] for token in merge(string)]
-            encoded.append(b"".join(ids))
-        return encoded
+    def _encode(self, chunks: pa.Array) -> pa.Array:
+        specials, merge = special_tokens(self._tokenizer), self._tokenizer.model.tokenize
+        pre_tokens, offsets = PreTokenizer(self._tokenizer)(chunks)
+        ids, ends = [], [0]
+        for string in pre_tokens:
+            ids += [specials[string]] if string in specials else [one.id for one in merge(string)]
+            ends.append(len(ids))
+        content = np.array(ids, TOKEN_ID).tobytes()
+        return binary_array(content, np.array(ends, np.int64)[offsets] * TOKEN_ID.itemsize)

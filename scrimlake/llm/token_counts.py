@@ -8,6 +8,7 @@ from functools import cached_property
 from os import PathLike
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -50,7 +51,7 @@ def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
 class _TokenCounter:
     def __init__(self, shared: Broadcast):
         self._shared = shared
-        self._memo = ChunkMemo()
+        self._memo = ChunkMemo(pa.int64())
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -58,13 +59,11 @@ class _TokenCounter:
 
     def __call__(self, texts: Texts) -> tuple:
         chunks = split_chunks(texts)
-        counts = np.array(self._memo.results(chunks.distinct(), self._count), np.int64)
+        counts = self._memo.results(chunks.vocabulary, self._count).to_numpy()
         return (sum_runs(counts[chunks.ids], chunks.offsets),)
 
-    def _count(self, chunks: list[str]) -> list[int]:
-        proven = self._shared.value[1]
-        pre_tokenize, merge = PreTokenizer(self._tokenizer), self._tokenizer.model.tokenize
-        return [
-            sum([1 if string in proven else len(merge(string)) for string in pre_tokenize(chunk)])
-            for chunk in chunks
-        ]
+    def _count(self, chunks: pa.Array) -> pa.Array:
+        proven, merge = self._shared.value[1], self._tokenizer.model.tokenize
+        pre_tokens, offsets = PreTokenizer(self._tokenizer)(chunks)
+        counts = [1 if string in proven else len(merge(string)) for string in pre_tokens]
+        return pa.array(sum_runs(np.array(counts, np.int64), offsets))

@@ -10,20 +10,22 @@ import os
 import re
 import string
 from collections.abc import Callable
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from scrimlake.llm.texts import ASCII_SPACES, Terms, Texts, binary_array
+from scrimlake.llm.texts import ASCII_SPACES, Terms, Texts, binary_array, offsets_of
 
-# What a task remembers before it starts afresh, counting a fixed overhead for each chunk.
-MEMO_BYTES = 96 << 20
-_ENTRY_BYTES = 128
+# What a task remembers before it starts afresh.
+MEMO_BYTES = 32 << 20
 
 _STOPS = ".,;:!?"
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
-_PLAIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
+_PLAIN_WORD = f"^ ?[{_LATIN_LETTERS}]+$"
 
 # The white space of Unicode beyond ASCII.
 _WIDE_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -64,7 +66,7 @@ def split_chunks(texts: Texts) -> Terms:
 
 
 class PreTokenizer:
-    """Splits a chunk into the strings that are merged separately, exactly as the tokenizer does."""
+    """Splits chunks into the strings that are merged separately, exactly as the tokenizer does."""
 
     def __init__(self, tokenizer: Tokenizer):
         self._normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
@@ -74,10 +76,21 @@ class PreTokenizer:
         # A plain word is a single pre-token, spelled as the tokenizer spells each character.
         self._spelling = {ord(sign): "".join(self._ordinary(sign)) for sign in f" {_LATIN_LETTERS}"}
 
-    def __call__(self, chunk: str) -> list[str]:
-        """The chunk's pre-tokens. The string of a special token stands for itself."""
-        if _PLAIN_WORD.fullmatch(chunk):
-            return [chunk.translate(self._spelling)]
+    def __call__(self, chunks: pa.Array) -> tuple[list[str], np.ndarray]:
+        """All pre-tokens, and the offsets of each chunk's. A special token stands for itself."""
+        chunks = chunks.cast(pa.large_string())
+        is_plain = pc.match_substring_regex(chunks, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        strings = chunks.to_numpy(zero_copy_only=False)
+        others = [self._split_any(chunk) for chunk in strings[~is_plain]]
+        counts = np.ones(len(strings), np.int64)
+        counts[~is_plain] = list(map(len, others))
+
+        pre_tokens, of_plain = np.empty(counts.sum(), object), is_plain.repeat(counts)
+        pre_tokens[of_plain] = "\0".join(strings[is_plain]).translate(self._spelling).split("\0")
+        pre_tokens[~of_plain] = list(chain.from_iterable(others))
+        return pre_tokens.tolist(), offsets_of(counts)
+
+    def _split_any(self, chunk: str) -> list[str]:
         parts = enumerate(self._specials.split(chunk))
         return [one for at, part in parts for one in ([part] if at % 2 else self._ordinary(part))]
 
@@ -91,23 +104,23 @@ def special_tokens(tokenizer: Tokenizer) -> dict[str, int]:
 
 
 class ChunkMemo:
-    """Remembers a result for each chunk, in bounded memory."""
+    """Remembers a result of the given type for each chunk, in bounded memory."""
 
-    def __init__(self):
-        self._known: dict[bytes, object] = {}
-        self._bytes = 0
+    def __init__(self, result_type: pa.DataType):
+        self._chunks, self._results = pa.array([], pa.large_binary()), pa.array([], result_type)
 
-    def results(self, chunks: list[bytes], compute: Callable[[list[str]], list]) -> list:
+    def results(self, chunks: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
         """The result for each of the distinct chunks. `compute` is asked for the new ones."""
-        if self._bytes > MEMO_BYTES:
-            self._known, self._bytes = {}, 0
-        results = list(map(self._known.get, chunks))
-        new = [chunk for chunk, result in zip(chunks, results) if result is None]
-        computed = compute(list(map(bytes.decode, new)))
-        self._known.update(zip(new, computed, strict=True))
-        self._bytes += sum(map(len, new)) + _ENTRY_BYTES * len(new)
-        fill = iter(computed)
-        return [next(fill) if result is None else result for result in results]
+        if self._chunks.nbytes + self._results.nbytes > MEMO_BYTES:
+            self._chunks, self._results = self._chunks[:0], self._results[:0]
+        matches = pc.index_in(self._chunks, chunks)
+        places = np.full(len(chunks), -1)
+        places[matches.drop_null()] = pc.indices_nonzero(matches.is_valid())
+        new = chunks.filter(places < 0)
+        places[places < 0] = len(self._chunks) + np.arange(len(new))
+        self._chunks = pa.concat_arrays([self._chunks, new])
+        self._results = pa.concat_arrays([self._results, compute(new)])
+        return self._results.take(places)
 
 
 def _works_by_chunks(definition: dict) -> bool:

@@ -2,11 +2,14 @@
 
 import json
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+from scrimlake.llm import tokenizing
 from scrimlake.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER, token_totals
 from scrimlake.llm.texts import Texts
 from scrimlake.llm.token_counts import count_tokens, whole_tokens
@@ -37,13 +40,27 @@ def test_a_texts_tokens_are_those_of_its_chunks(tokenizer, parts):
     text, pre_tokenize = "".join(parts), PreTokenizer(tokenizer)
     chunks = split_chunks(Texts.of([text]))
     ids = []
-    for number in chunks.ids:
-        for string in pre_tokenize(chunks.distinct()[number].decode()):
-            merged = [token.id for token in tokenizer.model.tokenize(string)]
-            ids += [tokenizer.token_to_id(string)] if string == "<|endoftext|>" else merged
+    for string in pre_tokenize(chunks.vocabulary.take(chunks.ids))[0]:
+        merged = [token.id for token in tokenizer.model.tokenize(string)]
+        ids += [tokenizer.token_to_id(string)] if string == "<|endoftext|>" else merged
     assert ids == ids_of(tokenizer, text)
 
 
+@pytest.mark.parametrize(("room", "computed"), [(10**6, "a bb ccc"), (0, "a bb ccc a bb")])
+def test_a_chunk_is_computed_again_only_after_the_memo_was_full(monkeypatch, room, computed):
+    monkeypatch.setattr(tokenizing, "MEMO_BYTES", room)
+    memo, asked = tokenizing.ChunkMemo(pa.int64()), []
+
+    def measure(chunks: pa.Array) -> pa.Array:
+        asked.extend(chunks.to_pylist())
+        return pc.binary_length(chunks)
+
+    for chunks in (["a", "bb"], ["ccc", "a"], [], ["bb"]):
+        lengths = memo.results(pa.array(chunks, pa.large_binary()), measure)
+        assert lengths.to_pylist() == list(map(len, chunks))
+    assert asked == computed.encode().split()
+
+
 def test_odd_rows_are_counted_like_the_library_does(spark, path, tokenizer):
     counted = count_tokens(c.odd_documents(spark), path)
     expected = [(doc_id, len(ids_of(tokenizer, text))) for doc_id, text in c.ODD_ROWS]
