@@ -106,8 +106,9 @@ def _similarity_links(
         crowd_sets = sets.join(crowd, "doc_id", "semi")
         dealt_anew = rare_shingle_buckets(crowd_sets, minhash.threshold_percent, store)
         # That covers every pair within the crowd, so only buckets with an outsider remain.
-        mixed = members.join(crowd, "doc_id", "anti").select("centre").distinct()
-        members = store(members.join(mixed, "centre", "semi").unionByName(dealt_anew).distinct())
+        mixed = broadcast_if_few(members.join(crowd, "doc_id", "anti").select("centre"))
+        remaining = join_skewed(members, mixed, ["centre"], "semi")
+        members = store(remaining.unionByName(dealt_anew).distinct())
     return _links_in_buckets(members, sets, minhash, limit, store)
 
 

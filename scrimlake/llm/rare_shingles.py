@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scrimlake.operators.joins import join_skewed
+from scrimlake.operators.joins import broadcast_if_few, join_skewed
 
 # Computes rows once into a shared table.
 Store = Callable[[DataFrame], DataFrame]
@@ -57,6 +57,8 @@ def rare_shingle_buckets(sets: DataFrame, threshold_percent: int, store: Store)
 
     centre = F.min(F.struct("rarer", "doc_id"))["doc_id"].alias("centre")
     centres = prefixes.groupBy("key").agg(centre, F.count("*").alias("size")).where("size > 1")
+    # A join that turns into a broadcast only after its shuffle would keep the hot keys unsplit.
+    centres = broadcast_if_few(store(centres.drop("size")))
     return join_skewed(prefixes, centres, ["key"]).select("doc_id", "centre")
 
 
