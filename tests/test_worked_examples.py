@@ -384,5 +384,13 @@ def test_the_leaderboard_needs_three_games_in_a_week(stored):
     expect(stored("weekly_leaderboard"), (date(2024, 6, 3), 1, "ana", 3, 2, 2 / 3))
 
 
+def test_a_game_whose_copies_disagree_counts_under_each_pair_of_runes(stored):
+    expect(
+        stored("rune_win_rates"),
+        ("Ash", "Tide", "Gale", 2, 0.5, 2 / 3),
+        ("Ash", "Tide", "Unknown (7)", 1, 0.0, 1 / 3),
+    )
+
+
 def test_a_partner_without_other_games_has_no_rate_apart(stored):
     expect(stored("duo_win_rates"), ("ana", "bo", 2, 0.5, 2 / 3, None))
