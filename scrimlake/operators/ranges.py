@@ -38,6 +38,12 @@ def within_ranges_of(batch: DataFrame, first: str, last: str | None = None) -> C
     return reduce(or_, overlaps, F.lit(False))
 
 
-def in_key_order(rows: DataFrame, key: str, size: int = 0) -> DataFrame:
-    """Sort rows for writing. If their `size` in bytes exceeds a file, each file takes a range."""
-    return (rows.repartitionByRange(key) if size > FILE_BYTES else rows).sortWithinPartitions(key)
+def in_key_order(rows: DataFrame, key: str, size: int = 0, salt: Column | None = None) -> DataFrame:
+    """Sort rows for writing. If their `size` in bytes exceeds a file, each file takes a range.
+
+    A hot key fills several files, among which its rows are dealt by `salt`. The default, a hash of
+    the row, parts all but exact copies.
+    """
+    if size > FILE_BYTES:
+        rows = rows.repartitionByRange(key, F.xxhash64(*rows.columns) if salt is None else salt)
+    return rows.sortWithinPartitions(key)

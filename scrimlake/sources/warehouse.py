@@ -86,7 +86,9 @@ class Warehouse:
             rows = self._read(table, source) if source else self._empty(table)
             size = storage.stored_bytes(self.spark, source) if source else 0
             self._claim(table)
-            storage.save(in_key_order(rows, "match_id", size), self.path(table, _IMPORT))
+            # A retried task reads its file in the same order, and so draws the same salts.
+            ordered = in_key_order(rows, "match_id", size, salt=F.rand(0))
+            storage.save(ordered, self.path(table, _IMPORT))
 
         unwritten = [table for table in WAREHOUSE_TABLES if not self._was_written(table)]
         run_together(self.spark, [partial(start, table) for table in unwritten])

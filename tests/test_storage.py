@@ -5,11 +5,13 @@ from unittest.mock import Mock
 
 import pytest
 
+from scrimlake.operators import ranges
 from scrimlake.sources import storage
 from scrimlake.sources.inputs import Inputs
 from scrimlake.sources.schemas import MATCHES, Table
 from scrimlake.sources.upsert_table import UpsertTable
 from scrimlake.sources.warehouse import Warehouse
+from tests import builders as b
 from tests.comparing import assert_same_rows, rows_of
 
 SCORES = Table("scores", {"name": "string", "score": "int"}, key=("name",))
@@ -104,3 +106,23 @@ def test_small_batches_are_merged_without_rewriting_a_large_table(spark, tmp_pat
     assert {path.name for path in Path(table.path).glob("snapshot*")} == {"snapshot-0"}
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
     assert rows_of(table.read().where("score < 8")) == [("0", 0), ("7", 7), ("new", 6)]
+
+
+def largest_file(table) -> int:
+    return max(count for _, count in table.groupBy("_metadata.file_path").count().collect())
+
+
+def test_a_hot_key_is_written_by_several_tasks(spark, as_on_a_cluster):
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, id, 1500) AS key", "id")
+    written = storage.materialize(ranges.in_key_order(rows, "key", ranges.FILE_BYTES + 1))
+    assert rows_of(written) == rows_of(rows)
+    assert largest_file(written) < 1000
+
+
+def test_an_import_spreads_the_copies_of_one_match(spark, tmp_path, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(ranges, "FILE_BYTES", 0)
+    matches = [b.match("m500")] * 2000 + [b.match(f"m{number}") for number in range(1000)]
+    inputs, warehouse = Inputs(spark, b.write_tables(tmp_path, matches=matches)), Warehouse(spark)
+    warehouse.import_stored(inputs)
+    assert rows_of(warehouse.read(MATCHES)) == rows_of(inputs.read(MATCHES))
+    assert largest_file(spark.read.parquet(warehouse.path(MATCHES))) < 1000
