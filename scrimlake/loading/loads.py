@@ -13,6 +13,7 @@ from scrimlake.functions.names import fold_name
 from scrimlake.functions.rosters import first_of_each
 from scrimlake.loading.loader import Loader, LoadReport, Stored
 from scrimlake.operators.joins import join_skewed, missing_from
+from scrimlake.operators.ranges import within_ranges_of
 from scrimlake.operators.ranking import require_positive, top_per_group
 from scrimlake.plans import games
 from scrimlake.sources import storage
@@ -29,6 +30,7 @@ from scrimlake.sources.schemas import (
 from scrimlake.sources.warehouse import Warehouse
 
 _MARK = "newest_match"
+_ACCOUNT_MARKS = "account_marks"
 
 
 def bulk_load(
@@ -77,18 +79,9 @@ def incremental_load_per_account(
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
     warehouse.import_stored(inputs)
-    starts = warehouse.read(MATCHES).select("match_id", "datetime").distinct()
-    # The row without a username holds the mark of the whole warehouse.
-    current_marks = (
-        _player_keys(warehouse.read(PLAYER_INFO))
-        .transform(games.join_on_match, starts)
-        .groupBy("username")
-        .agg(F.max("datetime").alias("mark"))
-        .unionByName(_newest_match(warehouse), allowMissingColumns=True)
-    )
     due_path = storage.new_stage(spark)
 
-    with warehouse.pinned("account_marks", current_marks) as marks:
+    with warehouse.pinned(_ACCOUNT_MARKS, _account_marks(warehouse), MATCHES, PLAYER_INFO) as marks:
 
         def with_due_accounts(matches: DataFrame, stored: Stored) -> DataFrame:
             players = F.inline(first_of_each("tracked", "username"))
@@ -194,6 +187,26 @@ def _player_keys(player_info: DataFrame) -> DataFrame:
     return player_info.select("match_id", fold_name("username").alias("username"))
 
 
+def _account_marks(warehouse: Warehouse) -> DataFrame:
+    """Each username's latest start, and in a row without a username that of the whole warehouse.
+
+    While the tables only grow, the previous marks are raised by the matches that either has gained
+    since, and no others are read.
+    """
+    matches, players, previous = warehouse.read(MATCHES), warehouse.read(PLAYER_INFO), []
+    added = [warehouse.added_since_pin(_ACCOUNT_MARKS, table) for table in (MATCHES, PLAYER_INFO)]
+    if all(rows is not None for rows in added):
+        touched = reduce(DataFrame.union, (rows.select("match_id") for rows in added))
+        near = within_ranges_of(touched, "match_id")
+        matches, players = matches.where(near), players.where(near)
+        previous = [warehouse.last_pinned(_ACCOUNT_MARKS)]
+    starts = matches.select("match_id", F.col("datetime").alias("mark"))
+    own = games.join_on_match(_player_keys(players), starts.distinct()).drop("match_id")
+    overall = starts.selectExpr("string(NULL) AS username", "max(mark) AS mark")
+    marks = reduce(DataFrame.unionByName, [own, overall, *previous])
+    return marks.groupBy("username").agg(F.max("mark").alias("mark"))
+
+
 def _newest_match(warehouse: Warehouse) -> DataFrame:
     """The latest start. Files that end before the previous run's mark are not read."""
     starts, previous = warehouse.read(MATCHES).select("datetime"), warehouse.last_pinned(_MARK)

@@ -3,6 +3,7 @@
 Files are written in the order of `match_id`, so that a load reads only the keys near its own.
 """
 
+import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -111,11 +112,13 @@ class Warehouse:
         return self.spark.sql(definition, **{table.name: self.read(table) for table in used})
 
     @contextmanager
-    def pinned(self, name: str, rows: DataFrame) -> Iterator[DataFrame]:
+    def pinned(self, name: str, rows: DataFrame, *sources: Table) -> Iterator[DataFrame]:
         """Hold facts about the warehouse fixed until the block has once run to its end.
 
         A load changes the very tables that its marks come from. After a stop halfway, the next run
         gets the marks that the stopped run began with, and so finishes the same work.
+
+        The loads that the `sources` hold by now are recorded, for `added_since_pin`.
         """
         pins, last = self._pins(name)
         if last and not storage.has_marker(self.spark, f"{pins}/{last}", _RELEASED):
@@ -123,6 +126,8 @@ class Warehouse:
             yield self.spark.read.schema(rows.schema).parquet(path)
         else:
             path = f"{pins}/{last + 1}"
+            loads = {table.name: self._load_folders(table) for table in sources}
+            storage.write_file(self.spark, f"{path}.json", json.dumps(loads).encode())
             yield storage.save(rows, path)
         storage.set_marker(self.spark, path, _RELEASED)
 
@@ -131,6 +136,27 @@ class Warehouse:
         pins, last = self._pins(name)
         return self.spark.read.parquet(f"{pins}/{last}") if last else None
 
+    def added_since_pin(self, name: str, table: Table) -> DataFrame | None:
+        """The rows that a source of the facts last held fixed under this name has gained since.
+
+        None if that cannot be told, because there are no such facts or the table was rewritten.
+        """
+        pins, last = self._pins(name)
+        record = f"{pins}/{last}.json"
+        if not storage.exists(self.spark, record):
+            return None
+        then = set(json.loads(storage.read_file(self.spark, record))[table.name])
+        now = set(self._load_folders(table))
+        if not then <= now:
+            return None
+        if then == now:
+            return self._empty(table)
+        added = parts.pattern_of(self.path(table), sorted(now - then))
+        return self.spark.read.schema(table.ddl).parquet(added)
+
+    def _load_folders(self, table: Table) -> list[str]:
+        return storage.names_in(self.spark, self.path(table), "load_id=*")
+
     def _pins(self, name: str) -> tuple[str, int]:
         pins = f"{self.root}/pinned/{name}"
         return pins, max(map(int, storage.finished_parts(self.spark, pins)), default=0)

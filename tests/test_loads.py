@@ -171,6 +171,37 @@ def test_the_mark_is_sought_from_the_last_one_on_unless_matches_have_gone(spark,
     assert rows_of(marks) == [(on_day(1),)]
 
 
+def test_account_marks_follow_later_loads_and_rewritten_tables(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "lake"))
+
+    def marks_for_a_game_on(day: int, *puuids: str) -> list[tuple]:
+        data = b.write_tables(
+            tmp_path / f"day{day}",
+            account_lookups=b.lookups(ana="Ana", bo="Bo", cy="Cy", di="Di"),
+            match_docs=[b.fetch(day, f"day{day}", b.document(b.full_roster(*puuids), on_day(day)))],
+            matches=[b.match("day1", on_day(1)), b.match("day2", on_day(2))],
+            player_info=[b.player("day1", "Ana"), b.player("day4", "bo")],
+        )
+        added = loads.incremental_load_per_account(spark, data, warehouse.root)
+        return rows_of(added.select("username", "mark"))
+
+    assert marks_for_a_game_on(3, "di") == [("di", None)]
+
+    # Bo's stored row gets its match, and a stored match gets a row for Cy.
+    halves = {"matches": [b.match("day4", on_day(4))], "player_info": [b.player("day2", "cy")]}
+    late = Inputs(spark, b.write_tables(tmp_path / "late", **halves))
+    for table in (MATCHES, PLAYER_INFO):
+        warehouse.append(table, late.read(table), "late")
+    with executed_plans(spark) as plans:
+        marks = marks_for_a_game_on(8, "ana", "bo", "cy", "di")
+    assert marks == [("ana", on_day(1)), ("bo", on_day(4)), ("cy", on_day(2)), ("di", on_day(3))]
+    for scan in scans_of(plans, "lake/matches]") + scans_of(plans, "lake/player_info]"):
+        assert "GreaterThanOrEqual(match_id," in scan and "day1" not in scan
+
+    warehouse.replace(MATCHES, late.read(MATCHES))
+    assert marks_for_a_game_on(5, "ana", "bo") == [("ana", None), ("bo", on_day(4))]
+
+
 def test_a_full_refresh_needs_consent_and_leaves_no_old_row(spark, data, tmp_path):
     used, fresh = str(tmp_path / "used"), str(tmp_path / "fresh")
     Warehouse(spark, used).import_stored(Inputs(spark, data))
