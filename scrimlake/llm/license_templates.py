@@ -10,12 +10,21 @@ _GNU_HEADER = (
 )
 # Identifier, name, version and date of issue.
 _GNU_LICENSES = (
+    ("GPL-1.0", "GNU General Public License", "1", "February 1989"),
     ("GPL-2.0", "GNU General Public License", "2", "June 1991"),
     ("GPL-3.0", "GNU General Public License", "3", "29 June 2007"),
+    ("LGPL-2.0", "GNU Library General Public License", "2", "June 1991"),
     ("LGPL-2.1", "GNU Lesser General Public License", "2.1", "February 1999"),
     ("LGPL-3.0", "GNU Lesser General Public License", "3", "29 June 2007"),
     ("AGPL-3.0", "GNU Affero General Public License", "3", "19 November 2007"),
 )
+_DOCUMENTATION_HEADER = (
+    "Permission is granted to copy, distribute and/or modify this document under the terms of the"
+    " GNU Free Documentation License, Version {version} or any later version published by the Free"
+    " Software Foundation"
+)
+# Version and date of issue of the GNU Free Documentation License.
+_DOCUMENTATION_LICENSES = (("1.2", "November 2002"), ("1.3", "3 November 2008"))
 # Abbreviation and name of each set of terms.
 _CREATIVE_COMMONS = (
     ("BY", "Attribution"),
@@ -68,6 +77,25 @@ _MOZILLA_HEADER = (
     " of the MPL was not distributed with this file, You can obtain one at"
     " https://mozilla.org/MPL/2.0/."
 )
+_OLDER_MOZILLA_HEADER = (
+    "The contents of this file are subject to the Mozilla Public License Version 1.1 (the"
+    ' "License"); you may not use this file except in compliance with the License. You may obtain'
+    " a copy of the License at https://www.mozilla.org/MPL/"
+)
+_OLDER_MOZILLA_DISCLAIMER = (
+    'Software distributed under the License is distributed on an "as is" basis, without warranty of'
+    " any kind, either express or implied. See the License for the specific language governing"
+    " rights and limitations under the License."
+)
+_ECLIPSE_HEADER = (
+    "This program and the accompanying materials are made available under the terms of the Eclipse"
+    " Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/"
+)
+_CC0_PURPOSE = (
+    "The laws of most jurisdictions throughout the world automatically confer exclusive Copyright"
+    " and Related Rights (defined below) upon the creator and subsequent owner(s) (each and all, an"
+    ' "owner") of an original work of authorship and/or a database (each, a "Work").'
+)
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
@@ -84,6 +112,13 @@ _WORDINGS = {
         "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
         _APACHE_HEADER,
     ],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0."],
+    "EPL-2.0": ["Eclipse Public License - v 2.0", _ECLIPSE_HEADER],
+    "MPL-1.1": [
+        "Mozilla Public License Version 1.1",
+        _OLDER_MOZILLA_HEADER,
+        f"{_OLDER_MOZILLA_HEADER} {_OLDER_MOZILLA_DISCLAIMER}",
+    ],
     "MPL-2.0": ["Mozilla Public License Version 2.0", _MOZILLA_HEADER],
     **{
         identifier: [
@@ -93,6 +128,13 @@ _WORDINGS = {
         ]
         for identifier, name, version, issued in _GNU_LICENSES
     },
+    **{
+        f"GFDL-{version}": [
+            f"GNU Free Documentation License Version {version}, {issued}",
+            _DOCUMENTATION_HEADER.format(version=version),
+        ]
+        for version, issued in _DOCUMENTATION_LICENSES
+    },
     **{
         f"CC-{terms}-4.0": [
             f"Licensed under CC {terms} 4.0.",
@@ -100,7 +142,7 @@ _WORDINGS = {
         ]
         for terms, name in _CREATIVE_COMMONS
     },
-    "CC0-1.0": ["Dedicated to the public domain under CC0 1.0 Universal."],
+    "CC0-1.0": ["Dedicated to the public domain under CC0 1.0 Universal.", _CC0_PURPOSE],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
 }
 

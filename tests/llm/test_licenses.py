@@ -34,6 +34,20 @@ def test_every_standard_wording_is_told_from_the_others_in_a_comment(spark):
     assert found == [name for name, _ in grants]
 
 
+def test_versions_of_a_licence_are_told_apart_by_the_titles_of_their_files(spark):
+    titles = {
+        "GPL-1.0": "GNU GENERAL PUBLIC LICENSE\n   Version 1, February 1989",
+        "GPL-2.0": "GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991",
+        "LGPL-2.0": "GNU LIBRARY GENERAL PUBLIC LICENSE\n   Version 2, June 1991",
+        "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE\n   Version 2.1, February 1999",
+        "MPL-1.1": "MOZILLA PUBLIC LICENSE\n   Version 1.1",
+        "MPL-2.0": "Mozilla Public License Version 2.0\n=====",
+    }
+    tree = [(f"{name}/COPYING", f"{title}\n\n{c.prose(300, 1)}") for name, title in titles.items()]
+    scanned = scan_licenses(files(spark, tree)).select("path", "license")
+    assert rows_of(scanned) == [(f"{name}/COPYING", name) for name in titles]
+
+
 def test_cosines_equal_those_of_dense_vectors(spark):
     templates = [("A", "license to sing and sing"), ("B", "license to drive"), ("C", "no rights")]
     notices = ["License to SING loudly", "license to drive, drive, drive", "rights and license"]
