@@ -198,8 +198,10 @@ def _rank_within_lengths(pieces: DataFrame, serial: str) -> DataFrame:
     starts = salted.groupBy("length", "salt").count().withColumn("before", so_far - F.col("count"))
     order = [F.col("row")[name] for name in ("doc_id", "piece", serial)]
     within = Window.partitionBy("length", "salt").orderBy(*order)
-    return salted.join(starts, ["length", "salt"]).select(
-        "row", "length", (F.col("before") + F.row_number().over(within) - 1).alias("rank")
+    # Numbering first leaves the rows in the order that the join needs, so they are sorted once.
+    numbered = salted.withColumn("at", F.row_number().over(within) - 1)
+    return numbered.join(starts, ["length", "salt"]).select(
+        "row", "length", (F.col("before") + F.col("at")).alias("rank")
     )
 
 
