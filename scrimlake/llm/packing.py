@@ -12,7 +12,6 @@ one pass over all pieces would. Each piece then finds its place by its rank with
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
-from functools import cached_property
 from itertools import pairwise
 from os import PathLike
 
@@ -21,7 +20,6 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from scrimlake.llm.corpus import unused_name
 from scrimlake.llm.tasks import annotate
@@ -29,6 +27,7 @@ from scrimlake.llm.texts import Texts, binary_array
 from scrimlake.llm.tokenizing import (
     ChunkMemo,
     PreTokenizer,
+    load_tokenizer,
     read_definition,
     special_tokens,
     split_chunks,
@@ -212,10 +211,6 @@ class _Cutter:
         self._end = np.array([end_id], TOKEN_ID).tobytes()
         self._memo = ChunkMemo(pa.large_binary())
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        return Tokenizer.from_str(self._definition.value)
-
     def __call__(self, texts: Texts) -> tuple:
         chunks = split_chunks(texts)
         encoded = self._memo.results(chunks.vocabulary, self._encode).take(chunks.ids)
@@ -227,8 +222,9 @@ class _Cutter:
         return [ids[at : at + self._piece_bytes] for at in range(0, len(ids), self._piece_bytes)]
 
     def _encode(self, chunks: pa.Array) -> pa.Array:
-        specials, merge = special_tokens(self._tokenizer), self._tokenizer.model.tokenize
-        pre_tokens, offsets = PreTokenizer(self._tokenizer)(chunks)
+        tokenizer = load_tokenizer(self._definition.value)
+        specials, merge = special_tokens(tokenizer), tokenizer.model.tokenize
+        pre_tokens, offsets = PreTokenizer(tokenizer)(chunks)
         ids, ends = [], [0]
         for string in pre_tokens:
             ids += [specials[string]] if string in specials else [one.id for one in merge(string)]

@@ -51,6 +51,8 @@ def annotate(
                 found = zip(annotator(*block), fields, strict=True)
                 arrays = [pa.array(values, field.type) for values, field in found]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+            # Workers outlive their tasks, and NumPy cannot reuse the pages that Arrow holds on to.
+            pa.default_memory_pool().release_unused()
 
     # Otherwise a later filter on the result would be given an evaluation of its own.
     evaluated_once = annotations.asNondeterministic()

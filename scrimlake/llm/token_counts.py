@@ -4,7 +4,6 @@ Being in the vocabulary is not enough for that, because the merges may never arr
 So every entry is encoded once beforehand, and only those that come out as themselves are trusted.
 """
 
-from functools import cached_property
 from os import PathLike
 
 import numpy as np
@@ -18,6 +17,7 @@ from scrimlake.llm.texts import Texts, sum_runs
 from scrimlake.llm.tokenizing import (
     ChunkMemo,
     PreTokenizer,
+    load_tokenizer,
     read_definition,
     special_tokens,
     split_chunks,
@@ -32,7 +32,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | PathLike) -> DataFrame:
     empty table stays empty. Other columns pass through, null or not; an `n_tokens` is replaced.
     """
     definition = read_definition(tokenizer_path)
-    proven = whole_tokens(Tokenizer.from_str(definition))
+    proven = whole_tokens(load_tokenizer(definition))
     # Both are bounded by the tokenizer's file, whatever the corpus.
     shared = docs.sparkSession.sparkContext.broadcast((definition, proven))
     return annotate(docs, "n_tokens bigint", _TokenCounter(shared))
@@ -53,17 +53,15 @@ class _TokenCounter:
         self._shared = shared
         self._memo = ChunkMemo(pa.int64())
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        return Tokenizer.from_str(self._shared.value[0])
-
     def __call__(self, texts: Texts) -> tuple:
         chunks = split_chunks(texts)
         counts = self._memo.results(chunks.vocabulary, self._count).to_numpy()
         return (sum_runs(counts[chunks.ids], chunks.offsets),)
 
     def _count(self, chunks: pa.Array) -> pa.Array:
-        proven, merge = self._shared.value[1], self._tokenizer.model.tokenize
-        pre_tokens, offsets = PreTokenizer(self._tokenizer)(chunks)
+        definition, proven = self._shared.value
+        tokenizer = load_tokenizer(definition)
+        merge = tokenizer.model.tokenize
+        pre_tokens, offsets = PreTokenizer(tokenizer)(chunks)
         counts = [1 if string in proven else len(merge(string)) for string in pre_tokens]
         return pa.array(sum_runs(np.array(counts, np.int64), offsets))

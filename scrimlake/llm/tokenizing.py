@@ -10,6 +10,7 @@ import os
 import re
 import string
 from collections.abc import Callable
+from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -50,6 +51,12 @@ def read_definition(path: str | os.PathLike) -> str:
     return json.dumps(definition | {"truncation": None, "padding": None})
 
 
+@lru_cache(maxsize=1)
+def load_tokenizer(definition: str) -> Tokenizer:
+    """A worker parses a tokenizer once, not per task: each parsing leaves its heap a bit larger."""
+    return Tokenizer.from_str(definition)
+
+
 def split_chunks(texts: Texts) -> Terms:
     """Cut before each run of white space, and between a letter and a stop or a lone line end."""
     spaces, codes = texts.among(ASCII_SPACES), texts.codes
