@@ -6,7 +6,6 @@ compared exactly, not by hash, and the corpus is never shuffled.
 """
 
 from collections.abc import Iterator
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -33,12 +32,14 @@ from scrimlake.sources.storage import materialize
 
 WINDOW_WORDS = 10
 SHARD_BYTES = 2 << 20
-BENCHMARK_BLOCK_BYTES = 8 << 20
+BENCHMARK_BLOCK_BYTES = 32 << 20
 
 # All of ASCII but its letters and digits.
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _SPANS = "array<struct<first_word: bigint, end_word: bigint>>"
 _BETWEEN_DOCUMENTS, _FIRST_WORD_SYMBOL = 1, 2
+# So many words in a row are seldom in a shard by chance.
+_SHARED_WORDS = 4
 
 
 def decontaminate(
@@ -56,7 +57,7 @@ def decontaminate(
     - `n_words`, and `n_hit`, the words inside any occurrence;
     - `item_ids`, the items that occur, as sorted strings; an item without an id is not listed;
     - `removal_spans`, the maximal runs of hit words, counted from 0 with the end excluded;
-    - `clean_text`, the text with those runs cut out.
+    - `clean_text`, the text with those runs cut out. It is not searched again.
 
     Null and empty texts have no words and stay as they are. A text longer than a shard is indexed
     whole, and no phrase matches across two documents. Every row stays, repeated or not; repeated
@@ -78,7 +79,7 @@ def decontaminate(
         {"item_ids": F.array().cast("array<string>"), "removal_spans": F.array().cast(_SPANS)}
     )
     for number, items in enumerate(_benchmark_blocks(benchmark, benchmark_block_bytes)):
-        search = _ShardSearch(docs.sparkSession.sparkContext.broadcast(items), window)
+        search = _ShardSearch(docs.sparkSession.sparkContext.broadcast(_Phrases(items, window)))
         # Storing each pass keeps a task from holding more than one block.
         so_far = materialize(marked.drop("clean_text")) if number else marked
         marked = (
@@ -106,32 +107,45 @@ def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Tab
 
 
 class _Phrases:
-    """The windows of some benchmark items, as ranges of their words."""
+    """The windows of some benchmark items, in runs of neighbours that all share a few words."""
 
     def __init__(self, items: pa.Table, window: int):
         self.item_ids = items["item_id"].combine_chunks()
-        self.words = split_words(Texts.of(items["text"].to_pylist()).lowered(), _SEPARATORS)
-        lengths = np.minimum(self.words.counts, window)
-        windows = np.where(lengths > 0, self.words.counts - lengths + 1, 0)
-        self.items = np.repeat(np.arange(len(items)), windows)
-        self.starts = expand_ranges(self.words.offsets[:-1], windows)
-        self.lengths = lengths[self.items]
-
-    def symbols_in(self, shard: Terms) -> np.ndarray:
+        self._words = split_words(Texts.of(items["text"].to_pylist()).lowered(), _SEPARATORS)
+        lengths = np.minimum(self._words.counts, window)
+        windows = np.where(lengths > 0, self._words.counts - lengths + 1, 0)
+        per_run = max(window - _SHARED_WORDS, 0) + 1
+        runs = -(-windows // per_run)
+        earlier = expand_ranges(np.zeros_like(runs), runs) * per_run
+        self._items = np.repeat(np.arange(len(items)), runs)
+        self._starts = self._words.offsets[self._items] + earlier
+        self._windows = np.minimum(windows[self._items] - earlier, per_run)
+        self._lengths = lengths[self._items]
+
+    def search(self, index: FMIndex, shard: Terms) -> tuple[np.ndarray, ...]:
+        """The item, length, first row and end row of each window that occurs in a shard's index.
+
+        The words that a run shares are searched first. Without them, none of its windows can occur.
+        """
+        symbols, overhang = self._symbols_in(shard), self._windows - 1
+        low, high = index.search(symbols, self._starts + overhang, self._lengths - overhang)
+        possible = np.flatnonzero(low < high)
+        starts = expand_ranges(self._starts[possible], self._windows[possible])
+        runs = np.repeat(possible, self._windows[possible])
+        low, high = index.search(symbols, starts, self._lengths[runs])
+        found = low < high
+        return self._items[runs[found]], self._lengths[runs[found]], low[found], high[found]
+
+    def _symbols_in(self, shard: Terms) -> np.ndarray:
         """The items' words as symbols of a shard's index, and 0 for those that it lacks."""
-        places = pc.index_in(self.words.vocabulary, shard.vocabulary)
+        places = pc.index_in(self._words.vocabulary, shard.vocabulary)
         symbols = places.fill_null(-_FIRST_WORD_SYMBOL).to_numpy() + _FIRST_WORD_SYMBOL
-        return symbols[self.words.ids]
+        return symbols[self._words.ids]
 
 
 class _ShardSearch:
-    def __init__(self, items: Broadcast, window: int):
-        self._items = items
-        self._window = window
-
-    @cached_property
-    def _phrases(self) -> _Phrases:
-        return _Phrases(self._items.value, self._window)
+    def __init__(self, phrases: Broadcast):
+        self._phrases = phrases
 
     def __call__(self, texts: Texts, earlier_spans: pa.ListArray) -> tuple:
         words = split_words(texts.lowered(), _SEPARATORS)
@@ -152,26 +166,24 @@ class _ShardSearch:
 
     def _occurrences(self, words: Terms) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
         """The document, first word and end word of each occurrence, and each document's items."""
-        phrases = self._phrases
+        phrases = self._phrases.value
         symbols = np.insert(words.ids + _FIRST_WORD_SYMBOL, words.offsets[1:], _BETWEEN_DOCUMENTS)
         doc_starts = words.offsets + np.arange(len(words.offsets))
         index = FMIndex(symbols)
-        low, high = index.search(phrases.symbols_in(words), phrases.starts, phrases.lengths)
+        items, lengths, low, high = phrases.search(index, words)
 
         # Equal phrases have the same first row and length, and are located once.
-        found = np.flatnonzero(low < high)
-        identities = low[found] << 32 | phrases.lengths[found]
-        _, examples, matches = np.unique(identities, return_index=True, return_inverse=True)
-        distinct = found[examples]
+        identities = low << 32 | lengths
+        _, distinct, matches = np.unique(identities, return_index=True, return_inverse=True)
         counts = high[distinct] - low[distinct]
         positions = index.locate(expand_ranges(low[distinct], counts))
         occurring = np.repeat(np.arange(len(distinct)), counts)
         docs = owners_of(positions, doc_starts)
         firsts = positions - doc_starts[docs]
 
-        owners, items = _compose((docs, occurring), (matches, phrases.items[found]))
+        owners, items = _compose((docs, occurring), (matches, items))
         item_ids = lists_by_owner(phrases.item_ids.take(items), owners, len(words.counts))
-        return docs, firsts, firsts + phrases.lengths[distinct][occurring], item_ids
+        return docs, firsts, firsts + lengths[distinct][occurring], item_ids
 
 
 _Pairs = tuple[np.ndarray, np.ndarray]

@@ -81,6 +81,20 @@ def test_results_equal_sliding_windows_however_the_work_is_cut(spark, limits):
     assert all(len(words_of(row.clean_text)) == row.n_words - row.n_hit for row in marked)
 
 
+@pytest.mark.parametrize("window", [5, 10])
+def test_every_single_window_of_an_item_is_found_and_none_that_lacks_a_word(spark, window):
+    words = {size: [f"w{size}x{at}" for at in range(size)] for size in range(1, 3 * window)}
+    items = [(size, " ".join(own)) for size, own in words.items()]
+    windows = [own[at : at + window] for own in words.values() for at in range(len(own))]
+    parts = (part for whole in windows for part in (whole, whole[1:], whole[:-1]))
+    rows = list(enumerate(" ".join(["before", *part, "after"]) for part in parts))
+    # A shard per document, so that none is helped by the words of another.
+    marked = decontaminate(c.documents(spark, rows, 8), benchmark(spark, items), window, 1)
+
+    expected = [(doc_id, *by_sliding(text, items, window)) for doc_id, text in rows]
+    assert_same_rows(rows_of(marked.select("doc_id", "n_words", "n_hit", "item_ids")), expected)
+
+
 def test_odd_rows_are_searched_to_their_very_end(spark):
     items = [(1, c.ODD_TEXTS[-1][-200:]), (2, "LA"), (3, "two words"), (4, c.ODD_TEXTS[12])]
     marked = decontaminate(c.odd_documents(spark), benchmark(spark, items), shard_bytes=1000)
