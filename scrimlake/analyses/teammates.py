@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scrimlake.functions.rates import games_and_wins, win_rate
 from scrimlake.operators.components import connected_components
 from scrimlake.operators.joins import join_skewed
-from scrimlake.operators.pairs import repeat_meetings
+from scrimlake.operators.pairs import partnerships, repeat_meetings
 from scrimlake.plans import games
 from scrimlake.sources.accounts import tracked_accounts
 from scrimlake.sources.documents import match_documents
@@ -53,17 +53,7 @@ def premade_groups(spark: SparkSession, data_dir: DataDir) -> DataFrame:
         .dropna()
         .distinct()
     )
-    links = materialize(
-        repeat_meetings(seats, "puuid", ["match_id", "teamId"])
-        .groupBy("first", "second")
-        .agg((F.min("match_id") < F.max("match_id")).alias("met_again"))
-        .where("met_again")
-    )
-    partners = (
-        links.select(F.explode(F.array("first", "second")).alias("puuid"))
-        .groupBy("puuid")
-        .agg(F.count("*").alias("partners"))
-    )
+    links, partners = partnerships(seats, "puuid", ["match_id", "teamId"])
     circles = connected_components(links, "first", "second").toDF("puuid", "group_id")
     sizes = circles.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return (

@@ -5,9 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scrimlake.operators.joins import join_skewed
+from scrimlake.sources.storage import materialize
+
 # No game mode seats more players than this; a larger group is a crowd.
 MAX_TEAM_SIZE = 16
 
+_PAIR = ["first", "second"]
+
 
 def repeat_meetings(
     members: DataFrame, member: str, group: Sequence[str], max_team_size: int = MAX_TEAM_SIZE
@@ -24,30 +29,119 @@ def repeat_meetings(
     """
     group = list(group)
     members = members.select(member, *group)
-    sizes = members.groupBy(*group).agg(F.count("*").alias("size"))
-    crowds = sizes.where(F.col("size") > max_team_size)
+    crowds = _crowds(members, group, max_team_size)
     if crowds.isEmpty():
         return _pair_up(members, member, group)
 
-    crowded = members.join(crowds, group)
+    crowded = join_skewed(members, crowds, group)
     largest = crowded.groupBy(member).agg(F.max(F.struct("size", *group)).alias("crowd"))
     left_out = largest.select(member, "crowd.*")
     met = _pair_up(members.join(left_out, [member, *group], "left_anti"), member, group)
 
     # Of two members' largest crowds, only the smaller can hold them both.
     also_met = (
-        met.join(largest.toDF("first", "first_crowd"), "first")
-        .join(largest.toDF("second", "second_crowd"), "second")
-        .select("first", "second", F.least("first_crowd", "second_crowd").alias("crowd"))
-        .distinct()
-        .select("first", "second", "crowd.*")
+        _look_up_both(met, largest)
+        .select(*_PAIR, F.least("of_first", "of_second").alias("crowd"))
+        .select(*_PAIR, "crowd.*")
     )
-    for side in ("first", "second"):
+    for side in _PAIR:
         present = crowded.withColumnRenamed(member, side)
-        also_met = also_met.join(present, [side, *group], "left_semi")
+        also_met = join_skewed(also_met, present, [side, *group], "left_semi")
     return met.unionByName(also_met.drop("size"))
 
 
+def partnerships(
+    members: DataFrame, member: str, group: Sequence[str], max_team_size: int = MAX_TEAM_SIZE
+) -> tuple[DataFrame, DataFrame]:
+    """Links (`first`, `second`) that connect all partners, and each member's count of `partners`.
+
+    Partners share a group on at least two occasions, which the first column of `group` names.
+    Members without a partner have no row. `members` is as for `repeat_meetings`.
+
+    Where one crowd meets twice, all its members are partners. Those pairs are counted but never
+    listed: the members of exactly the same crowds form a cohort, and its least member leads it.
+    """
+    group = list(group)
+    members = members.select(member, *group)
+    crowds = _crowds(members, group, max_team_size)
+    if crowds.isEmpty():
+        links = materialize(_met_again(_pair_up(members, member, group), group))
+        return links, _totals(_ends(links), member)
+
+    crowded = join_skewed(members, crowds, group, "left_semi")
+    cohorts = materialize(_cohorts(crowded, member, group))
+    leaders = cohorts.where(F.col(member) == F.col("leader"))
+    seats = materialize(join_skewed(crowded, leaders, [member], "left_semi"))
+    with_itself = seats.select(*(F.col(member).alias(side) for side in _PAIR), *group)
+    with_others = repeat_meetings(seats, member, group, max_team_size)
+    allies = materialize(_met_again(with_itself.unionByName(with_others), group))
+    sizes = leaders.selectExpr("leader AS second", "size")
+    reach = (
+        join_skewed(allies.union(allies.select(_PAIR[::-1])).distinct(), sizes, ["second"])
+        .groupBy(F.col("first").alias("leader"))
+        .agg((F.sum("size") - 1).alias("partners"))
+    )
+    allied = join_skewed(cohorts, reach.where("partners > 0"), ["leader"])
+
+    in_teams = materialize(_pair_up(join_skewed(members, crowds, group, "anti"), member, group))
+    in_crowds = _shared_crowds(in_teams, cohorts, seats, member, group)
+    teammates = materialize(
+        _met_again(in_teams.unionByName(in_crowds), group).subtract(_met_again(in_crowds, group))
+    )
+    links = teammates.union(allies).union(allied.select("leader", member))
+    counts = _ends(teammates).union(allied.select(member, "partners"))
+    return materialize(links.where("first != second")), _totals(counts, member)
+
+
+def _crowds(members: DataFrame, group: list[str], max_team_size: int) -> DataFrame:
+    sizes = members.groupBy(*group).agg(F.count("*").alias("size"))
+    return sizes.where(F.col("size") > max_team_size)
+
+
 def _pair_up(members: DataFrame, member: str, group: list[str]) -> DataFrame:
-    first, second = (members.withColumnRenamed(member, side) for side in ("first", "second"))
-    return first.join(second, group).where(F.col("first") < F.col("second"))
+    first, second = (members.withColumnRenamed(member, side) for side in _PAIR)
+    return join_skewed(first, second, group).where(F.col("first") < F.col("second"))
+
+
+def _met_again(meetings: DataFrame, group: list[str]) -> DataFrame:
+    """The pairs that met on more than one occasion."""
+    again = (F.min(group[0]) < F.max(group[0])).alias("again")
+    return meetings.groupBy(_PAIR).agg(again).where("again").select(_PAIR)
+
+
+def _look_up_both(meetings: DataFrame, values: DataFrame) -> DataFrame:
+    """Each pair whose members both have a value, with these as `of_first` and `of_second`."""
+    pairs = meetings.select(_PAIR).distinct()
+    for side in _PAIR:
+        pairs = join_skewed(pairs, values.toDF(side, f"of_{side}"), [side])
+    return pairs
+
+
+def _cohorts(crowded: DataFrame, member: str, group: list[str]) -> DataFrame:
+    """Each member's number of `crowds`, and the `leader` and `size` of their cohort.
+
+    Sets of crowds are compared by 128-bit digests, since one member may be in any number of them.
+    """
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), *group)) for half in range(2)))
+    digests = crowded.groupBy(member).agg(digest.alias("digest"), F.count("*").alias("crowds"))
+    cohorts = digests.groupBy("digest").agg(F.min(member), F.count("*"))
+    return join_skewed(digests, cohorts.toDF("digest", "leader", "size"), ["digest"]).drop("digest")
+
+
+def _shared_crowds(
+    meetings: DataFrame, cohorts: DataFrame, seats: DataFrame, member: str, group: list[str]
+) -> DataFrame:
+    """The same pairs' meetings in crowds, sought among those of the member who has fewer."""
+    pairs = _look_up_both(meetings, cohorts.select(member, F.struct("crowds", "leader")))
+    fewer, more = (pick("of_first", "of_second")["leader"] for pick in (F.least, F.greatest))
+    possible = join_skewed(pairs.withColumn(member, fewer), seats, [member])
+    shared = join_skewed(possible.withColumn(member, more), seats, [member, *group], "left_semi")
+    return shared.select(*_PAIR, *group)
+
+
+def _ends(links: DataFrame) -> DataFrame:
+    return links.select(F.explode(F.array(_PAIR)), F.lit(1))
+
+
+def _totals(counts: DataFrame, member: str) -> DataFrame:
+    return counts.toDF(member, "some").groupBy(member).agg(F.sum("some").alias("partners"))

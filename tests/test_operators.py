@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scrimlake.operators import sequences
 from scrimlake.operators.components import connected_components
-from scrimlake.operators.pairs import repeat_meetings
+from scrimlake.operators.pairs import partnerships, repeat_meetings
 from scrimlake.operators.ranking import top_per_group
 from scrimlake.sources.storage import materialize
 from tests.comparing import assert_same_rows, rows_of
@@ -91,6 +91,48 @@ def test_a_crowd_is_not_paired_up(spark):
     assert rows_of(met) == [(0, 1, "crowd"), (0, 1, "duo")]
 
 
+def least_of_circles(edges) -> dict[int, int]:
+    circles = defaultdict(set)
+    for one, other in edges:
+        joined = circles[one] | circles[other] | {one, other}
+        circles.update(dict.fromkeys(joined, joined))
+    return {node: min(circle) for node, circle in circles.items() if len(circle) > 1}
+
+
+@pytest.mark.parametrize("max_team_size", [4, 100])
+def test_partners_equal_those_of_all_pairs_with_or_without_crowds(spark, max_team_size):
+    rng = random.Random(3)
+    teams = {
+        (game, side): rng.sample(range(120), rng.choice([2, 3, 4, 4, 4, 9, 20]))
+        for game in range(25)
+        for side in range(2)
+    }
+    # A crowd that meets twice, one on both sides of a single game, and teams from within them.
+    teams |= {(25, 0): range(200, 210), (26, 0): range(203, 212), (27, 0): [200, 201, 204, 205]}
+    teams |= {(28, 0): range(300, 310), (28, 1): range(300, 310), (29, 0): [300, 301]}
+    games = defaultdict(set)
+    for (game, _), team in teams.items():
+        for pair in combinations(sorted(team), 2):
+            games[pair].add(game)
+    expected = {pair for pair, shared in games.items() if len(shared) > 1}
+    seats = [(member, *group) for group, team in teams.items() for member in team]
+    members = materialize(spark.createDataFrame(seats, "member int, game int, side int"))
+
+    links, partners = map(rows_of, partnerships(members, "member", ["game", "side"], max_team_size))
+
+    assert set(links) <= expected
+    assert least_of_circles(links) == least_of_circles(expected)
+    assert dict(partners) == Counter(member for pair in expected for member in pair)
+
+
+def test_a_crowd_that_meets_twice_is_counted_without_pairing_it_up(spark):
+    players = spark.range(60_000).withColumnRenamed("id", "member")
+    seats = players.withColumn("game", F.expr("explode(array(-1, -2, member div 3))"))
+    links, partners = partnerships(materialize(seats), "member", ["game"])
+    assert links.count() == 59_999
+    assert rows_of(partners.groupBy("partners").count()) == [(59_999, 60_000)]
+
+
 def test_components_of_chains_hubs_and_tangles(spark):
     rng = random.Random(5)
     chain = rng.sample(range(300), 300)
@@ -101,13 +143,6 @@ def test_components_of_chains_hubs_and_tangles(spark):
         *((rng.randrange(1000, 1200), rng.randrange(1000, 1200)) for _ in range(120)),
         (2000, 2000),
     ]
-    circles = defaultdict(set)
-    for one, other in edges:
-        joined = circles[one] | circles[other] | {one, other}
-        circles.update(dict.fromkeys(joined, joined))
-
     graph = materialize(spark.createDataFrame(edges, "a int, b int"))
     found = connected_components(graph, "a", "b")
-
-    expected = [(node, min(circle)) for node, circle in circles.items() if len(circle) > 1]
-    assert_same_rows(rows_of(found), expected)
+    assert_same_rows(rows_of(found), list(least_of_circles(edges).items()))
