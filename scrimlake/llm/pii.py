@@ -5,14 +5,22 @@ what they miss, such as 'name [at] host [dot] org', a number without a country c
 that run into each other.
 """
 
+from collections.abc import Callable
 from functools import partial
+from itertools import filterfalse
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scrimlake.llm.corpus import bounded_sample, whole_text
 from scrimlake.llm.pii_examples import planted_examples
-from scrimlake.llm.pii_patterns import KINDS, digits_of, luhn_remainder, pattern_spans
+from scrimlake.llm.pii_patterns import (
+    KINDS,
+    cards_among_numbers,
+    digits_of,
+    luhn_remainder,
+    pattern_spans,
+)
 from scrimlake.llm.span_tagger import Span, SpanTagger, train_tagger
 from scrimlake.llm.tasks import annotate
 from scrimlake.llm.texts import Texts
@@ -56,8 +64,9 @@ def find_pii(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
 
     A span has a `kind`, and a `start` and an excluded `end` in code points. Spans are sorted by
     kind and start. All base spans stay; the tagger's are added where they touch none and hold what
-    their kind requires. Redaction puts the kind, as in '[EMAIL]', in place of each span; where
-    spans overlap, the first and then the longest names them all.
+    their kind requires. A card that it tags together with a neighbour, such as an expiry date, is
+    parted from it. Redaction puts the kind, as in '[EMAIL]', in place of each span; where spans
+    overlap, the first and then the longest names them all.
 
     Null and empty texts have no spans and stay as they are. Texts of any length are read whole.
     Every row stays, repeated or not, and an empty table stays empty. Other columns pass through,
@@ -81,11 +90,21 @@ def _find(tagger: SpanTagger, texts: Texts) -> tuple:
 
 
 def _additions(text: str, base: list[Span], tagged: list[Span]) -> list[Span]:
-    taken = bytearray(len(text) if tagged else 0)
-    for _, start, end in base if tagged else ():
-        taken[start:end] = b"\1" * (end - start)
-    free = (span for span in tagged if 1 not in taken[span.start : span.end])
-    return [span for span in free if _is_plausible(span.kind, text[span.start : span.end])]
+    """The tagger sees that digits are a card, but only the check digit tells where that ends."""
+    if not tagged:
+        return []
+    in_base = _overlap_test(text, base)
+    in_tagged_card = _overlap_test(text, [span for span in tagged if span.kind == "card"])
+    cards = [one for one in cards_among_numbers(text) if in_tagged_card(one) and not in_base(one)]
+    free = filterfalse(_overlap_test(text, base + cards), tagged)
+    return cards + [span for span in free if _is_plausible(span.kind, text[span.start : span.end])]
+
+
+def _overlap_test(text: str, spans: list[Span]) -> Callable[[Span], bool]:
+    covered = bytearray(len(text))
+    for _, start, end in spans:
+        covered[start:end] = b"\1" * (end - start)
+    return lambda span: 1 in covered[span.start : span.end]
 
 
 def _is_plausible(kind: str, value: str) -> bool:

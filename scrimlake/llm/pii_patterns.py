@@ -14,6 +14,11 @@ _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_A_DIGIT = re.compile(r"[^0-9]")
+_NUMBER = re.compile(r"[0-9]+")
+# How card numbers are grouped: not at all, in four fours, or as four, six and five digits.
+_GROUPED_CARD = re.compile(
+    r"(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9])"
+)
 
 
 def pattern_spans(text: str) -> list[Span]:
@@ -30,6 +35,16 @@ def pattern_spans(text: str) -> list[Span]:
     return spans
 
 
+def cards_among_numbers(text: str) -> Iterator[Span]:
+    """The valid cards in each run of numbers that holds at most one other number at either end."""
+    for run in _CARD.finditer(text):
+        for start in (run.start(), _NUMBER.match(text, run.start()).end() + 1):
+            cards = list(_cards_in_a_row(text, start, run.end()))
+            if cards and not _NOT_A_DIGIT.search(text, cards[-1].end + 1, run.end()):
+                yield from cards
+                break
+
+
 def digits_of(text: str) -> str:
     return _NOT_A_DIGIT.sub("", text)
 
@@ -50,6 +65,14 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         free_from = domain.end() if start < domain.start() else domain.start()
 
 
+def _cards_in_a_row(text: str, start: int, end: int) -> Iterator[Span]:
+    while card := _GROUPED_CARD.match(text, start, end):
+        if luhn_remainder(digits_of(card[0])):
+            return
+        yield Span("card", *card.span())
+        start = card.end() + 1
+
+
 def _is_ip(match: str) -> bool:
     parts = (part.lstrip("0") for part in match.split("."))
     return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)

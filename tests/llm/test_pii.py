@@ -13,14 +13,14 @@ from numpy.lib.stride_tricks import sliding_window_view
 from scrimlake.llm.lstm_crf import LstmCrf, decode_windows
 from scrimlake.llm.pii import find_pii, fit_pii_tagger
 from scrimlake.llm.pii_examples import planted_examples
-from scrimlake.llm.pii_patterns import KINDS, pattern_spans
+from scrimlake.llm.pii_patterns import KINDS, cards_among_numbers, pattern_spans
 from scrimlake.llm.queries import personal_data
 from scrimlake.llm.span_tagger import CORE_CHARS
 from scrimlake.llm.texts import Texts
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm import corpora as c
 
-CARD = "4111111111111111"
+CARD, GROUPED_CARD = "4111111111111111", "5555 5555 5555 4444"
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -80,6 +80,21 @@ def test_the_linear_search_finds_what_the_plain_patterns_do(parts):
 def test_long_runs_do_not_slow_the_patterns_down():
     text = f"{'a' * 500_000} {'7' * 500_000} {'0' * 9000}1.2.3.4 {'@' * 100_000}"
     assert [span.kind for span in pattern_spans(text)] == ["ip"]
+    assert len(list(cards_among_numbers(f"{text} {f'{CARD} ' * 20_000}"))) == 20_000
+
+
+@pytest.mark.parametrize(
+    ("text", "cards"),
+    [
+        (f"{GROUPED_CARD} 04/31", [GROUPED_CARD]),
+        (f"7 {CARD} {GROUPED_CARD} 123", [CARD, GROUPED_CARD]),
+        ("3782 822463 10005 2031", ["3782 822463 10005"]),
+        (f"{CARD[:-1]}2 04/31", []),
+        (f"10 20 {GROUPED_CARD} 30 40", []),
+    ],
+)
+def test_cards_are_parted_from_neighbours_but_not_picked_out_of_tables(text, cards):
+    assert [text[start:end] for _, start, end in cards_among_numbers(text)] == cards
 
 
 def test_the_loss_sums_over_all_paths(network):
@@ -143,6 +158,8 @@ def test_the_tagger_adds_what_patterns_miss_and_leaves_look_alikes(spark, tagger
     cases = {
         "né 😀 ima [at] example [dot] org or": "né 😀 [EMAIL] or",
         f"kalo +1 (415) 555-0134 {CARD} mi": "kalo [PHONE] [CARD] mi",
+        f"kalo {GROUPED_CARD} 04/31 mi": "kalo [CARD] 04/31 mi",
+        f"sa {CARD} {CARD} vel": "sa [CARD] [CARD] vel",
         "tu 10.0.0.1@example.org, sa 192.0.2.7.": "tu [EMAIL], sa [IP].",
         "ren version 2.0. pa 2031-04-12 le $1,250.00 an": None,
     }
