@@ -20,7 +20,12 @@ MIN_COSINE = 0.7
 # What a licence file declares if it is like none of the templates.
 UNRECOGNIZED = "NOASSERTION"
 
-_LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)(-[\w.]+|\.(txt|md|rst|lesser))?$"
+# What tells the licence files of one directory apart, as in LICENSE.BSD or MIT-LICENSE.
+_FAMILY = "(apache|bsd|cc|isc|mit|mpl|[al]?gpl|lesser|lib)"
+_LICENSE_FILE = (
+    rf"(?i)(^|/)({_FAMILY}[-_])?((un)?licen[sc]e|copying)"
+    rf"(-\w+|[_.]{_FAMILY}|[_.]?v?[0-9]+)*+(\.(txt|md|rst))?$"
+)
 # The words, in lower case, that make a line part of a notice.
 _CUES = ("licens", "licenc", "copyright", "rights", "permission", "distribut", "warrant", "domain")
 _LINES_BETWEEN_CUES = 3

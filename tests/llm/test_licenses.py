@@ -110,3 +110,15 @@ def test_no_files_and_no_python(spark, capsys):
     scanned = scan_licenses(c.documents(spark, []).withColumn("path", F.col("text")))
     scanned.explain()
     assert scanned.isEmpty() and "Python" not in capsys.readouterr().out
+
+
+def test_licence_files_are_told_from_source_files_by_their_names(spark):
+    declaring = "LICENSE.APACHE LICENSE_MIT.md MIT-LICENSE LICENSE-BSD-3-Clause COPYING.LIB".split()
+    ordinary = "license-checker.js license.py license_utils.txt driving-licence.txt".split()
+    rows = [(0, "LICENSE", "Licensed under the ISC License.")]
+    for name in declaring + ordinary:
+        rows += [(1, f"{name}/{name}", "Released under the MIT License."), (2, f"{name}/a.c", "")]
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id long, path string, text string"))
+
+    inherited = {row.path.split("/")[0]: row.license for row in found.where("doc_id = 2").collect()}
+    assert inherited == dict.fromkeys(declaring, "MIT") | dict.fromkeys(ordinary, "ISC")
