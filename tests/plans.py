@@ -1,7 +1,8 @@
 """Seeing the physical plans that a job runs on its way, not only that of its result."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +11,14 @@ from scrimlake.session import temporary_setting
 
 
 @contextmanager
-def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+def executed_plans(spark: SparkSession, describe: Callable = str) -> Iterator[list]:
     """Gathers the executed plan of everything that is written or checkpointed inside the block."""
     plans, frame_type = [], type(spark.range(0))
     write, checkpoint = frame_type.write.fget, frame_type.checkpoint
 
     def recorded(frame: DataFrame) -> DataFrame:
         frame.toArrow()
-        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        plans.append(describe(frame._jdf.queryExecution().executedPlan()))
         return frame
 
     full_length = temporary_setting(spark, "spark.sql.maxMetadataStringLength", 5000)
@@ -33,3 +34,35 @@ def scans_of(plans: list[str], location: str) -> list[str]:
     scans = [line for line in lines if "FileScan" in line and location in line]
     assert scans, f"nothing reads {location}"
     return scans
+
+
+class Exchange(NamedTuple):
+    """Rows that left their task. A broadcast has no `partitions`."""
+
+    columns: set[str]
+    rows: int
+    partitions: int
+
+
+def exchanges_of(spark: SparkSession, job: Callable, *arguments) -> list[Exchange]:
+    """Run a job, and return the shuffles and broadcasts behind all it writes or returns."""
+    with executed_plans(spark, lambda plan: list(_exchanges(plan))) as plans:
+        job(spark, *arguments).write.format("noop").mode("overwrite").save()
+    return [exchange for plan in plans for exchange in plan]
+
+
+def _exchanges(node) -> Iterator[Exchange]:
+    name = node.nodeName()
+    if name in ("Exchange", "BroadcastExchange"):
+        shuffled = name == "Exchange"
+        rows = node.metrics().apply("shuffleRecordsWritten" if shuffled else "numOutputRows")
+        columns = set(node.schema().fieldNames())
+        yield Exchange(columns, rows.value(), node.numPartitions() if shuffled else 0)
+    if name == "AdaptiveSparkPlan":
+        yield from _exchanges(node.executedPlan())
+    elif name.endswith("QueryStage"):
+        yield from _exchanges(node.plan())
+    else:
+        children = node.children()
+        for place in range(children.size()):
+            yield from _exchanges(children.apply(place))
