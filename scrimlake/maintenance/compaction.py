@@ -6,6 +6,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scrimlake.operators.joins import never_broadcast
+from scrimlake.operators.partitions import SMALL_SPLIT_BYTES, in_small_splits
 from scrimlake.operators.ranges import FILE_BYTES
 from scrimlake.operators.ranking import require_positive
 from scrimlake.plans import games
@@ -15,6 +17,9 @@ from scrimlake.sources.inputs import DataDir, Inputs
 from scrimlake.sources.schemas import MATCHES, WAREHOUSE_TABLES, Table
 from scrimlake.sources.warehouse import Warehouse, new_load_id
 
+# What one task sorts. A full file can hold thirty times as many rows.
+SORT_ROWS = 500_000
+
 
 def compact_warehouse(
     spark: SparkSession,
@@ -33,7 +38,9 @@ def compact_warehouse(
     warehouse.import_stored(Inputs(spark, data_dir))
     actions = [partial(compact_table, warehouse, table, file_bytes) for table in WAREHOUSE_TABLES]
     outcomes = zip(WAREHOUSE_TABLES, run_together(spark, actions))
-    return reduce(DataFrame.union, (_by_day(warehouse, table, *files) for table, files in outcomes))
+    days = (_by_day(warehouse, table, *files) for table, files in outcomes)
+    with in_small_splits(spark):
+        return storage.materialize(reduce(DataFrame.union, days))
 
 
 def compact_table(warehouse: Warehouse, table: Table, file_bytes: int) -> tuple[int, int]:
@@ -49,12 +56,36 @@ def compact_table(warehouse: Warehouse, table: Table, file_bytes: int) -> tuple[
 
     rows = spark.read.schema(table.ddl).parquet(parts.pattern_of(path, small))
     target = parts.announce_compaction(spark, path, new_load_id(), small)
-    # The salt lets the copies of one key fill several files.
-    ranged = rows.repartitionByRange(wanted, *table.key, F.rand(0))
-    ranged.sortWithinPartitions(*table.key).write.parquet(target)
+    _write_in_order(rows, table, wanted, target)
     return before, before - len(merged) + len(storage.file_sizes(spark, target))
 
 
+def _write_in_order(rows: DataFrame, table: Table, files: int, target: str) -> None:
+    """Write one range of keys per file. Large files are sorted in slices and then put together."""
+    spark = rows.sparkSession
+    per_file = max(math.ceil(rows.count() / (files * SORT_ROWS)), 1)
+    # The salt lets the copies of one key fill several slices.
+    ranged = rows.repartitionByRange(files * per_file, *table.key, F.rand(0))
+    ordered = ranged.sortWithinPartitions(*table.key)
+    with storage.scratch_folder(spark) as scratch:
+        if per_file > 1:
+            ordered.write.parquet(scratch)
+            ordered = _end_to_end(spark, table, scratch, files)
+        # Small row groups let many tasks share the reading of one large file.
+        ordered.write.option("parquet.block.size", SMALL_SPLIT_BYTES).parquet(target)
+
+
+def _end_to_end(spark: SparkSession, table: Table, folder: str, partitions: int) -> DataFrame:
+    """A folder's rows in the order of its files, with a run of neighbouring files per partition."""
+    read = spark.read.schema(table.ddl).parquet
+    names = sorted(storage.names_in(spark, folder, "part-*"), key=lambda name: (len(name), name))
+    slices = [read(f"{folder}/{name}") for name in names]
+    step = math.ceil(len(slices) / partitions)
+    runs = (reduce(DataFrame.union, slices[at : at + step]) for at in range(0, len(slices), step))
+    # Spark fuses a union of nothing but single partitions into one. A scan of no files stops that.
+    return reduce(DataFrame.union, (run.coalesce(1) for run in runs), read())
+
+
 def _by_day(warehouse: Warehouse, table: Table, files_before: int, files_after: int) -> DataFrame:
     days = warehouse.read(MATCHES).selectExpr("match_id", "date(datetime) AS match_date").distinct()
     return (
@@ -63,7 +94,7 @@ def _by_day(warehouse: Warehouse, table: Table, files_before: int, files_after:
         .count()
         .groupBy("match_id")
         .agg(F.sum("count").alias("rows"), F.count("*").alias("variants"))
-        .transform(games.join_on_match, days, "left")
+        .transform(games.join_on_match, never_broadcast(days), "left")
         .groupBy(F.lit(f"stored_{table.name}").alias("table_name"), "match_date")
         .agg(
             F.sum("rows").alias("row_count"),
