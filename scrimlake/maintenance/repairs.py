@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from scrimlake.functions.rosters import FIGURE_FIELDS
 from scrimlake.loading import rows
-from scrimlake.operators.joins import join_skewed
+from scrimlake.operators.joins import MAX_BROADCAST_KEYS, join_skewed, never_broadcast
+from scrimlake.operators.partitions import in_small_splits
 from scrimlake.operators.ranking import first_per_key
 from scrimlake.plans import games
 from scrimlake.sources.catalogs import rune_lookup
 from scrimlake.sources.documents import landed_fetches, match_documents, sound_fetches
 from scrimlake.sources.inputs import DataDir, Inputs
-from scrimlake.sources.schemas import CHAMP_STATS, FIGURES, ITEMS, MATCHES, declared_length
+from scrimlake.sources.schemas import CHAMP_STATS, FIGURES, ITEMS, MATCHES, RUNES, declared_length
 from scrimlake.sources.storage import materialize
 from scrimlake.sources.warehouse import Warehouse
 
@@ -47,6 +48,9 @@ def rune_repair_merge(
 
     Early loads gave everyone the first participant's runes. A rune that the document lacks stays
     as stored. Returns each change with the number of rows it touched.
+
+    The changes are found from keys and runes alone. Whole builds are shuffled only if there are too
+    many corrections to broadcast, and then once.
     """
     inputs, key = Inputs(spark, data_dir), list(ITEMS.key)
     target = Warehouse.apart_from(inputs, output_dir)
@@ -55,22 +59,22 @@ def rune_repair_merge(
         .withColumn("rune_names", rune_lookup(inputs))
         .select(*key, F.struct(*rows.lead_runes(F.col("player"), "rune_names")).alias("own"))
     )
-    stored = inputs.read(ITEMS).withColumnsRenamed(
-        {"primary_rune": "old_primary", "secondary_rune": "old_secondary"}
-    )
-    repaired = (
-        join_skewed(stored, documented, key, "left")
-        .withColumn("primary_rune", F.coalesce("own.primary_rune", "old_primary"))
-        .withColumn("secondary_rune", F.coalesce("own.secondary_rune", "old_secondary"))
-    )
-    target.replace(ITEMS, repaired)
-    return (
-        repaired.withColumnRenamed("primary_rune", "new_primary")
-        .withColumnRenamed("secondary_rune", "new_secondary")
-        .where("NOT (new_primary <=> old_primary AND new_secondary <=> old_secondary)")
-        .groupBy(*key, "old_primary", "old_secondary", "new_primary", "new_secondary")
-        .agg(F.count("*").alias("rows_updated"))
-    )
+    stored = inputs.read(ITEMS)
+    runes = stored.select(*key, *RUNES).toDF(*key, "old_primary", "old_secondary")
+    with in_small_splits(spark):
+        changes = materialize(
+            join_skewed(runes, never_broadcast(documented), key)
+            .withColumn("new_primary", F.coalesce("own.primary_rune", "old_primary"))
+            .withColumn("new_secondary", F.coalesce("own.secondary_rune", "old_secondary"))
+            .where("NOT (new_primary <=> old_primary AND new_secondary <=> old_secondary)")
+            .groupBy(*runes.columns, "new_primary", "new_secondary", "own")
+            .agg(F.count("*").alias("rows_updated"))
+        )
+        sized = F.broadcast if changes.count() <= MAX_BROADCAST_KEYS else never_broadcast
+        corrections = sized(changes.select(*key, "own").distinct())
+        repaired = {rune: F.coalesce(f"own.{rune}", rune) for rune in RUNES}
+        target.replace(ITEMS, join_skewed(stored, corrections, key, "left").withColumns(repaired))
+    return changes.drop("own")
 
 
 def region_backfill(
