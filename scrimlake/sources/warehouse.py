@@ -14,6 +14,7 @@ from itertools import filterfalse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scrimlake.operators.partitions import in_small_splits
 from scrimlake.operators.ranges import in_key_order
 from scrimlake.session import run_together
 from scrimlake.sources import parts, storage
@@ -79,20 +80,25 @@ class Warehouse:
         self.replace(table, self._empty(table))
 
     def import_stored(self, inputs: Inputs) -> None:
-        """Start every table that was never written as a copy of the input's, or else empty."""
+        """Start every table that was never written as a copy of the input's, or else empty.
+
+        Each task sorts and writes the rows that it read, which is order enough for later scans to
+        skip pages. Only a table with an oversized file is shuffled, to deal that file out.
+        """
 
         def start(table: Table) -> None:
             is_own = partial(storage.same_place, self.spark, self.path(table))
             source = next(filterfalse(is_own, inputs.candidates(table)), None)
             rows = self._read(table, source) if source else self._empty(table)
-            size = storage.stored_bytes(self.spark, source) if source else 0
+            size = storage.largest_file_bytes(self.spark, source) if source else 0
             self._claim(table)
             # A retried task reads its file in the same order, and so draws the same salts.
             ordered = in_key_order(rows, "match_id", size, salt=F.rand(0))
             storage.save(ordered, self.path(table, _IMPORT))
 
         unwritten = [table for table in WAREHOUSE_TABLES if not self._was_written(table)]
-        run_together(self.spark, [partial(start, table) for table in unwritten])
+        with in_small_splits(self.spark):
+            run_together(self.spark, [partial(start, table) for table in unwritten])
 
     def publish_view(self, name: str, definition: str) -> None:
         """Keep a query with the warehouse, in place of any earlier one of that name.

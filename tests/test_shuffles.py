@@ -2,7 +2,9 @@
 
 import pytest
 
+from scrimlake.loading import loads
 from scrimlake.maintenance import repairs
+from scrimlake.operators import ranges
 from scrimlake.sources.inputs import Inputs
 from scrimlake.sources.schemas import ITEMS
 from tests.comparing import rows_of
@@ -43,3 +45,15 @@ def test_a_rune_repair_shuffles_builds_only_for_many_corrections(
     changes = repairs.rune_repair_merge(spark, data, many)
     assert rows_of(changes) == [("m00", "C0", None, None, "Tide", None, 1)]
     assert rows_of(Inputs(spark, many).read(ITEMS)) == rows_of(Inputs(spark, few).read(ITEMS))
+
+
+@pytest.fixture
+def large_dump(data, monkeypatch) -> str:
+    """The builds exceed the size of a file together, but none of their files does."""
+    largest = max(file.stat().st_size for file in b.table_path(data, ITEMS).iterdir())
+    monkeypatch.setattr(ranges, "FILE_BYTES", largest)
+    return data
+
+
+def test_a_merge_by_key_shuffles_only_the_landed_build(spark, large_dump):
+    assert shuffled_builds(spark, loads.append_missing_rows, large_dump) <= 1
