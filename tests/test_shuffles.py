@@ -57,3 +57,7 @@ def large_dump(data, monkeypatch) -> str:
 
 def test_a_merge_by_key_shuffles_only_the_landed_build(spark, large_dump):
     assert shuffled_builds(spark, loads.append_missing_rows, large_dump) <= 1
+
+
+def test_a_load_per_account_shuffles_no_stored_build(spark, large_dump):
+    assert shuffled_builds(spark, loads.incremental_load_per_account, large_dump) == 0
