@@ -4,6 +4,7 @@ import pytest
 
 from scrimlake.loading import loads
 from scrimlake.maintenance import repairs
+from scrimlake.models.refresh import daily_refresh
 from scrimlake.operators import ranges
 from scrimlake.sources.inputs import Inputs
 from scrimlake.sources.schemas import ITEMS
@@ -61,3 +62,7 @@ def test_a_merge_by_key_shuffles_only_the_landed_build(spark, large_dump):
 
 def test_a_load_per_account_shuffles_no_stored_build(spark, large_dump):
     assert shuffled_builds(spark, loads.incremental_load_per_account, large_dump) == 0
+
+
+def test_the_daily_refresh_shuffles_only_the_landed_build(spark, large_dump):
+    assert shuffled_builds(spark, daily_refresh, large_dump) <= 1
