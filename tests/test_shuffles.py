@@ -66,3 +66,7 @@ def test_a_load_per_account_shuffles_no_stored_build(spark, large_dump):
 
 def test_the_daily_refresh_shuffles_only_the_landed_build(spark, large_dump):
     assert shuffled_builds(spark, daily_refresh, large_dump) <= 1
+
+
+def test_an_incremental_load_shuffles_only_the_landed_build(spark, large_dump):
+    assert shuffled_builds(spark, loads.incremental_load, large_dump) <= 1
