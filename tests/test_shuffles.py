@@ -5,7 +5,9 @@ import pytest
 from scrimlake.loading import loads
 from scrimlake.maintenance import repairs
 from scrimlake.models.refresh import daily_refresh
-from scrimlake.operators import ranges
+from scrimlake.models.reports import report_export
+from scrimlake.operators import joins, ranges
+from scrimlake.plans import games
 from scrimlake.sources.inputs import Inputs
 from scrimlake.sources.schemas import ITEMS
 from tests.comparing import rows_of
@@ -70,3 +72,19 @@ def test_the_daily_refresh_shuffles_only_the_landed_build(spark, large_dump):
 
 def test_an_incremental_load_shuffles_only_the_landed_build(spark, large_dump):
     assert shuffled_builds(spark, loads.incremental_load, large_dump) <= 1
+
+
+def test_reports_on_very_many_players_shuffle_only_their_builds(
+    spark, data, as_on_a_cluster, monkeypatch
+):
+    monkeypatch.setattr(games, "MAX_BROADCAST_KEYS", len(MATCH_IDS) - 1)
+    assert shuffled_builds(spark, report_export, data) == len(MATCH_IDS)
+
+
+def test_a_crowded_sieve_loses_no_row_and_drops_most_others(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 100)
+    rows = spark.range(20_000).selectExpr("string(id div 2) AS key", "id")
+    wanted = rows.where("id % 20 < 2")
+    kept = rows_of(joins.sieve(rows, wanted.select("key")))
+    assert set(rows_of(wanted)) <= set(kept)
+    assert len(set(kept)) == len(kept) < 4000
