@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrimlake.functions.names import fold_name
-from scrimlake.operators.joins import join_null_safe, join_skewed
+from scrimlake.operators.joins import (
+    MAX_BROADCAST_KEYS,
+    join_null_safe,
+    join_skewed,
+    never_broadcast,
+)
+from scrimlake.operators.partitions import in_small_splits
 from scrimlake.operators.ranking import first_per_key
 from scrimlake.session import run_together
 from scrimlake.sources import storage
@@ -25,7 +31,8 @@ def enforce_keys(
     inputs = Inputs(spark, data_dir)
     target = Warehouse.apart_from(inputs, output_dir)
     jobs = [partial(_enforce_key, table, inputs, target) for table in WAREHOUSE_TABLES]
-    return reduce(DataFrame.union, run_together(spark, jobs))
+    with in_small_splits(spark):
+        return reduce(DataFrame.union, run_together(spark, jobs))
 
 
 def merge_usernames(
@@ -55,18 +62,21 @@ def merge_usernames(
 
 
 def _enforce_key(table: Table, inputs: Inputs, target: Warehouse) -> DataFrame:
-    """The table is read once, into its distinct rows with their counts. All else follows those."""
+    """Only matches with a repeated key have their rows compared. The others are just copied."""
     key = list(table.key)
     # A fixed order makes every rerun keep the same row, and prefers values to nulls.
     preference = [F.asc_nulls_last(column) for column in table.columns if column not in key]
-    variants = storage.materialize(inputs.read(table).groupBy(table.columns).count())
+    unique, suspect = _split_off_repeats(inputs.read(table), key)
+    variants = storage.materialize(suspect.groupBy(table.columns).count())
     keys = variants.groupBy(key).agg(F.sum("count").alias("copies"), F.count("*").alias("variants"))
 
     def rewrite() -> None:
-        target.replace(table, first_per_key(variants, key, preference))
+        chosen = first_per_key(variants, key, preference).drop("count")
+        target.replace(table, unique.unionByName(chosen))
 
     def set_aside() -> None:
-        rivals = join_skewed(variants, keys.where("variants > 1"), key, "left_semi")
+        contested = never_broadcast(keys.where("variants > 1"))
+        rivals = join_skewed(variants, contested, key, "left_semi")
         kept = first_per_key(rivals, key, preference)
         dropped = join_null_safe(rivals, kept, table.columns, "left_anti")
         path = storage.output_path(inputs.spark, target.root, f"dropped/{table.name}")
@@ -83,5 +93,18 @@ def _enforce_key(table: Table, inputs: Inputs, target: Warehouse) -> DataFrame:
     )
 
 
+def _split_off_repeats(rows: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of matches in which no key repeats, and all other rows."""
+    repeats = rows.groupBy(key).count().where("count > 1")
+    matches = storage.materialize(repeats.selectExpr("match_id", "true AS repeats").distinct())
+    if matches.count() <= MAX_BROADCAST_KEYS:
+        marked = rows.join(F.broadcast(matches), "match_id", "left")
+    else:
+        joined = join_skewed(rows, never_broadcast(matches), ["match_id"], "left")
+        marked = storage.materialize(joined)
+    suspect = F.isnotnull("repeats") | F.isnull("match_id")
+    return marked.where(~suspect).drop("repeats"), marked.where(suspect).drop("repeats")
+
+
 def _sub_key(table: Table) -> Column:
     return F.col(table.key[1]) if len(table.key) > 1 else F.lit("")

@@ -3,7 +3,7 @@
 import pytest
 
 from scrimlake.loading import loads
-from scrimlake.maintenance import repairs
+from scrimlake.maintenance import keys, repairs
 from scrimlake.models.refresh import daily_refresh
 from scrimlake.models.reports import report_export
 from scrimlake.operators import joins, ranges
@@ -88,3 +88,17 @@ def test_a_crowded_sieve_loses_no_row_and_drops_most_others(spark, monkeypatch):
     kept = rows_of(joins.sieve(rows, wanted.select("key")))
     assert set(rows_of(wanted)) <= set(kept)
     assert len(set(kept)) == len(kept) < 4000
+
+
+def test_enforcing_keys_compares_only_the_matches_with_a_repeat(spark, tmp_path, monkeypatch):
+    builds = [b.build(match_id, "C0", ["Axe"]) for match_id in (*MATCH_IDS, None)]
+    rivals = [b.build(match_id, "C0", ["Bow"]) for match_id in ("m00", None)]
+    data = b.write_tables(tmp_path / "data", items=builds + rivals)
+    few, many = str(tmp_path / "few"), str(tmp_path / "many")
+    assert shuffled_builds(spark, keys.enforce_keys, data, few) == 4
+
+    monkeypatch.setattr(keys, "MAX_BROADCAST_KEYS", 0)
+    report = keys.enforce_keys(spark, data, many).select("match_id", "copies", "variants")
+    assert set(rows_of(report)) == {("m00", 2, 2), (None, 2, 2)}
+    written = rows_of(Inputs(spark, many).read(ITEMS))
+    assert written == rows_of(Inputs(spark, few).read(ITEMS)) and len(written) == len(builds)
