@@ -10,6 +10,7 @@ from scrimlake.operators import joins, ranges
 from scrimlake.plans import games
 from scrimlake.sources.inputs import Inputs
 from scrimlake.sources.schemas import ITEMS
+from scrimlake.streaming.champions import stream_best_build
 from tests.comparing import rows_of
 from tests.plans import exchanges_of
 
@@ -102,3 +103,7 @@ def test_enforcing_keys_compares_only_the_matches_with_a_repeat(spark, tmp_path,
     assert set(rows_of(report)) == {("m00", 2, 2), (None, 2, 2)}
     written = rows_of(Inputs(spark, many).read(ITEMS))
     assert written == rows_of(Inputs(spark, few).read(ITEMS)) and len(written) == len(builds)
+
+
+def test_the_build_stream_shuffles_only_builds_with_a_player(spark, data, as_on_a_cluster):
+    assert shuffled_builds(spark, stream_best_build, data) == len(MATCH_IDS)
