@@ -3,6 +3,8 @@
 import pytest
 
 from scrimlake.analyses.matchups import roster_pair_win_rates
+from scrimlake.learning.outcomes import draft_win_model
+from tests import builders as b
 from tests.plans import exchanges_of
 
 
@@ -23,3 +25,7 @@ def broadcast_rows(spark, job, data: str) -> int:
 
 def test_roster_pairs_broadcast_neither_rosters_nor_matches(spark, data):
     assert broadcast_rows(spark, roster_pair_win_rates, data) == 0
+
+
+def test_drafts_are_put_together_without_a_broadcast(spark, data):
+    assert broadcast_rows(spark, draft_win_model, data) == 0
