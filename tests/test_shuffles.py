@@ -11,6 +11,7 @@ from scrimlake.plans import games
 from scrimlake.sources.inputs import Inputs
 from scrimlake.sources.schemas import ITEMS
 from scrimlake.streaming.champions import stream_best_build
+from tests import builders as b
 from tests.comparing import rows_of
 from tests.plans import exchanges_of
 
@@ -107,3 +108,7 @@ def test_enforcing_keys_compares_only_the_matches_with_a_repeat(spark, tmp_path,
 
 def test_the_build_stream_shuffles_only_builds_with_a_player(spark, data, as_on_a_cluster):
     assert shuffled_builds(spark, stream_best_build, data) == len(MATCH_IDS)
+
+
+def test_a_full_refresh_shuffles_only_the_landed_build(spark, large_dump):
+    assert shuffled_builds(spark, loads.full_refresh_rehearsal, large_dump) <= 1
