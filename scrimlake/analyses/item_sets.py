@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scrimlake.functions.names import UNKNOWN, is_known
 from scrimlake.functions.rates import group_total, weighted_games_and_wins, win_rate
-from scrimlake.operators.partitions import partition_for_fan_out
+from scrimlake.operators.partitions import in_small_splits, partition_for_fan_out
 from scrimlake.operators.ranking import top_per_group
 from scrimlake.plans import games
 from scrimlake.plans.builds import ITEM_SEPARATOR, real_items, weighted_picks, with_held_items
@@ -99,17 +99,21 @@ def similar_champs(spark: SparkSession, data_dir: DataDir, count: int = 5) -> Da
     """The champions built most like each champion, by the cosine of their item counts.
 
     Champions are compared only after `items` is reduced to one count per champion and item, a
-    table that the game's catalogues bound however many matches there are.
+    table that the game's catalogues bound however many matches there are. The copies of a build are
+    merged before its items get a row each, so no task holds an entry per match and item.
     """
     profiles = (
         Inputs(spark, data_dir)
         .read(ITEMS)
-        .select(*ITEMS.key, F.explode(real_items()).alias("item"))
+        .groupBy(*ITEMS.key)
+        .agg(F.collect_set(real_items()).alias("copies"))
+        .select(*ITEMS.key, F.explode(F.array_distinct(F.flatten("copies"))).alias("item"))
         .groupBy("champ_name", "item")
-        .agg(F.count_distinct("match_id").cast("double").alias("uses"))
+        .agg(F.count("match_id").cast("double").alias("uses"))
     )
     part = F.col("uses") / F.sqrt(group_total(F.col("uses") ** 2, "champ_name"))
-    unit = materialize(profiles.select("champ_name", "item", part.alias("part")))
+    with in_small_splits(spark):
+        unit = materialize(profiles.select("champ_name", "item", part.alias("part")))
     cosines = (
         unit.join(unit.toDF("other_champ", "item", "other_part"), "item")
         .where("champ_name != other_champ")

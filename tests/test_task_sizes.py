@@ -1,5 +1,6 @@
 """The work and memory of one task do not follow the size of a table."""
 
+from scrimlake.analyses.item_sets import similar_champs
 from scrimlake.maintenance import compaction
 from scrimlake.sources import storage
 from scrimlake.sources.inputs import Inputs
@@ -24,3 +25,9 @@ def test_a_large_compacted_file_is_sorted_by_several_tasks(spark, tmp_path, monk
     files = sorted(warehouse.read(MATCHES).inputFiles())
     assert len(files) == 2
     assert [row.match_id for file in files for row in spark.read.parquet(file).collect()] == ids
+
+
+def test_item_profiles_hold_one_entry_per_build_and_not_per_item(spark, tmp_path):
+    builds = [b.build(f"m{n}", champ, ITEM_NAMES) for n in range(50) for champ in ("C0", "C1")]
+    moved = exchanges_of(spark, similar_champs, b.write_tables(tmp_path, items=builds * 2))
+    assert max(one.rows for one in moved) == len(builds)
