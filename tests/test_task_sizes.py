@@ -1,11 +1,14 @@
 """The work and memory of one task do not follow the size of a table."""
 
 from scrimlake.analyses.item_sets import similar_champs
+from scrimlake.learning.build_advice import draft_aware_build
+from scrimlake.learning.common import WinModel
 from scrimlake.maintenance import compaction
 from scrimlake.sources import storage
 from scrimlake.sources.inputs import Inputs
 from scrimlake.sources.schemas import MATCHES
 from scrimlake.sources.warehouse import Warehouse
+from tests import builders as b
 from tests.plans import exchanges_of
 
 ITEM_NAMES = ["Axe", "Bow", "Cap", "Dart", "Egg", "Fan"]
@@ -31,3 +34,24 @@ def test_item_profiles_hold_one_entry_per_build_and_not_per_item(spark, tmp_path
     builds = [b.build(f"m{n}", champ, ITEM_NAMES) for n in range(50) for champ in ("C0", "C1")]
     moved = exchanges_of(spark, similar_champs, b.write_tables(tmp_path, items=builds * 2))
     assert max(one.rows for one in moved) == len(builds)
+
+
+def test_build_options_are_scored_by_several_tasks(spark, tmp_path, monkeypatch):
+    picks = [(f"m{number}", f"C{number % 20}") for number in range(40)]
+    starts = [b.START.replace(month=2)] * 20 + [b.START] * 20
+    data = b.write_tables(
+        tmp_path,
+        matches=[b.match(match_id, start) for (match_id, _), start in zip(picks, starts)],
+        player_info=[b.player(match_id, "ana", champ) for match_id, champ in picks],
+        champs=[b.roster(match_id, [champ], ["Foe"]) for match_id, champ in picks],
+        items=[b.build(*pick, ITEM_NAMES) for pick in picks],
+    )
+    tasks, effect = [], WinModel.effect
+
+    def counted(model, options, *arguments):
+        tasks.append(options.rdd.getNumPartitions())
+        return effect(model, options, *arguments)
+
+    monkeypatch.setattr(WinModel, "effect", counted)
+    assert draft_aware_build(spark, data).count() == 20
+    assert tasks == [int(spark.conf.get("spark.sql.shuffle.partitions"))]
