@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from scrimlake.functions.names import fold_name
 from scrimlake.loading import rows
 from scrimlake.loading.validation import rejections, screen_fetches
-from scrimlake.operators.joins import missing_from
-from scrimlake.operators.ranges import in_key_order, within_ranges_of
+from scrimlake.operators.joins import touched_keys, without_keys
+from scrimlake.operators.partitions import DOCUMENT_SPLIT_BYTES, in_small_splits
+from scrimlake.operators.ranges import within_ranges_of
 from scrimlake.session import run_together
 from scrimlake.sources import storage
 from scrimlake.sources.accounts import tracked_accounts
-from scrimlake.sources.documents import HTTP_OK, first_fetches, is_sound
+from scrimlake.sources.documents import HTTP_OK, is_sound
 from scrimlake.sources.inputs import Inputs
 from scrimlake.sources.schemas import (
     CHAMP_STATS,
@@ -93,35 +94,36 @@ class Loader:
         """Load each match with a tracked participant from its first sound fetch.
 
         `where` narrows these matches down before their participants are looked up, and `choose`
-        after that. `reset` empties the tables, but only once all documents have been read.
+        after that, among the short rows of `tracked_matches`. `reset` empties the tables, but only
+        once all documents have been read.
         """
         spark, load_id = self.inputs.spark, new_load_id()
         accounts = tracked_accounts(self.inputs)
         fields = [field for table in self.tables for field in rows.TABLE_FIELDS[table]]
         wanted = F.lit(True) if where is None else where
-        with storage.scratch_folder(spark) as scratch:
+        with in_small_splits(spark, DOCUMENT_SPLIT_BYTES), storage.scratch_folder(spark) as scratch:
             screened = storage.save(screen_fetches(fetches, fields), f"{scratch}/fetches")
 
             def fill_tables() -> dict[str, int]:
                 if not self.tables:
                     return {}
-                documents = first_fetches(screened.where(is_sound()).drop("body"))
+                sound = screened.where(is_sound()).drop("body")
                 stored = self._stored_near(screened.where(wanted), "match_id", self.tables)
-                matches = rows.with_tracked(documents.where(wanted), accounts, "match_id")
+                tracked = rows.tracked_matches(sound, accounts, wanted)
+                chosen = storage.save(tracked, f"{scratch}/tracked")
                 if choose:
-                    matches = choose(matches, stored)
+                    chosen = storage.save(choose(chosen, stored), f"{scratch}/chosen")
+                matches = rows.with_documents(chosen, sound)
                 if len(self.tables) > 1:
-                    size = storage.stored_bytes(spark, f"{scratch}/fetches")
-                    ordered = in_key_order(matches, "match_id", size)
-                    matches = storage.save(ordered, f"{scratch}/matches")
+                    matches = storage.save(matches, f"{scratch}/documents")
                 if reset:
                     self._for_each(self.tables, self.warehouse.truncate)
-                return self._append_matches(matches, stored, load_id)
+                return self._append_matches(matches, chosen, stored, load_id, scratch)
 
             def quarantine() -> int:
                 stored = self._stored_near(screened, "fetch_id", [QUARANTINE])
                 rejected = rejections(fetches, screened, accounts)
-                new = self._unstored(QUARANTINE, rejected, screened, stored)
+                new = self._unstored(QUARANTINE, rejected, screened, stored, scratch)
                 return self.warehouse.append(QUARANTINE, new, load_id)
 
             seen = screened.where(F.col("status") == HTTP_OK).select("match_id").distinct()
@@ -136,9 +138,11 @@ class Loader:
         near = within_ranges_of(batch, key)
         return lambda table: self.warehouse.read(table).where(near)
 
-    def _append_matches(self, matches: DataFrame, stored: Stored, load_id: str) -> dict[str, int]:
+    def _append_matches(
+        self, matches: DataFrame, batch: DataFrame, stored: Stored, load_id: str, scratch: str
+    ) -> dict[str, int]:
         def append(table: Table) -> int:
-            new = self._unstored(table, self._rows(table, matches), matches, stored)
+            new = self._unstored(table, self._rows(table, matches), batch, stored, scratch)
             return self.warehouse.append(table, new, load_id)
 
         first = [table for table in self.tables if table is not self.written_last]
@@ -146,14 +150,15 @@ class Loader:
         return self._for_each(first, append) | self._for_each(last, append)
 
     def _unstored(
-        self, table: Table, offered: DataFrame, batch: DataFrame, stored: Stored
+        self, table: Table, offered: DataFrame, batch: DataFrame, stored: Stored, scratch: str
     ) -> DataFrame:
         if not self.warehouse.has(table):
             return offered
         present = stored(table)
         if table is PLAYER_INFO and self.fold_stored_usernames:
             present = present.withColumn("username", fold_name("username"))
-        return missing_from(offered, present, table.key, batch)
+        touched = touched_keys(present, table.key, batch)
+        return without_keys(offered, storage.save(touched, f"{scratch}/{table.name}_keys"))
 
     def _rows(self, table: Table, matches: DataFrame) -> DataFrame:
         builders = {

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from scrimlake.functions.names import fold_name
 from scrimlake.functions.rosters import first_of_each
 from scrimlake.loading.loader import Loader, LoadReport, Stored
-from scrimlake.operators.joins import join_skewed, missing_from
+from scrimlake.operators.joins import join_skewed, missing_from, never_broadcast
 from scrimlake.operators.ranges import within_ranges_of
 from scrimlake.operators.ranking import require_positive, top_per_group
 from scrimlake.plans import games
@@ -201,9 +201,9 @@ def _account_marks(warehouse: Warehouse) -> DataFrame:
         matches, players = matches.where(near), players.where(near)
         previous = [warehouse.last_pinned(_ACCOUNT_MARKS)]
     starts = matches.select("match_id", F.col("datetime").alias("mark"))
-    own = games.join_on_match(_player_keys(players), starts.distinct()).drop("match_id")
+    own = games.join_on_match(_player_keys(players), never_broadcast(starts.distinct()))
     overall = starts.selectExpr("string(NULL) AS username", "max(mark) AS mark")
-    marks = reduce(DataFrame.unionByName, [own, overall, *previous])
+    marks = reduce(DataFrame.unionByName, [own.drop("match_id"), overall, *previous])
     return marks.groupBy("username").agg(F.max("mark").alias("mark"))
 
 

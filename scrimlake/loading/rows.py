@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from scrimlake.functions import rosters
 from scrimlake.functions.names import is_named
-from scrimlake.operators.joins import join_skewed
+from scrimlake.operators.joins import join_skewed, never_broadcast, sieve
+from scrimlake.operators.ranking import first_per_key
 from scrimlake.sources import catalogs
 from scrimlake.sources.documents import ITEM_FIELDS
 from scrimlake.sources.inputs import Inputs
@@ -35,6 +36,8 @@ TABLE_FIELDS = {
     CHAMP_STATS: rosters.FIGURE_FIELDS,
 }
 
+_FETCH = ["match_id", "landing"]
+
 
 def with_tracked(
     documents: DataFrame, accounts: DataFrame, key: str, how: str = "inner"
@@ -44,14 +47,31 @@ def with_tracked(
     `key` identifies a document. `tracked` lists `seat` (from 0), `puuid` and `username` in seat
     order. Documents in which nobody is tracked drop out, unless `how` is 'left'.
     """
-    seats = documents.select(key, F.posexplode("participants.puuid").alias("seat", "puuid"))
-    tracked = (
-        join_skewed(seats, accounts, ["puuid"])
-        .groupBy(key)
-        .agg(F.sort_array(F.collect_list(F.struct("seat", "puuid", "username"))).alias("tracked"))
+    tracked = _tracked_seats(documents, accounts, [key])
+    return _with_friend_team(documents.join(tracked, key, how))
+
+
+def tracked_matches(sound: DataFrame, accounts: DataFrame, where: Column) -> DataFrame:
+    """A short row for each match whose first sound fetch meets `where` and has somebody tracked.
+
+    It holds `match_id`, `datetime`, `tracked` as in `with_tracked`, and what `with_documents` needs
+    to find the rest. Choosing among these rows moves no document.
+    """
+    fetches = _with_landing(sound).where(F.col("match_id").isNotNull())
+    firsts = _first_landed(fetches).where(where).select(*_FETCH, "datetime")
+    tracked = _tracked_seats(fetches.where(where), accounts, _FETCH)
+    return firsts.join(never_broadcast(tracked), _FETCH)
+
+
+def with_documents(chosen: DataFrame, sound: DataFrame) -> DataFrame:
+    """Add to stored rows of `tracked_matches` their document and `friend_team`.
+
+    These documents are shuffled once, and nearly all others are dropped in the scan.
+    """
+    documents = _first_landed(sieve(_with_landing(sound), chosen.select(_FETCH))).select(
+        "match_id", "patch_id", "game_duration", "game_mode", "participants"
     )
-    first_tracked = F.get("participants", F.get("tracked", 0)["seat"])
-    return documents.join(tracked, key, how).withColumn("friend_team", first_tracked["teamId"])
+    return _with_friend_team(documents.join(never_broadcast(chosen.drop("landing")), "match_id"))
 
 
 def match_rows(matches: DataFrame) -> DataFrame:
@@ -146,5 +166,32 @@ def lead_runes(player: Column, lookup: str) -> list[Column]:
     ]
 
 
+def _with_landing(sound: DataFrame) -> DataFrame:
+    """Add `landing`, which orders fetches by id and parts those that share one but not a roster."""
+    digest = F.xxhash64("datetime", F.col("participants.puuid").cast("string"))
+    return sound.withColumn("landing", F.struct("fetch_id", digest.alias("digest")))
+
+
+def _first_landed(fetches: DataFrame) -> DataFrame:
+    return first_per_key(fetches, ["match_id"], ["landing"])
+
+
+def _tracked_seats(documents: DataFrame, accounts: DataFrame, key: list[str]) -> DataFrame:
+    seats = documents.select(*key, F.posexplode("participants.puuid").alias("seat", "puuid"))
+    return (
+        join_skewed(sieve(seats, accounts.select("puuid")), accounts, ["puuid"])
+        .groupBy(key)
+        .agg(
+            F.sort_array(F.collect_set(F.struct("seat", "puuid", "username"))).alias("tracked"),
+            F.min("seat").alias("friend_seat"),
+        )
+    )
+
+
+def _with_friend_team(documents: DataFrame) -> DataFrame:
+    friend = F.get("participants", "friend_seat")
+    return documents.withColumn("friend_team", friend["teamId"]).drop("friend_seat")
+
+
 def _fitting(matches: DataFrame) -> DataFrame:
     return matches.where(rosters.fits_roster(F.col("friend_team")))
