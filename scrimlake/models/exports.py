@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scrimlake.functions.names import is_named
 from scrimlake.functions.rosters import TEAM_SIZE
-from scrimlake.operators.joins import join_skewed
+from scrimlake.operators.joins import join_skewed, without_copies
 from scrimlake.operators.partitions import sized_for_fan_out
 from scrimlake.plans import games
 from scrimlake.sources import storage
@@ -21,6 +21,14 @@ from scrimlake.sources.schemas import (
     RUNES,
 )
 
+# Every page of the wide files holds all kinds of champions, items and figures. Their statistics
+# would cost time for each value and let no reader skip anything.
+_MATCH_STATISTICS_ONLY = {
+    "parquet.size.statistics.enabled": "false",
+    "parquet.column.statistics.enabled": "false",
+    **{f"parquet.column.statistics.enabled#{column}": "true" for column in MATCHES.columns},
+}
+
 
 def wide_match_export(
     spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
@@ -32,7 +40,8 @@ def wide_match_export(
     """
     inputs = Inputs(spark, data_dir)
     figures = games.champion_figures(inputs, *FIGURES).withColumnRenamed("champ_name", "stat_champ")
-    builds = inputs.read(ITEMS).distinct().withColumnRenamed("champ_name", "item_champ")
+    builds = without_copies(inputs.read(ITEMS), ITEMS.key)
+    builds = builds.withColumnRenamed("champ_name", "item_champ")
     matches = games.matches(inputs, *MATCHES.columns[1:])
     rosters = games.join_on_match(matches, inputs.read(CHAMPS).distinct())
     # Were the two large tables broadcast, the few tasks that read rosters would write everything.
@@ -41,8 +50,9 @@ def wide_match_export(
         .transform(games.join_on_match, builds.hint("merge"))
         .select(*rosters.columns, *builds.columns[1:], *figures.columns[1:])
     )
+    path = storage.output_path(spark, output_dir, "wide_matches")
     with sized_for_fan_out(spark, 2 * TEAM_SIZE):
-        export = storage.save(wide, storage.output_path(spark, output_dir, "wide_matches"))
+        export = storage.save(wide, path, options=_MATCH_STATISTICS_ONLY)
     return export.drop("region", *PURCHASE_TIMES)
 
 

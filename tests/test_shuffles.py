@@ -1,9 +1,11 @@
 """Stored builds, the largest table, are shuffled only as far as a job has to look at them."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from scrimlake.loading import loads
 from scrimlake.maintenance import keys, repairs
+from scrimlake.models.exports import wide_match_export
 from scrimlake.models.refresh import daily_refresh
 from scrimlake.models.reports import report_export
 from scrimlake.operators import joins, ranges
@@ -112,3 +114,22 @@ def test_the_build_stream_shuffles_only_builds_with_a_player(spark, data, as_on_
 
 def test_a_full_refresh_shuffles_only_the_landed_build(spark, large_dump):
     assert shuffled_builds(spark, loads.full_refresh_rehearsal, large_dump) <= 1
+
+
+def test_the_wide_export_compares_only_repeated_builds_and_indexes_only_matches(spark, tmp_path):
+    builds = [b.build(match_id, "C0", ["Axe"]) for match_id in MATCH_IDS]
+    data = b.write_tables(
+        tmp_path / "data",
+        matches=[b.match(match_id) for match_id in MATCH_IDS],
+        champs=[b.roster(match_id, ["C0"], ["C5"]) for match_id in MATCH_IDS],
+        champ_stats=[b.figures(match_id, "C0") for match_id in MATCH_IDS],
+        items=[*builds, builds[0], b.build("m00", "C0", ["Bow"]), *[b.build("m01", None, [])] * 2],
+    )
+    exchanges = exchanges_of(spark, wide_match_export, data, str(tmp_path))
+    assert sum(one.rows for one in exchanges if "item1" in one.columns) == len(MATCH_IDS) + 2 + 3
+
+    files = [pq.read_metadata(file) for file in tmp_path.glob("wide_matches/*.parquet")]
+    assert sum(file.num_rows for file in files) == len(MATCH_IDS) + 2
+    columns = max(files, key=lambda file: file.num_rows).row_group(0).to_dict()["columns"]
+    indexed = {column["path_in_schema"] for column in columns if column["is_stats_set"]}
+    assert {"match_id", "datetime"} <= indexed and "item1" not in indexed
