@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scrimlake.loading.loads import load_after_mark
 from scrimlake.models.player_view import player_match_stats
 from scrimlake.models.win_rates import champ_win_rates, ranked_results
-from scrimlake.operators.joins import join_null_safe
+from scrimlake.operators.joins import join_null_safe, sieve
 from scrimlake.session import run_together
 from scrimlake.sources.inputs import DataDir, Inputs
 from scrimlake.sources.schemas import MATCHES, PLAYER_INFO
@@ -32,7 +32,8 @@ def daily_refresh(
             lambda: player_match_stats(spark, warehouse.root, database, warehouse.root),
         ],
     )
-    added = ranked_results(warehouse.read(PLAYER_INFO), warehouse.read(MATCHES, report.load_id))
+    new = warehouse.read(MATCHES, report.load_id)
+    added = ranked_results(sieve(warehouse.read(PLAYER_INFO), new.select("match_id")), new)
     return join_null_safe(win_rates, added, ["player_champ"], "left").select(
         *win_rates.columns, F.zeroifnull("games").alias("new_games")
     )

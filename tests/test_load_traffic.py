@@ -5,6 +5,7 @@ from datetime import timedelta
 import pytest
 
 from scrimlake.loading import loads
+from scrimlake.models.refresh import daily_refresh
 from scrimlake.operators import joins, ranges
 from scrimlake.sources.schemas import MATCH_DOCS
 from tests import builders as b
@@ -66,3 +67,11 @@ def test_fetches_that_share_an_id_are_neither_doubled_nor_mixed(spark, tmp_path)
     first, second = (row[:4] for row in contents(spark, str(tmp_path / "lake"))["player_info"])
     assert first == ("a", "ana", "100", "C0")
     assert second in {("b", "ana", "100", "C0"), ("b", "bo", "100", "C1")}
+
+
+def test_the_daily_refresh_counts_new_games_among_their_own_players(spark, data):
+    result = daily_refresh(spark, data)
+    assert rows_of(result) == [("C0", 100.0, len(STORED) + len(NEW), len(NEW))]
+    # Once to count each pick's copies, and once to meet the match.
+    exchanges = exchanges_of(spark, lambda _: result)
+    assert shuffled(exchanges, "match_id", "player_champ") == 2 * len(NEW)
