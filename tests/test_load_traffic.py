@@ -75,3 +75,9 @@ def test_the_daily_refresh_counts_new_games_among_their_own_players(spark, data)
     # Once to count each pick's copies, and once to meet the match.
     exchanges = exchanges_of(spark, lambda _: result)
     assert shuffled(exchanges, "match_id", "player_champ") == 2 * len(NEW)
+
+
+def test_an_incremental_load_shuffles_only_the_new_documents(spark, data):
+    exchanges = exchanges_of(spark, loads.incremental_load, data)
+    assert shuffled(exchanges, "participants") == len(NEW)
+    assert shuffled(exchanges, "champ_name") == 1
