@@ -81,3 +81,9 @@ def test_an_incremental_load_shuffles_only_the_new_documents(spark, data):
     exchanges = exchanges_of(spark, loads.incremental_load, data)
     assert shuffled(exchanges, "participants") == len(NEW)
     assert shuffled(exchanges, "champ_name") == 1
+
+
+def test_a_full_refresh_shuffles_one_document_for_each_match(spark, data):
+    exchanges = exchanges_of(spark, loads.full_refresh_rehearsal, data)
+    assert shuffled(exchanges, "participants") == len(STORED) + len(NEW)
+    assert shuffled(exchanges, "champ_name") == 0
