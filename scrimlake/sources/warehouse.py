@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrimlake.operators.partitions import in_small_splits
-from scrimlake.operators.ranges import in_key_order
+from scrimlake.operators.ranges import in_key_order, scan_in_key_order
 from scrimlake.session import run_together
 from scrimlake.sources import parts, storage
 from scrimlake.sources.inputs import Inputs
@@ -83,7 +83,7 @@ class Warehouse:
         """Start every table that was never written as a copy of the input's, or else empty.
 
         Each task sorts and writes the rows that it read, which is order enough for later scans to
-        skip pages. Only a table with an oversized file is shuffled, to deal that file out.
+        skip pages. Only a table with an oversized row group is shuffled, to deal that group out.
         """
 
         def start(table: Table) -> None:
@@ -92,9 +92,7 @@ class Warehouse:
             rows = self._read(table, source) if source else self._empty(table)
             size = storage.largest_file_bytes(self.spark, source) if source else 0
             self._claim(table)
-            # A retried task reads its file in the same order, and so draws the same salts.
-            ordered = in_key_order(rows, "match_id", size, salt=F.rand(0))
-            storage.save(ordered, self.path(table, _IMPORT))
+            storage.save(scan_in_key_order(rows, "match_id", size), self.path(table, _IMPORT))
 
         unwritten = [table for table in WAREHOUSE_TABLES if not self._was_written(table)]
         with in_small_splits(self.spark):

@@ -2,12 +2,13 @@
 
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from scrimlake.loading import loads
 from scrimlake.models.refresh import daily_refresh
 from scrimlake.operators import joins, ranges
-from scrimlake.sources.schemas import MATCH_DOCS
+from scrimlake.sources.schemas import ITEMS, MATCH_DOCS
 from tests import builders as b
 from tests.comparing import contents, rows_of
 from tests.plans import Exchange, exchanges_of
@@ -87,3 +88,26 @@ def test_a_full_refresh_shuffles_one_document_for_each_match(spark, data):
     exchanges = exchanges_of(spark, loads.full_refresh_rehearsal, data)
     assert shuffled(exchanges, "participants") == len(STORED) + len(NEW)
     assert shuffled(exchanges, "champ_name") == 0
+
+
+@pytest.fixture
+def one_large_file(data, settings, monkeypatch) -> str:
+    """The stored builds lie in one oversized file of small row groups, highest key first."""
+    (file,) = b.table_path(data, ITEMS).iterdir()
+    builds = pq.read_table(file).sort_by([("match_id", "descending")])
+    pq.write_table(builds, file, row_group_size=20)
+    settings({"spark.sql.files.maxPartitionBytes": str(file.stat().st_size // 10)})
+    monkeypatch.setattr(ranges, "FILE_BYTES", file.stat().st_size // 2)
+    return data
+
+
+def test_an_incremental_load_imports_a_large_file_without_a_shuffle(
+    spark, one_large_file, tmp_path
+):
+    exchanges = exchanges_of(spark, loads.incremental_load, one_large_file, str(tmp_path / "lake"))
+    assert shuffled(exchanges, "item1") == 0
+
+    files = tmp_path.glob("lake/items/load_id=import/*.parquet")
+    written = [pq.ParquetFile(file).read()["match_id"].to_pylist() for file in files]
+    assert sorted(at for ids in written for at in ids) == sorted([*STORED, NEW[0]])
+    assert all(ids == sorted(ids) and len(ids) < len(STORED) / 2 for ids in written)
