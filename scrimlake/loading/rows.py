@@ -66,9 +66,10 @@ def tracked_matches(sound: DataFrame, accounts: DataFrame, where: Column) -> Dat
 def with_documents(chosen: DataFrame, sound: DataFrame) -> DataFrame:
     """Add to stored rows of `tracked_matches` their document and `friend_team`.
 
-    These documents are shuffled once, and nearly all others are dropped in the scan.
+    These documents are trimmed and shuffled once, and nearly all others are dropped in the scan.
     """
-    documents = _first_landed(sieve(_with_landing(sound), chosen.select(_FETCH))).select(
+    candidates = sieve(_with_landing(sound), chosen.select(_FETCH))
+    documents = _first_landed(_trimmed(candidates)).select(
         "match_id", "patch_id", "game_duration", "game_mode", "participants"
     )
     return _with_friend_team(documents.join(never_broadcast(chosen.drop("landing")), "match_id"))
@@ -172,6 +173,27 @@ def _with_landing(sound: DataFrame) -> DataFrame:
     return sound.withColumn("landing", F.struct("fetch_id", digest.alias("digest")))
 
 
+def _trimmed(documents: DataFrame) -> DataFrame:
+    """Cut participants down to what the tables need once the tracked seats are known.
+
+    A `puuid` is then only compared within its roster, so the place where it first occurs stands in
+    for it. Of a rune page, only the runes that `lead_runes` reads are left.
+    """
+    fields = documents.schema["participants"].dataType.elementType.names
+
+    def lead_only(style: Column) -> Column:
+        return style.withField("selections", F.slice(style["selections"], 1, 1))
+
+    def trim(player: Column) -> Column:
+        short = player.withField("puuid", F.array_position("participants.puuid", player["puuid"]))
+        if "perks" not in fields:
+            return short
+        styles = F.slice(player["perks"]["styles"], 1, len(RUNES))
+        return short.withField("perks.styles", F.transform(styles, lead_only))
+
+    return documents.withColumn("participants", F.transform("participants", trim))
+
+
 def _first_landed(fetches: DataFrame) -> DataFrame:
     return first_per_key(fetches, ["match_id"], ["landing"])
 

@@ -42,6 +42,7 @@ class Exchange(NamedTuple):
     columns: set[str]
     rows: int
     partitions: int
+    size_bytes: int
 
 
 def exchanges_of(spark: SparkSession, job: Callable, *arguments) -> list[Exchange]:
@@ -57,7 +58,8 @@ def _exchanges(node) -> Iterator[Exchange]:
         shuffled = name == "Exchange"
         rows = node.metrics().apply("shuffleRecordsWritten" if shuffled else "numOutputRows")
         columns = set(node.schema().fieldNames())
-        yield Exchange(columns, rows.value(), node.numPartitions() if shuffled else 0)
+        size = node.metrics().apply("dataSize").value()
+        yield Exchange(columns, rows.value(), node.numPartitions() if shuffled else 0, size)
     if name == "AdaptiveSparkPlan":
         yield from _exchanges(node.executedPlan())
     elif name.endswith("QueryStage"):

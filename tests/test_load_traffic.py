@@ -111,3 +111,35 @@ def test_an_incremental_load_imports_a_large_file_without_a_shuffle(
     written = [pq.ParquetFile(file).read()["match_id"].to_pylist() for file in files]
     assert sorted(at for ids in written for at in ids) == sorted([*STORED, NEW[0]])
     assert all(ids == sorted(ids) and len(ids) < len(STORED) / 2 for ids in written)
+
+
+def test_a_full_refresh_imports_a_large_file_without_a_shuffle(spark, one_large_file):
+    assert shuffled(exchanges_of(spark, loads.full_refresh_rehearsal, one_large_file), "item1") == 0
+
+
+def test_a_full_refresh_shuffles_documents_without_ids_or_unused_runes(spark, tmp_path):
+    # The oversized id and rune page are made up for the test, so that they show in the shuffle.
+    unused = [9] * 1000
+    seats = [
+        b.participant("ana", "Own", perks=b.perks([1, *unused], [2, *unused], unused)),
+        b.participant("ana", "Twin", 200, perks=b.perks([], [None, 1])),
+        b.participant(None, "Bot", 200),
+        b.participant("x" * 20_000, "Foe", 200),
+    ]
+    folder = b.write_tables(
+        tmp_path / "data",
+        account_lookups=b.lookups(ana="Ana"),
+        rune_catalogs=[b.rune_catalog([(1, "Tide"), (2, "Gale")])],
+        match_docs=[b.fetch(1, "m", b.document(seats))],
+    )
+    exchanges = exchanges_of(spark, loads.full_refresh_load, folder, str(tmp_path / "lake"), True)
+    assert 0 < sum(one.size_bytes for one in exchanges if "participants" in one.columns) < 5000
+
+    written = contents(spark, str(tmp_path / "lake"))
+    assert written["player_info"] == [("m", "ana", "100", "Own", "Bot", True, "TOP")]
+    assert [row[1:4] for row in written["items"]] == [
+        ("Bot", None, None),
+        ("Foe", None, None),
+        ("Own", "Tide", "Gale"),
+        ("Twin", None, None),
+    ]
